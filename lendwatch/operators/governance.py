@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendwatch.columns import MONTH, PSI
 from lendwatch.functions.values import is_true, nan_to_null
 from lendwatch.operators.lookup import Lookup
-from lendwatch.policy import DEFAULT_POLICY, Policy
+from lendwatch.policy import DEFAULT_POLICY, Policy, limit_text
 
 RETRAIN = "retraining_required"
 KEEP = "no_retraining_required"
@@ -44,12 +44,10 @@ def decide(monitoring: DataFrame, keys: Sequence[str] = (), policy: Policy = DEF
     latest = monitoring.groupBy(*keys).agg(F.max(row).alias("latest")).select(*keys, "latest.*")
 
     breach = policy.breach("latest_auc", "latest_psi")
-    drifted = F.format_string(f"PSI %.4f is above {policy.max_psi:.2f}.", "latest_psi")
-    weakened = F.format_string(f"ROC-AUC %.4f is below {policy.min_auc:.2f}.", "latest_auc")
     crossed = F.concat_ws(
         " ",
-        F.when(policy.psi_breach("latest_psi"), drifted),
-        F.when(policy.auc_breach("latest_auc"), weakened),
+        F.when(policy.psi_breach("latest_psi"), f"PSI is above {limit_text(policy.max_psi)}."),
+        F.when(policy.auc_breach("latest_auc"), f"ROC-AUC is below {limit_text(policy.min_auc)}."),
     )
     return latest.withColumns(
         {

@@ -1,0 +1,8 @@
+"""What the scoring jobs that need no model return, as DuckDB SQL."""
+
+from lendwatch.plans.common_sql import scored
+
+GOLD_PREDICTIONS_EXPORT = f"""
+    SELECT loan_id, customer_id, loan_start_date, target_default, x AS prediction_score,
+        coalesce(x >= 0.5, false)::INTEGER AS prediction_label, month AS prediction_month
+    FROM {scored("loan_scores")}"""

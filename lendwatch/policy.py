@@ -36,3 +36,8 @@ class Policy:
 
 
 DEFAULT_POLICY = Policy()
+
+
+def limit_text(limit: float) -> str:
+    """A limit as notes quote it: with two decimals, or with all it has."""
+    return f"{limit:.2f}" if float(f"{limit:.2f}") == limit else str(limit)

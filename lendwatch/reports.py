@@ -6,7 +6,7 @@ from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
 from lendwatch.operators.governance import RETRAIN
-from lendwatch.policy import Policy
+from lendwatch.policy import Policy, limit_text
 
 
 def heading(title: str) -> str:
@@ -31,10 +31,10 @@ def policy_rules(policy: Policy) -> dict[str, str]:
     return {
         "Features": "A loan is scored as of its start date, from customer snapshots dated that day or earlier.",
         "Performance": (
-            f"A month needs attention if its ROC-AUC is below {policy.min_auc:.2f}, "
-            f"or more than {policy.max_auc_drop:.2f} below the holdout result."
+            f"A month needs attention if its ROC-AUC is below {limit_text(policy.min_auc)}, "
+            f"or more than {limit_text(policy.max_auc_drop)} below the holdout result."
         ),
-        "Stability": f"A month has drifted if its score PSI against the baseline exceeds {policy.max_psi:.2f}.",
+        "Stability": f"A month has drifted if its score PSI against the baseline exceeds {limit_text(policy.max_psi)}.",
         "Retraining": (
             "Every monthly run trains afresh and raises an alert if its latest month breaches a limit. "
             "Between runs, two breaching months in a row call for a new model."
