@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch.functions.values import or_zero
-from lendwatch.operators.reshape import feature_values
+from lendwatch.operators.reshape import feature_cells
 from lendwatch.sources.scratch import local_table, materialize
 
 MIN_FREQUENCY = 20
@@ -37,13 +37,17 @@ class CategoricalFeature:
         """One position per frequent level, and a last one if there are rare levels."""
         return self.frequent_levels + (self.rare_levels > 0)
 
+    @property
+    def position_column(self) -> str:
+        return f"_position_{self.name}"
+
     def filled(self) -> Column:
         return F.coalesce(self.name, F.lit(self.mode))
 
 
 def count_levels(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per ``feature`` and ``level``; the null level counts the gaps."""
-    cells = feature_values(train, columns, convert=F.col)
+    cells = feature_cells(train, columns)
     return cells.groupBy("feature", F.col("value").alias("level")).agg(F.count("*").alias("rows"))
 
 
@@ -100,17 +104,16 @@ def with_positions(
     levels: DataFrame,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Replace each feature's text by its position; null for a level that training never saw.
+    """Add each feature's ``position_column``; it is null for a level that training never saw.
 
     A feature's levels are broadcast if they measured small enough; otherwise they are joined by shuffle,
     where adaptive execution splits the common levels.
     """
-    columns = rows.columns
     for feature in features:
         known = levels.where(F.col("feature") == feature.name).select(
-            F.col("level").alias("_level"), F.col("position").alias(feature.name)
+            F.col("level").alias("_level"), F.col("position").alias(feature.position_column)
         )
         if feature.level_bytes <= max_broadcast_bytes:
             known = F.broadcast(known)
-        rows = rows.withColumn("_level", feature.filled()).drop(feature.name).join(known, "_level", "left")
-    return rows.select(*columns)
+        rows = rows.join(known, feature.filled() == F.col("_level"), "left").drop("_level")
+    return rows

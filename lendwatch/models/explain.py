@@ -60,22 +60,21 @@ def permutation_importance(model: RiskModel, holdout: DataFrame, seed: int = SEE
     the rows are encoded and paired once for all features.
     """
     encoded = materialize(model.preprocessor.encode(holdout, [*LOAN_KEY, LABEL]))
-    own = with_random_position(encoded, LOAN_KEY, seed + 1, "_place").select("_place", LABEL, ENCODED)
+    own = with_random_position(encoded, LOAN_KEY, seed + 1, "_place")
     donors = with_random_position(encoded, LOAN_KEY, seed + 2, "_place")
     pairs = own.join(donors.select("_place", F.col(ENCODED).alias("_donor")), "_place")
 
-    features = numeric_features(holdout) + categorical_features(holdout)
-    permuted = F.struct(
-        *(
-            F.when(F.col("feature") == name, F.col("_donor")[name]).otherwise(F.col(ENCODED)[name]).alias(name)
-            for name in model.preprocessor.feature_names
-        )
+    # Variant i borrows encoded value i. Features that the model dropped come after those, and borrow nothing.
+    features = [*model.preprocessor.feature_names, *numeric_features(holdout), *categorical_features(holdout)]
+    variant_names = F.lit([*dict.fromkeys(features), _UNPERMUTED])
+    permuted = F.transform(
+        ENCODED, lambda value, index: F.when(index == F.col("_variant"), F.get("_donor", index)).otherwise(value)
     )
     # Scoring every variant costs far more than the pairs' size suggests, so spread them over all cores.
     tasks = int(holdout.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     variants = (
-        pairs.repartition(tasks, "_place")
-        .withColumn("feature", F.explode(F.lit([_UNPERMUTED, *features])))
+        pairs.repartition(tasks, *LOAN_KEY)
+        .select("*", F.posexplode(variant_names).alias("_variant", "feature"))
         .select("feature", LABEL, permuted.alias(ENCODED))
     )
     scores = materialize(model.score_vectors(model.preprocessor.assemble(variants)).drop(FEATURES))

@@ -8,6 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -25,30 +26,40 @@ class NumericFeature:
     mean: float
     scale: float
 
-    def filled(self) -> Column:
-        return F.coalesce(finite(self.name), F.lit(self.median))
-
-    def standardised(self) -> Column:
-        return (self.filled() - self.mean) / self.scale
-
 
 def fit_numeric(train: DataFrame, columns: Sequence[str]) -> list[NumericFeature]:
-    """Learn all columns at once. Those without a finite training value are left out."""
+    """Learn all columns at once, in two passes. Those without a finite training value are left out."""
     if not columns:
         return []
-    values = feature_values(train, columns)
-    moments = values.groupBy("feature").agg(
-        (F.count("value") / F.count("*")).alias("present_share"),
-        F.avg("value").alias("mean"),
-        F.stddev_pop("value").alias("deviation"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-    )
-    medians = exact_quantiles(values, ["feature"], "value", steps=[1], parts=2)
-    learned = {row.feature: _after_filling(row) for row in moments.join(medians, "feature").collect()}
+    moments = {
+        "present_share": F.count("value") / F.count("*"),
+        "mean": F.avg("value"),
+        "deviation": F.stddev_pop("value"),
+        "lowest": F.min("value"),
+        "highest": F.max("value"),
+    }
+    statistics = exact_quantiles(feature_values(train, columns), ["feature"], steps=[1], parts=2, also=moments)
+    learned = {row.feature: _after_filling(row) for row in statistics.collect()}
     return [learned[name] for name in columns if name in learned]
 
 
+def filled_values(features: Sequence[NumericFeature]) -> Column:
+    """The features as one array of doubles, with medians in place of null and non-finite values.
+
+    An expression per column would generate a method too long for the JVM to compile.
+    """
+    values = F.expr("array({})".format(", ".join(f"double(`{feature.name}`)" for feature in features)))
+    medians = F.lit(np.array([feature.median for feature in features]))
+    return F.zip_with(values, medians, lambda value, median: F.coalesce(finite(value), median))
+
+
+def standardised_values(features: Sequence[NumericFeature]) -> Column:
+    """``filled_values``, centred and scaled."""
+    means = F.lit(np.array([feature.mean for feature in features]))
+    scales = F.lit(np.array([feature.scale for feature in features]))
+    return F.transform(filled_values(features), lambda value, index: (value - means[index]) / scales[index])
+
+
 def _after_filling(present: Row) -> NumericFeature:
     """The filled column is a mixture of the present values and the median, so it needs no further pass."""
     (median,) = present.quantiles

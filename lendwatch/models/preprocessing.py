@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 from typing import Self
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,18 @@ from lendwatch.models.categorical import (
     fit_categorical,
     with_positions,
 )
-from lendwatch.models.numeric import NumericFeature, fit_numeric
+from lendwatch.models.numeric import NumericFeature, fit_numeric, standardised_values
 from lendwatch.operators.features import categorical_features, numeric_features
 from lendwatch.session import side_by_side
 from lendwatch.sources import files
 
 FEATURES = "features"
-ENCODED = "encoded"
+ENCODED = "_encoded"
+
+
+def nominal(categories: int) -> dict:
+    """Column metadata that tells MLlib how many categories there are, sparing it a pass to find out."""
+    return {"ml_attr": {"type": "nominal", "num_vals": categories}}
 
 
 @dataclass(frozen=True)
@@ -49,49 +56,44 @@ class Preprocessor:
         return [feature.name for feature in (*self.numeric, *self.categorical)]
 
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and the struct ``ENCODED``: a standardised number or a position per feature."""
-        inputs = rows.select(F.struct(*keep).alias("_kept"), *self.feature_names)
-        encoded = F.struct(
-            *(feature.standardised().alias(feature.name) for feature in self.numeric),
-            *(feature.name for feature in self.categorical),
-        )
-        return with_positions(inputs, self.categorical, self.levels).select("_kept.*", encoded.alias(ENCODED))
+        """The ``keep`` columns and the array ``ENCODED``: a standardised number or a position per feature."""
+        positions = F.array(*(feature.position_column for feature in self.categorical)).cast("array<double>")
+        encoded = F.concat(standardised_values(self.numeric), positions)
+        return with_positions(rows, self.categorical, self.levels).select(*keep, encoded.alias(ENCODED))
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
-        """Turn the struct ``ENCODED`` into the vector ``FEATURES``."""
-        keep = [name for name in encoded.columns if name != ENCODED]
-        numbers = [f"_number_{index}" for index in range(len(self.numeric))]
-        positions = [f"_position_{index}" for index in range(len(self.categorical))]
-        blocks = [f"_block_{index}" for index in range(len(self.categorical))]
-        columns = [F.col(ENCODED)[feature.name].alias(name) for feature, name in zip(self.numeric, numbers)]
-        for feature, name in zip(self.categorical, positions):
+        """Replace the array ``ENCODED`` by the vector ``FEATURES``, which is sparse where that saves space."""
+        count = len(self.numeric)
+        numbers = array_to_vector(F.slice(ENCODED, 1, count))
+        columns = [numbers.alias("_numbers", metadata={"ml_attr": {"num_attrs": count}})]
+        categories = [f"_category_{feature.name}" for feature in self.categorical]
+        blocks = [f"_block_{feature.name}" for feature in self.categorical]
+        for index, feature in enumerate(self.categorical):
             # Unseen levels go to one extra category, which the encoder drops: their block is all zeros.
-            # With the number of categories declared, fitting the encoder reads no data.
-            declared = {"ml_attr": {"type": "nominal", "num_vals": feature.width + 1}}
-            position = F.coalesce(F.col(ENCODED)[feature.name], F.lit(feature.width))
-            columns.append(position.alias(name, metadata=declared))
-        rows = encoded.select(*keep, *columns)
-        if positions:
-            rows = OneHotEncoder(inputCols=positions, outputCols=blocks).fit(rows).transform(rows)
-        assembler = VectorAssembler(inputCols=numbers + blocks, outputCol=FEATURES)
-        return assembler.transform(rows).select(*keep, FEATURES)
+            category = F.coalesce(F.get(ENCODED, count + index), F.lit(feature.width))
+            columns.append(category.alias(categories[index], metadata=nominal(feature.width + 1)))
+        rows = encoded.select("*", *columns)
+        if categories:
+            rows = OneHotEncoder(inputCols=categories, outputCols=blocks).fit(rows).transform(rows)
+        assembler = VectorAssembler(inputCols=["_numbers", *blocks] if count else blocks, outputCol=FEATURES)
+        return assembler.transform(rows).drop(ENCODED, "_numbers", *categories, *blocks)
 
     def transform(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         return self.assemble(self.encode(rows, keep))
 
     def slots(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The vectors in long form: the ``slot`` and ``slot_value`` that each feature sets, if any."""
-        encoded = F.col(ENCODED)
-        cells = [(f.name, F.lit(slot), encoded[f.name]) for slot, f in enumerate(self.numeric)]
-        block_start = len(self.numeric)
-        for feature in self.categorical:
-            cells.append((feature.name, encoded[feature.name] + block_start, F.lit(1.0)))
-            block_start += feature.width
-        structs = (
-            F.struct(F.lit(name).alias("feature"), slot.alias("slot"), value.alias("slot_value"))
-            for name, slot, value in cells
+        widths = [1] * len(self.numeric) + [feature.width for feature in self.categorical]
+        first_slots = [0, *accumulate(widths)]
+        cells = self.encode(rows, keep).select(*keep, F.posexplode(ENCODED))
+        is_number, encoded = F.col("pos") < len(self.numeric), F.col("col")
+        position = F.when(is_number, 0).otherwise(encoded.cast("int"))
+        return cells.where(encoded.isNotNull()).select(
+            *keep,
+            F.get(F.lit(self.feature_names), "pos").cast("string").alias("feature"),
+            (F.get(F.lit(first_slots), "pos") + position).alias("slot"),
+            F.when(is_number, encoded).otherwise(1.0).alias("slot_value"),
         )
-        return self.encode(rows, keep).select(*keep, F.inline(F.array(*structs))).where(F.isnotnull("slot"))
 
     def save(self, path: str) -> None:
         self.levels.write.mode("overwrite").parquet(f"{path}/levels")

@@ -5,26 +5,23 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.columns import LABEL, LOAN_KEY, SPLIT
 from lendwatch.models.candidates import CANDIDATES, Candidate, ClassBalance
-from lendwatch.models.preprocessing import FEATURES, Preprocessor
+from lendwatch.models.preprocessing import FEATURES, Preprocessor, nominal
 from lendwatch.models.risk_model import RiskModel, score_with_each
 from lendwatch.models.split import HOLDOUT, SEED, TRAIN, with_split
 from lendwatch.operators.metrics import holdout_metrics
 from lendwatch.operators.ordering import random_draw
 from lendwatch.session import side_by_side
-from lendwatch.sources.scratch import materialize
+from lendwatch.sources.scratch import checkpointed, materialize
 
 # Fitting takes hundreds of short passes, so a task should be worth starting and still fit in memory.
-_MIN_ROWS_PER_TASK = 8_000
+_MIN_ROWS_PER_TASK = 4_000
 _MAX_ROWS_PER_TASK = 500_000
 
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class CandidateResult:
@@ -52,7 +49,7 @@ class Selection:
 
 
 def fit_candidates(train: DataFrame, candidates: Mapping[str, Candidate] = CANDIDATES) -> dict[str, RiskModel]:
-    """Fit the preprocessing once and then all candidates side by side on its cached vectors.
+    """Fit the preprocessing once and then all candidates side by side on its vectors.
 
     ``train`` is read several times, so it should be a stored table or a filter of one.
     """
@@ -60,13 +57,9 @@ def fit_candidates(train: DataFrame, candidates: Mapping[str, Candidate] = CANDI
     if not balance.rows:
         raise ValueError("There are no labelled loans to train on.")
     preprocessor = Preprocessor.fit(train)
-    vectors = _training_vectors(train, preprocessor, balance).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        vectors.count()
-        fits = [partial(candidate(balance).fit, vectors) for candidate in candidates.values()]
-        classifiers = side_by_side(train.sparkSession, fits)
-    finally:
-        vectors.unpersist()
+    vectors = _training_vectors(train, preprocessor, balance)
+    fits = [partial(candidate(balance).fit, vectors) for candidate in candidates.values()]
+    classifiers = side_by_side(train.sparkSession, fits)
     return {name: RiskModel(name, preprocessor, fitted) for name, fitted in zip(candidates, classifiers)}
 
 
@@ -92,17 +85,18 @@ def select_model(silver: DataFrame, candidates: Mapping[str, Candidate] = CANDID
 def _training_vectors(train: DataFrame, preprocessor: Preprocessor, balance: ClassBalance) -> DataFrame:
     """Weighted vectors in a layout that depends on the loans, not on how their table happens to be stored.
 
-    Trees sample rows by their place in a partition. With a fixed layout a restarted run fits the same
-    model, and a partition rebuilt after the loss of an executor holds the same rows in the same order.
+    Trees sample rows by their place in a partition, so with a fixed layout a restarted run fits the same
+    model. The checkpoint keeps that layout through the loss of an executor, and keeps the preprocessing
+    plan out of the thousands of tasks that fitting sends.
     """
     cores = train.sparkSession.sparkContext.defaultParallelism
     tasks = max(
         min(cores, math.ceil(balance.rows / _MIN_ROWS_PER_TASK)), math.ceil(balance.rows / _MAX_ROWS_PER_TASK)
     )
-    return (
+    return checkpointed(
         preprocessor.transform(train.withColumn("_draw", random_draw(LOAN_KEY, SEED)), ["_draw", LABEL])
         .repartition(tasks, "_draw")
         .sortWithinPartitions("_draw")
-        .select(F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES), FEATURES)
+        .select(F.col(LABEL).alias(LABEL, metadata=nominal(2)), FEATURES)
         .withColumns(balance.weights())
     )

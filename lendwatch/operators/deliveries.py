@@ -56,7 +56,7 @@ def measure_types(source: Source) -> dict[str, str]:
     return {name: "double" if kind == "int" else kind for name, kind in source.delivered_columns.items()}
 
 
-def feature_cells(typed: DataFrame, source: Source) -> DataFrame:
+def loaded_values(typed: DataFrame, source: Source) -> DataFrame:
     """Long form of a typed customer feed: a ``text_value`` or ``number_value`` per row and feature."""
     no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
     cells = (

@@ -23,7 +23,7 @@ from lendwatch.functions.stability import (
 from lendwatch.functions.values import month_name, month_start, or_zero
 from lendwatch.operators.lookup import Lookup
 from lendwatch.operators.quantiles import exact_quantiles, sketched_quantiles
-from lendwatch.operators.reshape import feature_values
+from lendwatch.operators.reshape import feature_cells
 from lendwatch.sources.scratch import materialize
 
 BINS = 10
@@ -37,7 +37,7 @@ def earliest_month(rows: DataFrame, keys: Sequence[str] = (), day: str = "loan_s
 
 def exact_breaks(sample: DataFrame, keys: Sequence[str] = (), bins: int = BINS) -> DataFrame:
     """``breaks`` per group: its distinct interpolated quantiles, minimum and maximum included."""
-    quantiles = exact_quantiles(sample, keys, "value", range(bins + 1), bins)
+    quantiles = exact_quantiles(sample, keys, range(bins + 1), bins)
     return quantiles.select(*keys, distinct_breaks(F.array_compact("quantiles")).alias("breaks"))
 
 
@@ -107,7 +107,7 @@ def level_drift(rows: DataFrame, features: Sequence[str], day: str = "snapshot_d
     are never listed: their terms are those of all baseline levels less those of the levels still there.
     """
     dated = rows.where(F.col(day).isNotNull()).withColumn("month", month_start(day))
-    cells = feature_values(dated, features, ["month"], F.col)
+    cells = feature_cells(dated, features, ["month"])
     counts = materialize(cells.groupBy("feature", "month", "value").agg(F.count("value").alias("rows")))
     month_keys = ["feature", "month"]
     sizes = Lookup(counts.groupBy(*month_keys).agg(F.sum("rows").alias("size")), month_keys)

@@ -1,8 +1,10 @@
 """Handing per-group figures, such as quantiles or totals, back to the rows of their groups."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.sources.scratch import materialize
@@ -11,9 +13,9 @@ MAX_BROADCAST_ROWS = 20_000
 
 
 class Lookup:
-    """A summary with one short row per key, computed exactly once.
+    """A summary with one short row per key, computed now and then fixed.
 
-    Computing it once matters for sketches, which may come out differently when a lost task is retried.
+    Fixing it matters for sketches, which may come out differently when a lost task is retried.
     Without keys the single row becomes literals. With keys the summary is broadcast if it proves to have
     at most ``max_broadcast_rows`` rows; a larger one is written out and joined by shuffle, where adaptive
     execution splits hot keys.
@@ -22,22 +24,26 @@ class Lookup:
     def __init__(
         self, summary: DataFrame, keys: Sequence[str] = (), max_broadcast_rows: int = MAX_BROADCAST_ROWS
     ) -> None:
+        self._summary = summary
         self._keys = list(keys)
-        if not keys:
-            row = summary.first()
-            self._literals = {
-                field.name: F.lit(row[field.name] if row else None).cast(field.dataType.simpleString())
-                for field in summary.schema
-            }
-            return
-        head = summary.limit(max_broadcast_rows + 1).toArrow()
-        if head.num_rows <= max_broadcast_rows:
-            self._table = F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
-        else:
-            self._table = materialize(summary)
+        self._head = summary.limit(max_broadcast_rows + 1).toArrow()
+        self._is_small = self._head.num_rows <= max_broadcast_rows
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """All rows, with the summary's columns added; null where it lacks the row's key."""
-        if not self._keys:
-            return rows.withColumns(self._literals)
-        return rows.join(self._table, self._keys, "left")
+        return rows.join(self._table, self._keys, "left") if self._keys else rows.withColumns(self._literals)
+
+    def sum_is_at_most(self, column: str, limit: int) -> bool:
+        """Whether a column is known to add up to no more than the limit; never for a large summary."""
+        return self._is_small and pc.sum(self._head[column], min_count=0).as_py() <= limit
+
+    @cached_property
+    def _table(self) -> DataFrame:
+        if self._is_small:
+            return F.broadcast(self._summary.sparkSession.createDataFrame(self._head, self._summary.schema))
+        return materialize(self._summary)
+
+    @cached_property
+    def _literals(self) -> dict[str, Column]:
+        (row,) = self._head.to_pylist() or [{}]
+        return {name: F.lit(row.get(name)).cast(sql_type) for name, sql_type in self._summary.dtypes}

@@ -1,6 +1,6 @@
-"""Quantiles per group, exact or sketched, without holding a group's values in one place."""
+"""Quantiles per group, exact or sketched, without holding a large group's values in one place."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,83 +9,105 @@ from lendwatch.operators.lookup import Lookup
 from lendwatch.operators.ordering import SLICE, running_totals
 
 # A sketched quantile of n values is off by at most n / SKETCH_ACCURACY ranks.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 4_000
 
+# Up to this many values in all, 16 MB of doubles, are simply sorted in memory.
+MAX_SORTED_VALUES = 2_000_000
 
-def sketched_quantiles(value: str, fractions: Sequence[float], accuracy: int = SKETCH_ACCURACY) -> Column:
+# A KLL sketch of this size misses a rank by under 0.02% in 99 cases of 100. Brackets allow four times
+# that, plus one rank on either side once a group has _MIN_BRACKETED values; smaller groups need none.
+_BRACKET_SKETCH_SIZE = 16_384
+_BRACKET_MARGIN = 0.0008
+_MIN_BRACKETED = 20_000
+
+
+def sketched_quantiles(value: str, fractions: Sequence[float]) -> Column:
     """An aggregate: one array with a value of the group for each fraction; null for an empty group."""
-    return F.percentile_approx(value, list(fractions), accuracy)
+    return F.percentile_approx(value, list(fractions), SKETCH_ACCURACY)
 
 
 def exact_quantiles(
-    rows: DataFrame,
+    sample: DataFrame,
     keys: Sequence[str],
-    value: str,
     steps: Sequence[int],
     parts: int,
-    accuracy: int = SKETCH_ACCURACY,
+    also: Mapping[str, Column] | None = None,
+    max_sorted_values: int = MAX_SORTED_VALUES,
 ) -> DataFrame:
-    """The array ``quantiles`` at ``step / parts`` for each of the ascending ``steps``, per group.
+    """Per group, the array ``quantiles`` of ``value`` at ``step / parts`` for each of the ascending ``steps``.
 
     Each is interpolated linearly at position ``step * (n - 1) / parts`` of the group's n sorted values.
-    Values must be finite or null. A group with only nulls is left out or gets nulls.
+    Values must be finite or null; a group with only nulls is left out or gets nulls. ``also`` names further
+    aggregates to compute on the way.
 
-    Spark's own ``percentile`` keeps every distinct value of a group in one task's memory. Here a sketch
-    first brackets each quantile; a second pass merely counts the values between the brackets and ranks
-    the few inside them, so almost nothing is shuffled.
+    Spark's own ``percentile`` keeps every distinct value of a group in one task's memory. Here a first pass
+    counts the values and brackets each quantile with a sketch. Unless there are few enough to sort, a second
+    pass merely counts the values between the brackets and ranks the few inside, so little is shuffled.
     """
-    values = rows.select(*keys, F.col(value).alias("value")).where(F.col("value").isNotNull())
-    counts = _count_around(values, keys, [step / parts for step in steps], accuracy)
-    ranked = running_totals(counts, keys, ["value"], ["count"])
-
-    position = F.col("step") * (F.col("count_total") - 1)
-    lower_rank = F.call_function("div", position, F.lit(parts))
-    upper_rank = F.call_function("div", position + (parts - 1), F.lit(parts))
-    first_rank, last_rank = F.col("count_so_far") - F.col("count"), F.col("count_so_far") - 1
-    known_value = F.coalesce("value", F.raise_error(F.lit("A quantile lies outside its sketched bracket.")))
-    neighbours = (
-        ranked.withColumn("step", F.explode(F.lit(list(steps))))
-        .where((first_rank <= upper_rank) & (lower_rank <= last_rank))
-        .select(*keys, "step", known_value.alias("value"), (position % parts / parts).alias("weight"))
-    )
+    also = also or {}
+    edges = [min(max(step / parts + side * _BRACKET_MARGIN, 0.0), 1.0) for step in steps for side in (-1, 1)]
+    sketch = F.kll_sketch_agg_double("value", _BRACKET_SKETCH_SIZE)
+    brackets = F.when(F.count("value") >= _MIN_BRACKETED, F.kll_sketch_get_quantile_double(sketch, F.lit(edges)))
+    first_pass = {"_size": F.count("value"), "_edges": brackets, **also}
+    groups = Lookup(sample.groupBy(*keys).agg(*(column.alias(name) for name, column in first_pass.items())), keys)
 
-    def interpolated(step: Column) -> Column:
-        pair = F.filter("neighbours", lambda neighbour: neighbour.step == step)
-        lower, upper = F.array_min(pair), F.array_max(pair)
-        between = lower.value * (1 - lower.weight) + upper.value * upper.weight
-        return F.when(lower.value == upper.value, lower.value).otherwise(between)
+    values = sample.select(*keys, "value").where(F.isnotnull("value"))
+    if groups.sum_is_at_most("_size", max_sorted_values):
+        quantiles = _by_sorting(values, keys, steps, parts)
+    else:
+        quantiles = _by_ranking(_count_around(groups.attach(values), keys, len(steps)), keys, steps, parts)
+    return groups.attach(quantiles).select(*keys, "quantiles", *also) if also else quantiles
 
-    return (
-        neighbours.groupBy(*keys)
-        .agg(F.collect_list(F.struct("step", "value", "weight")).alias("neighbours"))
-        .select(*keys, F.transform(F.lit(list(steps)), interpolated).alias("quantiles"))
-    )
 
+def _neighbour_ranks(step: Column, size: Column, parts: int) -> tuple[Column, Column, Column]:
+    """The ranks, from 0, on either side of a quantile and the upper one's weight, in exact arithmetic."""
+    position = step * (size.cast("bigint") - 1)
+    lower, upper = (F.call_function("div", position + up, F.lit(parts)) for up in (0, parts - 1))
+    return lower, upper, position % parts / parts
 
-def _count_around(
-    values: DataFrame, keys: Sequence[str], fractions: Sequence[float], accuracy: int
-) -> DataFrame:
-    """Count values one by one inside the bracket around each fraction, and in bulk between brackets.
+
+def _between(lower: Column, upper: Column, weight: Column) -> Column:
+    return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
+
+
+def _by_sorting(values: DataFrame, keys: Sequence[str], steps: Sequence[int], parts: int) -> DataFrame:
+    def quantile(step: Column) -> Column:
+        lower, upper, weight = _neighbour_ranks(step, F.size("sorted"), parts)
+        return _between(F.get("sorted", lower.cast("int")), F.get("sorted", upper.cast("int")), weight)
+
+    ordered = values.groupBy(*keys).agg(F.sort_array(F.collect_list("value")).alias("sorted"))
+    return ordered.select(*keys, F.transform(F.lit(list(steps)), quantile).alias("quantiles"))
+
+
+def _count_around(values: DataFrame, keys: Sequence[str], brackets: int) -> DataFrame:
+    """Count values one by one inside the brackets of ``_edges``, and in bulk between them.
 
     Slice i holds bracket i, preceded by one row with a null value for everything in the gap below it.
     """
-    # One sketch error, plus room for both neighbours of a position once a group has `accuracy` values.
-    # Smaller groups are ranked whole.
-    margin = 3 / accuracy
-    edges = [min(max(fraction + side, 0.0), 1.0) for fraction in fractions for side in (-margin, margin)]
-    brackets = values.groupBy(*keys).agg(
-        F.when(F.count("*") >= accuracy, sketched_quantiles("value", edges, accuracy)).alias("edges")
-    )
+    value, unbracketed = F.col("value"), F.isnull("_edges")
+    bracket = F.when(unbracketed, 0)
+    for index in range(brackets):
+        bracket = bracket.when(value <= F.get("_edges", 2 * index + 1), index)
+    inside = unbracketed | (value >= F.get("_edges", 2 * F.col(SLICE)))
+    sliced = values.withColumn(SLICE, bracket.otherwise(brackets))
+    return sliced.groupBy(*keys, SLICE, F.when(inside, value).alias("value")).count()
+
+
+def _by_ranking(counts: DataFrame, keys: Sequence[str], steps: Sequence[int], parts: int) -> DataFrame:
+    """Should a bracket ever miss, the job fails rather than return an inexact quantile."""
+    lower, upper, weight = _neighbour_ranks(F.col("step"), F.col("count_total"), parts)
+    ranks_end = F.col("count_so_far")
+    value = F.coalesce("value", F.raise_error(F.lit("A quantile lies outside its sketched bracket.")))
+
+    def quantile(step: Column) -> Column:
+        pair = F.filter("neighbours", lambda neighbour: neighbour.step == step)
+        return _between(F.array_min(pair).value, F.array_max(pair).value, F.array_min(pair).weight)
 
-    value, ranked_whole = F.col("value"), F.col("edges").isNull()
-    bracket = F.when(ranked_whole, 0)
-    for index in range(len(fractions)):
-        bracket = bracket.when(value <= F.get("edges", 2 * index + 1), index)
-    inside = ranked_whole | (value >= F.get("edges", 2 * F.col(SLICE)))
     return (
-        Lookup(brackets, keys)
-        .attach(values)
-        .withColumn(SLICE, bracket.otherwise(len(fractions)))
-        .groupBy(*keys, SLICE, F.when(inside, value).alias("value"))
-        .count()
+        running_totals(counts, keys, ["value"], ["count"])
+        .withColumn("step", F.explode(F.lit(list(steps))))
+        .where((ranks_end - F.col("count") <= upper) & (lower < ranks_end))
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("step", value.alias("value"), weight.alias("weight"))).alias("neighbours"))
+        .select(*keys, F.transform(F.lit(list(steps)), quantile).alias("quantiles"))
     )

@@ -18,7 +18,7 @@ from lendwatch.operators.monitoring import COHORT, in_cohorts, monitoring_table
 from lendwatch.operators.reshape import stack
 from lendwatch.operators.snapshots import (
     CUSTOMER,
-    asof_join,
+    bulk_asof_join,
     keep_latest,
     latest_per_customer,
     usable,
@@ -62,7 +62,7 @@ def merge_silver(
     """
     delivered = label_loans(ledger_delivery).select(*LOAN_KEY, LABEL)
     if not silver.exists():
-        silver.overwrite(asof_join(delivered, clean_feeds(feeds)))
+        silver.overwrite(bulk_asof_join(delivered, clean_feeds(feeds)))
         return
 
     stored = silver.read().select(*LOAN_KEY, LABEL, silver_state(feeds).alias("_stored"))
@@ -81,7 +81,7 @@ def merge_silver(
         )
         .select(*LOAN_KEY, LABEL, "_stored")
     )
-    rebuilt = asof_join(touched, clean_feeds(of_customers(feeds, touched)))
+    rebuilt = bulk_asof_join(touched, clean_feeds(of_customers(feeds, touched)))
     silver.upsert(rebuilt.where(~silver_state(feeds).eqNullSafe(F.col("_stored"))).drop("_stored"))
 
 

@@ -1,12 +1,12 @@
 """Stacking tables and columns."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwatch.functions.values import finite, nan_to_null
+from lendwatch.functions.values import finite
 from lendwatch.sources.scratch import local_table
 
 
@@ -21,15 +21,15 @@ def in_one_row(parts: Iterable[DataFrame]) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
-def feature_values(
-    rows: DataFrame,
-    features: Sequence[str],
-    keep: Sequence[str] = (),
-    convert: Callable[[str], Column] = finite,
-) -> DataFrame:
+def feature_cells(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Long form: ``feature`` and ``value`` for each row and feature, so one aggregate serves them all."""
-    converted = rows.select(*keep, *(convert(name).alias(name) for name in features))
-    return converted.unpivot(list(keep), list(features), "feature", "value")
+    return rows.unpivot(list(keep), list(features), "feature", "value")
+
+
+def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``feature_cells`` of numbers and booleans, with each value as a finite double or null."""
+    doubles = rows.selectExpr(*keep, *(f"double(`{name}`) AS `{name}`" for name in features))
+    return feature_cells(doubles, features, keep).withColumn("value", finite("value"))
 
 
 def for_every_feature(figures: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -41,4 +41,4 @@ def for_every_feature(figures: DataFrame, features: Sequence[str]) -> DataFrame:
 def without_nan(rows: DataFrame) -> DataFrame:
     """The rows with NaN as null in every floating-point column."""
     floating = [name for name, sql_type in rows.dtypes if sql_type in ("double", "float")]
-    return rows.withColumns({name: nan_to_null(name) for name in floating})
+    return rows.withColumns({name: F.expr(f"nanvl(`{name}`, NULL)") for name in floating})

@@ -5,17 +5,23 @@ the greatest ``row_seq``. It is taken whole: older snapshots never fill its gaps
 customer or a date are ignored.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch.operators.ordering import up_to_here
 from lendwatch.operators.reshape import stack
+from lendwatch.sources.scratch import materialize
 
 CUSTOMER = "customer_id"
 _RECENCY = ("snapshot_date", "row_seq")
 
+# A customer with about this many rows is too busy for its rows to be sorted in one task.
+BUSY_CUSTOMER_ROWS = 50_000
+_MAX_BUSY_CUSTOMERS = 2_000
+_BUSY_SAMPLE_ROWS = 500
+
 
 def usable(feed: DataFrame) -> DataFrame:
     return feed.where(F.col(CUSTOMER).isNotNull() & F.col("snapshot_date").isNotNull())
@@ -64,6 +70,30 @@ def asof_join(
     return rows.join(matches, [CUSTOMER, day], "left").select(*rows.columns, *feeds)
 
 
+def bulk_asof_join(
+    rows: DataFrame,
+    feeds: Mapping[str, DataFrame],
+    day: str = "loan_start_date",
+    busy_rows: int = BUSY_CUSTOMER_ROWS,
+) -> DataFrame:
+    """The result of ``asof_join``, arranged for large and wide feeds.
+
+    The timeline costs three shuffles of the snapshots, and only busy customers need it. A quick count
+    finds those; everyone else's rows and snapshots meet in a single shuffle.
+    """
+    rows = materialize(rows)
+    busy = _busy_customers([rows, *map(usable, feeds.values())], busy_rows)
+    if not busy:
+        return _sorted_together(rows, feeds, day)
+
+    is_busy = F.isnull(CUSTOMER) | F.col(CUSTOMER).isin([customer for customer in busy if customer is not None])
+
+    def part(condition: Column) -> tuple[DataFrame, dict[str, DataFrame]]:
+        return rows.where(condition), {name: feed.where(condition) for name, feed in feeds.items()}
+
+    return _sorted_together(*part(~is_busy), day).unionByName(asof_join(*part(is_busy), day))
+
+
 def latest_per_customer(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """One row per customer of any feed, with the latest snapshot of each feed as a struct."""
     snapshots = stack(usable(feed).select(CUSTOMER, packed(feed).alias(name)) for name, feed in feeds.items())
@@ -86,3 +116,24 @@ def validity_intervals(feed: DataFrame) -> DataFrame:
     """Each day's snapshot with ``valid_to``, the customer's next snapshot date; null for the last."""
     by_date = Window.partitionBy(CUSTOMER).orderBy("snapshot_date")
     return latest_per_day(feed).withColumn("valid_to", F.lead("snapshot_date").over(by_date))
+
+
+def _busy_customers(tables: Sequence[DataFrame], busy_rows: int) -> list:
+    """The busiest customers, judged by a sample. They decide which way a row takes, never its result."""
+    fraction = min(1.0, _BUSY_SAMPLE_ROWS / busy_rows)
+    counts = stack(table.select(CUSTOMER) for table in tables).sample(fraction, seed=0).groupBy(CUSTOMER).count()
+    busiest = counts.where(F.col("count") >= fraction * busy_rows).orderBy(F.desc("count"))
+    return [row[CUSTOMER] for row in busiest.take(_MAX_BUSY_CUSTOMERS)]
+
+
+def _sorted_together(rows: DataFrame, feeds: Mapping[str, DataFrame], day: str) -> DataFrame:
+    """Sort each customer's snapshots and rows by day, rows last, and carry the snapshots forward."""
+    asked = rows.select(CUSTOMER, F.col(day).alias("snapshot_date"), F.struct(*rows.columns).alias("_row"))
+    offered = [usable(feed).select(CUSTOMER, *_RECENCY, packed(feed).alias(name)) for name, feed in feeds.items()]
+    so_far = up_to_here([CUSTOMER], ["snapshot_date", F.asc_nulls_last("row_seq")])
+    return (
+        stack([asked, *offered])
+        .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in feeds})
+        .where(F.isnotnull("_row"))
+        .select("_row.*", *feeds)
+    )

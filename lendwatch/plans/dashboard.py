@@ -35,8 +35,9 @@ def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_predictions(read_source_or_empty(spark, data_dir, LOAN_SCORES))
 
 
-def stored_views(mart: Datamart, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
-    """The same four views, by title, over whatever outputs a datamart holds."""
+def stored_views(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
+    """The dashboard's four views, by title, over whatever outputs a datamart holds."""
+    mart = Datamart.at(spark, root)
     predictions = mart.read_or_empty(datamart.PREDICTIONS, datamart.PREDICTIONS_SCHEMA)
     monitoring = mart.read_or_empty(datamart.MONITORING, datamart.MONITORING_SCHEMA)
     metrics = mart.read_or_empty(datamart.TRAINING_METRICS, datamart.METRICS_SCHEMA)

@@ -26,7 +26,7 @@ def feature_csv_ingest(spark: SparkSession, data_dir: str, root: str | None = No
     lines = read_source(spark, data_dir, CSV_LINES)
     types = {feed: deliveries.measure_types(source) for feed, source in CUSTOMER_FEEDS.items()}
     return stack(
-        deliveries.feature_cells(table, CUSTOMER_FEEDS[feed]).select(F.lit(feed).alias("feed"), "*")
+        deliveries.loaded_values(table, CUSTOMER_FEEDS[feed]).select(F.lit(feed).alias("feed"), "*")
         for feed, table in load_delivery(Datamart.at(spark, root), lines, types).items()
     )
 

@@ -1,6 +1,6 @@
 """Each preprocessing step as a job: learn it from the training period, keep it, apply it to every row."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lendwatch.columns import LOAN_KEY
 from lendwatch.functions.values import or_zero
 from lendwatch.models.categorical import count_levels, summarise_levels, with_positions
+from lendwatch.models.numeric import filled_values, standardised_values
 from lendwatch.models.preprocessing import Preprocessor
 from lendwatch.operators.features import FREE_TEXT_NUMBERS, categorical_features, numeric_features
 from lendwatch.operators.quantiles import sketched_quantiles
@@ -35,7 +36,7 @@ def median_imputation(
     rows = read_source(spark, data_dir, FINANCIALS)
     columns = numeric_features(rows)
     fitted = _fit_and_keep(rows, columns, training_end, Datamart.at(spark, root).path(FINANCIAL_MEDIANS))
-    return _learned_columns(rows, columns, {f.name: f.filled() for f in fitted.numeric}, "double")
+    return _as_columns(rows, columns, fitted.feature_names, filled_values(fitted.numeric))
 
 
 def standard_scaling(
@@ -45,7 +46,7 @@ def standard_scaling(
     rows = read_source(spark, data_dir, CLICKSTREAM)
     columns = numeric_features(rows)
     fitted = _fit_and_keep(rows, columns, training_end, Datamart.at(spark, root).path(CLICKSTREAM_SCALING))
-    return _learned_columns(rows, columns, {f.name: f.standardised() for f in fitted.numeric}, "double")
+    return _as_columns(rows, columns, fitted.feature_names, standardised_values(fitted.numeric))
 
 
 def mode_imputation(
@@ -57,7 +58,8 @@ def mode_imputation(
     counts = count_levels(rows.where(F.col("snapshot_date") < training_end), columns)
     features = summarise_levels(counts, columns)
     files.write_json(spark, Datamart.at(spark, root).path(FINANCIAL_MODES), [*map(asdict, features)])
-    return _learned_columns(rows, columns, {f.name: f.filled() for f in features}, "string")
+    filled = F.array(*(feature.filled() for feature in features)).cast("array<string>")
+    return _as_columns(rows, columns, [feature.name for feature in features], filled)
 
 
 def one_hot_encoding(
@@ -67,12 +69,12 @@ def one_hot_encoding(
     rows = read_source(spark, data_dir, FINANCIALS).drop(*FREE_TEXT_NUMBERS)
     columns = categorical_features(rows)
     fitted = _fit_and_keep(rows, columns, training_end, Datamart.at(spark, root).path(FINANCIAL_LEVELS))
-    widths = {feature.name: feature.width for feature in fitted.categorical}
+    kept = {feature.name: feature for feature in fitted.categorical}
     blocks = (
         F.struct(
             F.lit(name).alias("feature"),
-            (F.col(name) if name in widths else F.lit(None).cast("int")).alias("hot_index"),
-            F.lit(widths.get(name, 0)).alias("block_width"),
+            (F.col(kept[name].position_column) if name in kept else F.lit(None).cast("int")).alias("hot_index"),
+            F.lit(kept[name].width if name in kept else 0).alias("block_width"),
         )
         for name in columns
     )
@@ -118,9 +120,9 @@ def _fit_and_keep(
     return Preprocessor.load(rows.sparkSession, path)
 
 
-def _learned_columns(
-    rows: DataFrame, columns: Sequence[str], learned: Mapping[str, Column], sql_type: str
-) -> DataFrame:
-    """``row_seq`` and each column in its learned form; one without training values comes back null."""
-    dropped = F.lit(None).cast(sql_type)
-    return rows.select("row_seq", *(learned.get(name, dropped).alias(name) for name in columns))
+def _as_columns(rows: DataFrame, columns: Sequence[str], kept: list[str], values: Column) -> DataFrame:
+    """``row_seq`` and the array of the ``kept`` features as columns; one that training dropped is null."""
+    places = {name: kept.index(name) if name in kept else -1 for name in columns}
+    return rows.select("row_seq", values.alias("values")).select(
+        "row_seq", *(F.get("values", place).alias(name) for name, place in places.items())
+    )

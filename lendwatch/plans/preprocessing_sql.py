@@ -7,11 +7,14 @@ from lendwatch.plans.silver_sql import SILVER_CATEGORIES, SILVER_NUMBERS, SILVER
 _TRAINS = f"snapshot_date < DATE '{TRAINING_END}'"
 
 
-def _filled(table: str, columns: list[str]) -> str:
-    filled = ", ".join(
-        f"coalesce({finite(f't.{name}')}, (SELECT median({finite(name)}) FROM {table} WHERE {_TRAINS})) AS {name}"
-        for name in columns
-    )
+def _filled(value: str, fill: str) -> str:
+    """Without a value to fill with, the whole column is dropped."""
+    return f"CASE WHEN ({fill}) IS NOT NULL THEN coalesce({value}, ({fill})) END"
+
+
+def _with_medians(table: str, columns: list[str]) -> str:
+    medians = {name: f"SELECT median({finite(name)}) FROM {table} WHERE {_TRAINS}" for name in columns}
+    filled = ", ".join(f"{_filled(finite(f't.{name}'), median)} AS {name}" for name, median in medians.items())
     return f"SELECT row_seq, {_TRAINS} AS trains, {filled} FROM {table} t"
 
 
@@ -41,20 +44,22 @@ def _positions(text_cells: str) -> str:
         LEFT JOIN (SELECT feature, max(hot_index) + 1 AS width FROM levels GROUP BY feature) USING (feature))"""
 
 
-MEDIAN_IMPUTATION = f"SELECT * EXCLUDE (trains) FROM ({_filled('customer_financials', FINANCIAL_NUMBERS)})"
+MEDIAN_IMPUTATION = f"SELECT * EXCLUDE (trains) FROM ({_with_medians('customer_financials', FINANCIAL_NUMBERS)})"
 
 STANDARD_SCALING = f"""
     SELECT row_seq, {", ".join(f"{_standardised(f'f.{name}')} AS {name}" for name in MEASURES)}
-    FROM ({_filled("customer_clickstream", MEASURES)}) f"""
+    FROM ({_with_medians("customer_clickstream", MEASURES)}) f"""
 
-_MODE_FILLED = ", ".join(
-    f"""coalesce(t.{name}, (
+_MODES = {
+    name: f"""
         SELECT {name} FROM customer_financials WHERE {_TRAINS} AND {name} IS NOT NULL
-        GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)) AS {name}"""
+        GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1"""
     for name in FINANCIAL_CATEGORIES
-)
+}
 
-MODE_IMPUTATION = f"SELECT row_seq, {_MODE_FILLED} FROM customer_financials t"
+MODE_IMPUTATION = f"""
+    SELECT row_seq, {", ".join(f"{_filled(f't.{name}', mode)} AS {name}" for name, mode in _MODES.items())}
+    FROM customer_financials t"""
 
 ONE_HOT_ENCODING = f"""
     SELECT row_seq, feature, hot_index, block_width

@@ -62,8 +62,9 @@ def triggered_retraining(
     return stored_versions(mart)
 
 
-def roll_back(mart: Datamart, version: int) -> DataFrame:
+def roll_back(spark: SparkSession, root: str, version: int) -> DataFrame:
     """Deploy an earlier version again; returns the store's versions."""
+    mart = Datamart.at(spark, root)
     model_store(mart).roll_back(version)
     describe_deployed_model(mart)
     return stored_versions(mart)

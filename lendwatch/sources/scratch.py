@@ -43,6 +43,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Cut the rows' lineage while keeping their partitions and order, in the shared folder."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A handful of rows as a DataFrame. Going through Arrow spares starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendwatch.columns import SCORE
 from lendwatch.functions.values import predicted_label
 from lendwatch.models.candidates import only
-from lendwatch.operators.features import clean_snapshots, current_applications, with_customer_features
+from lendwatch.operators.features import clean_feeds, clean_snapshots, current_applications, unpack_features
 from lendwatch.operators.refresh import of_customers
 from lendwatch.operators.reshape import stack
 from lendwatch.operators.snapshots import CUSTOMER, asof_join, usable
@@ -77,8 +77,8 @@ def stream_application_scoring(
 
     def score(changed: DataFrame) -> None:
         batch = mart.write(f"batches/{APPLICATION_SCORES}", changed)
-        features = with_customer_features(batch, of_customers(read_customer_feeds(spark, data_dir), batch))
-        scores = model.score(features, ["loan_id", "row_seq"])
+        feeds = clean_feeds(of_customers(read_customer_feeds(spark, data_dir), batch))
+        scores = model.score(unpack_features(asof_join(batch, feeds), feeds), ["loan_id", "row_seq"])
         table.upsert(scores.withColumn("prediction_label", predicted_label(SCORE)))
 
     applications = current_applications(pace.read(spark, data_dir, APPLICATIONS))

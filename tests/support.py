@@ -1,10 +1,11 @@
-"""Comparing Spark results with DuckDB, and building small tables."""
+"""Building small tables, and plain versions of the calculations to compare Spark's results with."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -32,6 +33,40 @@ def write_source(folder: Path, source: Source, rows: Iterable[Mapping]) -> None:
     pq.write_table(as_arrow(source, rows), Path(folder) / f"{source.name}.parquet")
 
 
+def read_rows(data_dir: str, source: Source) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{source.name}.parquet").to_pylist()
+
+
+def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float:
+    """The ROC-AUC by its definition: the share of default and repaid pairs in the right order."""
+    labels, scores = np.array(list(labels)), np.array(list(scores))
+    return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
+def plain_psi(baseline: Iterable[float], sample: Iterable[float], breaks: Sequence[float] = ()) -> float:
+    """The PSI over the given breaks, or else over the baseline's deciles."""
+    baseline, sample = np.array(list(baseline)), np.array(list(sample))
+    if not breaks:
+        breaks = np.unique(np.percentile(baseline, range(0, 101, 10)).round(9))
+        baseline, sample = baseline.round(9), sample.round(9)
+
+    def bin_shares(values: np.ndarray) -> np.ndarray:
+        up_to = [(values < breaks[0]).sum(), *((values <= edge).sum() for edge in breaks[1:])]
+        counts = np.diff(up_to)
+        return np.where(counts > 0, counts / max(counts.sum(), 1), 0.0001)
+
+    actual, expected = bin_shares(sample), bin_shares(baseline)
+    return float((actual - expected) @ (np.log(actual) - np.log(expected)))
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_args: object, **_options: object) -> None:
+    raise Stop
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their types as Spark names them, and the rows of a statement over a folder."""
     with duckdb.connect() as connection:

@@ -103,3 +103,17 @@ every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__nam
 @every_job
 def test_on_sample_tables(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir)
+
+
+@every_job
+def test_on_odd_rows(spark, odd_dir, job):
+    assert_matches_sql(job(spark, odd_dir), STATEMENTS[job], odd_dir)
+
+
+@every_job
+def test_on_empty_tables(spark, empty_dir, job):
+    if job is validation.prediction_validation:
+        with pytest.raises(validation.EmptyTableError):
+            job(spark, empty_dir)
+    else:
+        assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)
