@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from lendwatch.models.candidates import gradient_boosted_trees, random_forest
 from lendwatch.session import build_session
 from tests.odd_tables import write_odd_tables
 
@@ -58,3 +59,12 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def quick_candidates():
+    """Two tiny models, for tests of the jobs around training rather than of the models' quality."""
+    return {
+        "stump": lambda balance: random_forest(balance).setNumTrees(1).setMaxDepth(1).setMinInstancesPerNode(1),
+        "boosted": lambda balance: gradient_boosted_trees(balance).setMaxIter(3).setMaxDepth(2),
+    }
