@@ -89,4 +89,5 @@ def csv_fields(line: ColumnOrName) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1), unquoted)
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1), unquoted)
+    return F.when(as_column(line).contains('"'), fields).otherwise(F.split(line, ","))

@@ -12,6 +12,7 @@ from lendwatch.operators.labels import label_loans
 from lendwatch.operators.reshape import without_nan
 from lendwatch.operators.snapshots import bulk_asof_join
 from lendwatch.sources.schemas import LOADER_COLUMNS
+from lendwatch.sources.scratch import materialize
 
 # Never model inputs: personal data, and repayment figures, which would give the label away.
 PERSONAL_DATA = ("name", "full_name", "ssn")
@@ -55,7 +56,7 @@ def unpack_features(rows: DataFrame, feeds: Iterable[str]) -> DataFrame:
 
 def with_customer_features(loans: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Add every feed's features as of each loan's start; null where the customer has no snapshot yet."""
-    return unpack_features(bulk_asof_join(loans, clean_feeds(feeds)), feeds)
+    return unpack_features(bulk_asof_join(materialize(loans), clean_feeds(feeds)), feeds)
 
 
 def training_table(ledger: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:

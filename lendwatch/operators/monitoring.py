@@ -13,7 +13,7 @@ from lendwatch.operators.metrics import performance
 from lendwatch.policy import DEFAULT_POLICY, Policy
 from lendwatch.session import side_by_side
 
-COHORT = "cohort"
+COHORT = "_cohort"
 
 
 def as_predictions(scores: DataFrame, cut_off: float = DEFAULT_CUT_OFF) -> DataFrame:
@@ -27,7 +27,7 @@ def as_predictions(scores: DataFrame, cut_off: float = DEFAULT_CUT_OFF) -> DataF
 
 
 def in_cohorts(loans: DataFrame) -> DataFrame:
-    """The dated rows, with the first day of their origination month as ``cohort``."""
+    """The dated rows, with the first day of their origination month as ``COHORT``."""
     return loans.where(F.col("loan_start_date").isNotNull()).withColumn(COHORT, month_start("loan_start_date"))
 
 

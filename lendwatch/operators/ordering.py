@@ -17,7 +17,7 @@ from lendwatch.functions.values import ColumnOrName, or_zero
 SLICE = "_slice"
 
 _DRAW_SLICE_BITS = 12
-_MIN_VALUE_SLICES = 32
+_MIN_VALUE_SLICES, _MAX_VALUE_SLICES = 32, 8_192
 
 
 def slice_edges(rows: DataFrame, value: str) -> list[float]:
@@ -27,7 +27,7 @@ def slice_edges(rows: DataFrame, value: str) -> list[float]:
     Only the balance of the work depends on them, never a result.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = max(2 * partitions, _MIN_VALUE_SLICES)
+    slices = min(max(2 * partitions, _MIN_VALUE_SLICES), _MAX_VALUE_SLICES)
     return rows.approxQuantile(value, [step / slices for step in range(1, slices)], 0.25 / slices)
 
 

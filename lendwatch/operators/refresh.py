@@ -6,7 +6,7 @@ would give, in whatever order deliveries come and however often one is repeated.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.columns import LABEL, LOAN_KEY, MONTH, SCORE
@@ -18,11 +18,14 @@ from lendwatch.operators.monitoring import COHORT, in_cohorts, monitoring_table
 from lendwatch.operators.reshape import stack
 from lendwatch.operators.snapshots import (
     CUSTOMER,
+    RECENCY,
     bulk_asof_join,
     keep_latest,
     latest_per_customer,
+    narrowed_to,
     usable,
     validity_intervals,
+    with_outdated,
 )
 from lendwatch.policy import DEFAULT_POLICY, Policy
 from lendwatch.sources.keyed_table import KeyedTable
@@ -44,11 +47,6 @@ def merge_history(history: KeyedTable, delivery: DataFrame) -> None:
     history.merge(usable(clean_snapshots(delivery)), validity_intervals, scope=[CUSTOMER])
 
 
-def silver_state(feeds: Mapping[str, DataFrame]) -> Column:
-    """What fixes a silver row's content: its label and which snapshot it took from each feed."""
-    return F.struct(LABEL, *(F.col(f"{name}.row_seq").alias(f"{name}_seq") for name in feeds))
-
-
 def merge_silver(
     silver: KeyedTable,
     ledger_delivery: DataFrame,
@@ -62,33 +60,19 @@ def merge_silver(
     """
     delivered = label_loans(ledger_delivery).select(*LOAN_KEY, LABEL)
     if not silver.exists():
-        silver.overwrite(bulk_asof_join(delivered, clean_feeds(feeds)))
+        silver.overwrite(bulk_asof_join(materialize(delivered), clean_feeds(feeds)))
         return
 
-    stored = silver.read().select(*LOAN_KEY, LABEL, silver_state(feeds).alias("_stored"))
-    oldest_news = (
-        stack(usable(feed).select(CUSTOMER, "snapshot_date") for feed in feed_delivery.values())
-        .groupBy(CUSTOMER)
-        .agg(F.min("snapshot_date").alias("_news_from"))
-    )
-    touched = materialize(
-        stored.join(delivered.withColumnRenamed(LABEL, "_delivered"), list(LOAN_KEY), "full")
-        .withColumn(LABEL, F.greatest(LABEL, "_delivered"))
-        .join(oldest_news, CUSTOMER, "left")
-        .where(
-            ~F.col(LABEL).eqNullSafe(F.col(f"_stored.{LABEL}"))
-            | (F.col("_news_from") <= F.col("loan_start_date"))
-        )
-        .select(*LOAN_KEY, LABEL, "_stored")
+    matches = {name: F.struct(*(f"{name}.{field}" for field in RECENCY)) for name in feeds}
+    stored = with_outdated(silver.read(), feed_delivery, matches, keep=[*LOAN_KEY, LABEL])
+    loans = (
+        stack([stored.withColumn("_stored_label", F.col(LABEL)), delivered])
+        .groupBy(*LOAN_KEY)
+        .agg(*(F.max(name).alias(name) for name in (LABEL, "_stored_label", "outdated")))
     )
-    rebuilt = bulk_asof_join(touched, clean_feeds(of_customers(feeds, touched)))
-    silver.upsert(rebuilt.where(~silver_state(feeds).eqNullSafe(F.col("_stored"))).drop("_stored"))
-
-
-def of_customers(feeds: Mapping[str, DataFrame], rows: DataFrame) -> dict[str, DataFrame]:
-    """The feeds cut down to the customers of ``rows``, so that a small batch moves little of them."""
-    customers = rows.select(CUSTOMER).distinct()
-    return {name: feed.join(customers, CUSTOMER, "left_semi") for name, feed in feeds.items()}
+    is_changed = F.col("outdated") | ~F.col(LABEL).eqNullSafe(F.col("_stored_label"))
+    changed = materialize(loans.where(is_changed).select(*LOAN_KEY, LABEL))
+    silver.upsert(bulk_asof_join(changed, clean_feeds(narrowed_to(changed, feeds))))
 
 
 def current_predictions(scores: DataFrame) -> DataFrame:

@@ -10,18 +10,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendwatch.functions.values import is_true
 from lendwatch.operators.ordering import up_to_here
 from lendwatch.operators.reshape import stack
-from lendwatch.sources.scratch import materialize
 
 CUSTOMER = "customer_id"
-_RECENCY = ("snapshot_date", "row_seq")
+RECENCY = ("snapshot_date", "row_seq")
 
 # A customer with about this many rows is too busy for its rows to be sorted in one task.
 BUSY_CUSTOMER_ROWS = 50_000
 _MAX_BUSY_CUSTOMERS = 2_000
 _BUSY_SAMPLE_ROWS = 500
 
+MAX_BROADCAST_CUSTOMERS = 1_000_000
+
 
 def usable(feed: DataFrame) -> DataFrame:
     return feed.where(F.col(CUSTOMER).isNotNull() & F.col("snapshot_date").isNotNull())
@@ -29,7 +31,7 @@ def usable(feed: DataFrame) -> DataFrame:
 
 def packed(feed: DataFrame) -> Column:
     """A whole snapshot as one struct that orders by recency, so that ``max`` picks the latest."""
-    return F.struct(*_RECENCY, *(name for name in feed.columns if name not in (CUSTOMER, *_RECENCY)))
+    return F.struct(*RECENCY, *(name for name in feed.columns if name not in (CUSTOMER, *RECENCY)))
 
 
 def asof_join(
@@ -79,9 +81,9 @@ def bulk_asof_join(
     """The result of ``asof_join``, arranged for large and wide feeds.
 
     The timeline costs three shuffles of the snapshots, and only busy customers need it. A quick count
-    finds those; everyone else's rows and snapshots meet in a single shuffle.
+    finds those; everyone else's rows and snapshots meet in a single shuffle. ``rows`` are read several
+    times, so they should be a stored table.
     """
-    rows = materialize(rows)
     busy = _busy_customers([rows, *map(usable, feeds.values())], busy_rows)
     if not busy:
         return _sorted_together(rows, feeds, day)
@@ -94,6 +96,32 @@ def bulk_asof_join(
     return _sorted_together(*part(~is_busy), day).unionByName(asof_join(*part(is_busy), day))
 
 
+def with_outdated(
+    rows: DataFrame, delivery: Mapping[str, DataFrame], matches: Mapping[str, Column], keep: Sequence[str]
+) -> DataFrame:
+    """The ``keep`` columns of matched rows, and whether newly delivered snapshots make them ``outdated``.
+
+    ``matches`` gives the ``RECENCY`` struct of the row's present match in each feed, with nulls for none.
+    """
+    matched = rows.select(*keep, *(match.alias(f"_{name}") for name, match in matches.items()))
+    news = {name: feed.select(CUSTOMER, *RECENCY) for name, feed in delivery.items()}
+    displaced = F.array(*(is_true(F.col(name) > F.col(f"_{name}")) for name in news))
+    return asof_join(matched, news).select(*keep, F.array_max(displaced).alias("outdated"))
+
+
+def narrowed_to(
+    rows: DataFrame, feeds: Mapping[str, DataFrame], max_customers: int = MAX_BROADCAST_CUSTOMERS
+) -> Mapping[str, DataFrame]:
+    """The feeds cut down to the customers of ``rows``, so that a small batch shuffles little of them.
+
+    With too many customers to broadcast, the cut would cost the shuffle it is meant to save, and is skipped.
+    """
+    customers = rows.select(CUSTOMER).distinct()
+    if customers.count() > max_customers:
+        return feeds
+    return {name: feed.join(F.broadcast(customers), CUSTOMER, "left_semi") for name, feed in feeds.items()}
+
+
 def latest_per_customer(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """One row per customer of any feed, with the latest snapshot of each feed as a struct."""
     snapshots = stack(usable(feed).select(CUSTOMER, packed(feed).alias(name)) for name, feed in feeds.items())
@@ -129,7 +157,7 @@ def _busy_customers(tables: Sequence[DataFrame], busy_rows: int) -> list:
 def _sorted_together(rows: DataFrame, feeds: Mapping[str, DataFrame], day: str) -> DataFrame:
     """Sort each customer's snapshots and rows by day, rows last, and carry the snapshots forward."""
     asked = rows.select(CUSTOMER, F.col(day).alias("snapshot_date"), F.struct(*rows.columns).alias("_row"))
-    offered = [usable(feed).select(CUSTOMER, *_RECENCY, packed(feed).alias(name)) for name, feed in feeds.items()]
+    offered = [usable(feed).select(CUSTOMER, *RECENCY, packed(feed).alias(name)) for name, feed in feeds.items()]
     so_far = up_to_here([CUSTOMER], ["snapshot_date", F.asc_nulls_last("row_seq")])
     return (
         stack([asked, *offered])

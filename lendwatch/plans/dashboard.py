@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendwatch import reports
 from lendwatch.operators.dashboard import first_predictions, headline_figures, model_comparison, monitoring_trends
 from lendwatch.operators.metrics import holdout_metrics
 from lendwatch.operators.monitoring import monitoring_table
@@ -11,6 +12,7 @@ from lendwatch.policy import DEFAULT_POLICY, Policy
 from lendwatch.sources import datamart
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.schemas import HOLDOUT_SCORES, LOAN_SCORES
+from lendwatch.sources.scratch import local_table
 from lendwatch.sources.tables import read_source_or_empty
 
 
@@ -36,7 +38,7 @@ def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_views(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
-    """The dashboard's four views, by title, over whatever outputs a datamart holds."""
+    """All of the dashboard's views, by title, over whatever outputs a datamart holds."""
     mart = Datamart.at(spark, root)
     predictions = mart.read_or_empty(datamart.PREDICTIONS, datamart.PREDICTIONS_SCHEMA)
     monitoring = mart.read_or_empty(datamart.MONITORING, datamart.MONITORING_SCHEMA)
@@ -46,6 +48,8 @@ def stored_views(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY
         "Prediction sample": first_predictions(predictions),
         "Model comparison": model_comparison(metrics),
         "Monitoring trends": monitoring_trends(monitoring),
+        "Monitoring": monitoring,
+        "Governance rules": local_table(spark, reports.policy_rules(policy).items(), "topic string, rule string"),
     }
 
 

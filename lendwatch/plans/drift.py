@@ -1,6 +1,6 @@
 """Drift of scores and features, and where it comes from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwatch.columns import MONTH
@@ -11,8 +11,9 @@ from lendwatch.operators.lookup import Lookup
 from lendwatch.operators.monitoring import COHORT, in_cohorts, score_drift, score_sample
 from lendwatch.operators.reshape import feature_values
 from lendwatch.operators.runs import drift_between_runs
-from lendwatch.plans.silver import silver_training_table
+from lendwatch.plans.silver import application_features, silver_training_table
 from lendwatch.policy import DEFAULT_POLICY, Policy
+from lendwatch.session import side_by_side
 from lendwatch.sources.schemas import ARCHIVED_SCORES, FINANCIALS, LOAN_SCORES
 from lendwatch.sources.tables import read_source
 
@@ -70,16 +71,29 @@ def numeric_feature_drift(spark: SparkSession, data_dir: str, policy: Policy = D
     features = numeric_features(silver)
     baseline = Baseline.fit(feature_values(earliest_month(silver), features), ["feature"])
     return baseline.compare(feature_values(in_cohorts(silver), features, [COHORT]), [COHORT]).select(
-        "feature",
-        month_name(COHORT).alias(MONTH),
-        F.col("size").alias("present_values"),
-        F.col("missing").alias("missing_values"),
-        "psi",
-        policy.stability_status("psi"),
+        "feature", month_name(COHORT).alias(MONTH), *_feature_drift(policy)
+    )
+
+
+def application_feature_drift(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """PSI of every numeric model input between the waiting applications and the training table.
+
+    Monitoring sees a shift only once loans have been scored; this shows it before they are.
+    """
+    silver, applications = side_by_side(
+        spark, [lambda: silver_training_table(spark, data_dir), lambda: application_features(spark, data_dir)]
     )
+    features = numeric_features(silver)
+    baseline = Baseline.fit(feature_values(silver, features), ["feature"])
+    return baseline.compare(feature_values(applications, features)).select("feature", *_feature_drift(policy))
 
 
 def categorical_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, vanishing and shifting levels in the financial feed's categories, by snapshot month."""
     financials = read_source(spark, data_dir, FINANCIALS).drop(*FREE_TEXT_NUMBERS)
     return level_drift(financials, categorical_features(financials))
+
+
+def _feature_drift(policy: Policy) -> list[Column]:
+    counts = [F.col("size").alias("present_values"), F.col("missing").alias("missing_values")]
+    return [*counts, F.col("psi"), policy.stability_status("psi")]

@@ -13,7 +13,7 @@ from lendwatch.plans.common_sql import (
     scored,
 )
 from lendwatch.plans.evaluation_sql import RUN_PAIRS
-from lendwatch.plans.silver_sql import SILVER_NUMBERS, SILVER_TRAINING_TABLE
+from lendwatch.plans.silver_sql import APPLICATION_FEATURES, SILVER_NUMBERS, SILVER_TRAINING_TABLE
 
 _MONTHS = by_month("loan_scores")
 
@@ -57,6 +57,14 @@ NUMERIC_FEATURE_DRIFT = f"""
         {STABILITY_STATUS}
     FROM {psi(first_cohort("numbers"), "numbers")}"""
 
+APPLICATION_FEATURE_DRIFT = f"""
+    WITH silver AS MATERIALIZED ({SILVER_TRAINING_TABLE}),
+    waiting AS MATERIALIZED ({APPLICATION_FEATURES}),
+    trained_on AS MATERIALIZED (SELECT feature AS k, x FROM {cells("silver", SILVER_NUMBERS, "0 AS c", True)}),
+    to_score AS MATERIALIZED (SELECT feature AS k, c, x FROM {cells("waiting", SILVER_NUMBERS, "0 AS c", True)})
+    SELECT k AS feature, size AS present_values, missing AS missing_values, psi, {STABILITY_STATUS}
+    FROM {psi("trained_on", "to_score")}"""
+
 _SNAPSHOT_MONTH = "strftime(snapshot_date, '%Y-%m') AS month"
 
 CATEGORICAL_FEATURE_DRIFT = f"""

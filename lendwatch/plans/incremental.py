@@ -16,9 +16,10 @@ from lendwatch.operators import refresh
 from lendwatch.operators.monitoring import monitoring_table
 from lendwatch.operators.snapshots import CUSTOMER
 from lendwatch.plans.defaults import DELIVERY_START
+from lendwatch.plans.ingest import load_delivery
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.keyed_table import KeyedTable
-from lendwatch.sources.schemas import FINANCIALS, LEDGER, LOAN_SCORES
+from lendwatch.sources.schemas import CSV_LINES, FINANCIALS, LEDGER, LOAN_SCORES
 from lendwatch.sources.tables import read_customer_feeds, read_source
 
 LABELS = "incremental/loan_labels"
@@ -42,6 +43,16 @@ def loan_label_upsert(
     return _with_change_type(table, before, F.col(LABEL), changed="relabelled", same="kept")
 
 
+def csv_delivery_label_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Take the ledger's raw CSV delivery all the way into the stored labels, and report what it changed."""
+    mart = Datamart.at(spark, root)
+    table = mart.keyed_table(LABELS, *LOAN_KEY)
+    before = _stored(table, refresh.merge_labels, read_source(spark, data_dir, LEDGER)).read()
+    loaded = load_delivery(mart, read_source(spark, data_dir, CSV_LINES), {"ledger": LEDGER.delivered_columns})
+    refresh.merge_labels(table, loaded["ledger"].withColumnRenamed("line_id", "row_seq"))
+    return _with_change_type(table, before, F.col(LABEL), changed="relabelled", same="kept")
+
+
 def silver_incremental_refresh(
     spark: SparkSession, data_dir: str, root: str | None = None, delivery_start: date = DELIVERY_START
 ) -> DataFrame:
@@ -54,7 +65,7 @@ def silver_incremental_refresh(
         refresh.merge_silver(table, earlier_ledger, earlier_feeds, earlier_feeds)
     before = table.read()
     refresh.merge_silver(table, ledger_delivery, feed_delivery, feeds)
-    state = refresh.silver_state(feeds)
+    state = F.struct(LABEL, *(F.col(f"{name}.row_seq").alias(f"{name}_seq") for name in feeds))
     report = _with_change_type(table, before, state, changed="updated", same="unchanged")
     return report.withColumn("state", state).select(*LOAN_KEY, "state.*", "change_type")
 

@@ -16,7 +16,7 @@ from lendwatch.plans.common_sql import (
     scored,
 )
 from lendwatch.plans.defaults import DELIVERY_START
-from lendwatch.plans.labels_sql import LOAN_LABELS
+from lendwatch.plans.ingest_sql import LEDGER_CSV_INGEST
 
 _START = f"TIMESTAMP '{DELIVERY_START}'"
 
@@ -35,10 +35,18 @@ def _latest(table: str) -> str:
     return f"(SELECT * FROM {daily(table)} QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY customer_id))"
 
 
-LOAN_LABEL_UPSERT = f"""
-    SELECT n.* EXCLUDE (final_balance), CASE WHEN o.target_default IS NULL THEN 'inserted'
-        WHEN o.target_default < n.target_default THEN 'relabelled' ELSE 'kept' END AS change_type
-    FROM ({LOAN_LABELS}) n LEFT JOIN {loans(_earlier("loan_ledger"))} o USING ({KEY})"""
+def _merged_labels(stored_rows: str, all_rows: str) -> str:
+    return f"""
+        SELECT {KEY}, worst AS max_overdue_amt, n.target_default, CASE WHEN o.target_default IS NULL THEN 'inserted'
+            WHEN o.target_default < n.target_default THEN 'relabelled' ELSE 'kept' END AS change_type
+        FROM {loans(all_rows)} n
+        JOIN (SELECT {KEY}, max({no_nan("overdue_amt")}) AS worst FROM {all_rows} GROUP BY ALL) USING ({KEY})
+        LEFT JOIN {loans(stored_rows)} o USING ({KEY})"""
+
+
+LOAN_LABEL_UPSERT = _merged_labels(_earlier("loan_ledger"), "loan_ledger")
+
+CSV_DELIVERY_LABEL_MERGE = _merged_labels("loan_ledger", f"(FROM loan_ledger UNION ALL BY NAME {LEDGER_CSV_INGEST})")
 
 SILVER_INCREMENTAL_REFRESH = f"""
     SELECT n.*, CASE WHEN o.target_default IS NULL THEN 'inserted'

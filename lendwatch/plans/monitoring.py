@@ -33,6 +33,7 @@ FALLBACK_NOTE = "Fallback record, not a measurement: monitoring failed in this r
 
 NO_SEGMENT = "(none)"
 
+_FALLBACK_SCHEMA = "run_date string, auc double, psi double, drift_status string, note string"
 _JOB_FAILURES = (MissingTableError, MissingColumnError, PySparkException, Py4JJavaError)
 
 
@@ -74,12 +75,17 @@ def monitor_stored_predictions(
 ) -> DataFrame:
     """Publish monitoring of the stored predictions. A failure is raised unless a fallback is allowed."""
     try:
-        return publish_monitoring(mart, mart.read(datamart.PREDICTIONS), policy)
+        monitoring = publish_monitoring(mart, mart.read(datamart.PREDICTIONS), policy)
     except _JOB_FAILURES:
         if not allow_fallback:
             raise
         log.exception("Monitoring failed; storing a fallback record.")
         return publish_fallback(mart, run_time, lambda: mart.read(datamart.TRAINING_METRICS))
+    fallback = of_run(datamart.MONITORING_FALLBACK, run_id_of(run_time))
+    if mart.has(fallback):
+        # An earlier attempt at this run failed here; its stand-in no longer applies.
+        mart.write(fallback, local_table(mart.spark, [], _FALLBACK_SCHEMA))
+    return monitoring
 
 
 def publish_fallback(mart: Datamart, run_time: datetime, metrics: Callable[[], DataFrame]) -> DataFrame:
@@ -94,9 +100,6 @@ def publish_fallback(mart: Datamart, run_time: datetime, metrics: Callable[[], D
         log.warning("The training metrics cannot be read: %s", error)
         worst = None
     auc = FALLBACK_AUC if worst is None else worst
-    record = local_table(
-        mart.spark,
-        [(f"{in_utc(run_time):%Y-%m-%d %H:%M:%S}", auc, FALLBACK_PSI, FALLBACK_STATUS, FALLBACK_NOTE)],
-        "run_date string, auc double, psi double, drift_status string, note string",
-    )
+    row = (f"{in_utc(run_time):%Y-%m-%d %H:%M:%S}", auc, FALLBACK_PSI, FALLBACK_STATUS, FALLBACK_NOTE)
+    record = local_table(mart.spark, [row], _FALLBACK_SCHEMA)
     return mart.write(of_run(datamart.MONITORING_FALLBACK, run_id_of(run_time)), record)

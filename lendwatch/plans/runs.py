@@ -65,10 +65,6 @@ def scheduled_monthly_run(
     """
     raw_source_validation(spark, data_dir)
     mart, run_id = Datamart.at(spark, root), run_id_of(run_time)
-    store = model_store(mart)
-
-    def score() -> None:
-        publish_predictions(mart, store.load(store.version_of_run(run_id)), mart.read(datamart.SILVER))
 
     def monitor_and_decide() -> None:
         monitoring = monitor_stored_predictions(mart, run_time, policy, allow_fallback)
@@ -78,7 +74,7 @@ def scheduled_monthly_run(
         "silver": lambda: silver_training_table(spark, data_dir, mart.root),
         "profile": lambda: profile_silver(mart),
         "train": lambda: train_and_publish(mart, mart.read(datamart.SILVER), candidates, run_id=run_id),
-        "score": score,
+        "score": lambda: publish_predictions(mart, model_store(mart).load(), mart.read(datamart.SILVER)),
         "monitor": monitor_and_decide,
         "governance": lambda: mart.write_text(datamart.GOVERNANCE_NOTE, reports.governance_note(policy)),
         "archive": lambda: RunArchive(mart).store_outputs(run_id),

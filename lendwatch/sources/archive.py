@@ -35,7 +35,7 @@ class RunArchive:
         mart = self.mart
         tables = {**_TABLES, "decision": of_run(datamart.DECISION_LOG, run_id)}
         fallback = of_run(datamart.MONITORING_FALLBACK, run_id)
-        if mart.has(fallback):
+        if mart.has(fallback) and not mart.read(fallback).isEmpty():
             # Monitoring failed, so a monitoring table that is there belongs to an earlier run.
             del tables["monitoring"]
             tables["monitoring_fallback"] = fallback

@@ -5,11 +5,13 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwatch.functions.parsing import parse_as
+from lendwatch.functions.parsing import parse_as, present_text, whole_number
 from lendwatch.sources import csv_files, files
 from lendwatch.sources.schemas import CUSTOMER_FEEDS, Source
 from lendwatch.sources.scratch import local_table
 
+_IDS = ("loan_id", "customer_id")
+
 
 class MissingTableError(FileNotFoundError):
     """A table that a job needs does not exist."""
@@ -26,14 +28,24 @@ def find_source(spark: SparkSession, data_dir: str, source: Source) -> str | Non
 
 
 def read_source(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    """The source with its declared names and types; undeclared columns pass through."""
+    """The source with its declared names and types; undeclared columns pass through.
+
+    An id column that holds only codes, such as ``C-17``, stays text instead of being emptied.
+    """
     path = _require_source(spark, data_dir, source)
-    if not path.endswith(".csv"):
-        return _with_declared_types(_with_declared_names(spark.read.parquet(path), source), source)
-    text = _with_declared_names(csv_files.read_as_text(spark, path), source)
-    undeclared = [name for name in text.columns if name not in source.columns]
-    types = {**source.columns, **csv_files.infer_types(text, undeclared)}
-    return text.select(*(parse_as(name, types[name]).alias(name) for name in text.columns))
+    is_csv = path.endswith(".csv")
+    rows = _with_declared_names(csv_files.read_as_text(spark, path) if is_csv else spark.read.parquet(path), source)
+    found = dict(rows.dtypes)
+    types = found | source.columns
+    types |= {name: "string" for name in _IDS if found.get(name) == "string" and _holds_only_codes(rows, name)}
+    if is_csv:
+        types |= csv_files.infer_types(rows, [name for name in found if name not in source.columns])
+    casts = {
+        name: parse_as(name, types[name]) if sql_type == "string" else F.col(name).try_cast(types[name])
+        for name, sql_type in found.items()
+        if is_csv or sql_type != types[name]
+    }
+    return rows.withColumns(casts) if casts else rows
 
 
 def read_source_or_empty(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
@@ -80,10 +92,6 @@ def _with_declared_names(rows: DataFrame, source: Source) -> DataFrame:
     return rows if names == rows.columns else rows.toDF(*names)
 
 
-def _with_declared_types(rows: DataFrame, source: Source) -> DataFrame:
-    casts = {}
-    for name, found in rows.dtypes:
-        declared = source.columns.get(name, found)
-        if declared != found:
-            casts[name] = parse_as(name, declared) if found == "string" else F.col(name).try_cast(declared)
-    return rows.withColumns(casts) if casts else rows
+def _holds_only_codes(rows: DataFrame, name: str) -> bool:
+    ids = rows.where(present_text(name).isNotNull())
+    return ids.where(whole_number(name).isNotNull()).isEmpty() and not ids.isEmpty()

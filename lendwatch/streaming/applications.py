@@ -7,9 +7,8 @@ from lendwatch.columns import SCORE
 from lendwatch.functions.values import predicted_label
 from lendwatch.models.candidates import only
 from lendwatch.operators.features import clean_feeds, clean_snapshots, current_applications, unpack_features
-from lendwatch.operators.refresh import of_customers
 from lendwatch.operators.reshape import stack
-from lendwatch.operators.snapshots import CUSTOMER, asof_join, usable
+from lendwatch.operators.snapshots import CUSTOMER, asof_join, narrowed_to, usable, with_outdated
 from lendwatch.plans.scoring import deployed_model
 from lendwatch.plans.silver import silver_training_table
 from lendwatch.sources.datamart import Datamart
@@ -55,7 +54,14 @@ def stream_application_financials(
     )
 
     def revise(changed: DataFrame) -> None:
-        _revise_matches(mart.write(f"batches/{APPLICATION_FINANCIALS}", changed), snapshots, matches)
+        batch = mart.write(f"batches/{FINANCIAL_SNAPSHOTS}", changed)
+        new_snapshots = batch.where(F.isnotnull("snapshot")).select(*FINANCIALS.key, "snapshot.*")
+        snapshots.upsert(new_snapshots)
+        due = batch.where(F.isnotnull("application")).select("application.*").select(*_APPLICATION)
+        if matches.exists():
+            outdated = _outdated(matches.read(), new_snapshots).join(due, "loan_id", "left_anti")
+            due = mart.write(f"batches/{APPLICATION_FINANCIALS}", due.unionByName(outdated))
+        matches.upsert(_matched(due, snapshots.read()))
 
     run_updates(mart, APPLICATION_FINANCIALS, newest, revise, pace)
     return matches.read_or_empty(_MATCHES_SCHEMA)
@@ -77,7 +83,7 @@ def stream_application_scoring(
 
     def score(changed: DataFrame) -> None:
         batch = mart.write(f"batches/{APPLICATION_SCORES}", changed)
-        feeds = clean_feeds(of_customers(read_customer_feeds(spark, data_dir), batch))
+        feeds = clean_feeds(narrowed_to(batch, read_customer_feeds(spark, data_dir)))
         scores = model.score(unpack_features(asof_join(batch, feeds), feeds), ["loan_id", "row_seq"])
         table.upsert(scores.withColumn("prediction_label", predicted_label(SCORE)))
 
@@ -86,24 +92,17 @@ def stream_application_scoring(
     return table.read_or_empty(_SCORES_SCHEMA)
 
 
-def _revise_matches(changed: DataFrame, snapshots: KeyedTable, matches: KeyedTable) -> None:
-    """Match the changed applications, and the stored ones whose match a changed snapshot may displace."""
-    new_snapshots = changed.where(F.isnotnull("snapshot")).select(*FINANCIALS.key, "snapshot.*")
-    snapshots.upsert(new_snapshots)
-    due = changed.where(F.isnotnull("application")).select("application.*").select(*_APPLICATION)
-    if matches.exists():
-        oldest_news = new_snapshots.groupBy(CUSTOMER).agg(F.min("snapshot_date").alias("_news_from"))
-        outdated = (
-            matches.read()
-            .join(oldest_news, CUSTOMER)
-            .where(F.col("_news_from") <= F.col("loan_start_date"))
-            .join(due, "loan_id", "left_anti")
-        )
-        due = due.unionByName(outdated.select(*_APPLICATION))
-    matches.upsert(
-        asof_join(due, of_customers({"match": snapshots.read()}, due)).select(
-            *_APPLICATION,
-            F.col("match.row_seq").alias("financials_seq"),
-            *(f"match.{name}" for name in ("snapshot_date", *_FIGURES)),
-        )
+def _outdated(matches: DataFrame, new_snapshots: DataFrame) -> DataFrame:
+    """The stored applications whose match one of the new snapshots displaces."""
+    (affected,) = narrowed_to(new_snapshots, {"matches": matches}).values()
+    recency = F.struct("snapshot_date", F.col("financials_seq").alias("row_seq"))
+    flagged = with_outdated(affected, {"match": new_snapshots}, {"match": recency}, _APPLICATION)
+    return flagged.where("outdated").drop("outdated")
+
+
+def _matched(applications: DataFrame, snapshots: DataFrame) -> DataFrame:
+    return asof_join(applications, narrowed_to(applications, {"match": snapshots})).select(
+        *_APPLICATION,
+        F.col("match.row_seq").alias("financials_seq"),
+        *(f"match.{name}" for name in ("snapshot_date", *_FIGURES)),
     )

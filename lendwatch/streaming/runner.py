@@ -7,6 +7,7 @@ emit whole rows for the keys that changed, so a batch that is replayed after a s
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,6 +22,9 @@ _DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream takes its settings from the session as it starts, so streams must start one at a time.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -41,7 +45,7 @@ CATCH_UP = Pace()
 
 def run_stream(mart: Datamart, name: str, writer: DataStreamWriter, pace: Pace) -> None:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _state_on_disk(mart.spark):
+    with _STARTING, _state_on_disk(mart.spark):
         query = writer.option("checkpointLocation", mart.path(f"checkpoints/{name}")).trigger(**trigger).start()
     try:
         query.awaitTermination()

@@ -7,12 +7,14 @@ from lendwatch.models.candidates import gradient_boosted_trees, random_forest
 from lendwatch.session import build_session
 from tests.odd_tables import write_odd_tables
 
-# Thousands of tiny jobs never pay back the JVM's optimising compiler.
 _SMALL_JOBS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    # The tests run the same plans over and over, so let them share generated code.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

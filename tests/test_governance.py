@@ -111,7 +111,8 @@ def test_absent_tables_count_as_empty(spark, tmp_path):
     assert dashboard.dashboard_kpis(spark, nowhere).collect() == nothing_yet
     assert dashboard.dashboard_model_comparison(spark, nowhere).isEmpty()
     assert dashboard.dashboard_monitoring_trends(spark, nowhere).isEmpty()
-    assert [view.collect() for view in dashboard.stored_views(spark, nowhere).values()] == [nothing_yet, [], [], []]
+    figures, *tables, rules = (view.collect() for view in dashboard.stored_views(spark, nowhere).values())
+    assert figures == nothing_yet and not any(tables) and rules
 
 
 def test_trends_use_only_the_metrics_that_the_table_has(spark):

@@ -1,5 +1,7 @@
 """Every job that SQL can describe returns what its DuckDB statement returns, columns and types included."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lendwatch.plans import (
@@ -39,6 +41,7 @@ STATEMENTS = {
     dashboard.dashboard_model_comparison: dashboard_sql.DASHBOARD_MODEL_COMPARISON,
     dashboard.dashboard_monitoring_trends: dashboard_sql.DASHBOARD_MONITORING_TRENDS,
     dashboard.prediction_sample: dashboard_sql.PREDICTION_SAMPLE,
+    drift.application_feature_drift: drift_sql.APPLICATION_FEATURE_DRIFT,
     drift.baseline_score_breaks: drift_sql.BASELINE_SCORE_BREAKS,
     drift.categorical_feature_drift: drift_sql.CATEGORICAL_FEATURE_DRIFT,
     drift.numeric_feature_drift: drift_sql.NUMERIC_FEATURE_DRIFT,
@@ -58,6 +61,7 @@ STATEMENTS = {
     governance.retraining_decision: governance_sql.RETRAINING_DECISION,
     governance.retraining_decision_log: governance_sql.RETRAINING_DECISION_LOG,
     governance.run_archive: governance_sql.RUN_ARCHIVE,
+    incremental.csv_delivery_label_merge: incremental_sql.CSV_DELIVERY_LABEL_MERGE,
     incremental.current_features_upsert: incremental_sql.CURRENT_FEATURES_UPSERT,
     incremental.financial_validity_history: incremental_sql.FINANCIAL_VALIDITY_HISTORY,
     incremental.loan_label_upsert: incremental_sql.LOAN_LABEL_UPSERT,
@@ -97,23 +101,27 @@ STATEMENTS = {
     validation.raw_source_validation: validation_sql.RAW_SOURCE_VALIDATION,
 }
 
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-
 
-@every_job
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Starts the selected comparisons, a few at a time: jobs this small leave most cores idle."""
 
+    def compare(job, data_dir):
+        assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
 
-@every_job
-def test_on_odd_rows(spark, odd_dir, job):
-    assert_matches_sql(job(spark, odd_dir), STATEMENTS[job], odd_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["job"], case["tables"]): pool.submit(compare, case["job"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_empty_tables(spark, empty_dir, job):
-    if job is validation.prediction_validation:
-        with pytest.raises(validation.EmptyTableError):
-            job(spark, empty_dir)
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(comparisons, job, tables):
+    if (job, tables) == (validation.prediction_validation, "empty_dir"):
+        assert isinstance(comparisons[job, tables].exception(), validation.EmptyTableError)
     else:
-        assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)
+        comparisons[job, tables].result()

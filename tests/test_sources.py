@@ -2,10 +2,10 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from lendwatch.plans.ingest import ledger_csv_ingest
 from lendwatch.plans.scoring import gold_predictions_export
+from lendwatch.plans.silver import silver_training_table
 from lendwatch.plans.validation import prediction_validation, raw_source_validation
 from lendwatch.sources import datamart, files
 from lendwatch.sources.datamart import Datamart
@@ -53,6 +53,24 @@ def test_csv_rows_are_numbered_in_line_order_across_files_and_splits(spark, tmp_
     assert [row.customer_id for row in sorted(rows)] == list(range(3000))
 
 
+def test_ids_may_be_codes_instead_of_numbers(spark, tmp_path):
+    # The loans and customers are made up for the test.
+    tables = {
+        "loan_ledger": [
+            "loan_id,Customer_ID,loan_start_date,loan_amt,tenure,snapshot_date,overdue_amt,balance",
+            "L-1,C-a,2025-03-01,100,6,2025-04-01,5,90",
+            "L-2,C-b,2025-03-01,100,6,2025-04-01,0,80",
+        ],
+        "customer_financials": ["Customer_ID,snapshot_date,Annual_Income", "C-a,2025-01-01,1", "C-a,2025-01-01,2_"],
+        "customer_attributes": ["Customer_ID,snapshot_date,Name,Age", "C-b,2025-03-01,Nobody,30"],
+        "customer_clickstream": ["Customer_ID,snapshot_date,fe_1", "C-b,2025-03-02,9"],
+    }
+    for name, lines in tables.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    silver = silver_training_table(spark, str(tmp_path)).drop("loan_start_date", "loan_amt", "tenure")
+    assert sorted(silver.collect()) == [("L-1", "C-a", 1, 2.0, None, None), ("L-2", "C-b", 0, None, 30, None)]
+
+
 def test_rejected_lines_are_quarantined_with_their_text(spark, tmp_path):
     # The broken lines are made up for the test.
     texts = ["loan_id,customer_id", "1,2", "", '3,4,"cut off', "5,6,,,,,,,"]
