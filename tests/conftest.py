@@ -12,8 +12,7 @@ _SMALL_JOBS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    # The tests run the same plans over and over, so let them share generated code.
-    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Lets the sessions that streams create share generated code with the main one.
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
