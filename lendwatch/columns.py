@@ -1,4 +1,4 @@
-"""Names of the columns that tables throughout the library share."""
+"""Column names and markers that tables throughout the library share."""
 
 # A loan is one combination of these terms; a loan id whose terms changed counts as several loans.
 LOAN_KEY = ("loan_id", "customer_id", "loan_start_date", "loan_amt", "tenure")
@@ -9,5 +9,8 @@ MONTH = "prediction_month"
 PSI = "score_psi_vs_baseline"
 SPLIT = "split_name"
 
+# Stands in metadata for the name of the best model when there is none.
+NO_MODEL = "N/A"
+
 # What a row is and how it turned out. Every other column of a training table is a model input.
 NOT_FEATURES = ("loan_id", "customer_id", "loan_start_date", LABEL, SPLIT)

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwatch.columns import LABEL, MONTH, PSI, SCORE
+from lendwatch.columns import LABEL, MONTH, NO_MODEL, PSI, SCORE
 from lendwatch.functions.values import display_name, nan_to_null
 from lendwatch.operators.governance import metric_column, month_column
 from lendwatch.operators.monitoring import as_predictions
 from lendwatch.operators.reshape import in_one_row
-from lendwatch.operators.selection import NO_MODEL
 from lendwatch.policy import DEFAULT_POLICY, Policy
 
 COMPARED_METRICS = ("roc_auc", "average_precision", "accuracy")
@@ -58,7 +57,7 @@ def monitoring_trends(monitoring: DataFrame) -> DataFrame:
 
 
 def first_predictions(scores: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The oldest loans' predictions, in an order that leaves no tie open."""
+    """The oldest loans' predictions, in an order that leaves no tie open. Only those few are numbered."""
     order = [F.asc_nulls_last(name) for name in ("loan_start_date", "loan_id", SCORE, "customer_id", LABEL)]
     first = as_predictions(scores).orderBy(*order).limit(rows)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("sample_rank"), "*")

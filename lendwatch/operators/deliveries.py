@@ -12,6 +12,9 @@ from lendwatch.operators.lookup import Lookup
 from lendwatch.sources.schemas import SNAPSHOT_KEY, Source
 from lendwatch.sources.scratch import local_table
 
+# A file costs one number in the broadcast of header lines.
+_MAX_BROADCAST_FILES = 500_000
+
 
 def split_lines(lines: DataFrame, sources: Mapping[str, Source]) -> DataFrame:
     """The data lines of the given feeds, with their ``fields`` and a ``rejection`` reason or null.
@@ -19,8 +22,8 @@ def split_lines(lines: DataFrame, sources: Mapping[str, Source]) -> DataFrame:
     A file's first line is its header. Headers and empty lines are left out.
     """
     lines = lines.where(F.col("feed").isin(*sources))
-    file_key = ["feed", "file_name"]
-    headers = Lookup(lines.groupBy(*file_key).agg(F.min("line_id").alias("_header_id")), file_key)
+    first_lines = lines.groupBy("feed", "file_name").agg(F.min("line_id").alias("line_id"))
+    headers = Lookup(first_lines.select("line_id", F.lit(True).alias("_header")), ["line_id"], _MAX_BROADCAST_FILES)
     width = F.coalesce(
         *(F.when(F.col("feed") == feed, len(source.delivered_columns)) for feed, source in sources.items())
     )
@@ -29,8 +32,8 @@ def split_lines(lines: DataFrame, sources: Mapping[str, Source]) -> DataFrame:
     )
     return (
         headers.attach(lines)
-        .where((F.col("line_id") > F.col("_header_id")) & (F.col("line_text") != ""))
-        .drop("_header_id")
+        .where(F.isnull("_header") & (F.col("line_text") != ""))
+        .drop("_header")
         .withColumn("fields", csv_fields("line_text"))
         .withColumn("rejection", rejection)
     )

@@ -16,7 +16,7 @@ from lendwatch.operators.ordering import SLICE, running_totals, slice_edges, up_
 
 _CLASSES = ("positives", "negatives")
 
-# Scores that round to the same multiple of this step are tied in the approximate ROC-AUC.
+# Scores nearest to the same multiple of this step are tied in the approximate ROC-AUC.
 SCORE_STEP = 1 / 1024
 
 

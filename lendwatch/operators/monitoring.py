@@ -14,6 +14,7 @@ from lendwatch.policy import DEFAULT_POLICY, Policy
 from lendwatch.session import side_by_side
 
 COHORT = "_cohort"
+MONITORED_COLUMNS = ("loan_start_date", LABEL, SCORE)
 
 
 def as_predictions(scores: DataFrame, cut_off: float = DEFAULT_CUT_OFF) -> DataFrame:

@@ -14,7 +14,7 @@ from lendwatch.functions.values import binary_label, finite, indicator, month_na
 from lendwatch.operators.features import clean_feeds, clean_snapshots
 from lendwatch.operators.labels import combine_labels, is_overdue, label_loans
 from lendwatch.operators.lookup import Lookup
-from lendwatch.operators.monitoring import COHORT, in_cohorts, monitoring_table
+from lendwatch.operators.monitoring import COHORT, MONITORED_COLUMNS, in_cohorts, monitoring_table
 from lendwatch.operators.reshape import stack
 from lendwatch.operators.snapshots import (
     CUSTOMER,
@@ -114,7 +114,8 @@ def merge_monitoring(
     else:
         baseline_month = F.lit(baseline[COHORT]).cast("date")
         needed = months.attach(dated).where(F.col("_delivered") | (F.col(COHORT) == baseline_month))
-        refreshed = monitoring_table(needed, policy=policy).where(F.col(MONTH) != month_name(baseline_month))
+        refreshed = monitoring_table(materialize(needed.select(*MONITORED_COLUMNS)), policy=policy)
+        refreshed = refreshed.where(F.col(MONTH) != month_name(baseline_month))
     refreshed = materialize(refreshed)
     monitoring.upsert(refreshed)
     return refreshed

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwatch.columns import LABEL, SCORE
+from lendwatch.columns import LABEL, NO_MODEL, SCORE
 from lendwatch.functions.values import DEFAULT_CUT_OFF
 from lendwatch.operators.lookup import Lookup
 from lendwatch.operators.metrics import holdout_metrics, is_rated, performance
 
 SELECTION_METRIC = "roc_auc"
-NO_MODEL = "N/A"
 
 # Among equally good candidates the simpler wins; others follow by name.
 PREFERENCE = ("logistic_regression", "random_forest")

@@ -10,7 +10,12 @@ from lendwatch.columns import MONTH, SCORE
 from lendwatch.functions.values import finite
 from lendwatch.operators.governance import against_benchmark, breach_streaks, decide
 from lendwatch.operators.metrics import performance
-from lendwatch.operators.monitoring import first_and_last_month, monitoring_table, monthly_performance
+from lendwatch.operators.monitoring import (
+    MONITORED_COLUMNS,
+    first_and_last_month,
+    monitoring_table,
+    monthly_performance,
+)
 from lendwatch.operators.reshape import stack
 from lendwatch.operators.runs import RUN, latest_run, run_id_of, run_time_text
 from lendwatch.plans.defaults import RUN_TIME
@@ -43,7 +48,8 @@ def retraining_decision_log(
 ) -> DataFrame:
     """Log the decision of every archived run, each judged on its own predictions."""
     archive = read_source(spark, data_dir, ARCHIVED_SCORES)
-    monitoring = monitoring_table(first_and_last_month(archive, [RUN]), [RUN], policy)
+    judged = materialize(first_and_last_month(archive.select(RUN, *MONITORED_COLUMNS), [RUN]))
+    monitoring = monitoring_table(judged, [RUN], policy)
     # A run without dated rows has no month, but still gets its record.
     every_run = stack([monitoring, archive.select(RUN).distinct()])
     return log_decisions(Datamart.at(spark, root), decide(every_run, [RUN], policy))

@@ -9,10 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwatch.columns import LABEL, MONTH, SCORE
+from lendwatch.columns import MONTH
 from lendwatch.operators.governance import AUC_NAMES, metric_column
 from lendwatch.operators.metrics import performance
-from lendwatch.operators.monitoring import in_cohorts, monitoring_table, monthly_performance
+from lendwatch.operators.monitoring import MONITORED_COLUMNS, in_cohorts, monitoring_table, monthly_performance
 from lendwatch.operators.runs import in_utc, latest_run, run_id_of
 from lendwatch.operators.snapshots import asof_join
 from lendwatch.plans.defaults import RUN_TIME
@@ -49,7 +49,7 @@ def segment_monitoring(spark: SparkSession, data_dir: str, policy: Policy = DEFA
     scores = in_cohorts(read_source(spark, data_dir, LOAN_SCORES))
     financials = read_source(spark, data_dir, FINANCIALS).select(*FINANCIALS.required, "credit_mix")
     segment = F.coalesce("financials.credit_mix", F.lit(NO_SEGMENT)).alias("segment")
-    segmented = asof_join(scores, {"financials": financials}).select("loan_start_date", LABEL, SCORE, segment)
+    segmented = asof_join(scores, {"financials": financials}).select(*MONITORED_COLUMNS, segment)
     return monthly_performance(materialize(segmented), ["segment"]).select(
         MONTH, "segment", "records", "default_rate", "avg_score", "roc_auc", policy.performance_status("roc_auc")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwatch.columns import LABEL, MONTH, PSI
-from lendwatch.models.candidates import CANDIDATES, Candidate, only
+from lendwatch.models.candidates import BENCHMARK, CANDIDATES, Candidate, only
 from lendwatch.models.store import ModelStore
 from lendwatch.models.training import fit_candidates
 from lendwatch.operators.governance import RETRAIN, breach_streaks
@@ -17,14 +17,13 @@ from lendwatch.operators.runs import RUN, run_id_of
 from lendwatch.plans.defaults import FIRST_MODEL_END, RUN_TIME
 from lendwatch.plans.governance import log_decisions, monitor_and_decide
 from lendwatch.plans.silver import silver_training_table
-from lendwatch.plans.training import describe_deployed_model, model_store, train_and_publish
+from lendwatch.plans.training import describe_deployed_model, model_store, stocked_store, train_and_publish
 from lendwatch.policy import DEFAULT_POLICY, Policy
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.scratch import local_table, materialize
 
 REPLAY_RESULTS = "walk_forward/months"
 REPLAY_MODELS = "walk_forward/models"
-BENCHMARK = "logistic_regression"
 
 _REPLAY_SCHEMA = (
     "prediction_month string, records bigint, default_rate double, model_version int, train_rows bigint, "
@@ -52,8 +51,7 @@ def triggered_retraining(
     """
     mart = Datamart.at(spark, root)
     silver = cache(lambda: silver_training_table(spark, data_dir, mart.root))
-    if not model_store(mart).versions():
-        train_and_publish(mart, silver().where(F.col("loan_start_date") < first_model_end), only(BENCHMARK))
+    stocked_store(mart, lambda: silver().where(F.col("loan_start_date") < first_model_end), only(BENCHMARK))
 
     run_id = run_id_of(run_time)
     record = log_decisions(mart, monitor_and_decide(mart, data_dir, policy).withColumn(RUN, F.lit(run_id))).first()

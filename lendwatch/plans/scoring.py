@@ -1,15 +1,12 @@
 """Scoring loans and applications with the deployed model, and publishing predictions."""
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwatch.columns import NOT_FEATURES
-from lendwatch.models.candidates import CANDIDATES, Candidate
 from lendwatch.models.risk_model import RiskModel
 from lendwatch.operators.monitoring import as_predictions
 from lendwatch.plans.silver import application_features, silver_training_table
-from lendwatch.plans.training import model_store, train_and_publish
+from lendwatch.plans.training import stocked_store
 from lendwatch.plans.validation import require_rows
 from lendwatch.sources import datamart
 from lendwatch.sources.datamart import Datamart
@@ -24,14 +21,14 @@ def batch_inference(spark: SparkSession, data_dir: str, root: str | None = None)
     """Score every loan of the training table with the stored model, which is trained if there is none."""
     mart = Datamart.at(spark, root)
     silver = silver_training_table(spark, data_dir, mart.root)
-    return publish_predictions(mart, deployed_model(mart, lambda: silver), silver)
+    return publish_predictions(mart, stocked_store(mart, lambda: silver).load(), silver)
 
 
 def application_scoring(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Score the waiting applications with the stored model, which is trained if there is none."""
     mart = Datamart.at(spark, root)
     features = application_features(spark, data_dir, mart.root)
-    model = deployed_model(mart, lambda: silver_training_table(spark, data_dir, mart.root))
+    model = stocked_store(mart, lambda: silver_training_table(spark, data_dir, mart.root)).load()
     return publish_predictions(mart, model, features, APPLICATION_PREDICTIONS)
 
 
@@ -42,19 +39,10 @@ def gold_predictions_export(spark: SparkSession, data_dir: str, root: str | None
     return spark.read.csv(path, datamart.PREDICTIONS_SCHEMA, header=True, mode="FAILFAST")
 
 
-def deployed_model(
-    mart: Datamart, silver: Callable[[], DataFrame], candidates: Mapping[str, Candidate] = CANDIDATES
-) -> RiskModel:
-    """The store's current model. Only an empty store calls for ``silver``, to train its first one."""
-    store = model_store(mart)
-    if not store.versions():
-        train_and_publish(mart, silver(), candidates)
-    return store.load()
-
-
 def publish_predictions(
     mart: Datamart, model: RiskModel, rows: DataFrame, table: str = datamart.PREDICTIONS
 ) -> DataFrame:
     """Replace a predictions table with the scores of rows, labelled or not. Raises if none result."""
     scores = model.score(rows, [name for name in rows.columns if name in NOT_FEATURES])
-    return require_rows(mart.write(table, as_predictions(scores)), table)
+    # In date order, Parquet's statistics let monitoring skip to the baseline month.
+    return require_rows(mart.write(table, as_predictions(scores).sortWithinPartitions("loan_start_date")), table)

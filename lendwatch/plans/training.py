@@ -1,6 +1,6 @@
 """Training, selecting, backtesting and documenting default classifiers."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import astuple
 from datetime import date
 from typing import Any
@@ -40,6 +40,16 @@ def model_store(mart: Datamart) -> ModelStore:
     return ModelStore(mart.spark, mart.path(datamart.MODEL_STORE))
 
 
+def stocked_store(
+    mart: Datamart, silver: Callable[[], DataFrame], candidates: Mapping[str, Candidate] = CANDIDATES
+) -> ModelStore:
+    """The model store, with a model in it. Only an empty one calls for ``silver``, to train its first."""
+    store = model_store(mart)
+    if not store.versions():
+        train_and_publish(mart, silver(), candidates)
+    return store
+
+
 def train_and_publish(
     mart: Datamart, silver: DataFrame, candidates: Mapping[str, Candidate] = CANDIDATES, **metadata: Any
 ) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.sources import datamart
-from lendwatch.sources.datamart import Datamart, of_run
+from lendwatch.sources.datamart import Datamart, of_run, with_run_ids
 
 _TABLES = {
     "predictions": datamart.PREDICTIONS,
@@ -55,7 +55,7 @@ class RunArchive:
     def read_all(self, columns: str) -> DataFrame:
         """The given columns of every stored artifact, null where it has none, with run and artifact."""
         schema = f"{columns}, run_id string, artifact string"
-        return self.mart.spark.read.schema(schema).parquet(self.mart.path(datamart.ARCHIVE))
+        return with_run_ids(self.mart.spark.read.schema(schema).parquet(self.mart.path(datamart.ARCHIVE)))
 
     def _store_notes(self, run_id: str) -> None:
         names = (datamart.FEATURE_REPORT, datamart.GOVERNANCE_NOTE, of_run(datamart.DECISION_NOTES, run_id))

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwatch.columns import NO_MODEL
 from lendwatch.sources import files
 from lendwatch.sources.keyed_table import KeyedTable
 from lendwatch.sources.scratch import local_table, scratch_folder
@@ -82,7 +83,7 @@ class Datamart:
             records = self.spark.read.json(self.path(name), schema, multiLine=True)
         else:
             records = self.spark.range(1).select(F.inline(F.array(F.from_json(F.lit("{}"), schema))))
-        return records.fillna({"best_model": "N/A"})
+        return with_run_ids(records).fillna({"best_model": NO_MODEL})
 
     def keyed_table(self, name: str, *key: str) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), key)
@@ -91,3 +92,8 @@ class Datamart:
 def of_run(name: str, run_id: str) -> str:
     """The name of one run's part of a table written by ``write_runs``."""
     return f"{name}/run_id={run_id}"
+
+
+def with_run_ids(stored: DataFrame) -> DataFrame:
+    """Undo the one loss of storing rows by run: Spark reads an empty id back as null."""
+    return stored.fillna({"run_id": ""}) if "run_id" in stored.columns else stored

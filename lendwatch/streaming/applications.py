@@ -1,18 +1,19 @@
 """Streams over loan applications."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwatch.columns import SCORE
 from lendwatch.functions.values import predicted_label
-from lendwatch.models.candidates import only
+from lendwatch.models.candidates import BENCHMARK, only
 from lendwatch.operators.features import clean_feeds, clean_snapshots, current_applications, unpack_features
 from lendwatch.operators.reshape import stack
 from lendwatch.operators.snapshots import CUSTOMER, asof_join, narrowed_to, usable, with_outdated
-from lendwatch.plans.scoring import deployed_model
 from lendwatch.plans.silver import silver_training_table
+from lendwatch.plans.training import stocked_store
 from lendwatch.sources.datamart import Datamart
-from lendwatch.sources.keyed_table import KeyedTable
 from lendwatch.sources.schemas import APPLICATIONS, FINANCIALS
 from lendwatch.sources.tables import read_customer_feeds
 from lendwatch.streaming.runner import CATCH_UP, Pace, run_updates
@@ -73,17 +74,17 @@ def stream_application_scoring(
     """Score applications as they arrive, with the stored model and the same features as in batch.
 
     The stream's state holds each application's newest version, so an older one that comes late is ignored.
-    An empty store first gets the benchmark model.
+    An empty store first gets the benchmark model; a version published later takes over at the next batch.
     """
     mart = Datamart.at(spark, root)
     table = mart.keyed_table(APPLICATION_SCORES, "loan_id")
-    model = deployed_model(
-        mart, lambda: silver_training_table(spark, data_dir, mart.root), only("logistic_regression")
-    )
+    store = stocked_store(mart, lambda: silver_training_table(spark, data_dir, mart.root), only(BENCHMARK))
+    load_model = lru_cache(maxsize=1)(store.load)
 
     def score(changed: DataFrame) -> None:
         batch = mart.write(f"batches/{APPLICATION_SCORES}", changed)
         feeds = clean_feeds(narrowed_to(batch, read_customer_feeds(spark, data_dir)))
+        model = load_model(store.versions()[-1])
         scores = model.score(unpack_features(asof_join(batch, feeds), feeds), ["loan_id", "row_seq"])
         table.upsert(scores.withColumn("prediction_label", predicted_label(SCORE)))
 

@@ -39,7 +39,7 @@ _CSV_FIELDS = [
     *("2026-04-01", " 2026-04-02 ", "2026-04-31", "2026-4-1", "1/4/2026", '"2026-04-03"'),
     *("", "NA", '"N/A"', " NA", "nan", "#N/A", '""', '"a, b"', '"say ""hi"""', "1_0", "1d", '"1,000"', "Ünï"),
 ]
-_RUNS = ["20250101_030000", "20250330_023000", "20251301_000000", "20260401_030000", "run a/b=c"]
+_RUNS = ["20250101_030000", "20250330_023000", "20251301_000000", "20260401_030000", "007", "1 a/b=c", ""]
 _MODELS = ["logistic_regression", "random_forest", "gradient_boosted_trees", "a_NEW model"]
 
 

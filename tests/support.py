@@ -71,8 +71,8 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[
     """The columns, with their types as Spark names them, and the rows of a statement over a folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{pattern}')")
+            # Through Arrow, because DuckDB trusts Parquet statistics, which do not mention NaN.
+            connection.register(path.stem, pq.read_table(path))
         result = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()

@@ -108,7 +108,8 @@ def test_applications_score_alike_in_batch_and_in_a_stream_with_late_old_version
     (tmp_path / "loan_applications").mkdir()
     newest_first = sorted(read_rows(sample_dir, APPLICATIONS), key=lambda row: -row["row_seq"])
     for number in (0, 1):
-        pq.write_table(as_arrow(APPLICATIONS, newest_first[number::2]), tmp_path / f"loan_applications/{number}.parquet")
+        arriving = as_arrow(APPLICATIONS, newest_first[number::2])
+        pq.write_table(arriving, tmp_path / f"loan_applications/{number}.parquet")
         streamed = stream_application_scoring(spark, str(tmp_path), mart.root)
     columns = ("loan_id", SCORE, "prediction_label")
     assert_same_rows(streamed.select(*columns).collect(), batch.select(*columns).collect(), tolerance=0)
@@ -160,7 +161,8 @@ def test_odds_ratios_are_those_of_newtons_method(spark, request, tables):
     beta = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-x @ beta))
-        beta -= np.linalg.solve((x.T * (weights * p * (1 - p))) @ x + penalty, x.T @ (weights * (p - y)) + penalty @ beta)
+        hessian = (x.T * (weights * p * (1 - p))) @ x + penalty
+        beta -= np.linalg.solve(hessian, x.T @ (weights * (p - y)) + penalty @ beta)
     assert_same_rows(odds_ratios(silver).collect(), zip(design.columns, np.exp(beta).tolist()), tolerance=1e-6)
     assert odds_ratios(silver.where(F.col(LABEL) == 0)).isEmpty()
 

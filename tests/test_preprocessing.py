@@ -76,7 +76,13 @@ def test_reloaded_preprocessing_builds_the_vectors_that_the_long_form_describes(
 
 @pytest.mark.parametrize(
     "sizes, quotas",
-    [({0: 80, 1: 20}, {0: 20, 1: 5}), ({0: 7, 1: 2}, {0: 2, 1: 1}), ({1: 1}, {1: 1}), ({0: 3, 1: 1}, {0: 1, 1: 0}), ({}, {})],
+    [
+        ({0: 80, 1: 20}, {0: 20, 1: 5}),
+        ({0: 7, 1: 2}, {0: 2, 1: 1}),
+        ({0: 3, 1: 1}, {0: 1, 1: 0}),
+        ({1: 1}, {1: 1}),
+        ({}, {}),
+    ],
 )
 def test_holdout_places_go_by_largest_remainder(sizes, quotas):
     assert holdout_quotas(sizes) == quotas

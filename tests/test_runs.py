@@ -136,7 +136,8 @@ def test_the_replay_follows_the_policy_and_resumes_after_a_stop(spark, sample_di
         loans = scored[version]
         month_of = loans.loan_start_date.map("{:%Y-%m}".format)
         now = loans[month_of == row[MONTH]]
-        auc, psi = pairwise_auc(now[LABEL], now[SCORE]), plain_psi(loans[month_of == trained_through][SCORE], now[SCORE])
+        auc = pairwise_auc(now[LABEL], now[SCORE])
+        psi = plain_psi(loans[month_of == trained_through][SCORE], now[SCORE])
         breached = auc < 0.60 or psi > 0.25
         train_rows = int((month_of <= trained_through).sum())
         expected = (len(now), now[LABEL].mean(), version, train_rows, auc, psi, breached, breached and breached_before)
