@@ -1,24 +1,20 @@
 """What a model relies on, for its documentation."""
 
-import math
-
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch.columns import LABEL, LOAN_KEY
 from lendwatch.functions.values import or_zero
-from lendwatch.models.candidates import ClassBalance, logistic_regression
 from lendwatch.models.preprocessing import ENCODED, FEATURES
 from lendwatch.models.risk_model import RiskModel
 from lendwatch.models.split import SEED
-from lendwatch.models.training import fit_candidates
 from lendwatch.operators.features import categorical_features, numeric_features
 from lendwatch.operators.lookup import Lookup
 from lendwatch.operators.metrics import performance
 from lendwatch.operators.ordering import with_random_position
 from lendwatch.operators.reshape import feature_values, for_every_feature
-from lendwatch.sources.scratch import local_table, materialize
+from lendwatch.session import parallelism
+from lendwatch.sources.scratch import materialize
 
 _UNPERMUTED = ""
 
@@ -32,26 +28,6 @@ def feature_power(silver: DataFrame) -> DataFrame:
     )
 
 
-def odds_ratios(silver: DataFrame) -> DataFrame:
-    """The factor by which one standard deviation of each numeric feature multiplies the odds of default.
-
-    They come from the class-balanced logistic model, fitted on all rows until it no longer improves.
-    There are none without both classes.
-    """
-
-    def converged(balance: ClassBalance) -> LogisticRegression:
-        return logistic_regression(balance).setTol(1e-13)
-
-    terms = {}
-    balance = ClassBalance.of(silver)
-    if balance.repaid and balance.defaulted:
-        model = fit_candidates(silver.drop(*categorical_features(silver)), {"odds": converged})["odds"]
-        terms = dict(zip(model.preprocessor.feature_names, model.classifier.coefficients.toArray()))
-        terms["intercept"] = model.classifier.intercept
-    ratios = [(term, math.exp(coefficient)) for term, coefficient in terms.items()]
-    return local_table(silver.sparkSession, ratios, "term string, odds_ratio double")
-
-
 def permutation_importance(model: RiskModel, holdout: DataFrame, seed: int = SEED) -> DataFrame:
     """The ROC-AUC that the model loses when one feature's values are permuted over the whole holdout.
 
@@ -71,15 +47,15 @@ def permutation_importance(model: RiskModel, holdout: DataFrame, seed: int = SEE
         ENCODED, lambda value, index: F.when(index == F.col("_variant"), F.get("_donor", index)).otherwise(value)
     )
     # Scoring every variant costs far more than the pairs' size suggests, so spread them over all cores.
-    tasks = int(holdout.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     variants = (
-        pairs.repartition(tasks, *LOAN_KEY)
+        pairs.repartition(parallelism(holdout.sparkSession), *LOAN_KEY)
         .select("*", F.posexplode(variant_names).alias("_variant", "feature"))
         .select("feature", LABEL, permuted.alias(ENCODED))
     )
     scores = materialize(model.score_vectors(model.preprocessor.assemble(variants)).drop(FEATURES))
     results = materialize(performance(scores, ["feature"]))
 
+    # From here on there is one row per feature.
     unpermuted = F.col("feature") == _UNPERMUTED
     baseline = Lookup(results.where(unpermuted).select(F.col("roc_auc").alias("baseline_auc")))
     return (

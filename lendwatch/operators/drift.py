@@ -22,6 +22,7 @@ from lendwatch.functions.stability import (
 )
 from lendwatch.functions.values import month_name, month_start, or_zero
 from lendwatch.operators.lookup import Lookup
+from lendwatch.operators.ordering import for_sketching
 from lendwatch.operators.quantiles import exact_quantiles, sketched_quantiles
 from lendwatch.operators.reshape import feature_cells
 from lendwatch.sources.scratch import materialize
@@ -45,7 +46,7 @@ def sketched_breaks(sample: DataFrame, keys: Sequence[str] = (), bins: int = BIN
     """``breaks`` from one pass: the exact extremes and sketched quantiles, all values of the sample."""
     inner = sketched_quantiles("value", [step / bins for step in range(1, bins)])
     edges = F.transform(F.concat(F.array(F.min("value"), F.max("value")), inner), lambda edge: edge + 0.0)
-    return sample.groupBy(*keys).agg(F.array_sort(F.array_distinct(edges)).alias("breaks"))
+    return for_sketching(sample).groupBy(*keys).agg(F.array_sort(F.array_distinct(edges)).alias("breaks"))
 
 
 @dataclass(frozen=True)

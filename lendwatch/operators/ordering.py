@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendwatch.functions.values import ColumnOrName, or_zero
+from lendwatch.session import parallelism
 
 SLICE = "_slice"
 
@@ -20,15 +21,22 @@ _DRAW_SLICE_BITS = 12
 _MIN_VALUE_SLICES, _MAX_VALUE_SLICES = 32, 8_192
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in no more tasks than the cluster runs at once, without a shuffle.
+
+    All of a group's partial sketches are merged in one task, so their number must not grow with the data.
+    """
+    return rows.coalesce(parallelism(rows.sparkSession))
+
+
 def slice_edges(rows: DataFrame, value: str) -> list[float]:
-    """Edges that cut a column of finite values into about equally full slices, two per shuffle partition.
+    """Edges that cut a column of finite values into about equally full slices, two for every task.
 
     They come from a quantile sketch, so slices stay even however closely the values crowd together.
     Only the balance of the work depends on them, never a result.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(max(2 * partitions, _MIN_VALUE_SLICES), _MAX_VALUE_SLICES)
-    return rows.approxQuantile(value, [step / slices for step in range(1, slices)], 0.25 / slices)
+    slices = min(max(2 * parallelism(rows.sparkSession), _MIN_VALUE_SLICES), _MAX_VALUE_SLICES)
+    return for_sketching(rows).approxQuantile(value, [step / slices for step in range(1, slices)], 0.25 / slices)
 
 
 def with_value_slices(rows: DataFrame, value: str, edges: Sequence[float]) -> DataFrame:

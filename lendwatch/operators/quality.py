@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendwatch.columns import LABEL, MONTH, SCORE
 from lendwatch.functions.values import binary_label, is_true, month_name, month_start, or_zero
+from lendwatch.operators.ordering import for_sketching
 from lendwatch.operators.reshape import stack
 from lendwatch.operators.snapshots import CUSTOMER, asof_join, usable
 
@@ -75,7 +76,7 @@ def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
         )
 
-    return rows.agg(F.array(*map(estimate, columns)).alias("columns")).select(F.inline("columns"))
+    return for_sketching(rows).agg(F.array(*map(estimate, columns)).alias("columns")).select(F.inline("columns"))
 
 
 def feature_coverage(loans: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.operators.lookup import Lookup
-from lendwatch.operators.ordering import SLICE, running_totals
+from lendwatch.operators.ordering import SLICE, for_sketching, running_totals
 
 # A sketched quantile of n values is off by at most n / SKETCH_ACCURACY ranks.
 SKETCH_ACCURACY = 4_000
@@ -48,8 +48,9 @@ def exact_quantiles(
     edges = [min(max(step / parts + side * _BRACKET_MARGIN, 0.0), 1.0) for step in steps for side in (-1, 1)]
     sketch = F.kll_sketch_agg_double("value", _BRACKET_SKETCH_SIZE)
     brackets = F.when(F.count("value") >= _MIN_BRACKETED, F.kll_sketch_get_quantile_double(sketch, F.lit(edges)))
-    first_pass = {"_size": F.count("value"), "_edges": brackets, **also}
-    groups = Lookup(sample.groupBy(*keys).agg(*(column.alias(name) for name, column in first_pass.items())), keys)
+    aggregates = {"_size": F.count("value"), "_edges": brackets, **also}
+    first_pass = for_sketching(sample).groupBy(*keys).agg(*(column.alias(name) for name, column in aggregates.items()))
+    groups = Lookup(first_pass, keys)
 
     values = sample.select(*keys, "value").where(F.isnotnull("value"))
     if groups.sum_is_at_most("_size", max_sorted_values):

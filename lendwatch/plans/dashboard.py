@@ -9,6 +9,7 @@ from lendwatch.operators.monitoring import monitoring_table
 from lendwatch.operators.runs import latest_run
 from lendwatch.operators.selection import champions
 from lendwatch.policy import DEFAULT_POLICY, Policy
+from lendwatch.session import side_by_side
 from lendwatch.sources import datamart
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.schemas import HOLDOUT_SCORES, LOAN_SCORES
@@ -19,7 +20,10 @@ from lendwatch.sources.tables import read_source_or_empty
 def dashboard_kpis(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The best model and its ROC-AUC, the prediction volume, the latest metrics and the model's status."""
     scores = read_source_or_empty(spark, data_dir, LOAN_SCORES)
-    return headline_figures(champions(_latest_holdout(spark, data_dir)), scores, monitoring_table(scores), policy)
+    metadata, monitoring = side_by_side(
+        spark, [lambda: champions(_latest_holdout(spark, data_dir)), lambda: monitoring_table(scores)]
+    )
+    return headline_figures(metadata, scores, monitoring, policy)
 
 
 def dashboard_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

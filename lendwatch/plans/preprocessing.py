@@ -13,6 +13,7 @@ from lendwatch.models.categorical import count_levels, summarise_levels, with_po
 from lendwatch.models.numeric import filled_values, standardised_values
 from lendwatch.models.preprocessing import Preprocessor
 from lendwatch.operators.features import FREE_TEXT_NUMBERS, categorical_features, numeric_features
+from lendwatch.operators.ordering import for_sketching
 from lendwatch.operators.quantiles import sketched_quantiles
 from lendwatch.operators.reshape import feature_values, for_every_feature
 from lendwatch.plans.defaults import TRAINING_END
@@ -96,7 +97,8 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_source(spark, data_dir, CLICKSTREAM)
     features = numeric_features(rows)
     deciles = range(1, 10)
-    sketches = feature_values(rows, features).groupBy("feature").agg(
+    values = for_sketching(feature_values(rows, features))
+    sketches = values.groupBy("feature").agg(
         F.count("value").alias("value_count"),
         sketched_quantiles("value", [decile / 10 for decile in deciles]).alias("estimates"),
     )

@@ -12,6 +12,7 @@ from lendwatch.columns import LABEL, LOAN_KEY, MONTH, SCORE, SPLIT
 from lendwatch.functions.values import indicator
 from lendwatch.models import explain
 from lendwatch.models.candidates import CANDIDATES, Candidate, only
+from lendwatch.models.odds import odds_ratios
 from lendwatch.models.risk_model import score_with_each
 from lendwatch.models.split import TRAIN, with_split
 from lendwatch.models.store import ModelStore
@@ -128,7 +129,7 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric feature's effect on the odds of default, per standard deviation."""
-    return explain.odds_ratios(silver_training_table(spark, data_dir))
+    return odds_ratios(silver_training_table(spark, data_dir))
 
 
 def permutation_feature_importance(

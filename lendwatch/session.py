@@ -28,6 +28,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks it takes to keep the whole cluster busy."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs at once, so that one fills the cores while another waits for a stage."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:

@@ -1,10 +1,12 @@
 """Every run's outputs, kept under its run id for audit and restore."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendwatch.session import side_by_side
 from lendwatch.sources import datamart
 from lendwatch.sources.datamart import Datamart, of_run, with_run_ids
 
@@ -13,6 +15,7 @@ _TABLES = {
     "metrics": datamart.TRAINING_METRICS,
     "monitoring": datamart.MONITORING,
     "profile": datamart.SILVER_PROFILE,
+    "metadata": datamart.MODEL_METADATA,
 }
 
 
@@ -39,12 +42,12 @@ class RunArchive:
             # Monitoring failed, so a monitoring table that is there belongs to an earlier run.
             del tables["monitoring"]
             tables["monitoring_fallback"] = fallback
-        for artifact, name in tables.items():
-            if mart.has(name):
-                self.store(run_id, artifact, mart.read(name))
-        if mart.has(datamart.MODEL_METADATA):
-            self.store(run_id, "metadata", mart.read_metadata())
-        self._store_notes(run_id)
+
+        def keep(artifact: str, name: str) -> None:
+            self.store(run_id, artifact, mart.read_metadata() if name == datamart.MODEL_METADATA else mart.read(name))
+
+        copies = [partial(keep, artifact, name) for artifact, name in tables.items() if mart.has(name)]
+        side_by_side(mart.spark, [*copies, partial(self._store_notes, run_id)])
 
     def read(self, run_id: str, artifact: str) -> DataFrame:
         return self.mart.read(self._name(run_id, artifact))

@@ -67,6 +67,11 @@ def stop(*_args: object, **_options: object) -> None:
     raise Stop
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their types as Spark names them, and the rows of a statement over a folder."""
     with duckdb.connect() as connection:

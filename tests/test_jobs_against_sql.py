@@ -1,5 +1,6 @@
 """Every job that SQL can describe returns what its DuckDB statement returns, columns and types included."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -33,7 +34,7 @@ from lendwatch.plans import (
     validation_sql,
 )
 from lendwatch.streaming import applications, applications_sql, ledger, ledger_sql, scores, scores_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 STATEMENTS = {
     applications.stream_application_financials: applications_sql.APPLICATION_FINANCIALS,
@@ -107,7 +108,9 @@ def comparisons(spark, request):
     """Starts the selected comparisons, a few at a time: jobs this small leave most cores idle."""
 
     def compare(job, data_dir):
-        assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+        result = job(spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+        assert_matches_sql(result, STATEMENTS[job], data_dir)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)

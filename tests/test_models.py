@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from lendwatch import cli
 from lendwatch.columns import LABEL, LOAN_KEY, MONTH, PSI, SCORE, SPLIT
-from lendwatch.models.explain import odds_ratios, permutation_importance
+from lendwatch.models.candidates import BENCHMARK, only
+from lendwatch.models.explain import permutation_importance
+from lendwatch.models.odds import odds_ratios
 from lendwatch.models.risk_model import RiskModel
 from lendwatch.models.split import HOLDOUT, SEED, TRAIN, with_split
-from lendwatch.models.training import select_model
-from lendwatch.operators.features import numeric_features
+from lendwatch.models.training import fit_candidates, select_model
+from lendwatch.operators.features import categorical_features, numeric_features
 from lendwatch.operators.ordering import with_random_position
 from lendwatch.plans import training
 from lendwatch.plans.scoring import application_scoring, batch_inference
@@ -147,7 +149,7 @@ def test_the_logistic_benchmark_balances_its_classes_and_reloads(spark, sample_d
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_odds_ratios_are_those_of_newtons_method(spark, request, tables):
+def test_odds_ratios_equal_a_fit_in_memory(spark, request, tables):
     silver = silver_training_table(spark, request.getfixturevalue(tables))
     frame = silver.toPandas()
     numbers = frame[numeric_features(silver)].astype(float).replace([np.inf, -np.inf], np.nan)
@@ -163,10 +165,18 @@ def test_odds_ratios_are_those_of_newtons_method(spark, request, tables):
         p = 1 / (1 + np.exp(-x @ beta))
         hessian = (x.T * (weights * p * (1 - p))) @ x + penalty
         beta -= np.linalg.solve(hessian, x.T @ (weights * (p - y)) + penalty @ beta)
-    assert_same_rows(odds_ratios(silver).collect(), zip(design.columns, np.exp(beta).tolist()), tolerance=1e-6)
+    assert_same_rows(odds_ratios(silver).collect(), zip(design.columns, np.exp(beta).tolist()), tolerance=1e-10)
     assert odds_ratios(silver.where(F.col(LABEL) == 0)).isEmpty()
 
 
+def test_the_benchmark_candidate_minimises_the_same_loss_as_the_odds_ratios(silver):
+    numeric_only = silver.drop(*categorical_features(silver))
+    model = fit_candidates(numeric_only, only(BENCHMARK))[BENCHMARK]
+    coefficients = [*model.classifier.coefficients.toArray(), model.classifier.intercept]
+    fitted = zip([*model.preprocessor.feature_names, "intercept"], map(math.exp, coefficients))
+    assert_same_rows(fitted, odds_ratios(silver).collect(), tolerance=1e-3)
+
+
 def test_neither_holdout_rows_nor_storage_order_affect_the_model(silver, quick_candidates):
     def training_scores(rows):
         selection = select_model(rows, {"boosted": quick_candidates["boosted"]})

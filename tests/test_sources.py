@@ -39,7 +39,7 @@ def test_csv_sources_get_declared_types_and_inferred_ones_for_further_columns(sp
     )
     rows = read_source(spark, str(tmp_path), ATTRIBUTES).orderBy("row_seq").drop("row_seq")
     assert rows.columns == ["customer_id", "snapshot_date", "age", "occupation", "height_cm", "pets"]
-    assert rows.collect() == [(7, date(2025, 1, 31), 41, 'Cook, "chef"', 180.0, "2"), (8, None, None, None, None, "none")]
+    assert rows.collect() == [(7, date(2025, 1, 31), 41, 'Cook, "chef"', 180.0, "2"), (8, *[None] * 4, "none")]
 
 
 def test_csv_rows_are_numbered_in_line_order_across_files_and_splits(spark, tmp_path, settings):
