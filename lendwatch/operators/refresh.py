@@ -1,7 +1,7 @@
 """Bringing stored tables up to date with a new delivery, rewriting only the rows that it affects.
 
-Each function also starts a table that does not exist yet. All give what a rebuild from every delivery
-would give, in whatever order deliveries come and however often one is repeated.
+Every merge gives what a rebuild from all deliveries would give, in whatever order they come and however
+often one is repeated. The first delivery starts the table.
 """
 
 from collections.abc import Mapping
@@ -75,13 +75,27 @@ def merge_silver(
     silver.upsert(bulk_asof_join(changed, clean_feeds(narrowed_to(changed, feeds))))
 
 
-def current_predictions(scores: DataFrame) -> DataFrame:
-    """One row per loan: its latest finite score, and its outcome as far as one was reported."""
+def merge_predictions(predictions: KeyedTable, scores: DataFrame) -> None:
+    """Keep each loan's latest finite score and reported outcome, given all of its score rows.
+
+    An outcome that came from the ledger stays.
+    """
     dated_score = F.when(finite(SCORE).isNotNull(), F.struct("scored_at", SCORE))
-    loans = scores.groupBy("loan_id").agg(
-        F.max(dated_score)[SCORE].alias(SCORE), F.max(binary_label(LABEL)).alias(LABEL)
+    current = (
+        scores.groupBy("loan_id")
+        .agg(F.max(dated_score)[SCORE].alias(SCORE), F.max(binary_label(LABEL)).alias(LABEL))
+        .withColumn("outcome_source", F.when(F.isnull(LABEL), "none").otherwise("reported"))
     )
-    return loans.withColumn("outcome_source", F.when(F.isnull(LABEL), "none").otherwise("reported"))
+    if predictions.exists():
+        content, stored = F.struct(SCORE, LABEL, "outcome_source"), F.col("_stored")
+        merged = F.when(stored.outcome_source == "ledger", stored.withField(SCORE, F.col(SCORE))).otherwise(content)
+        current = (
+            current.join(predictions.read().select("loan_id", content.alias("_stored")), "loan_id", "left")
+            .where(~merged.eqNullSafe(stored))
+            .select("loan_id", merged.alias("_merged"))
+            .select("loan_id", "_merged.*")
+        )
+    predictions.upsert(current)
 
 
 def merge_outcomes(predictions: KeyedTable, ledger_delivery: DataFrame) -> None:

@@ -17,6 +17,8 @@ from lendwatch.operators.reshape import stack
 CUSTOMER = "customer_id"
 RECENCY = ("snapshot_date", "row_seq")
 
+_SALTS = 128
+
 # A customer with about this many rows is too busy for its rows to be sorted in one task.
 BUSY_CUSTOMER_ROWS = 50_000
 _MAX_BUSY_CUSTOMERS = 2_000
@@ -42,16 +44,18 @@ def asof_join(
 ) -> DataFrame:
     """Give each row its customer's latest snapshot on or before ``day``, as one struct per feed.
 
-    The struct is named after the feed and is null without a match; no row is added or lost.
+    The struct is named after the feed and is null without a match; no row is added or lost. ``rows`` are
+    read twice and must come out the same both times.
     ``visible_from`` may give a feed another day than ``snapshot_date`` from which a snapshot counts.
 
-    All feeds and the days asked for are first reduced, with map-side aggregation, to one timeline row
-    per customer and day. The window that carries snapshots forward therefore sees at most one row per
-    calendar day, even for a pooled account that owns a third of all rows. The rows themselves never
-    enter it: they meet the timeline in an equi-join on customer and day.
+    All feeds are first reduced, with map-side aggregation, to one timeline row per customer and day, and
+    the rows to one request per customer, day and salt. The window that carries snapshots forward is thus
+    bounded by the calendar, even for a pooled account that owns a third of all rows. The rows themselves
+    never enter it: they meet their answers in an equi-join, where the salt spreads even a single busy day.
     """
     visible_from = visible_from or {}
-    asked = rows.select(CUSTOMER, F.col(day).alias("_day")).distinct().withColumn("_asked", F.lit(True))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), _SALTS))
+    asked = salted.select(CUSTOMER, F.col(day).alias("_day"), "_salt")
     offered = [
         usable(feed).select(
             CUSTOMER, visible_from.get(name, F.col("snapshot_date")).alias("_day"), packed(feed).alias(name)
@@ -59,17 +63,15 @@ def asof_join(
         for name, feed in feeds.items()
     ]
     timeline = (
-        stack([asked, *offered])
-        .groupBy(CUSTOMER, "_day")
-        .agg(*(F.max(name).alias(name) for name in ("_asked", *feeds)))
+        stack([asked, *offered]).groupBy(CUSTOMER, "_day", "_salt").agg(*(F.max(name).alias(name) for name in feeds))
     )
-    so_far = up_to_here([CUSTOMER], ["_day"])
-    matches = (
+    so_far = up_to_here([CUSTOMER], ["_day", F.asc_nulls_first("_salt")])
+    answers = (
         timeline.withColumns({name: F.max(name).over(so_far) for name in feeds})
-        .where("_asked")
-        .select(CUSTOMER, F.col("_day").alias(day), *feeds)
+        .where(F.isnotnull("_salt"))
+        .withColumnRenamed("_day", day)
     )
-    return rows.join(matches, [CUSTOMER, day], "left").select(*rows.columns, *feeds)
+    return salted.join(answers, [CUSTOMER, day, "_salt"], "left").select(*rows.columns, *feeds)
 
 
 def bulk_asof_join(

@@ -4,7 +4,7 @@ They favour the plainest formulation over speed and share no logic with the Spar
 check each other. Functions take and give SQL text; a relation is a table name or a query in brackets.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from lendwatch.sources.schemas import CLICKSTREAM, FINANCIALS
 
@@ -22,7 +22,7 @@ FINANCIAL_CATEGORIES = ["type_of_loan", "credit_mix", "payment_of_min_amount", "
 MEASURES = [name for name, kind in CLICKSTREAM.columns.items() if kind == "double"]
 
 
-def union(queries) -> str:
+def union(queries: Iterable[str]) -> str:
     return " UNION ALL ".join(f"({query})" for query in queries)
 
 

@@ -110,7 +110,7 @@ def financial_validity_history(
 def prediction_outcome_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store one current prediction per loan, then fill in outcomes from the ledger for monitoring."""
     table = Datamart.at(spark, root).keyed_table(PREDICTION_OUTCOMES, "loan_id")
-    table.overwrite(refresh.current_predictions(read_source(spark, data_dir, LOAN_SCORES)))
+    refresh.merge_predictions(table, read_source(spark, data_dir, LOAN_SCORES))
     refresh.merge_outcomes(table, read_source(spark, data_dir, LEDGER))
     return table.read()
 

@@ -56,6 +56,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows, at most one per key, replacing stored rows with the same key."""
         live = self._live_folders()
+        if live and dict(rows.dtypes) != dict(self.spark.read.parquet(f"{self.path}/{live[0]}").drop(_VERSION).dtypes):
+            raise ValueError(f"The rows' columns differ from those stored at {self.path}; overwrite the table.")
         self._write(rows, _CHANGES if live else _FULL, live)
         if len(live) >= self.compact_after:
             self.overwrite(self.read())

@@ -44,7 +44,10 @@ _MODELS = ["logistic_regression", "random_forest", "gradient_boosted_trees", "a_
 
 
 def write_odd_tables(folder: Path, rows: int, seed: int = 0) -> None:
-    """All nine input tables, with about ``rows`` rows each; a third belong to one customer."""
+    """All nine input tables, with about ``rows`` rows each.
+
+    A third belong to one customer. Large loans default more often; no other feature means anything.
+    """
     maker = _Maker(random.Random(seed), rows)
     for source in (schemas.LEDGER, schemas.APPLICATIONS, *schemas.CUSTOMER_FEEDS.values()):
         write_source(folder, source, maker.feed(source))
@@ -85,8 +88,6 @@ class _Maker:
     def cell(self, name: str, kind: str) -> object:
         if name == "customer_id":
             return self.customer()
-        if name == "overdue_amt":
-            return self.sometimes(0.0, [0.01, 80.0, *_ODD_NUMBERS], 0.4)
         if kind == "double":
             return self.sometimes(self.chance.randint(0, 400) / 4, _ODD_NUMBERS, 0.2)
         if kind == "int":
@@ -100,6 +101,8 @@ class _Maker:
             if "loan_id" in row:
                 row |= self.chance.choice(self.loans)
                 row |= self.sometimes({}, [{"tenure": None}, {"tenure": 24}, {"loan_id": None}], 0.1)
+                arrears = self.sometimes(0.0, [0.01, 80.0], 0.5 if (row["loan_amt"] or 0) > 6000 else 0.02)
+                row["overdue_amt"] = self.sometimes(arrears, _ODD_NUMBERS, 0.15)
             if (row.get("snapshot_date") or date.max) < date(2025, 7, 1):
                 row |= {"fe_19": 0.1, "fe_20": None, "payment_behaviour": None}
             rows.append({**row, "row_seq": row_seq, "loaded_at": self.time()})

@@ -6,14 +6,15 @@ import pytest
 
 from lendwatch.columns import LOAN_KEY
 from lendwatch.operators.features import unpack_features
+from lendwatch.operators.refresh import merge_outcomes, merge_predictions
 from lendwatch.plans import incremental
 from lendwatch.plans.incremental_sql import MONITORING_INCREMENTAL_REFRESH
 from lendwatch.plans.monitoring_sql import MONTHLY_MONITORING
 from lendwatch.plans.silver_sql import SILVER_TRAINING_TABLE
 from lendwatch.sources import files
 from lendwatch.sources.datamart import Datamart
-from lendwatch.sources.schemas import CUSTOMER_FEEDS, LOAN_SCORES
-from tests.support import Stop, assert_matches_sql, assert_same_rows, read_rows, stop, write_source
+from lendwatch.sources.schemas import CUSTOMER_FEEDS, LEDGER, LOAN_SCORES
+from tests.support import Stop, as_arrow, assert_matches_sql, assert_same_rows, read_rows, stop, write_source
 
 JOBS = [
     incremental.loan_label_upsert,
@@ -44,6 +45,19 @@ def test_the_merged_training_table_equals_a_rebuild_in_every_feature(spark, odd_
     assert_matches_sql(unpack_features(stored, CUSTOMER_FEEDS), SILVER_TRAINING_TABLE, odd_dir)
 
 
+def test_new_scores_and_later_ledger_rows_never_undo_an_observed_default(spark, tmp_path):
+    table = Datamart.at(spark, str(tmp_path)).keyed_table("predictions", "loan_id")
+
+    def rows(source, **values):
+        return spark.createDataFrame(as_arrow(source, [{"loan_id": 1, **values}]))
+
+    merge_predictions(table, rows(LOAN_SCORES, prediction_score=0.2, target_default=0))
+    merge_outcomes(table, rows(LEDGER, overdue_amt=5.0))
+    merge_predictions(table, rows(LOAN_SCORES, prediction_score=0.9, target_default=0))
+    merge_outcomes(table, rows(LEDGER, overdue_amt=0.0))
+    assert table.read().collect() == [(1, 0.9, 1, "ledger")]
+
+
 def test_months_without_new_scores_are_not_rewritten(spark, odd_dir, tmp_path):
     scores = [
         row

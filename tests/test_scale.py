@@ -67,14 +67,14 @@ def test_feeds_are_narrowed_only_to_few_enough_customers(spark):
 
 
 @pytest.mark.parametrize("join", [asof_join, bulk_asof_join])
-@pytest.mark.parametrize("hot_customer", ["-1", "NULL"])
-def test_a_customer_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, settings, join, hot_customer):
+@pytest.mark.parametrize("hot_customer, days", [("-1", 700), ("NULL", 700), ("-1", 1)])
+def test_a_customer_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, settings, join, hot_customer, days):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = 180_000
     loans = spark.range(rows).selectExpr(
         "id AS loan_id",
         f"if(id % 3 = 0, {hot_customer}, id) AS customer_id",
-        "date_add(DATE '2024-01-01', int(id % 700)) AS loan_start_date",
+        f"date_add(DATE '2024-01-01', int(id % {days})) AS loan_start_date",
     )
     joined = join(loans, {"feed": loans.toDF("row_seq", "customer_id", "snapshot_date")})
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]

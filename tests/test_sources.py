@@ -125,6 +125,11 @@ class TestKeyedTable:
         table.upsert(rows({1: "b"}))
         assert table.read().collect() == [(1, "b")]
 
+    def test_rows_with_other_columns_are_refused(self, table, rows):
+        table.upsert(rows({1: "a"}))
+        with pytest.raises(ValueError, match="columns differ"):
+            table.upsert(rows({2: "b"}).selectExpr("*", "1 AS added"))
+
     def test_an_earlier_read_keeps_its_content(self, table, rows):
         table.upsert(rows({1: "a"}))
         before = table.read()
