@@ -111,7 +111,7 @@ def _months(monitoring: DataFrame, candidates: DataFrame, policy: Policy) -> Dat
         "auc_breach": "ROC-AUC is below the limit.",
         "degraded": "ROC-AUC is materially below the holdout result.",
         "psi_breach": "Scores have drifted.",
-        "retrain": "Second breaching month in a row.",
+        "retrain": "The month before breached as well.",
     }
     detail = F.concat_ws(
         " ",
@@ -146,7 +146,7 @@ def _features(silver: DataFrame, power: DataFrame) -> DataFrame:
     role = F.when(
         F.col("feature").isin(numeric), F.format_string("Numeric, with a ROC-AUC of %s by itself", _figure("roc_auc"))
     ).otherwise("Categorical")
-    detail = F.format_string("%s; missing for a share of %s of the loans.", role, _figure(share))
+    detail = F.format_string("%s; missing for %d of %d loans.", role, "missing_cells", "row_count")
     return _findings(features, "features", "feature", share, share > MAX_MISSING_SHARE, detail)
 
 

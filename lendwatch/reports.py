@@ -36,8 +36,8 @@ def policy_rules(policy: Policy) -> dict[str, str]:
         ),
         "Stability": f"A month has drifted if its score PSI against the baseline exceeds {limit_text(policy.max_psi)}.",
         "Retraining": (
-            "Every monthly run trains afresh and raises an alert if its latest month breaches a limit. "
-            "Between runs, two breaching months in a row call for a new model."
+            "Every monthly run trains afresh, and asks for retraining if its latest month breaches a limit. "
+            "A model that breaches two calendar months in a row must be replaced."
         ),
         "Deployment": "Applications are scored by the highest version in the model store, in batches or as a stream.",
         "Approval": (

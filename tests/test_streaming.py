@@ -1,6 +1,8 @@
 """Streams reach the batch result whatever the arrival order, batch boundaries and stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -48,7 +50,10 @@ class Inbox:
     def deliver(self, count: int = 1) -> None:
         for _ in range(count):
             for part, path in self._files.pop(0):
-                pq.write_table(part, path)
+                # A running stream must not see a file before it is complete.
+                hidden = path.with_name(f"_{path.name}")
+                pq.write_table(part, hidden)
+                hidden.rename(path)
 
 
 @pytest.fixture
@@ -83,6 +88,21 @@ def test_every_ledger_row_lands_or_is_quarantined_exactly_once(spark, odd_dir, i
     assert sorted(stored) == sorted({row["row_seq"] for row in read_rows(odd_dir, LEDGER)})
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, odd_dir, inbox):
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(scores.stream_cohort_stats, spark, inbox.path, pace=Pace(every="200 milliseconds"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for _ in range(DELIVERIES):
+                inbox.deliver()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), scores_sql.COHORT_STATS, odd_dir)
+
+
 def test_a_stream_without_files_gives_no_rows_and_leaves_the_session_as_it_was(spark, inbox):
     before = spark.conf.getAll
     assert ledger.stream_loan_labels(spark, inbox.path).isEmpty()
