@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from lendwatch.plans import approval, dashboard, retraining, runs, scoring
+from lendwatch.plans import approval, dashboard, export, retraining, runs, scoring
 from lendwatch.session import build_session
 from lendwatch.streaming import applications, ledger, scores
 from lendwatch.streaming.runner import CATCH_UP, Pace
@@ -51,6 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("score", scoring.application_scoring)
     command("approval", approval.model_approval_report)
     command("dashboard", dashboard.stored_views, reads_data=False)
+    command("export", export.export_stored_tables, reads_data=False)
     command("rollback", retraining.roll_back, reads_data=False).add_argument("--version", type=int, required=True)
     for name, job in STREAMS.items():
         command(f"stream-{name}", job).add_argument(

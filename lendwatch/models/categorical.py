@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch.functions.values import or_zero
+from lendwatch.operators.ordering import SLICE, running_totals
 from lendwatch.operators.reshape import feature_cells
 from lendwatch.sources.scratch import local_table, materialize
 
@@ -20,6 +21,7 @@ LEVELS_SCHEMA = "feature string, level string, position int"
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_LEVEL = 48
+_MAX_LEVELS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -91,9 +93,7 @@ def fit_categorical(
     frequent = (F.col("rows") >= min_frequency) | (
         (F.col("level") == F.col("mode")) & (F.col("frequent_levels") > 0)
     )
-    # Only frequent levels are ranked: each is a slot of the feature vector, so they are as few as a model's inputs.
-    rank = F.row_number().over(Window.partitionBy("feature").orderBy("level"))
-    own_position = levels.where(frequent).select("feature", "level", (rank - 1).alias("position"))
+    own_position = _numbered(levels.where(frequent), sum(feature.frequent_levels for feature in features))
     pooled = levels.where(~frequent).select("feature", "level", F.col("frequent_levels").alias("position"))
     return features, materialize(own_position.unionByName(pooled))
 
@@ -117,3 +117,14 @@ def with_positions(
             known = F.broadcast(known)
         rows = rows.join(known, feature.filled() == F.col("_level"), "left").drop("_level")
     return rows
+
+
+def _numbered(levels: DataFrame, count: int) -> DataFrame:
+    """Each feature's levels with their position in sorted order; in slices if they are too many for a task."""
+    if count <= _MAX_LEVELS_PER_TASK:
+        rank = F.row_number().over(Window.partitionBy("feature").orderBy("level"))
+    else:
+        ranges = levels.select("feature", "level").repartitionByRange("feature", "level")
+        sliced = materialize(ranges.withColumns({SLICE: F.spark_partition_id(), "levels": F.lit(1)}))
+        levels, rank = running_totals(sliced, ["feature"], ["level"], ["levels"]), F.col("levels_so_far")
+    return levels.select("feature", "level", (rank - 1).cast("int").alias("position"))

@@ -1,7 +1,7 @@
 """What the dashboard jobs return, as DuckDB SQL."""
 
 from lendwatch.plans.common_sql import LATEST_CANDIDATES, monitoring
-from lendwatch.plans.scoring_sql import GOLD_PREDICTIONS_EXPORT
+from lendwatch.plans.export_sql import GOLD_PREDICTIONS_EXPORT
 
 DASHBOARD_KPIS = f"""
     WITH best AS (SELECT * FROM {LATEST_CANDIDATES} WHERE model_rank = 1 AND roc_auc IS NOT NULL)

@@ -1,4 +1,4 @@
-"""What the scoring jobs that need no model return, as DuckDB SQL."""
+"""What the export of predictions returns, as DuckDB SQL."""
 
 from lendwatch.plans.common_sql import scored
 

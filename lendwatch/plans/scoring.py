@@ -10,11 +10,8 @@ from lendwatch.plans.training import stocked_store
 from lendwatch.plans.validation import require_rows
 from lendwatch.sources import datamart
 from lendwatch.sources.datamart import Datamart
-from lendwatch.sources.schemas import LOAN_SCORES
-from lendwatch.sources.tables import read_source
 
 APPLICATION_PREDICTIONS = "gold/application_predictions"
-PREDICTIONS_CSV = "export/predictions"
 
 
 def batch_inference(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -32,13 +29,6 @@ def application_scoring(spark: SparkSession, data_dir: str, root: str | None = N
     return publish_predictions(mart, model, features, APPLICATION_PREDICTIONS)
 
 
-def gold_predictions_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the deployed model's scores as CSV with a header, and return them as read back."""
-    path = Datamart.at(spark, root).path(PREDICTIONS_CSV)
-    as_predictions(read_source(spark, data_dir, LOAN_SCORES)).write.csv(path, mode="overwrite", header=True)
-    return spark.read.csv(path, datamart.PREDICTIONS_SCHEMA, header=True, mode="FAILFAST")
-
-
 def publish_predictions(
     mart: Datamart, model: RiskModel, rows: DataFrame, table: str = datamart.PREDICTIONS
 ) -> DataFrame:

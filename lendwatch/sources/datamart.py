@@ -60,6 +60,15 @@ class Datamart:
         rows.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a folder of CSV files with headers and return the rows as read back with their schema."""
+        dialect = {"header": True, "escape": '"'}
+        untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        rows.write.csv(self.path(name), mode="overwrite", **dialect, **untrimmed)
+        # With a null marker that never occurs, a bare empty field stays null and a quoted one stays text.
+        lossless = {"mode": "FAILFAST", "multiLine": True, "nullValue": "\0"}
+        return self.spark.read.csv(self.path(name), rows.schema, **dialect, **lossless)
+
     def write_runs(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         """Store rows under their ``run_id``, replacing those runs and leaving all others."""
         writer = rows.write.partitionBy("run_id").option("partitionOverwriteMode", "dynamic")

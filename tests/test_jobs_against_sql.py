@@ -12,6 +12,8 @@ from lendwatch.plans import (
     drift_sql,
     evaluation,
     evaluation_sql,
+    export,
+    export_sql,
     governance,
     governance_sql,
     incremental,
@@ -24,8 +26,6 @@ from lendwatch.plans import (
     monitoring_sql,
     preprocessing,
     preprocessing_sql,
-    scoring,
-    scoring_sql,
     silver,
     silver_sql,
     training,
@@ -57,6 +57,7 @@ STATEMENTS = {
     evaluation.run_prediction_changes: evaluation_sql.RUN_PREDICTION_CHANGES,
     evaluation.score_decile_calibration: evaluation_sql.SCORE_DECILE_CALIBRATION,
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
+    export.gold_predictions_export: export_sql.GOLD_PREDICTIONS_EXPORT,
     governance.auc_degradation: governance_sql.AUC_DEGRADATION,
     governance.consecutive_breach: governance_sql.CONSECUTIVE_BREACH,
     governance.retraining_decision: governance_sql.RETRAINING_DECISION,
@@ -89,7 +90,6 @@ STATEMENTS = {
     scores.stream_cohort_stats: scores_sql.COHORT_STATS,
     scores.stream_score_drift: scores_sql.SCORE_DRIFT,
     scores.stream_score_outcomes: scores_sql.SCORE_OUTCOMES,
-    scoring.gold_predictions_export: scoring_sql.GOLD_PREDICTIONS_EXPORT,
     silver.application_features: silver_sql.APPLICATION_FEATURES,
     silver.feature_coverage_by_month: silver_sql.FEATURE_COVERAGE_BY_MONTH,
     silver.financials_cleaning: silver_sql.FINANCIALS_CLEANING,

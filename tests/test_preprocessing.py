@@ -51,6 +51,19 @@ def test_levels_are_counted_after_filling_with_the_smallest_mode(spark):
         assert dict(positions.collect()) == {"a": 0, None: 0, "b": 1}
 
 
+def test_a_large_vocabulary_is_numbered_in_slices(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("lendwatch.models.categorical._MAX_LEVELS_PER_TASK", 100)
+    train = spark.range(1000).selectExpr("string(id % 500) AS code", "string(id % 7) AS kind")
+    _, levels = fit_categorical(train, train.columns, min_frequency=2)
+    expected = [
+        (feature, level, position)
+        for feature, count in (("code", 500), ("kind", 7))
+        for position, level in enumerate(sorted(map(str, range(count))))
+    ]
+    assert_same_rows(levels.collect(), expected)
+
+
 def test_roles_follow_column_types(spark):
     train = local_table(
         spark,

@@ -1,10 +1,13 @@
+import csv
 from datetime import date
+from io import StringIO
 
 import pyarrow.parquet as pq
 import pytest
 
+from lendwatch import cli
+from lendwatch.plans.export import gold_predictions_export
 from lendwatch.plans.ingest import ledger_csv_ingest
-from lendwatch.plans.scoring import gold_predictions_export
 from lendwatch.plans.silver import silver_training_table
 from lendwatch.plans.validation import prediction_validation, raw_source_validation
 from lendwatch.sources import datamart, files
@@ -87,6 +90,17 @@ def test_exporting_twice_leaves_the_same_rows(spark, odd_dir, tmp_path):
     assert_same_rows(gold_predictions_export(spark, odd_dir, str(tmp_path)).collect(), once, tolerance=0)
 
 
+def test_awkward_text_survives_the_csv_export(spark, tmp_path):
+    texts = [" padded ", 'a, "b"', "two\nlines", "back\\slash", "", None, "NA"]
+    mart = Datamart.at(spark, str(tmp_path))
+    rows = mart.write(datamart.SILVER, local_table(spark, enumerate(texts), "loan_id int, occupation string"))
+    assert_same_rows(mart.write_csv("copy", rows).collect(), enumerate(texts))
+
+    cli.main(["export", "--root", mart.root])
+    exported = [row for path in tmp_path.glob("export/**/*.csv") for row in csv.DictReader(StringIO(path.read_text()))]
+    assert sorted(row["occupation"] for row in exported) == sorted(text or "" for text in texts)
+
+
 @pytest.mark.parametrize("gap", ["", "\n  "], ids=["one line", "indented"])
 def test_metadata_is_read_indented_or_not(spark, tmp_path, gap):
     mart = Datamart.at(spark, str(tmp_path))
