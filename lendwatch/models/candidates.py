@@ -19,6 +19,10 @@ from lendwatch.models.split import SEED
 BALANCED_WEIGHT = "balanced_weight"
 BOOSTING_WEIGHT = "boosting_weight"
 
+# The label again, declared to have two classes. The forest needs that to give a default probability when no
+# loan has defaulted. Logistic regression must not get it: it would take the only class for the positive one.
+TWO_CLASS_LABEL = "two_class_label"
+
 
 @dataclass(frozen=True)
 class ClassBalance:
@@ -62,7 +66,7 @@ def logistic_regression(balance: ClassBalance) -> LogisticRegression:
 
 def random_forest(balance: ClassBalance) -> RandomForestClassifier:
     return RandomForestClassifier(
-        labelCol=LABEL,
+        labelCol=TWO_CLASS_LABEL,
         weightCol=BALANCED_WEIGHT,
         numTrees=40,
         maxDepth=8,

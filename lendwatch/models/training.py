@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.columns import LABEL, LOAN_KEY, SPLIT
-from lendwatch.models.candidates import CANDIDATES, Candidate, ClassBalance
+from lendwatch.models.candidates import CANDIDATES, TWO_CLASS_LABEL, Candidate, ClassBalance
 from lendwatch.models.preprocessing import FEATURES, Preprocessor, nominal
 from lendwatch.models.risk_model import RiskModel, score_with_each
 from lendwatch.models.split import HOLDOUT, SEED, TRAIN, with_split
@@ -97,6 +97,6 @@ def _training_vectors(train: DataFrame, preprocessor: Preprocessor, balance: Cla
         preprocessor.transform(train.withColumn("_draw", random_draw(LOAN_KEY, SEED)), ["_draw", LABEL])
         .repartition(tasks, "_draw")
         .sortWithinPartitions("_draw")
-        .select(F.col(LABEL).alias(LABEL, metadata=nominal(2)), FEATURES)
+        .select(LABEL, F.col(LABEL).alias(TWO_CLASS_LABEL, metadata=nominal(2)), FEATURES)
         .withColumns(balance.weights())
     )

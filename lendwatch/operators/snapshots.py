@@ -32,10 +32,15 @@ def usable(feed: DataFrame) -> DataFrame:
 
 
 def packed(feed: DataFrame) -> Column:
-    """A whole snapshot as one struct that orders by recency, so that ``max`` picks the latest."""
+    """A whole snapshot as one struct, which begins with its ``RECENCY``."""
     return F.struct(*RECENCY, *(name for name in feed.columns if name not in (CUSTOMER, *RECENCY)))
 
 
+def latest(name: str) -> Column:
+    """An aggregate: the latest of the packed snapshots in a column, or null if there is none."""
+    return F.max_by(name, F.struct(*(F.col(name)[field] for field in RECENCY)))
+
+
 def asof_join(
     rows: DataFrame,
     feeds: Mapping[str, DataFrame],
@@ -63,11 +68,11 @@ def asof_join(
         for name, feed in feeds.items()
     ]
     timeline = (
-        stack([asked, *offered]).groupBy(CUSTOMER, "_day", "_salt").agg(*(F.max(name).alias(name) for name in feeds))
+        stack([asked, *offered]).groupBy(CUSTOMER, "_day", "_salt").agg(*(latest(name).alias(name) for name in feeds))
     )
     so_far = up_to_here([CUSTOMER], ["_day", F.asc_nulls_first("_salt")])
     answers = (
-        timeline.withColumns({name: F.max(name).over(so_far) for name in feeds})
+        timeline.withColumns({name: latest(name).over(so_far) for name in feeds})
         .where(F.isnotnull("_salt"))
         .withColumnRenamed("_day", day)
     )
@@ -133,13 +138,13 @@ def latest_per_customer(feeds: Mapping[str, DataFrame]) -> DataFrame:
 def keep_latest(snapshots: DataFrame) -> DataFrame:
     """Reduce rows of packed snapshots to one per customer, choosing each feed's latest separately."""
     feeds = [name for name in snapshots.columns if name != CUSTOMER]
-    return snapshots.groupBy(CUSTOMER).agg(*(F.max(name).alias(name) for name in feeds))
+    return snapshots.groupBy(CUSTOMER).agg(*(latest(name).alias(name) for name in feeds))
 
 
 def latest_per_day(feed: DataFrame) -> DataFrame:
     """The snapshot that stands for each customer and date."""
-    winners = usable(feed).groupBy(CUSTOMER, "snapshot_date").agg(F.max(packed(feed)).alias("_latest"))
-    return winners.select(CUSTOMER, "_latest.*")
+    days = usable(feed).withColumn("_snapshot", packed(feed)).groupBy(CUSTOMER, "snapshot_date")
+    return days.agg(latest("_snapshot").alias("_latest")).select(CUSTOMER, "_latest.*")
 
 
 def validity_intervals(feed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from lendwatch.columns import LABEL, LOAN_KEY, MONTH, PSI, SCORE, SPLIT
 from lendwatch.models.candidates import BENCHMARK, only
 from lendwatch.models.explain import permutation_importance
 from lendwatch.models.odds import odds_ratios
-from lendwatch.models.risk_model import RiskModel
+from lendwatch.models.risk_model import RiskModel, score_with_each
 from lendwatch.models.split import HOLDOUT, SEED, TRAIN, with_split
 from lendwatch.models.training import fit_candidates, select_model
 from lendwatch.operators.features import categorical_features, numeric_features
@@ -193,11 +193,12 @@ def test_neither_holdout_rows_nor_storage_order_affect_the_model(silver, quick_c
 
 
 @pytest.mark.parametrize("label", [0, 1])
-def test_one_class_gives_scores_but_no_auc(spark, odd_dir, quick_candidates, label):
+def test_one_class_gives_scores_on_its_side_but_no_auc(spark, odd_dir, quick_candidates, label):
     silver = silver_training_table(spark, odd_dir).where(F.col(LABEL) == label)
     selection = select_model(silver, quick_candidates)
     assert [(result.model_name, result.roc_auc) for result in selection.results] == [("stump", None), ("boosted", None)]
-    assert all(0 <= row[SCORE] <= 1 for row in selection.model.score(silver, []).collect())
+    scores = score_with_each(fit_candidates(silver, {**only(BENCHMARK), **quick_candidates}), silver, []).collect()
+    assert len(scores) == 3 * silver.count() and all(abs(row[SCORE] - label) < 0.2 for row in scores)
 
 
 def test_the_backtest_learns_nothing_from_later_arrears(spark, odd_dir, tmp_path, quick_candidates):

@@ -36,6 +36,8 @@ def test_takes_the_whole_latest_snapshot_up_to_the_day(spark, join):
         [(7, date(2025, 1, 1), 5, 1), (7, date(2025, 1, 1), 4, 9), (7, date(2025, 2, 1), 3, None), (7, None, 6, 8)],
         "customer_id bigint, snapshot_date date, row_seq bigint, x int",
     )
+    # A map cannot be ordered, so this also shows that only date and row_seq are ever compared.
+    feed = feed.selectExpr("*", "map('source', 'branch') AS tags")
     matched = dict(join(loans, {"feed": feed}).select("loan_start_date", "feed.x").collect())
     assert [matched[day] for day in days] == [None, 1, 1, None, None]
 
