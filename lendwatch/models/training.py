@@ -18,9 +18,7 @@ from lendwatch.operators.ordering import random_draw
 from lendwatch.session import side_by_side
 from lendwatch.sources.scratch import checkpointed, materialize
 
-# Fitting takes hundreds of short passes, so a task should be worth starting and still fit in memory.
-_MIN_ROWS_PER_TASK = 8_000
-_MAX_ROWS_PER_TASK = 500_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 500_000
 
 
 @dataclass(frozen=True)
@@ -83,20 +81,21 @@ def select_model(silver: DataFrame, candidates: Mapping[str, Candidate] = CANDID
 
 
 def _training_vectors(train: DataFrame, preprocessor: Preprocessor, balance: ClassBalance) -> DataFrame:
-    """Weighted vectors in a layout that depends on the loans, not on how their table happens to be stored.
+    """Weighted vectors in a layout that depends on the loans alone, not on their files or the cluster's size.
 
     Trees sample rows by their place in a partition, so with a fixed layout a restarted run fits the same
     model. The checkpoint keeps that layout through the loss of an executor, and keeps the preprocessing
     plan out of the thousands of tasks that fitting sends.
     """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        min(cores, math.ceil(balance.rows / _MIN_ROWS_PER_TASK)), math.ceil(balance.rows / _MAX_ROWS_PER_TASK)
-    )
     return checkpointed(
         preprocessor.transform(train.withColumn("_draw", random_draw(LOAN_KEY, SEED)), ["_draw", LABEL])
-        .repartition(tasks, "_draw")
+        .repartition(_fitting_tasks(balance.rows), "_draw")
         .sortWithinPartitions("_draw")
         .select(LABEL, F.col(LABEL).alias(TWO_CLASS_LABEL, metadata=nominal(2)), FEATURES)
         .withColumns(balance.weights())
     )
+
+
+def _fitting_tasks(rows: int) -> int:
+    """Fitting makes hundreds of short passes, so tasks grow in size and number alike, up to what fits in memory."""
+    return max(1, round(math.sqrt(rows / _MIN_ROWS_PER_TASK)), math.ceil(rows / _MAX_ROWS_PER_TASK))

@@ -51,13 +51,14 @@ def holdout_metrics(rows: DataFrame, keys: Sequence[str], cut_off: float = DEFAU
     precision = F.try_divide("positives_so_far", F.col("positives_so_far") + F.col("negatives_so_far"))
     correct = F.when(F.col("score") >= cut_off, positives).otherwise(negatives)
     negatives_below = F.col("negatives_total") - F.col("negatives_so_far")
+    half_wins = _pairs(positives, 2 * negatives_below + negatives)
     return (
         _from_the_top(rows, keys)
         .groupBy(*keys)
         .agg(
             or_zero(F.sum(positives + negatives)).alias("records"),
             or_zero(F.sum(positives)).alias("positives"),
-            _roc_auc(F.sum(_pairs(positives, 2 * negatives_below + negatives))).alias("roc_auc"),
+            _roc_auc(F.sum(half_wins), F.sum(positives), F.sum(negatives)).alias("roc_auc"),
             F.try_divide(F.sum(positives * precision), F.sum(positives)).alias("average_precision"),
             F.try_divide(F.sum(correct), F.sum(positives + negatives)).alias("accuracy"),
         )
@@ -160,7 +161,11 @@ def _from_the_top(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _performance(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count the pairs won within each slice, then treat slices as scores and count those between them."""
+    """Add up sliced score counts in two steps: scores into slices, then slices into groups.
+
+    A positive earns one half win for each negative it ties with and two for each it outranks. The first
+    step adds those it outranks in its own slice, the second those in lower slices.
+    """
     totals = counts.withColumns(
         {
             "defaults": F.col("positives"),
@@ -180,13 +185,12 @@ def _performance(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
             .groupBy(*group)
             .agg(*(F.sum(name).alias(name) for name in sums))
         )
-    pairs = 2.0 * F.col("positives") * F.col("negatives")
     return totals.select(
         *keys,
         *(or_zero(name).alias(name) for name in ("records", *_CLASSES)),
         F.try_divide("defaults", "labelled").alias("default_rate"),
         F.try_divide("score_sum", "scored").alias("avg_score"),
-        F.try_divide(F.col("half_wins").cast("double"), pairs).alias("roc_auc"),
+        _roc_auc(F.col("half_wins"), F.col("positives"), F.col("negatives")).alias("roc_auc"),
     )
 
 
@@ -195,5 +199,5 @@ def _pairs(left: Column, right: Column) -> Column:
     return left.cast("decimal(18,0)") * right.cast("decimal(18,0)")
 
 
-def _roc_auc(half_wins: Column) -> Column:
-    return F.try_divide(half_wins.cast("double"), 2.0 * F.sum("positives") * F.sum("negatives"))
+def _roc_auc(half_wins: Column, positives: Column, negatives: Column) -> Column:
+    return F.try_divide(half_wins.cast("double"), 2.0 * positives * negatives)

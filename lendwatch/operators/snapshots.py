@@ -71,8 +71,10 @@ def asof_join(
         stack([asked, *offered]).groupBy(CUSTOMER, "_day", "_salt").agg(*(latest(name).alias(name) for name in feeds))
     )
     so_far = up_to_here([CUSTOMER], ["_day", F.asc_nulls_first("_salt")])
+    # In date order the last snapshot is the latest, which is cheaper to carry than to compare.
+    carried = {name: latest(name) if name in visible_from else F.last(name, ignorenulls=True) for name in feeds}
     answers = (
-        timeline.withColumns({name: latest(name).over(so_far) for name in feeds})
+        timeline.withColumns({name: snapshot.over(so_far) for name, snapshot in carried.items()})
         .where(F.isnotnull("_salt"))
         .withColumnRenamed("_day", day)
     )

@@ -63,6 +63,7 @@ def scheduled_monthly_run(
     Started again with the same ``root`` and ``run_time``, it goes on after the last finished stage.
     With ``allow_fallback`` a monitoring failure gives a marked stand-in record instead of ending the run.
     """
+    # Raises for an absent source or column, before anything is written.
     raw_source_validation(spark, data_dir)
     mart, run_id = Datamart.at(spark, root), run_id_of(run_time)
 
