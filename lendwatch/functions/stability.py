@@ -15,9 +15,13 @@ _SCALE = 1e9
 
 
 def to_nine_decimals(value: ColumnOrName) -> Column:
-    """Keeps the last bit of an interpolated break from moving the values that lie exactly on it."""
+    """Keeps the last bit of an interpolated break from moving the values that lie exactly on it.
+
+    Halves go away from zero, as in Spark's own rounding, which would cost a BigDecimal per row.
+    """
     value = as_column(value)
-    return F.when(F.abs(value) < 2**53 / _SCALE, F.rint(value * _SCALE) / _SCALE).otherwise(value)
+    rounded = F.signum(value) * F.floor(F.abs(value) * _SCALE + 0.5) / _SCALE
+    return F.when(F.abs(value) < 2**52 / _SCALE, rounded).otherwise(value)
 
 
 def distinct_breaks(quantiles: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from lendwatch.operators import metrics
-from lendwatch.operators.drift import Baseline
+from lendwatch.operators.drift import Baseline, exact_breaks
 from lendwatch.operators.monitoring import monitoring_table
 from lendwatch.operators.ordering import SLICE
 from lendwatch.operators.selection import champions
@@ -75,6 +75,12 @@ def test_psi_worked_examples(spark):
     assert_same_rows(compared.select("name", "psi").collect(), [(name, case[2]) for name, case in cases.items()])
 
 
+def test_a_break_half_way_in_the_tenth_decimal_goes_away_from_zero(spark):
+    rows = [(sign, sign * value) for sign in (1, -1) for value in (0.1, 0.410960032, 0.410960033, 0.9)]
+    breaks = exact_breaks(local_table(spark, rows, "sign int, value double"), ["sign"], bins=2)
+    assert dict(breaks.collect()) == {1: [0.1, 0.410960033, 0.9], -1: [-0.9, -0.410960033, -0.1]}
+
+
 def test_months_without_both_classes_or_scores_read_as_ok(spark):
     january, february, march = (date(2025, month, 28) for month in (1, 2, 3))
     rows = [(january, 1, 0.2), (january, 0, 0.2), (february, 0, 0.2), (march, 1, math.nan), (None, 1, 0.9)]
