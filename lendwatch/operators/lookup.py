@@ -7,7 +7,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwatch.sources.scratch import materialize
+from lendwatch.session import broadcast_limit, parallelism
+from lendwatch.sources.scratch import materialize, materialize_and_measure
 
 MAX_BROADCAST_ROWS = 20_000
 
@@ -47,3 +48,21 @@ class Lookup:
     def _literals(self) -> dict[str, Column]:
         (row,) = self._head.to_pylist() or [{}]
         return {name: F.lit(row.get(name)).cast(sql_type) for name, sql_type in self._summary.dtypes}
+
+
+def spread_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join rows, of which any share may have the same key, with a table that has few rows per key.
+
+    The table is stored and measured. Within the session's broadcast limit it is broadcast. Beyond it the
+    rows are salted by ``spread_by``, and each entry is copied to just those salts that ask for it, so a
+    hot key is dealt over all tasks while a rare one is not multiplied. That route reads ``rows`` twice.
+    """
+    spark = rows.sparkSession
+    stored, size = materialize_and_measure(table)
+    if size <= broadcast_limit(spark):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(parallelism(spark))))
+    copies = salted.select(*keys, "_salt").distinct().join(stored, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs, and running jobs side by side in it."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -33,6 +34,13 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session allows a table to be broadcast; negative for never."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs at once, so that one fills the cores while another waits for a stage."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:

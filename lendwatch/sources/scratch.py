@@ -31,16 +31,26 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     A Parquet table rather than a checkpoint: later passes read only the columns they need, and the
     planner knows the table's size when it chooses a join.
     """
+    return _stored(rows, compression)[0]
+
+
+def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The materialized rows and the bytes that they take up."""
+    table, path = _stored(rows, "snappy")
+    return table, files.size_in_bytes(rows.sparkSession, path)
+
+
+def _stored(rows: DataFrame, compression: str) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, compression=compression)
+    return spark.read.schema(rows.schema).parquet(path), path
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
