@@ -40,6 +40,9 @@ _DISGUISED = "|".join(
 _STRETCHED = re.compile(r"(.)\1{2,}")
 _CONFIDENCE_Z = 1.64
 
+# One use in a text of typical length is one unit of evidence. No single text gives more than a few.
+_TYPICAL_WORDS, _FEWEST_WORDS, _MOST_EVIDENCE = 200, 50, 4
+
 
 def plain_words(words: pa.Array) -> tuple[pa.Array, pa.Array]:
     """Words in lower case, without punctuation around them or disguises (id1ot, i.d.i.o.t), and which had one."""
@@ -66,7 +69,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class TermCounts:
-    """For promising terms, how many toxic and clean documents of each fold use them."""
+    """For promising terms, the evidence from the toxic and from the clean documents of each fold."""
 
     terms: pa.Table
     toxic: np.ndarray
@@ -94,7 +97,7 @@ def count_terms(sample: DataFrame, folds: int, max_terms: int) -> TermCounts:
     toxic_rows, rows = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     base_rate = (toxic_rows + 0.5) / (rows + 1)
     clean, toxic = ([f"{label}_{fold}" for fold in range(folds)] for label in ("clean", "toxic"))
-    schema = ", ".join(["length int", "term binary", *(f"{name} bigint" for name in clean + toxic)])
+    schema = ", ".join(["length int", "term binary", *(f"{name} double" for name in clean + toxic)])
     partial = map_slices(sample, "text", lambda batch: _count_slice(batch, folds, clean + toxic), schema)
     counts = partial.groupBy("length", "term").agg(*(F.sum(name).alias(name) for name in clean + toxic))
     # Lenient enough to hold every term that qualifies once any one fold is left out.
@@ -112,19 +115,23 @@ def count_terms(sample: DataFrame, folds: int, max_terms: int) -> TermCounts:
 
 
 def _count_slice(batch: pa.RecordBatch, folds: int, names: list[str]) -> pa.RecordBatch:
+    """A text says more about a term the more often it uses it, and the fewer other words it has."""
     words = Pieces.words(batch["text"])
     plain, _ = plain_words(words.distinct)
     column_of_text = batch["label"].to_numpy() * folds + batch["fold"].to_numpy()
-    word, owner = np.divmod(pc.unique(words.code * words.texts + words.owner).to_numpy(), words.texts)
+    per_use = np.sqrt(_TYPICAL_WORDS / np.maximum(words.count(), _FEWEST_WORDS))
     parts = []
     for length in TERM_LENGTHS:
-        encoded = _terms(plain, length).dictionary_encode(null_encoding="encode")
-        terms = encoded.dictionary.cast(pa.binary())
-        uses = pc.unique(encoded.indices.to_numpy().astype(np.int64)[word] * words.texts + owner)
-        term, text = np.divmod(uses.to_numpy(), words.texts)
-        counts = np.bincount(column_of_text[text] * len(terms) + term, minlength=len(names) * len(terms))
+        encoded = _terms(plain, length).dictionary_encode()
+        terms, term_of_word = encoded.dictionary.cast(pa.binary()), words.spread(encoded.indices.fill_null(-1))
+        found = (term_of_word.astype(np.int64) * words.texts + words.owner)[term_of_word >= 0]
+        pairs, uses = np.unique(found, return_counts=True)
+        term, text = np.divmod(pairs, words.texts)
+        # Sixty-fourths add up exactly, so the totals do not depend on how the rows were partitioned.
+        evidence = np.ceil(np.minimum(uses * per_use[text], _MOST_EVIDENCE) * 64) / 64
+        counts = np.bincount(column_of_text[text] * len(terms) + term, evidence, len(names) * len(terms)).astype(float)
         columns = [np.full(len(terms), length, np.int32), terms, *counts.reshape(len(names), len(terms))]
-        parts.append(pa.record_batch(columns, ["length", "term", *names]).drop_null())
+        parts.append(pa.record_batch(columns, ["length", "term", *names]))
     return pa.concat_batches(parts)
 
 
