@@ -8,6 +8,9 @@ from lendwatch.functions.values import ColumnOrName, as_column, finite
 # Spellings of "no value" in delivered text.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A")
 
+# The type of a column of True and False, which is read as 1 and 0.
+FLAG = "flag"
+
 # Spark's casts also accept text such as "1d", "0x1p3" or "2024-1", so the shape is checked first.
 # Quantifiers are possessive, which keeps matching linear on very long fields.
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -46,6 +49,12 @@ def calendar_day(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_DAY), text.try_cast("date"))
 
 
+def truth_value(text: ColumnOrName) -> Column:
+    """1.0 for True and 0.0 for False, in any case."""
+    word = F.lower(F.trim(text))
+    return F.when(word == "true", 1.0).when(word == "false", 0.0)
+
+
 def parse_as(text: ColumnOrName, sql_type: str) -> Column:
     """Read one delivered field as its declared type."""
     if sql_type in ("int", "bigint"):
@@ -54,6 +63,8 @@ def parse_as(text: ColumnOrName, sql_type: str) -> Column:
         return decimal_number(text)
     if sql_type == "date":
         return calendar_day(text)
+    if sql_type == FLAG:
+        return truth_value(text)
     return present_text(text).try_cast(sql_type)
 
 
@@ -79,6 +90,11 @@ def has_unclosed_quote(line: ColumnOrName) -> Column:
     return F.regexp_count(line, F.lit('"')) % 2 == 1
 
 
+def csv_rejection(record: ColumnOrName, fields: ColumnOrName, width: Column) -> Column:
+    """Why a record's fields cannot be trusted to stand under their header's names; null if they can."""
+    return F.when(has_unclosed_quote(record), "unclosed quote").when(F.size(fields) > width, "surplus fields")
+
+
 def csv_fields(line: ColumnOrName) -> Column:
     """The fields of a CSV line, with quoting removed.
 

@@ -6,13 +6,13 @@ in a table and are looked up by a join.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch.functions.values import or_zero
-from lendwatch.operators.ordering import SLICE, running_totals
+from lendwatch.operators.ordering import in_range_slices, running_totals
 from lendwatch.operators.reshape import feature_cells
 from lendwatch.sources.scratch import local_table, materialize
 
@@ -22,17 +22,22 @@ LEVELS_SCHEMA = "feature string, level string, position int"
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_LEVEL = 48
 _MAX_LEVELS_PER_TASK = 500_000
+_COMMON_LEVELS = 1_000
 
 
 @dataclass(frozen=True)
 class CategoricalFeature:
-    """What training taught about one column. ``level_bytes`` is the size of its levels in memory."""
+    """What training taught about one column. ``level_bytes`` is the size of its levels in memory.
+
+    A vocabulary too large to broadcast also notes the hashes of its ``common_levels``.
+    """
 
     name: str
     mode: str
     frequent_levels: int
     rare_levels: int
     level_bytes: int
+    common_levels: Sequence[int] = ()
 
     @property
     def width(self) -> int:
@@ -44,7 +49,10 @@ class CategoricalFeature:
         return f"_position_{self.name}"
 
     def filled(self) -> Column:
-        return F.coalesce(self.name, F.lit(self.mode))
+        return F.coalesce(F.col(self.name).cast("string"), F.lit(self.mode))
+
+    def is_common(self, level: Column) -> Column:
+        return (level == self.mode) | F.xxhash64(level).isin(list(self.common_levels))
 
 
 def count_levels(train: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -83,7 +91,7 @@ def fit_categorical(
     if not columns:
         return [], local_table(spark, [], LEVELS_SCHEMA)
     counts = materialize(count_levels(train, columns))
-    features = summarise_levels(counts, columns, min_frequency)
+    features = [_with_common_levels(feature, counts) for feature in summarise_levels(counts, columns, min_frequency)]
     summary = local_table(
         spark,
         [(feature.name, feature.mode, feature.frequent_levels) for feature in features],
@@ -106,25 +114,35 @@ def with_positions(
 ) -> DataFrame:
     """Add each feature's ``position_column``; it is null for a level that training never saw.
 
-    A feature's levels are broadcast if they measured small enough; otherwise they are joined by shuffle,
-    where adaptive execution splits the common levels.
+    A feature's levels are broadcast if they measured small enough. Otherwise only its thousand commonest are,
+    and just the rows with other levels are joined by shuffle, so no level crowds a task.
     """
     for feature in features:
         known = levels.where(F.col("feature") == feature.name).select(
             F.col("level").alias("_level"), F.col("position").alias(feature.position_column)
         )
+        level, same = feature.filled(), feature.filled() == F.col("_level")
         if feature.level_bytes <= max_broadcast_bytes:
-            known = F.broadcast(known)
-        rows = rows.join(known, feature.filled() == F.col("_level"), "left").drop("_level")
+            rows = rows.join(F.broadcast(known), same, "left").drop("_level")
+            continue
+        common_levels = F.broadcast(known.where(feature.is_common(F.col("_level"))))
+        common = rows.where(feature.is_common(level)).join(common_levels, same, "left")
+        rows = common.unionByName(rows.where(~feature.is_common(level)).join(known, same, "left")).drop("_level")
     return rows
 
 
+def _with_common_levels(feature: CategoricalFeature, counts: DataFrame) -> CategoricalFeature:
+    if feature.level_bytes <= MAX_BROADCAST_BYTES:
+        return feature
+    commonest = counts.where(F.col("feature") == feature.name).orderBy(F.desc("rows"), "level").limit(_COMMON_LEVELS)
+    return replace(feature, common_levels=[row[0] for row in commonest.select(F.xxhash64("level")).collect()])
+
+
 def _numbered(levels: DataFrame, count: int) -> DataFrame:
     """Each feature's levels with their position in sorted order; in slices if they are too many for a task."""
     if count <= _MAX_LEVELS_PER_TASK:
         rank = F.row_number().over(Window.partitionBy("feature").orderBy("level"))
     else:
-        ranges = levels.select("feature", "level").repartitionByRange("feature", "level")
-        sliced = materialize(ranges.withColumns({SLICE: F.spark_partition_id(), "levels": F.lit(1)}))
+        sliced = in_range_slices(levels.select("feature", "level", F.lit(1).alias("levels")), ["feature", "level"])
         levels, rank = running_totals(sliced, ["feature"], ["level"], ["levels"]), F.col("levels_so_far")
     return levels.select("feature", "level", (rank - 1).cast("int").alias("position"))

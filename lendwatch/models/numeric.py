@@ -12,10 +12,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from lendwatch.functions.parsing import decimal_number, truth_value
 from lendwatch.functions.values import finite
 from lendwatch.operators.quantiles import exact_quantiles
 from lendwatch.operators.reshape import feature_values
 
+# Beyond these magnitudes, squares leave the range in which a double is precise.
+_SAFE_EXTENT = (1e-100, 1e100)
+
 
 @dataclass(frozen=True)
 class NumericFeature:
@@ -39,16 +43,23 @@ def fit_numeric(train: DataFrame, columns: Sequence[str]) -> list[NumericFeature
         "highest": F.max("value"),
     }
     statistics = exact_quantiles(feature_values(train, columns), ["feature"], steps=[1], parts=2, also=moments)
-    learned = {row.feature: _after_filling(row) for row in statistics.collect()}
+    learned = {row.feature: _after_filling(train, row) for row in statistics.collect()}
     return [learned[name] for name in columns if name in learned]
 
 
+def as_numbers(rows: DataFrame, features: Sequence[NumericFeature]) -> DataFrame:
+    """Parse numeric features that arrive as text, as one stray cell in a CSV file makes them; strays become gaps."""
+    types = dict(rows.dtypes)
+    spoiled = [feature.name for feature in features if types.get(feature.name) == "string"]
+    return rows.withColumns({name: F.coalesce(decimal_number(name), truth_value(name)) for name in spoiled})
+
+
 def filled_values(features: Sequence[NumericFeature]) -> Column:
     """The features as one array of doubles, with medians in place of null and non-finite values.
 
     An expression per column would generate a method too long for the JVM to compile.
     """
-    values = F.expr("array({})".format(", ".join(f"double(`{feature.name}`)" for feature in features)))
+    values = F.expr("array({})".format(", ".join(f"try_cast(`{f.name}` AS double)" for f in features)))
     medians = F.lit(np.array([feature.median for feature in features]))
     return F.zip_with(values, medians, lambda value, median: F.coalesce(finite(value), median))
 
@@ -60,15 +71,19 @@ def standardised_values(features: Sequence[NumericFeature]) -> Column:
     return F.transform(filled_values(features), lambda value, index: (value - means[index]) / scales[index])
 
 
-def _after_filling(present: Row) -> NumericFeature:
-    """The filled column is a mixture of the present values and the median, so it needs no further pass."""
+def _after_filling(train: DataFrame, present: Row) -> NumericFeature:
+    """The filled column is a mixture of the present values and the median, so it needs no further pass.
+
+    Only a column of extreme magnitude is read again, to take its moments in units of its own extent.
+    """
     (median,) = present.quantiles
     if present.lowest == present.highest:
         return NumericFeature(present.feature, median, mean=median, scale=1.0)
-    share, gap = present.present_share, present.mean - median
-    scale = math.sqrt(share) * math.hypot(present.deviation, math.sqrt(1 - share) * gap)
-    if not 0 < scale < math.inf:
-        # The squares left the range of a double; the column's own extent keeps the results finite.
-        extent = max(abs(present.lowest), abs(present.highest))
-        return NumericFeature(present.feature, median, mean=median, scale=extent)
-    return NumericFeature(present.feature, median, mean=median + share * gap, scale=scale)
+    unit, mean, deviation = 1.0, present.mean, present.deviation
+    extent = max(abs(present.lowest), abs(present.highest))
+    if not _SAFE_EXTENT[0] < extent < _SAFE_EXTENT[1]:
+        unit, scaled = extent, finite(F.col(f"`{present.feature}`")) / extent
+        mean, deviation = train.agg(F.avg(scaled), F.stddev_pop(scaled)).first()
+    share, gap = present.present_share, mean - median / unit
+    scale = math.sqrt(share) * math.hypot(deviation, math.sqrt(1 - share) * gap)
+    return NumericFeature(present.feature, median, mean=(median / unit + share * gap) * unit, scale=scale * unit)

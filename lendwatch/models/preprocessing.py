@@ -17,7 +17,7 @@ from lendwatch.models.categorical import (
     fit_categorical,
     with_positions,
 )
-from lendwatch.models.numeric import NumericFeature, fit_numeric, standardised_values
+from lendwatch.models.numeric import NumericFeature, as_numbers, fit_numeric, standardised_values
 from lendwatch.operators.features import categorical_features, numeric_features
 from lendwatch.session import side_by_side
 from lendwatch.sources import files
@@ -59,7 +59,8 @@ class Preprocessor:
         """The ``keep`` columns and the array ``ENCODED``: a standardised number or a position per feature."""
         positions = F.array(*(feature.position_column for feature in self.categorical)).cast("array<double>")
         encoded = F.concat(standardised_values(self.numeric), positions)
-        return with_positions(rows, self.categorical, self.levels).select(*keep, encoded.alias(ENCODED))
+        placed = with_positions(as_numbers(rows, self.numeric), self.categorical, self.levels)
+        return placed.select(*keep, encoded.alias(ENCODED))
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
         """Replace the array ``ENCODED`` by the vector ``FEATURES``, which is sparse where that saves space."""

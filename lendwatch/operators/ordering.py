@@ -14,19 +14,21 @@ from pyspark.sql import functions as F
 
 from lendwatch.functions.values import ColumnOrName, or_zero
 from lendwatch.session import parallelism
+from lendwatch.sources.scratch import materialize
 
 SLICE = "_slice"
 
 _DRAW_SLICE_BITS = 12
+_SKETCHING_TASKS = 4_096
 _MIN_VALUE_SLICES, _MAX_VALUE_SLICES = 32, 8_192
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
-    """The rows in no more tasks than the cluster runs at once, without a shuffle.
+    """The rows in a few thousand tasks at most, or as many as the cluster runs at once, without a shuffle.
 
     All of a group's partial sketches are merged in one task, so their number must not grow with the data.
     """
-    return rows.coalesce(parallelism(rows.sparkSession))
+    return rows.coalesce(max(parallelism(rows.sparkSession), _SKETCHING_TASKS))
 
 
 def slice_edges(rows: DataFrame, value: str) -> list[float]:
@@ -46,6 +48,11 @@ def with_value_slices(rows: DataFrame, value: str, edges: Sequence[float]) -> Da
     return sliced.withColumn(SLICE, F.coalesce(F.col(SLICE).cast("int"), F.lit(-1)))
 
 
+def in_range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows cut into evenly filled slices of any order. They are stored, because the cuts are sampled."""
+    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+
+
 def up_to_here(partition: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> WindowSpec:
     """The frame of a running total: the current row and all before it."""
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.operators.lookup import Lookup
-from lendwatch.operators.ordering import SLICE, for_sketching, running_totals
+from lendwatch.operators.ordering import for_sketching, in_range_slices, running_totals
+from lendwatch.sources.scratch import materialize
 
 # A sketched quantile of n values is off by at most n / SKETCH_ACCURACY ranks.
 SKETCH_ACCURACY = 4_000
@@ -43,6 +44,7 @@ def exact_quantiles(
     Spark's own ``percentile`` keeps every distinct value of a group in one task's memory. Here a first pass
     counts the values and brackets each quantile with a sketch. Unless there are few enough to sort, a second
     pass merely counts the values between the brackets and ranks the few inside, so little is shuffled.
+    Those are ranked in slices, so no task holds a whole bracket. The sketch decides the cost, never the result.
     """
     also = also or {}
     edges = [min(max(step / parts + side * _BRACKET_MARGIN, 0.0), 1.0) for step in steps for side in (-1, 1)]
@@ -56,10 +58,15 @@ def exact_quantiles(
     if groups.sum_is_at_most("_size", max_sorted_values):
         quantiles = _by_sorting(values, keys, steps, parts)
     else:
-        quantiles = _by_ranking(_count_around(groups.attach(values), keys, len(steps)), keys, steps, parts)
+        quantiles = _by_brackets(groups.attach(values), keys, steps, parts)
     return groups.attach(quantiles).select(*keys, "quantiles", *also) if also else quantiles
 
 
+def quantiles_of_counts(sliced: DataFrame, keys: Sequence[str], steps: Sequence[int], parts: int) -> DataFrame:
+    """``exact_quantiles`` of a sample that is given as a ``count`` per distinct ``value``, cut into slices."""
+    return _interpolated(_neighbours(sliced, keys, ["value"], steps, parts), keys, steps)
+
+
 def _neighbour_ranks(step: Column, size: Column, parts: int) -> tuple[Column, Column, Column]:
     """The ranks, from 0, on either side of a quantile and the upper one's weight, in exact arithmetic."""
     position = step * (size.cast("bigint") - 1)
@@ -80,35 +87,51 @@ def _by_sorting(values: DataFrame, keys: Sequence[str], steps: Sequence[int], pa
     return ordered.select(*keys, F.transform(F.lit(list(steps)), quantile).alias("quantiles"))
 
 
-def _count_around(values: DataFrame, keys: Sequence[str], brackets: int) -> DataFrame:
-    """Count values one by one inside the brackets of ``_edges``, and in bulk between them.
+def _by_brackets(values: DataFrame, keys: Sequence[str], steps: Sequence[int], parts: int) -> DataFrame:
+    """Count values one by one inside the brackets of ``_edges``, and in bulk in the gaps between them.
 
-    Slice i holds bracket i, preceded by one row with a null value for everything in the gap below it.
+    Should a wanted rank turn out to lie in a gap, that gap is counted value by value as well.
     """
-    value, unbracketed = F.col("value"), F.isnull("_edges")
-    bracket = F.when(unbracketed, 0)
-    for index in range(brackets):
-        bracket = bracket.when(value <= F.get("_edges", 2 * index + 1), index)
-    inside = unbracketed | (value >= F.get("_edges", 2 * F.col(SLICE)))
-    sliced = values.withColumn(SLICE, bracket.otherwise(brackets))
-    return sliced.groupBy(*keys, SLICE, F.when(inside, value).alias("value")).count()
-
-
-def _by_ranking(counts: DataFrame, keys: Sequence[str], steps: Sequence[int], parts: int) -> DataFrame:
-    """Should a bracket ever miss, the job fails rather than return an inexact quantile."""
+    value = F.col("value")
+    stretch = F.when(F.isnull("_edges"), 1)
+    for index in range(len(steps)):
+        lower, upper = F.get("_edges", 2 * index), F.get("_edges", 2 * index + 1)
+        stretch = stretch.when(value < lower, 2 * index).when(value <= upper, 2 * index + 1)
+    placed, place = values.withColumn("stretch", stretch.otherwise(2 * len(steps))), [*keys, "stretch"]
+
+    def neighbours(counts: DataFrame) -> DataFrame:
+        return _neighbours(in_range_slices(counts, [*place, "value"]), keys, ["stretch", "value"], steps, parts)
+
+    counts = materialize(placed.groupBy(*place, F.when(F.col("stretch") % 2 == 1, value).alias("value")).count())
+    found = materialize(neighbours(counts))
+    missed = found.where(value.isNull()).select(*place)
+    if not missed.isEmpty():
+        in_gaps = placed.join(missed, place, "left_semi").groupBy(*place, "value").count()
+        found = neighbours(counts.join(missed, place, "left_anti").unionByName(in_gaps))
+    return _interpolated(found, keys, steps)
+
+
+def _neighbours(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[int], parts: int
+) -> DataFrame:
+    """For each ``step``, the one or two counted rows that hold the ranks on either side of its quantile."""
     lower, upper, weight = _neighbour_ranks(F.col("step"), F.col("count_total"), parts)
     ranks_end = F.col("count_so_far")
-    value = F.coalesce("value", F.raise_error(F.lit("A quantile lies outside its sketched bracket.")))
+    return (
+        running_totals(sliced, keys, order, ["count"])
+        .withColumn("step", F.explode(F.lit(list(steps))))
+        .where((ranks_end - F.col("count") <= upper) & (lower < ranks_end))
+        .withColumn("weight", weight)
+    )
 
+
+def _interpolated(neighbours: DataFrame, keys: Sequence[str], steps: Sequence[int]) -> DataFrame:
     def quantile(step: Column) -> Column:
         pair = F.filter("neighbours", lambda neighbour: neighbour.step == step)
         return _between(F.array_min(pair).value, F.array_max(pair).value, F.array_min(pair).weight)
 
     return (
-        running_totals(counts, keys, ["value"], ["count"])
-        .withColumn("step", F.explode(F.lit(list(steps))))
-        .where((ranks_end - F.col("count") <= upper) & (lower < ranks_end))
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct("step", value.alias("value"), weight.alias("weight"))).alias("neighbours"))
+        neighbours.groupBy(*keys)
+        .agg(F.collect_list(F.struct("step", "value", "weight")).alias("neighbours"))
         .select(*keys, F.transform(F.lit(list(steps)), quantile).alias("quantiles"))
     )

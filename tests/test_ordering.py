@@ -12,6 +12,7 @@ from lendwatch.operators import quantiles
 from lendwatch.operators.lookup import Lookup
 from lendwatch.operators.ordering import (
     SLICE,
+    in_range_slices,
     running_totals,
     slice_edges,
     with_random_position,
@@ -57,10 +58,23 @@ def test_bracketed_median_without_groups(samples):
     assert median == np.median(np.concatenate(list(SAMPLES.values())))
 
 
-def test_a_missed_bracket_fails_instead_of_giving_an_estimate(samples, monkeypatch):
-    monkeypatch.setattr(quantiles, "_BRACKET_MARGIN", 0.0)
-    with pytest.raises(Exception, match="outside its sketched bracket"):
-        exact_quantiles(samples, ["name"], range(11), 10, max_sorted_values=0).collect()
+@pytest.mark.parametrize("margin", [0.0, 0.5], ids=["brackets miss", "brackets hold everything"])
+def test_quantiles_are_exact_whatever_the_sketch_says(samples, settings, monkeypatch, margin):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(quantiles, "_BRACKET_MARGIN", margin)
+    ranked = []
+
+    def watched(*arguments):
+        ranked.append(in_range_slices(*arguments))
+        return ranked[-1]
+
+    monkeypatch.setattr(quantiles, "in_range_slices", watched)
+    found = dict(exact_quantiles(samples, ["name"], [1, 5], 10, max_sorted_values=0).collect())
+    for name, values in SAMPLES.items():
+        assert found[name] == pytest.approx(np.percentile(values, [10, 50]), rel=1e-12), name
+    assert len(ranked) == (1 if margin else 2)
+    per_task = [row["count"] for row in ranked[-1].groupBy(SLICE).count().collect()]
+    assert max(per_task) < sum(per_task) / 4
 
 
 def test_slices_stay_even_when_values_crowd_together(spark):

@@ -35,6 +35,19 @@ def test_enormous_numbers_still_give_finite_vectors(spark):
     assert np.isfinite(list(vectors(Preprocessor.fit(train), train, "loan_id").values())).all()
 
 
+@pytest.mark.parametrize("values", [[*range(99), 1e200, None], [1e-170, 3e-170, None], [1.7e308, 1.6e308, 0.0]])
+def test_extreme_numbers_are_scaled_to_mean_zero_and_variance_one(spark, values):
+    train = local_table(spark, enumerate(values), "loan_id int, income double")
+    scaled = np.array(list(vectors(Preprocessor.fit(train), train, "loan_id").values()))
+    assert (scaled.mean(), scaled.var()) == pytest.approx((0, 1), abs=1e-12)
+
+
+def test_features_keep_their_fitted_role_when_a_stray_cell_changes_their_type(spark):
+    train = local_table(spark, [(1, 0.0, "7"), (2, 2.0, "7")], "loan_id int, pets double, branch string")
+    rows = local_table(spark, [(1, "2", 7), (2, "none", 8), (3, "False", None)], "loan_id int, pets string, branch int")
+    assert vectors(Preprocessor.fit(train), rows, "loan_id") == {1: [1, 1], 2: [0, 0], 3: [-1, 1]}
+
+
 def test_rare_levels_share_a_slot_and_unseen_ones_get_none(spark):
     train = local_table(spark, zip(["a"] * 20 + ["b"] * 19 + ["c"]), "level string")
     rows = local_table(spark, zip(["a", "b", "c", "z", None]), "level string")
