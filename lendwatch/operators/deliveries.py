@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwatch.functions.parsing import csv_fields, has_unclosed_quote, is_decimal, parse_as, present_text
+from lendwatch.functions.parsing import csv_fields, csv_rejection, is_decimal, parse_as, present_text
 from lendwatch.functions.values import or_zero
 from lendwatch.operators.features import FREE_TEXT_NUMBERS, PERSONAL_DATA
 from lendwatch.operators.lookup import Lookup
@@ -27,15 +27,12 @@ def split_lines(lines: DataFrame, sources: Mapping[str, Source]) -> DataFrame:
     width = F.coalesce(
         *(F.when(F.col("feed") == feed, len(source.delivered_columns)) for feed, source in sources.items())
     )
-    rejection = F.when(has_unclosed_quote("line_text"), "unclosed quote").when(
-        F.size("fields") > width, "surplus fields"
-    )
     return (
         headers.attach(lines)
         .where(F.isnull("_header") & (F.col("line_text") != ""))
         .drop("_header")
         .withColumn("fields", csv_fields("line_text"))
-        .withColumn("rejection", rejection)
+        .withColumn("rejection", csv_rejection("line_text", "fields", width))
     )
 
 
@@ -54,11 +51,6 @@ def typed_rows(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return text.withColumns({name: parse_as(name, sql_type) for name, sql_type in types.items()})
 
 
-def measure_types(source: Source) -> dict[str, str]:
-    """A customer feed's column types with counts as doubles, so that a count such as 2.5 is not lost."""
-    return {name: "double" if kind == "int" else kind for name, kind in source.delivered_columns.items()}
-
-
 def loaded_values(typed: DataFrame, source: Source) -> DataFrame:
     """Long form of a typed customer feed: a ``text_value`` or ``number_value`` per row and feature."""
     no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")

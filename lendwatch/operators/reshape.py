@@ -42,3 +42,9 @@ def without_nan(rows: DataFrame) -> DataFrame:
     """The rows with NaN as null in every floating-point column."""
     floating = [name for name, sql_type in rows.dtypes if sql_type in ("double", "float")]
     return rows.withColumns({name: F.expr(f"nanvl(`{name}`, NULL)") for name in floating})
+
+
+def content_digest(rows: DataFrame) -> tuple[int, str]:
+    """The number of rows, and a short name that only the same rows, in any order, will get again."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(F.struct("*")).cast("decimal(38,0)"))).first()
+    return count, f"x{int(total or 0) % 2**64:016x}"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwatch.operators import deliveries
-from lendwatch.operators.reshape import stack
+from lendwatch.operators.reshape import content_digest, stack
 from lendwatch.session import side_by_side
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.schemas import CSV_LINES, CUSTOMER_FEEDS, LEDGER, RAW_FEEDS
@@ -24,7 +24,7 @@ def ledger_csv_ingest(spark: SparkSession, data_dir: str, root: str | None = Non
 def feature_csv_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the three customer feeds' deliveries; returns every loaded value, one row per line and column."""
     lines = read_source(spark, data_dir, CSV_LINES)
-    types = {feed: deliveries.measure_types(source) for feed, source in CUSTOMER_FEEDS.items()}
+    types = {feed: source.measured_columns for feed, source in CUSTOMER_FEEDS.items()}
     return stack(
         deliveries.loaded_values(table, CUSTOMER_FEEDS[feed]).select(F.lit(feed).alias("feed"), "*")
         for feed, table in load_delivery(Datamart.at(spark, root), lines, types).items()
@@ -40,13 +40,18 @@ def csv_feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_delivery(
     mart: Datamart, lines: DataFrame, types: Mapping[str, Mapping[str, str]]
 ) -> dict[str, DataFrame]:
-    """Write a typed table and a quarantine for each feed in ``types``; returns the typed tables."""
+    """Add the delivery to the typed table and the quarantine of each feed in ``types``; returns its typed rows.
+
+    It is filed under a digest of its lines, so loading it again replaces it and leaves other deliveries alone.
+    """
+    _, delivery = content_digest(lines.where(F.col("feed").isin(*types)))
     split = deliveries.split_lines(lines, {feed: RAW_FEEDS[feed] for feed in types})
 
     def load(feed: str) -> DataFrame:
         source = RAW_FEEDS[feed]
-        mart.write(f"quarantine/{source.name}", deliveries.rejected_lines(split.where(F.col("feed") == feed)))
+        name = f"{source.name}/delivery={delivery}"
+        mart.write(f"quarantine/{name}", deliveries.rejected_lines(split.where(F.col("feed") == feed)))
         typed = deliveries.typed_rows(deliveries.text_rows(split, feed, source), types[feed])
-        return mart.write(f"bronze/{source.name}", typed)
+        return mart.write(f"bronze/{name}", typed)
 
     return dict(zip(types, side_by_side(mart.spark, [partial(load, feed) for feed in types])))

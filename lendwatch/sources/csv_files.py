@@ -1,47 +1,154 @@
-"""CSV files with a header line, read as text so that one stray cell cannot fail a load."""
+"""CSV files with a header line, read so that one broken record costs only itself.
 
+Spark's own reader either cuts quoted line breaks in two or, with ``multiLine``, gives each file to one task
+and lets an unclosed quote swallow the records after it. Here files are split into lines by many tasks. Only
+the few lines with an odd number of quotes are put in order, to find the records that span several lines.
+"""
+
+import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendwatch.functions.parsing import is_decimal, present_text
+from lendwatch.functions.parsing import (
+    FLAG,
+    csv_fields,
+    csv_rejection,
+    has_unclosed_quote,
+    is_decimal,
+    present_text,
+    truth_value,
+)
+from lendwatch.operators.lookup import Lookup
+from lendwatch.operators.reshape import stack
 from lendwatch.sources.scratch import materialize
 
-# A derived row_seq holds the file's number above the position in the file, which may reach 2 TiB.
-_POSITION_BITS = 41
-_ROW_IN_TASK = (1 << 33) - 1
+# A quote that stays open for more lines than this counts as unclosed.
+MAX_RECORD_LINES = 1_000
+
+_MAX_BROADCAST_BLOCKS = 200_000
+_MAX_HEADERS = 100
+
+# A line that ends inside a quoted field, and one that begins inside one.
+_INSIDE = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE}"|[^",]*+)'
+_OPENS = rf'\A(?:{_FIELD},)*+"{_INSIDE}\z'
+_CLOSES = rf'\A{_INSIDE}"(?:,{_FIELD})*+\r?\z'
+
+
+def read_csv(spark: SparkSession, path: str, max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
+    """Every record of a file or a folder of files, with a text column for each name in its file's header.
 
+    The struct ``_record`` adds the record's ``file``, its ``line`` there, its ``position`` among the lines of all
+    files, its ``text`` and a ``rejection`` reason or null. Blank lines are skipped and short records padded.
+    """
+    lines, headers = _numbered_lines(spark, path)
+    records = (
+        _records(lines, max_record_lines)
+        .withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+        .where((F.col("text") != "") & (F.col("position") > F.col("header.position")))
+        .withColumn("fields", csv_fields("text"))
+    )
+
+    def under(header: str) -> DataFrame:
+        names = [name.strip() or f"column_{place + 1}" for place, name in enumerate(next(csv.reader([header]), []))]
+        rejection = csv_rejection("text", "fields", F.lit(len(names))).alias("rejection")
+        return records.where(F.col("header.text") == header).select(
+            *(F.get("fields", place).alias(name) for place, name in enumerate(names)),
+            F.struct("file", "line", "position", "text", rejection).alias("_record"),
+        )
 
-def read_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as a string. Files without a ``row_seq`` get one from their line order."""
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    return text if "row_seq" in map(str.lower, text.columns) else _in_line_order(text, path)
+    return stack(map(under, headers or [""]))
 
 
 def infer_types(text: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """``double`` for columns in which every present value is a number; one stray cell makes it text."""
+    """Columns in which every present value is a number, or else True or False; one stray cell makes it text."""
     if not columns:
         return {}
-    strays = text.agg(*(F.count_if(~is_decimal(present_text(name))) for name in columns)).first()
-    return {name: "string" if count else "double" for name, count in zip(columns, strays, strict=True)}
+
+    def kind(name: str) -> Column:
+        value = present_text(name)
+        all_flags = F.count(value) == F.count(truth_value(value))
+        return F.when(F.count_if(~is_decimal(value)) == 0, "double").when(all_flags, FLAG).otherwise("string")
+
+    return dict(zip(columns, text.agg(*map(kind, columns)).first(), strict=True))
 
 
-def _in_line_order(text: DataFrame, path: str) -> DataFrame:
-    """Add a ``row_seq`` that rises with the file name and, within a file, with the line.
+def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """Each line with its ``position``, its ``line`` in its file and that file's ``header``; and all headers.
 
-    A block of a file has fewer lines than bytes, so its byte offset plus a line count stays below the
-    next block's offset. That orders the lines without sorting them.
+    Tasks number their rows consecutively, so a count per block of a file orders all lines without a sort.
     """
-    listing = text.sparkSession.read.format("binaryFile").load(path)
-    numbered_files = listing.select(F.col("_metadata.file_path").alias("_file")).withColumn(
-        "_file_number", F.row_number().over(Window.orderBy("_file")).cast("bigint")
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+            F.col("value").alias("text"),
+        )
     )
-    position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-    row_seq = F.shiftleft("_file_number", _POSITION_BITS) + F.col("_position")
+    filled = F.when(~F.col("text").isin("", "\r"), F.col("row"))
+    start = F.sum("lines").over(Window.orderBy("file", "block")) - F.col("lines")
+    in_file = Window.partitionBy("file")
+    blocks = (
+        lines.groupBy("file", "block")
+        .agg(F.count("*").alias("lines"), F.min("row").alias("first"), F.min(filled).alias("first_filled"))
+        .withColumn("shift", start - F.col("first"))
+        .select(
+            "file",
+            "block",
+            "shift",
+            F.min(F.col("first") + F.col("shift")).over(in_file).alias("file_start"),
+            F.min(F.col("first_filled") + F.col("shift")).over(in_file).alias("header_position"),
+        )
+    )
+    numbered = (
+        Lookup(blocks, ["file", "block"], _MAX_BROADCAST_BLOCKS)
+        .attach(lines)
+        .withColumn("position", F.col("row") + F.col("shift"))
+        .withColumn("line", F.col("position") - F.col("file_start") + 1)
+    )
+    first_lines = numbered.where(F.col("position") == F.col("header_position"))
+    by_file = materialize(first_lines.select("file", F.struct("position", "text").alias("header")))
+    headers = sorted(row.text for row in by_file.select("header.text").distinct().take(_MAX_HEADERS + 1))
+    if len(headers) > _MAX_HEADERS:
+        raise ValueError(f"The files in {path} begin with over {_MAX_HEADERS} different lines; do they lack headers?")
+    with_header = Lookup(by_file, ["file"], _MAX_BROADCAST_BLOCKS).attach(numbered)
+    return with_header.select("file", "header", "position", "line", "text"), headers
+
+
+def _records(lines: DataFrame, max_record_lines: int) -> DataFrame:
+    """The lines, with those that make up one record joined under the first one's numbers."""
+    spans = _spans(lines, max_record_lines)
+    members = materialize(spans.select(F.explode(F.sequence("first", "last")).alias("position"), "first"))
+    if members.isEmpty():
+        return lines
+    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
+    joined = (
+        lines.join(members, "position")
+        .groupBy("file", "header", "first")
+        .agg(F.min("line").alias("line"), F.array_join(in_order, "\n").alias("text"))
+        .withColumnRenamed("first", "position")
+    )
+    return lines.join(members, "position", "left_anti").unionByName(joined)
+
+
+def _spans(lines: DataFrame, max_record_lines: int) -> DataFrame:
+    """The ``first`` and ``last`` position of each record that has a line break inside quotes.
+
+    Most lines with an odd number of quotes can only open a field or only close one. Those that could do either
+    alternate backwards from the next line that is clear, so a quote that was never closed misleads no later line.
+    """
+    text, opens, closes = F.col("text"), F.col("opens"), F.col("closes")
+    backwards = Window.partitionBy("file").orderBy(F.desc("position"))
+    since_clear = Window.partitionBy("file", "stretch").orderBy(F.desc("position"))
     return (
-        text.select("*", F.col("_metadata.file_path").alias("_file"), position.alias("_position"))
-        .join(materialize(numbered_files), "_file")
-        .withColumn("row_seq", row_seq.cast("string"))
-        .drop("_file", "_file_number", "_position")
+        lines.where(text.contains('"') & has_unclosed_quote(text))
+        .select("file", "position", text.rlike(_OPENS).alias("opens"), text.rlike(_CLOSES).alias("closes"))
+        .withColumn("stretch", F.count_if(~(opens & closes)).over(backwards))
+        .withColumn("first", F.lead(F.when(opens, F.col("position"))).over(backwards))
+        .withColumn("is_last", F.count_if(closes).over(since_clear) % 2 == 1)
+        .where(F.col("is_last") & (F.col("position") - F.col("first") < max_record_lines))
+        .select("first", F.col("position").alias("last"))
     )

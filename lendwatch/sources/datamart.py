@@ -1,5 +1,6 @@
 """The folder in which jobs keep their tables, models and reports."""
 
+import hashlib
 from dataclasses import dataclass
 from typing import Self
 
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from lendwatch.columns import NO_MODEL
 from lendwatch.sources import files
 from lendwatch.sources.keyed_table import KeyedTable
-from lendwatch.sources.scratch import local_table, scratch_folder
-from lendwatch.sources.tables import MissingTableError
+from lendwatch.sources.scratch import local_table, offer_scratch, scratch_folder
+from lendwatch.sources.tables import Inputs, MissingTableError
 
 # Outputs that one job writes and another reads, relative to the root.
 SILVER = "silver/training_table"
@@ -26,6 +27,8 @@ FEATURE_REPORT = "reports/feature_summary.txt"
 GOVERNANCE_NOTE = "reports/governance.txt"
 DECISION_NOTES = "reports/decision_notes"
 ARCHIVE = "archive"
+FILE_QUARANTINE = "quarantine/source_files"
+SCRATCH = "scratch"
 
 METADATA_SCHEMA = "best_model string, selection_metric string, roc_auc double"
 METRICS_SCHEMA = "model_name string, roc_auc double, average_precision double, accuracy double"
@@ -47,7 +50,11 @@ class Datamart:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Self:
         """The datamart under ``root``; without one, a new scratch datamart."""
-        return cls(spark, str(root).rstrip("/") if root else scratch_folder(spark))
+        if not root:
+            return cls(spark, scratch_folder(spark))
+        mart = cls(spark, str(root).rstrip("/"))
+        offer_scratch(spark, mart.path(SCRATCH))
+        return mart
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -55,6 +62,16 @@ class Datamart:
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.path(name))
 
+    def stamp(self, *names: str) -> str:
+        """A digest of the outputs' file listings, which changes whenever any job writes one of them."""
+        patterns = (files.escape_glob(self.path(name)) + inside for name in names for inside in ("", "/*"))
+        listing = [entry for pattern in patterns for entry in files.matching(self.spark, pattern) if "." in entry.name]
+        return hashlib.sha256(repr(listing).encode()).hexdigest()[:16]
+
+    def inputs(self, data_dir: str | Inputs) -> Inputs:
+        """A job's inputs, with malformed records of CSV files going to this datamart's quarantine."""
+        return Inputs.of(data_dir, quarantine=self.path(FILE_QUARANTINE))
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table and return it as stored."""
         rows.write.mode("overwrite").parquet(self.path(name))

@@ -2,13 +2,22 @@
 
 import json
 import re
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_COMMITTED"
 
 
+class Entry(NamedTuple):
+    """A file or folder, with the name of the folder that it lies in and its time of change in milliseconds."""
+
+    folder: str
+    name: str
+    size: int
+    modified: int
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -28,6 +37,15 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[Entry]:
+    """Whatever a glob pattern matches, in order of name."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(
+        Entry(*status.getPath().toString().split("/")[-2:], status.getLen(), status.getModificationTime())
+        for status in file_system.globStatus(location) or []
+    )
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that goes away with the application. An existing path is never adopted."""
     file_system, location = _locate(spark, path)
@@ -78,7 +96,10 @@ def commit(spark: SparkSession, folder: str) -> None:
     write_text(spark, f"{folder}/{_COMMIT_MARKER}", "")
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/{_COMMIT_MARKER}")
+
+
 def committed_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the completely written folders directly under ``parent``."""
-    file_system, pattern = _locate(spark, f"{escape_glob(parent)}/*/{_COMMIT_MARKER}")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
+    return [marker.folder for marker in matching(spark, f"{escape_glob(parent)}/*/{_COMMIT_MARKER}")]

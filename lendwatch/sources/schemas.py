@@ -33,6 +33,11 @@ class Source:
         """The columns as the sender writes them, before loading."""
         return {name: sql_type for name, sql_type in self.columns.items() if name not in LOADER_COLUMNS}
 
+    @property
+    def measured_columns(self) -> dict[str, str]:
+        """The delivered columns with counts as doubles, so that a count such as 2.5 is not lost."""
+        return {name: "double" if kind == "int" else kind for name, kind in self.delivered_columns.items()}
+
 
 def _feed(**columns: str) -> dict[str, str]:
     return {"row_seq": "bigint", **columns, "loaded_at": "timestamp_ntz"}
@@ -118,3 +123,5 @@ HOLDOUT_SCORES = Source(
     key=("run_id", "model_name", "loan_id"),
     also_required=(LABEL, SCORE),
 )
+
+SOURCES = (*RAW_FEEDS.values(), APPLICATIONS, CSV_LINES, LOAN_SCORES, ARCHIVED_SCORES, HOLDOUT_SCORES)

@@ -11,17 +11,29 @@ from pyspark.sql.types import StructType
 
 from lendwatch.sources import files
 
+_ROOT_SCRATCH = "spark.lendwatch.rootScratch"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Where that is unset, a cluster uses the folder of ``offer_scratch``, and a single machine a temporary one.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lendwatch-"))
-    return context.getCheckpointDir()
+    if context.master.partition("[")[0] == "local":
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lendwatch-"))
+        return context.getCheckpointDir()
+    if folder := spark.conf.get(_ROOT_SCRATCH, None):
+        return folder
+    raise RuntimeError("Give the job a root, or set spark.checkpoint.dir to a folder that every executor can reach.")
+
+
+def offer_scratch(spark: SparkSession, folder: str) -> None:
+    """Name a folder that every executor can reach, for a cluster that has no ``spark.checkpoint.dir``."""
+    spark.conf.set(_ROOT_SCRATCH, folder)
 
 
 def scratch_folder(spark: SparkSession) -> str:

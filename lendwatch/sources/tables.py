@@ -1,14 +1,22 @@
-"""Reading input tables from a folder, as Parquet or as CSV files with headers."""
+"""Reading input tables, as Parquet or as CSV files with headers."""
 
+import logging
 import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from datetime import date
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwatch.functions.parsing import parse_as, present_text, whole_number
+from lendwatch.functions.parsing import parse_as, present_text
+from lendwatch.operators.reshape import content_digest
 from lendwatch.sources import csv_files, files
-from lendwatch.sources.schemas import CUSTOMER_FEEDS, Source
-from lendwatch.sources.scratch import local_table
+from lendwatch.sources.schemas import CUSTOMER_FEEDS, SOURCES, Source
+from lendwatch.sources.scratch import local_table, materialize
+
+log = logging.getLogger(__name__)
 
 _IDS = ("loan_id", "customer_id")
 
@@ -21,50 +29,69 @@ class MissingColumnError(ValueError):
     """A source lacks one of its required columns."""
 
 
-def find_source(spark: SparkSession, data_dir: str, source: Source) -> str | None:
-    """The file or folder that holds the source: ``name.parquet``, ``name.csv`` or Parquet in ``name``."""
-    paths = (f"{data_dir}/{source.name}{suffix}" for suffix in (".parquet", ".csv", ""))
-    return next((path for path in paths if files.exists(spark, path)), None)
+@dataclass(frozen=True)
+class Inputs:
+    """Where a job's sources lie and how they are read. Every job takes one in place of a plain folder.
 
+    ``paths`` gives sources, by name, a place outside the ``folder``; a path that ends in ``.csv`` is CSV.
+    ``id_type`` is the one type of all loan and customer ids. By default they are text as soon as any source is
+    CSV, which loses nothing; no value ever decides it. ``loaded_before`` shows the feeds as they stood on a day.
+    Malformed CSV records are left out, counted in the log and, given a ``quarantine`` folder, kept there.
+    """
 
-def read_source(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    """The source with its declared names and types; undeclared columns pass through.
+    folder: str
+    paths: Mapping[str, str] = field(default_factory=dict)
+    id_type: str | None = None
+    loaded_before: date | None = None
+    max_record_lines: int = csv_files.MAX_RECORD_LINES
+    quarantine: str | None = None
+
+    @classmethod
+    def of(cls, data_dir: "str | Inputs", **defaults: object) -> Self:
+        """The inputs that a job was given, with ``defaults`` for the settings that they leave open."""
+        inputs = data_dir if isinstance(data_dir, cls) else cls(str(data_dir))
+        return replace(inputs, **{name: value for name, value in defaults.items() if getattr(inputs, name) is None})
+
+
+def find_source(spark: SparkSession, data_dir: str | Inputs, source: Source) -> str | None:
+    """The source's own path, or else ``name.parquet``, ``name.csv`` or Parquet in ``name``; None if absent."""
+    inputs = Inputs.of(data_dir)
+    usual = [f"{inputs.folder}/{source.name}{suffix}" for suffix in (".parquet", ".csv", "")]
+    paths = [inputs.paths[source.name]] if source.name in inputs.paths else usual
+    return next((path for path in paths if files.exists(spark, path)), None)
 
-    An id column that holds only codes, such as ``C-17``, stays text instead of being emptied.
-    """
-    path = _require_source(spark, data_dir, source)
-    is_csv = path.endswith(".csv")
-    rows = _with_declared_names(csv_files.read_as_text(spark, path) if is_csv else spark.read.parquet(path), source)
-    found = dict(rows.dtypes)
-    types = found | source.columns
-    types |= {name: "string" for name in _IDS if found.get(name) == "string" and _holds_only_codes(rows, name)}
-    if is_csv:
-        types |= csv_files.infer_types(rows, [name for name in found if name not in source.columns])
-    casts = {
-        name: parse_as(name, types[name]) if sql_type == "string" else F.col(name).try_cast(types[name])
-        for name, sql_type in found.items()
-        if is_csv or sql_type != types[name]
-    }
-    return rows.withColumns(casts) if casts else rows
 
+def read_source(spark: SparkSession, data_dir: str | Inputs, source: Source) -> DataFrame:
+    """The source with its declared names and types; undeclared columns pass through."""
+    inputs = Inputs.of(data_dir)
+    path = _require_source(spark, inputs, source)
+    id_type = inputs.id_type or ("string" if _any_csv(spark, inputs) else None)
+    if _is_csv(path):
+        rows = _from_csv(spark, path, source, id_type, inputs)
+    else:
+        rows = _from_parquet(spark, path, source, id_type)
+    if inputs.loaded_before and "loaded_at" in rows.columns:
+        return rows.where(F.col("loaded_at") < F.lit(inputs.loaded_before).cast("timestamp_ntz"))
+    return rows
 
-def read_source_or_empty(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
+
+def read_source_or_empty(spark: SparkSession, data_dir: str | Inputs, source: Source) -> DataFrame:
     try:
         return read_source(spark, data_dir, source)
     except MissingTableError:
         return local_table(spark, [], source.schema)
 
 
-def read_customer_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def read_customer_feeds(spark: SparkSession, data_dir: str | Inputs) -> dict[str, DataFrame]:
     """The financials, attributes and clickstream feeds, in the order that their features take."""
     return {feed: read_source(spark, data_dir, source) for feed, source in CUSTOMER_FEEDS.items()}
 
 
 def stream_source(
-    spark: SparkSession, data_dir: str, source: Source, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str | Inputs, source: Source, files_per_batch: int | None = None
 ) -> DataFrame:
     """The source's Parquet files, present and future, as a stream with the declared schema."""
-    path = _require_source(spark, data_dir, source)
+    path = _require_source(spark, Inputs.of(data_dir), source)
     if not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern of one choice.
         folder, _, name = path.rpartition("/")
@@ -73,13 +100,68 @@ def stream_source(
     return spark.readStream.schema(source.schema).options(**options).parquet(path)
 
 
-def _require_source(spark: SparkSession, data_dir: str, source: Source) -> str:
-    path = find_source(spark, data_dir, source)
+def _require_source(spark: SparkSession, inputs: Inputs, source: Source) -> str:
+    path = find_source(spark, inputs, source)
     if path is None:
-        raise MissingTableError(f"Source {source.name} is absent from {data_dir}.")
+        raise MissingTableError(f"Source {source.name} is absent from {inputs.paths.get(source.name, inputs.folder)}.")
     return path
 
 
+def _is_csv(path: str) -> bool:
+    return path.rstrip("/").endswith(".csv")
+
+
+def _any_csv(spark: SparkSession, inputs: Inputs) -> bool:
+    in_folder = files.matching(spark, f"{files.escape_glob(inputs.folder)}/*.csv")
+    names = {f"{source.name}.csv" for source in SOURCES if source.name not in inputs.paths}
+    return any(map(_is_csv, inputs.paths.values())) or any(entry.name in names for entry in in_folder)
+
+
+def _from_parquet(spark: SparkSession, path: str, source: Source, id_type: str | None) -> DataFrame:
+    """Ids stored as text stay text unless a type is asked for; one that does not fit it fails the job."""
+    rows = _with_declared_names(spark.read.parquet(path), source)
+    found = dict(rows.dtypes)
+    ids = {name: id_type or (found[name] if found[name] == "string" else "bigint") for name in _IDS if name in found}
+
+    def converted(name: str, wanted: str) -> Column:
+        if name in ids:
+            return F.col(name).cast(wanted)
+        return parse_as(name, wanted) if found[name] == "string" else F.col(name).try_cast(wanted)
+
+    types = source.columns | ids
+    casts = {name: converted(name, wanted) for name, wanted in types.items() if found.get(name, wanted) != wanted}
+    return rows.withColumns(casts) if casts else rows
+
+
+def _from_csv(spark: SparkSession, path: str, source: Source, id_type: str, inputs: Inputs) -> DataFrame:
+    """Files without a ``row_seq`` get one from their line order. Customers' counts keep their fractions."""
+    text = csv_files.read_csv(spark, path, inputs.max_record_lines)
+    if "row_seq" not in map(str.lower, text.columns):
+        text = text.withColumn("row_seq", F.col("_record.position").cast("string"))
+    text = _with_declared_names(text, source)
+    ids = {name: id_type for name in _IDS if name in text.columns}
+    misfits = (F.when(present_text(n).isNotNull() & parse_as(n, id_type).isNull(), f"unreadable {n}") for n in ids)
+    rejection = F.coalesce("_record.rejection", *misfits)
+    if_rejected = F.when(rejection.isNotNull(), F.col("_record").withField("rejection", rejection))
+    text = materialize(text.withColumn("_record", if_rejected))
+    _set_aside(text.where(F.isnotnull("_record")).select("_record.*").drop("position"), source, inputs.quarantine)
+
+    accepted = text.where(F.isnull("_record")).drop("_record")
+    inferred = csv_files.infer_types(accepted, [name for name in accepted.columns if name not in source.columns | ids])
+    types = source.columns | (source.measured_columns if source in CUSTOMER_FEEDS.values() else {}) | ids | inferred
+    return accepted.select(*(parse_as(name, types[name]).alias(name) for name in accepted.columns))
+
+
+def _set_aside(rejected: DataFrame, source: Source, quarantine: str | None) -> None:
+    """The same rejects always go to the same folder, and other rejects never replace them."""
+    count, digest = content_digest(rejected)
+    if count:
+        log.warning("Source %s: %d malformed records were left out.", source.name, count)
+    if count and quarantine:
+        named = rejected.select(F.lit(source.name).alias("source_name"), "*")
+        named.write.mode("overwrite").parquet(f"{quarantine}/delivery={digest}")
+
+
 def _with_declared_names(rows: DataFrame, source: Source) -> DataFrame:
     """Match declared columns whatever their case. Dots in other names would read as field access."""
     names = [
@@ -90,8 +172,3 @@ def _with_declared_names(rows: DataFrame, source: Source) -> DataFrame:
     if absent:
         raise MissingColumnError(f"Source {source.name} lacks required columns: {', '.join(absent)}.")
     return rows if names == rows.columns else rows.toDF(*names)
-
-
-def _holds_only_codes(rows: DataFrame, name: str) -> bool:
-    ids = rows.where(present_text(name).isNotNull())
-    return ids.where(whole_number(name).isNotNull()).isEmpty() and not ids.isEmpty()
