@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from lendwatch.columns import LABEL, MONTH, SCORE
 from lendwatch.functions.values import binary_label, is_true, month_name, month_start, or_zero
 from lendwatch.operators.ordering import for_sketching
-from lendwatch.operators.reshape import stack
-from lendwatch.operators.snapshots import CUSTOMER, asof_join, usable
+from lendwatch.operators.snapshots import CUSTOMER, bulk_asof_join
+from lendwatch.sources.scratch import materialize
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -85,19 +85,15 @@ def feature_coverage(loans: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFr
     ``future_only_loans`` have none yet, although their customer appears in the feed later on.
     """
     dates = {name: feed.select(CUSTOMER, "snapshot_date", "row_seq") for name, feed in feeds.items()}
-    known = (
-        stack(usable(feed).select(CUSTOMER, F.lit(True).alias(f"in_{name}")) for name, feed in dates.items())
-        .groupBy(CUSTOMER)
-        .agg(*(F.max(f"in_{name}").alias(f"in_{name}") for name in feeds))
-    )
-    # Reducing loans to their start days leaves a pooled account at most one row per day in both joins.
-    starts = loans.groupBy(CUSTOMER, "loan_start_date").agg(F.count("*").alias("loans"))
+    # A second match, in which every snapshot has always been visible, tells whether the feed knows the customer.
+    ever = {f"{name}_ever": feed for name, feed in dates.items()}
+    starts = materialize(loans.groupBy(CUSTOMER, "loan_start_date").agg(F.count("*").alias("loans")))
     per_feed = F.array(
         *(
             F.struct(
                 F.lit(name).alias("source_name"),
                 F.datediff("loan_start_date", f"{name}.snapshot_date").alias("age"),
-                F.col(f"in_{name}").alias("known"),
+                F.isnotnull(f"{name}_ever").alias("known"),
             )
             for name in feeds
         )
@@ -105,8 +101,7 @@ def feature_coverage(loans: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFr
     count, age = F.col("loans"), F.col("age")
     matched = or_zero(F.sum(F.when(age.isNotNull(), count)))
     return (
-        asof_join(starts, dates)
-        .join(known, CUSTOMER, "left")
+        bulk_asof_join(starts, dates | ever, visible_from=dict.fromkeys(ever, F.lit("0001-01-01").cast("date")))
         .select(month_start("loan_start_date").alias(MONTH), "loans", F.inline(per_feed))
         .groupBy(MONTH, "source_name")
         .agg(
@@ -124,7 +119,7 @@ def late_features(loans: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame
     """Per loan and feed: matches dated in time but loaded after the start, and what was known by then.
 
     What was known is a second as-of match, in which a snapshot counts only from the day it was loaded.
-    Both matches of all feeds share one pass over the timeline.
+    Both matches of all feeds share one shuffle.
     """
     arrivals = {
         name: feed.select(CUSTOMER, "snapshot_date", "row_seq", F.to_date("loaded_at").alias("loaded_on"))
@@ -144,7 +139,7 @@ def late_features(loans: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame
         )
     )
     return (
-        asof_join(loans, arrivals | as_known, visible_from=visible_from)
+        bulk_asof_join(materialize(loans), arrivals | as_known, visible_from=visible_from)
         .select(*loans.columns, F.inline(per_feed))
         .where(F.col("days_late") > 0)
     )

@@ -5,14 +5,15 @@ the greatest ``row_seq``. It is taken whole: older snapshots never fill its gaps
 customer or a date are ignored.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendwatch.functions.values import is_true
 from lendwatch.operators.ordering import up_to_here
 from lendwatch.operators.reshape import stack
+from lendwatch.sources.scratch import materialize
 
 CUSTOMER = "customer_id"
 RECENCY = ("snapshot_date", "row_seq")
@@ -21,8 +22,8 @@ _SALTS = 128
 
 # A customer with about this many rows is too busy for its rows to be sorted in one task.
 BUSY_CUSTOMER_ROWS = 50_000
-_MAX_BUSY_CUSTOMERS = 2_000
 _BUSY_SAMPLE_ROWS = 500
+_CUSTOMER_SLOTS = 1 << 22
 
 MAX_BROADCAST_CUSTOMERS = 1_000_000
 
@@ -61,20 +62,11 @@ def asof_join(
     visible_from = visible_from or {}
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), _SALTS))
     asked = salted.select(CUSTOMER, F.col(day).alias("_day"), "_salt")
-    offered = [
-        usable(feed).select(
-            CUSTOMER, visible_from.get(name, F.col("snapshot_date")).alias("_day"), packed(feed).alias(name)
-        )
-        for name, feed in feeds.items()
-    ]
-    timeline = (
-        stack([asked, *offered]).groupBy(CUSTOMER, "_day", "_salt").agg(*(latest(name).alias(name) for name in feeds))
-    )
-    so_far = up_to_here([CUSTOMER], ["_day", F.asc_nulls_first("_salt")])
-    # In date order the last snapshot is the latest, which is cheaper to carry than to compare.
-    carried = {name: latest(name) if name in visible_from else F.last(name, ignorenulls=True) for name in feeds}
     answers = (
-        timeline.withColumns({name: snapshot.over(so_far) for name, snapshot in carried.items()})
+        stack([asked, *_offered(feeds, visible_from)])
+        .groupBy(CUSTOMER, "_day", "_salt")
+        .agg(*(latest(name).alias(name) for name in feeds))
+        .withColumns(_carried(feeds, visible_from, up_to_here([CUSTOMER], ["_day", F.asc_nulls_first("_salt")])))
         .where(F.isnotnull("_salt"))
         .withColumnRenamed("_day", day)
     )
@@ -85,24 +77,32 @@ def bulk_asof_join(
     rows: DataFrame,
     feeds: Mapping[str, DataFrame],
     day: str = "loan_start_date",
+    visible_from: Mapping[str, Column] | None = None,
     busy_rows: int = BUSY_CUSTOMER_ROWS,
 ) -> DataFrame:
     """The result of ``asof_join``, arranged for large and wide feeds.
 
     The timeline costs three shuffles of the snapshots, and only busy customers need it. A quick count
-    finds those; everyone else's rows and snapshots meet in a single shuffle. ``rows`` are read several
-    times, so they should be a stored table.
+    finds those, however many they are; everyone else's rows and snapshots meet in a single shuffle. ``rows``
+    are read several times, so they should be a stored table. Ids are compared as text if any table has them so.
     """
-    busy = _busy_customers([rows, *map(usable, feeds.values())], busy_rows)
-    if not busy:
-        return _sorted_together(rows, feeds, day)
-
-    is_busy = F.isnull(CUSTOMER) | F.col(CUSTOMER).isin([customer for customer in busy if customer is not None])
+    if len({dict(table.dtypes)[CUSTOMER] == "string" for table in (rows, *feeds.values())}) > 1:
+        as_text = F.col(CUSTOMER).cast("string")
+        rows = rows.withColumn(CUSTOMER, as_text)
+        feeds = {name: feed.withColumn(CUSTOMER, as_text) for name, feed in feeds.items()}
+    busy = _busy_slots([rows, *map(usable, feeds.values())], busy_rows)
+    if busy is None:
+        return _sorted_together(rows, feeds, day, visible_from or {})
 
-    def part(condition: Column) -> tuple[DataFrame, dict[str, DataFrame]]:
-        return rows.where(condition), {name: feed.where(condition) for name, feed in feeds.items()}
+    def part(how: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+        own_rows, *own_feeds = (table.join(busy, _slot() == F.col("_slot"), how) for table in (rows, *feeds.values()))
+        return own_rows, dict(zip(feeds, own_feeds, strict=True))
 
-    return _sorted_together(*part(~is_busy), day).unionByName(asof_join(*part(is_busy), day))
+    busy_loans, busy_feeds = part("left_semi")
+    # A stored number of their own gives even identical rows different salts.
+    numbered = materialize(busy_loans.withColumn("_number", F.monotonically_increasing_id()))
+    spread = asof_join(numbered, busy_feeds, day, visible_from).drop("_number")
+    return _sorted_together(*part("left_anti"), day, visible_from or {}).unionByName(spread)
 
 
 def with_outdated(
@@ -137,10 +137,10 @@ def latest_per_customer(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return keep_latest(snapshots)
 
 
-def keep_latest(snapshots: DataFrame) -> DataFrame:
-    """Reduce rows of packed snapshots to one per customer, choosing each feed's latest separately."""
-    feeds = [name for name in snapshots.columns if name != CUSTOMER]
-    return snapshots.groupBy(CUSTOMER).agg(*(latest(name).alias(name) for name in feeds))
+def keep_latest(snapshots: DataFrame, key: Sequence[str] = (CUSTOMER,)) -> DataFrame:
+    """Reduce rows of packed snapshots to one per key, choosing each feed's latest separately."""
+    feeds = [name for name in snapshots.columns if name not in key]
+    return snapshots.groupBy(*key).agg(*(latest(name).alias(name) for name in feeds))
 
 
 def latest_per_day(feed: DataFrame) -> DataFrame:
@@ -155,22 +155,44 @@ def validity_intervals(feed: DataFrame) -> DataFrame:
     return latest_per_day(feed).withColumn("valid_to", F.lead("snapshot_date").over(by_date))
 
 
-def _busy_customers(tables: Sequence[DataFrame], busy_rows: int) -> list:
-    """The busiest customers, judged by a sample. They decide which way a row takes, never its result."""
+def _slot() -> Column:
+    return F.pmod(F.xxhash64(F.col(CUSTOMER).cast("string")), F.lit(_CUSTOMER_SLOTS))
+
+
+def _busy_slots(tables: Sequence[DataFrame], busy_rows: int) -> DataFrame | None:
+    """The hash slots of all busy customers, judged by a sample; None if there are none.
+
+    Slots are few enough to broadcast whatever the data. They decide which way a row takes, never its result.
+    """
     fraction = min(1.0, _BUSY_SAMPLE_ROWS / busy_rows)
-    counts = stack(table.select(CUSTOMER) for table in tables).sample(fraction, seed=0).groupBy(CUSTOMER).count()
-    busiest = counts.where(F.col("count") >= fraction * busy_rows).orderBy(F.desc("count"))
-    return [row[CUSTOMER] for row in busiest.take(_MAX_BUSY_CUSTOMERS)]
+    sample = stack(table.select(CUSTOMER) for table in tables).sample(fraction, seed=0)
+    counts = sample.groupBy(CUSTOMER).count().where(F.col("count") >= fraction * busy_rows)
+    slots = counts.select(_slot().alias("_slot")).distinct().toArrow()
+    return F.broadcast(sample.sparkSession.createDataFrame(slots)) if slots.num_rows else None
 
 
-def _sorted_together(rows: DataFrame, feeds: Mapping[str, DataFrame], day: str) -> DataFrame:
+def _sorted_together(
+    rows: DataFrame, feeds: Mapping[str, DataFrame], day: str, visible_from: Mapping[str, Column]
+) -> DataFrame:
     """Sort each customer's snapshots and rows by day, rows last, and carry the snapshots forward."""
-    asked = rows.select(CUSTOMER, F.col(day).alias("snapshot_date"), F.struct(*rows.columns).alias("_row"))
-    offered = [usable(feed).select(CUSTOMER, *RECENCY, packed(feed).alias(name)) for name, feed in feeds.items()]
-    so_far = up_to_here([CUSTOMER], ["snapshot_date", F.asc_nulls_last("row_seq")])
+    asked = rows.select(CUSTOMER, F.col(day).alias("_day"), F.struct(*rows.columns).alias("_row"))
+    so_far = up_to_here([CUSTOMER], ["_day", F.asc_nulls_last("row_seq")])
     return (
-        stack([asked, *offered])
-        .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in feeds})
+        stack([asked, *_offered(feeds, visible_from)])
+        .withColumns(_carried(feeds, visible_from, so_far))
         .where(F.isnotnull("_row"))
         .select("_row.*", *feeds)
     )
+
+
+def _offered(feeds: Mapping[str, DataFrame], visible_from: Mapping[str, Column]) -> list[DataFrame]:
+    """Each feed's packed snapshots, with the ``_day`` from which they count."""
+    days = {name: visible_from.get(name, F.col("snapshot_date")).alias("_day") for name in feeds}
+    return [
+        usable(feed).select(CUSTOMER, days[name], "row_seq", packed(feed).alias(name)) for name, feed in feeds.items()
+    ]
+
+
+def _carried(feeds: Iterable[str], visible_from: Mapping[str, Column], so_far: WindowSpec) -> dict[str, Column]:
+    """In date order the last snapshot is the latest, which is cheaper to carry than to compare."""
+    return {name: (latest(name) if name in visible_from else F.last(name, True)).over(so_far) for name in feeds}

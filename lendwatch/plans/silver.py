@@ -13,19 +13,25 @@ from lendwatch.operators.features import (
 )
 from lendwatch.operators.labels import distinct_loans
 from lendwatch.operators.quality import feature_coverage, late_features, table_profile
-from lendwatch.operators.snapshots import asof_join
+from lendwatch.operators.snapshots import bulk_asof_join
 from lendwatch.sources import datamart
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.schemas import APPLICATIONS, CUSTOMER_FEEDS, FINANCIALS, LEDGER
+from lendwatch.sources.scratch import materialize
 from lendwatch.sources.tables import read_customer_feeds, read_source
 
 APPLICATION_FEATURES = "silver/application_features"
 
 
 def silver_training_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store one labelled row per loan, with its customer's features as of the loan's start."""
-    silver = training_table(read_source(spark, data_dir, LEDGER), read_customer_feeds(spark, data_dir))
-    return Datamart.at(spark, root).write(datamart.SILVER, silver)
+    """Store one labelled row per loan, with its customer's features as of the loan's start.
+
+    The sources may be Parquet tables or CSV files, whose malformed records go to the datamart's quarantine.
+    """
+    mart = Datamart.at(spark, root)
+    inputs = mart.inputs(data_dir)
+    silver = training_table(read_source(spark, inputs, LEDGER), read_customer_feeds(spark, inputs))
+    return mart.write(datamart.SILVER, silver)
 
 
 def silver_feature_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -46,9 +52,10 @@ def profile_silver(mart: Datamart) -> DataFrame | None:
 
 def application_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store model input for the newest version of each application, built just as for training."""
-    applications = current_applications(read_source(spark, data_dir, APPLICATIONS)).select(*LOAN_KEY)
-    features = with_customer_features(applications, read_customer_feeds(spark, data_dir))
-    return Datamart.at(spark, root).write(APPLICATION_FEATURES, features)
+    mart = Datamart.at(spark, root)
+    inputs = mart.inputs(data_dir)
+    applications = current_applications(read_source(spark, inputs, APPLICATIONS)).select(*LOAN_KEY)
+    return mart.write(APPLICATION_FEATURES, with_customer_features(applications, read_customer_feeds(spark, inputs)))
 
 
 def financials_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +69,7 @@ def loan_financials_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = distinct_loans(read_source(spark, data_dir, LEDGER))
     figures = ("monthly_inhand_salary", "outstanding_debt", "credit_mix")
     financials = read_source(spark, data_dir, FINANCIALS).select(*FINANCIALS.required, *figures)
-    return asof_join(loans, {"match": clean_snapshots(financials)}).select(
+    return bulk_asof_join(materialize(loans), {"match": clean_snapshots(financials)}).select(
         *LOAN_KEY,
         F.col("match.row_seq").alias("financials_seq"),
         "match.snapshot_date",
