@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.functions.stability import (
@@ -23,7 +23,7 @@ from lendwatch.functions.stability import (
 from lendwatch.functions.values import month_name, month_start, or_zero
 from lendwatch.operators.lookup import Lookup
 from lendwatch.operators.ordering import for_sketching
-from lendwatch.operators.quantiles import exact_quantiles, sketched_quantiles
+from lendwatch.operators.quantiles import exact_quantiles, quantiles_of_counts, sketched_quantiles
 from lendwatch.operators.reshape import feature_cells
 from lendwatch.sources.scratch import materialize
 
@@ -38,8 +38,7 @@ def earliest_month(rows: DataFrame, keys: Sequence[str] = (), day: str = "loan_s
 
 def exact_breaks(sample: DataFrame, keys: Sequence[str] = (), bins: int = BINS) -> DataFrame:
     """``breaks`` per group: its distinct interpolated quantiles, minimum and maximum included."""
-    quantiles = exact_quantiles(sample, keys, range(bins + 1), bins)
-    return quantiles.select(*keys, distinct_breaks(F.array_compact("quantiles")).alias("breaks"))
+    return _as_breaks(exact_quantiles(sample, keys, range(bins + 1), bins), keys)
 
 
 def sketched_breaks(sample: DataFrame, keys: Sequence[str] = (), bins: int = BINS) -> DataFrame:
@@ -65,18 +64,23 @@ class Baseline:
     @classmethod
     def fit(cls, sample: DataFrame, keys: Sequence[str] = (), bins: int = BINS, exact: bool = True) -> Self:
         breaks = Lookup((exact_breaks if exact else sketched_breaks)(sample, keys, bins), keys)
-        histogram = _histogram(breaks.attach(sample), keys, bins, exact)
-        named = histogram.select(*keys, *(F.col(name).alias(f"baseline_{name}") for name in ("size", "counts")))
-        return cls(breaks.attach(named), keys, bins, exact)
+        return cls(_baseline_table(sample, breaks, keys, bins, exact), keys, bins, exact)
+
+    @classmethod
+    def of_counts(cls, sliced: DataFrame, keys: Sequence[str] = (), bins: int = BINS) -> Self:
+        """The exact baseline of a sample that is given as a ``count`` per distinct ``value``, cut into slices."""
+        quantiles = quantiles_of_counts(sliced.where(F.isnotnull("value")), keys, range(bins + 1), bins)
+        breaks = Lookup(_as_breaks(quantiles, keys), keys)
+        return cls(_baseline_table(sliced, breaks, keys, bins, rounded=True, weight="count"), keys, bins)
 
-    def compare(self, sample: DataFrame, cohort: Sequence[str] = ()) -> DataFrame:
+    def compare(self, sample: DataFrame, cohort: Sequence[str] = (), weight: str | None = None) -> DataFrame:
         """Per key and cohort: ``size``, ``missing``, bin ``counts`` and ``psi``, beside the baseline's columns.
 
         The PSI is null if either side is empty, else 0 for a baseline with under three breaks.
-        Without keys the sample may be a stream.
+        ``weight`` names a column that says how many values a row stands for. Without keys the sample may be a stream.
         """
         baseline = Lookup(self.table, self.keys)
-        histogram = _histogram(baseline.attach(sample), [*self.keys, *cohort], self.bins, self.rounded)
+        histogram = _histogram(baseline.attach(sample), [*self.keys, *cohort], self.bins, self.rounded, weight)
         comparable = (F.col("size") > 0) & (F.col("baseline_size") > 0)
         index = F.when(F.size("breaks") < MIN_BREAKS, 0.0).otherwise(psi("counts", "baseline_counts"))
         return baseline.attach(histogram).withColumns(
@@ -148,15 +152,30 @@ def level_drift(rows: DataFrame, features: Sequence[str], day: str = "snapshot_d
     )
 
 
-def _histogram(values: DataFrame, groups: Sequence[str], bins: int, rounded: bool) -> DataFrame:
+def _as_breaks(quantiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return quantiles.select(*keys, distinct_breaks(F.array_compact("quantiles")).alias("breaks"))
+
+
+def _baseline_table(
+    sample: DataFrame, breaks: Lookup, keys: Sequence[str], bins: int, rounded: bool, weight: str | None = None
+) -> DataFrame:
+    histogram = _histogram(breaks.attach(sample), keys, bins, rounded, weight)
+    named = histogram.select(*keys, *(F.col(name).alias(f"baseline_{name}") for name in ("size", "counts")))
+    return breaks.attach(named)
+
+
+def _histogram(values: DataFrame, groups: Sequence[str], bins: int, rounded: bool, weight: str | None) -> DataFrame:
     """Present values, missing ones and the array of bin counts per group, from rows that carry their ``breaks``."""
+
+    def count(condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col(weight)))) if weight else F.count_if(condition)
+
     if rounded:
         values = values.withColumn("value", to_nine_decimals("value"))
-    counts = F.array(*(F.count_if(F.col("_bin") == number) for number in range(1, bins + 1)))
+    counts = F.array(*(count(F.col("_bin") == number) for number in range(1, bins + 1)))
+    present = F.isnotnull("value")
     return (
         values.withColumn("_bin", bin_number("value", "breaks", bins))
         .groupBy(*groups)
-        .agg(
-            F.count("value").alias("size"), F.count_if(F.isnull("value")).alias("missing"), counts.alias("counts")
-        )
+        .agg(count(present).alias("size"), count(~present).alias("missing"), counts.alias("counts"))
     )

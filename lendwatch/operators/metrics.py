@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lendwatch.columns import LABEL, SCORE
 from lendwatch.functions.values import DEFAULT_CUT_OFF, binary_label, finite, or_zero
 from lendwatch.operators.ordering import SLICE, running_totals, slice_edges, up_to_here, with_value_slices
+from lendwatch.sources.scratch import materialize
 
 _CLASSES = ("positives", "negatives")
 
@@ -31,7 +32,16 @@ def performance(rows: DataFrame, keys: Sequence[str], score: str = SCORE) -> Dat
     ``positives`` and ``negatives`` count the rows behind the ROC-AUC, those with a score and a label.
     Ties count half, and the ROC-AUC is null without both classes.
     """
-    return _performance(_sliced_counts(rows, keys, score), keys)
+    return performance_of_counts(_sliced_counts(rows, keys, score), keys)
+
+
+def stored_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``records``, ``positives`` and ``negatives`` per group and distinct ``score``, cut into slices.
+
+    The rows are read once, for callers that go on to derive several figures from the counts.
+    """
+    counts = materialize(_score_counts(rows.select(*keys, LABEL, finite(SCORE).alias("score")), keys))
+    return with_value_slices(counts, "score", slice_edges(counts, "score"))
 
 
 def approximate_performance(rows: DataFrame, keys: Sequence[str], score: str = SCORE) -> DataFrame:
@@ -39,7 +49,7 @@ def approximate_performance(rows: DataFrame, keys: Sequence[str], score: str = S
     exact = finite(score)
     coarse = F.coalesce(finite(F.rint(exact / SCORE_STEP) * SCORE_STEP), exact)
     counts = _score_counts(rows.select(*keys, LABEL, coarse.alias("score")), keys)
-    return _performance(counts.withColumn(SLICE, F.floor("score")), keys)
+    return performance_of_counts(counts.withColumn(SLICE, F.floor("score")), keys)
 
 
 def holdout_metrics(rows: DataFrame, keys: Sequence[str], cut_off: float = DEFAULT_CUT_OFF) -> DataFrame:
@@ -160,7 +170,7 @@ def _from_the_top(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return running_totals(counts, keys, ["score"], _CLASSES, descending=True)
 
 
-def _performance(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def performance_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up sliced score counts in two steps: scores into slices, then slices into groups.
 
     A positive earns one half win for each negative it ties with and two for each it outranks. The first

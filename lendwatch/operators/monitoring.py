@@ -9,9 +9,8 @@ from lendwatch.columns import LABEL, MONTH, PSI, SCORE
 from lendwatch.functions.values import DEFAULT_CUT_OFF, finite, month_name, month_start, predicted_label
 from lendwatch.operators.drift import Baseline, earliest_month
 from lendwatch.operators.lookup import Lookup
-from lendwatch.operators.metrics import performance
+from lendwatch.operators.metrics import performance, performance_of_counts, stored_counts
 from lendwatch.policy import DEFAULT_POLICY, Policy
-from lendwatch.session import side_by_side
 
 COHORT = "_cohort"
 MONITORED_COLUMNS = ("loan_start_date", LABEL, SCORE)
@@ -56,14 +55,21 @@ def monitoring_table(
 ) -> DataFrame:
     """Per month: volume, default rate, mean score, ROC-AUC, PSI and the two statuses.
 
-    With ``keys``, such as a run id, each key is monitored against its own earliest month.
+    With ``keys``, such as a run id, each key is monitored against its own earliest month. The predictions are
+    read once; every figure comes from their class counts per month and score.
     """
-    quality, drift = side_by_side(
-        predictions.sparkSession,
-        [lambda: monthly_performance(predictions, keys), lambda: score_drift(predictions, keys)],
+    cohort = [*keys, COHORT]
+    counts = stored_counts(in_cohorts(predictions), cohort)
+    sample = counts.withColumnsRenamed({"score": "value", "records": "count"})
+    drift = Baseline.of_counts(earliest_month(sample, keys, COHORT), keys).compare(sample, [COHORT], weight="count")
+    months = performance_of_counts(counts, cohort).join(drift.select(*cohort, F.col("psi").alias(PSI)), cohort)
+    return months.select(
+        *keys,
+        month_name(COHORT).alias(MONTH),
+        *("records", "default_rate", "avg_score", "roc_auc", PSI),
+        policy.performance_status("roc_auc"),
+        policy.stability_status(PSI),
     )
-    months = quality.join(drift.select(*keys, MONTH, F.col("psi").alias(PSI)), [*keys, MONTH])
-    return months.select("*", policy.performance_status("roc_auc"), policy.stability_status(PSI))
 
 
 def first_and_last_month(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from lendwatch.operators.governance import AUC_NAMES, metric_column
 from lendwatch.operators.metrics import performance
 from lendwatch.operators.monitoring import MONITORED_COLUMNS, in_cohorts, monitoring_table, monthly_performance
 from lendwatch.operators.runs import in_utc, latest_run, run_id_of
-from lendwatch.operators.snapshots import asof_join
+from lendwatch.operators.snapshots import bulk_asof_join
 from lendwatch.plans.defaults import RUN_TIME
 from lendwatch.policy import DEFAULT_POLICY, Policy
 from lendwatch.sources import datamart
@@ -35,6 +35,8 @@ NO_SEGMENT = "(none)"
 
 _FALLBACK_SCHEMA = "run_date string, auc double, psi double, drift_status string, note string"
 _JOB_FAILURES = (MissingTableError, MissingColumnError, PySparkException, Py4JJavaError)
+# Spark's names for the errors of a table that is absent or is not what it should be.
+_UNREADABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER")
 
 
 def monthly_monitoring(
@@ -46,10 +48,10 @@ def monthly_monitoring(
 
 def segment_monitoring(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Performance by month and credit mix, to find segments that fail while the total looks fine."""
-    scores = in_cohorts(read_source(spark, data_dir, LOAN_SCORES))
+    scores = in_cohorts(read_source(spark, data_dir, LOAN_SCORES)).select("customer_id", *MONITORED_COLUMNS)
     financials = read_source(spark, data_dir, FINANCIALS).select(*FINANCIALS.required, "credit_mix")
     segment = F.coalesce("financials.credit_mix", F.lit(NO_SEGMENT)).alias("segment")
-    segmented = asof_join(scores, {"financials": financials}).select(*MONITORED_COLUMNS, segment)
+    segmented = bulk_asof_join(scores, {"financials": financials}).select(*MONITORED_COLUMNS, segment)
     return monthly_performance(materialize(segmented), ["segment"]).select(
         MONTH, "segment", "records", "default_rate", "avg_score", "roc_auc", policy.performance_status("roc_auc")
     )
@@ -91,12 +93,16 @@ def monitor_stored_predictions(
 def publish_fallback(mart: Datamart, run_time: datetime, metrics: Callable[[], DataFrame]) -> DataFrame:
     """Store a marked record under its run, apart from the monitoring history.
 
-    Its ROC-AUC is that of the worst candidate, or a fixed value if the metrics cannot be read.
+    Its ROC-AUC is that of the worst candidate, or a fixed value if the metrics are absent or unreadable.
+    Any other failure, such as a lost executor, is raised rather than turned into a figure.
     """
     try:
         table = metrics()
         (worst,) = table.agg(F.min(metric_column(table, AUC_NAMES))).first()
     except _JOB_FAILURES as error:
+        absent = isinstance(error, MissingTableError | MissingColumnError)
+        if not absent and not any(name in str(error) for name in _UNREADABLE):
+            raise
         log.warning("The training metrics cannot be read: %s", error)
         worst = None
     auc = FALLBACK_AUC if worst is None else worst

@@ -2,6 +2,7 @@ import math
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lendwatch.operators.dashboard import headline_figures, monitoring_trends
@@ -10,7 +11,7 @@ from lendwatch.operators.runs import run_id_of
 from lendwatch.plans import dashboard
 from lendwatch.plans.defaults import RUN_TIME
 from lendwatch.plans.governance import log_decisions, retraining_decision, run_archive
-from lendwatch.plans.monitoring import monitor_stored_predictions, monitoring_fallback
+from lendwatch.plans.monitoring import monitor_stored_predictions, monitoring_fallback, publish_fallback
 from lendwatch.policy import Policy
 from lendwatch.sources import datamart
 from lendwatch.sources.archive import RunArchive
@@ -104,6 +105,12 @@ def test_the_fallback_survives_absent_or_unreadable_metrics(spark, mart, tmp_pat
     assert monitor_stored_predictions(mart, RUN_TIME, allow_fallback=True).first().auc == 0.90
 
 
+def test_other_failures_are_not_turned_into_a_fallback_figure(spark, mart):
+    failing = spark.range(1).selectExpr("if(id = 0, raise_error('executor lost'), 0.5) AS roc_auc")
+    with pytest.raises(PySparkException, match="executor lost"):
+        publish_fallback(mart, RUN_TIME, lambda: failing)
+
+
 def test_absent_tables_count_as_empty(spark, tmp_path):
     nowhere = str(tmp_path)
     assert retraining_decision(spark, nowhere).collect() == [(None, None, None, KEEP)]
