@@ -1,10 +1,10 @@
-"""Numbered model versions. The highest is the deployed one; earlier ones stay loadable for rollback."""
+"""Numbered model versions. A new version is deployed as it is published; earlier ones stay loadable for rollback."""
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lendwatch.models.risk_model import RiskModel
 from lendwatch.models.training import Selection
@@ -26,41 +26,60 @@ class ModelStore:
     def versions(self) -> list[int]:
         return [int(name) for name in files.committed_folders(self.spark, self.path)]
 
-    def publish(self, model: RiskModel, metadata: Mapping[str, Any]) -> int:
-        """Store the model with its JSON metadata as the new current version, whose number is returned."""
+    def deployed_version(self) -> int:
+        """The newest version, unless another has been deployed since it was published."""
+        redeployments = files.committed_folders(self.spark, self._redeployments())
+        return int(redeployments[-1].partition("-")[2]) if redeployments else self.versions()[-1]
+
+    def publish(self, model: RiskModel, metadata: Mapping[str, Any], holdout_scores: DataFrame | None = None) -> int:
+        """Store the model with its JSON metadata as the new deployed version, whose number is returned."""
         version = max(self.versions(), default=0) + 1
         folder = f"{self.path}/{version:06d}"
         model.save(folder)
+        if holdout_scores is not None:
+            holdout_scores.write.parquet(f"{folder}/holdout_scores", mode="overwrite")
         files.write_json(self.spark, f"{folder}/metadata.json", {"best_model": model.name, **metadata})
         files.commit(self.spark, folder)
         return version
 
     def publish_winner(self, selection: Selection, **metadata: Any) -> int:
-        """Publish a selection's winner, with the holdout metrics of all its candidates."""
+        """Publish a selection's winner, with the holdout metrics and scores of all its candidates."""
         chosen_by = {
             "selection_metric": SELECTION_METRIC,
             "roc_auc": selection.results[0].roc_auc,
             "candidates": [asdict(result) for result in selection.results],
+            "signature": selection.signature,
         }
-        return self.publish(selection.model, {**chosen_by, **metadata})
+        return self.publish(selection.model, {**chosen_by, **metadata}, selection.holdout_scores)
 
-    def roll_back(self, version: int) -> int:
-        """Deploy an earlier version again. It is published anew, so the history stays intact."""
-        return self.publish(self.load(version), {**self.metadata(version), "restored_from": version})
+    def deploy(self, version: int) -> None:
+        """Make a stored version the deployed one. Nothing is removed, and deploying it again changes nothing."""
+        if self._folder(version) != self._folder(None):
+            number = len(files.committed_folders(self.spark, self._redeployments())) + 1
+            files.commit(self.spark, f"{self._redeployments()}/{number:06d}-{version}")
 
     def load(self, version: int | None = None) -> RiskModel:
-        """The given version, or the current one."""
+        """The given version, or the deployed one."""
         return RiskModel.load(self.spark, self._folder(version))
 
     def metadata(self, version: int | None = None) -> dict[str, Any]:
         return files.read_json(self.spark, f"{self._folder(version)}/metadata.json")
 
-    def version_of_run(self, run_id: str) -> int | None:
-        """The version that a run has published, if it has."""
-        return next((v for v in self.versions() if self.metadata(v).get("run_id") == run_id), None)
+    def holdout_scores(self, version: int | None = None) -> DataFrame:
+        """Every candidate's score, by ``model_name``, for each loan that the version's training held out."""
+        return self.spark.read.parquet(f"{self._folder(version)}/holdout_scores")
+
+    def version_with(self, **metadata: Any) -> int | None:
+        """The first version that was published with these values, if there is one."""
+        return next((v for v in self.versions() if metadata.items() <= self.metadata(v).items()), None)
+
+    def _redeployments(self) -> str:
+        """Kept inside the newest version, so that publishing the next one supersedes them in the same step."""
+        return f"{self._folder(max(self.versions(), default=1))}/redeployments"
 
     def _folder(self, version: int | None) -> str:
-        versions = self.versions()
-        if not versions or version not in (None, *versions):
-            raise EmptyStoreError(f"The model store at {self.path} has no version {version or 'yet'}.")
-        return f"{self.path}/{version or versions[-1]:06d}"
+        version = self.deployed_version() if version is None else version
+        folder = f"{self.path}/{version:06d}"
+        if not files.is_committed(self.spark, folder):
+            raise EmptyStoreError(f"The model store at {self.path} has no version {version}.")
+        return folder

@@ -2,10 +2,10 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwatch.columns import LABEL, LOAN_KEY, SPLIT
@@ -15,9 +15,13 @@ from lendwatch.models.risk_model import RiskModel, score_with_each
 from lendwatch.models.split import HOLDOUT, SEED, TRAIN, with_split
 from lendwatch.operators.metrics import holdout_metrics
 from lendwatch.operators.ordering import random_draw
+from lendwatch.operators.reshape import content_digest
 from lendwatch.session import side_by_side
 from lendwatch.sources.scratch import checkpointed, materialize
 
+# A session setting: the number of tasks that fit a model. By default it follows from the number of loans.
+FITTING_TASKS = "spark.lendwatch.fittingTasks"
+
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 500_000
 
 
@@ -35,11 +39,16 @@ class CandidateResult:
 
 @dataclass(frozen=True)
 class Selection:
-    """The winner, every candidate's result from best to worst, and the rows with their ``split_name``."""
+    """The winner, every candidate's result from best to worst, and the rows with their ``split_name``.
+
+    Two selections have the same ``signature`` if they got the same results from the same rows.
+    """
 
     model: RiskModel
     results: list[CandidateResult]
     rows: DataFrame
+    holdout_scores: DataFrame
+    signature: str
 
     @property
     def holdout(self) -> DataFrame:
@@ -66,9 +75,9 @@ def select_model(silver: DataFrame, candidates: Mapping[str, Candidate] = CANDID
     rows = with_split(silver)
     train = rows.where(F.col(SPLIT) == TRAIN)
     models = fit_candidates(train, candidates)
-    scores = materialize(score_with_each(models, rows.where(F.col(SPLIT) == HOLDOUT), [LABEL]))
+    scores = materialize(score_with_each(models, rows.where(F.col(SPLIT) == HOLDOUT), [*LOAN_KEY, LABEL]))
     measured = {row.model_name: row for row in holdout_metrics(scores, ["model_name"]).collect()}
-    loans = silver.count()
+    loans, digest = content_digest(silver)
     results = [
         CandidateResult(
             row.model_name, loans - row.records, row.records, row.roc_auc, row.average_precision, row.accuracy
@@ -77,7 +86,8 @@ def select_model(silver: DataFrame, candidates: Mapping[str, Candidate] = CANDID
     ]
     # The sort is stable, so the earlier candidate wins a tie.
     results.sort(key=lambda result: math.inf if result.roc_auc is None else -result.roc_auc)
-    return Selection(models[results[0].model_name], results, rows)
+    figures = (f"{cell:.9f}" if isinstance(cell, float) else str(cell) for row in results for cell in astuple(row))
+    return Selection(models[results[0].model_name], results, rows, scores, " ".join([digest, *figures]))
 
 
 def _training_vectors(train: DataFrame, preprocessor: Preprocessor, balance: ClassBalance) -> DataFrame:
@@ -89,13 +99,15 @@ def _training_vectors(train: DataFrame, preprocessor: Preprocessor, balance: Cla
     """
     return checkpointed(
         preprocessor.transform(train.withColumn("_draw", random_draw(LOAN_KEY, SEED)), ["_draw", LABEL])
-        .repartition(_fitting_tasks(balance.rows), "_draw")
+        .repartition(_fitting_tasks(train.sparkSession, balance.rows), "_draw")
         .sortWithinPartitions("_draw")
         .select(LABEL, F.col(LABEL).alias(TWO_CLASS_LABEL, metadata=nominal(2)), FEATURES)
         .withColumns(balance.weights())
     )
 
 
-def _fitting_tasks(rows: int) -> int:
+def _fitting_tasks(spark: SparkSession, rows: int) -> int:
     """Fitting makes hundreds of short passes, so tasks grow in size and number alike, up to what fits in memory."""
+    if chosen := spark.conf.get(FITTING_TASKS, None):
+        return int(chosen)
     return max(1, round(math.sqrt(rows / _MIN_ROWS_PER_TASK)), math.ceil(rows / _MAX_ROWS_PER_TASK))

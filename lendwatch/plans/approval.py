@@ -17,8 +17,10 @@ from lendwatch.operators.reshape import stack
 from lendwatch.operators.runs import RUN, latest_run
 from lendwatch.operators.selection import training_metrics
 from lendwatch.plans.silver import point_in_time_leakage_audit, silver_training_table
+from lendwatch.plans.training import model_store
 from lendwatch.policy import DEFAULT_POLICY, Policy
 from lendwatch.session import side_by_side
+from lendwatch.sources import datamart
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.schemas import ARCHIVED_SCORES, CUSTOMER_FEEDS, HOLDOUT_SCORES, LOAN_SCORES
 from lendwatch.sources.scratch import local_table, materialize
@@ -43,22 +45,16 @@ def model_approval_report(
     """One finding per row on the policy, metrics, leakage, features and rollback model; also kept as text.
 
     ``value`` is the figure that ``detail`` explains, and ``status`` is 'ok', 'attention' or, where there is
-    nothing to judge, 'info'.
+    nothing to judge, 'info'. A datamart with a model store is judged by its own versions and predictions;
+    only without one are the score tables of ``data_dir`` read.
     """
     mart = Datamart.at(spark, root)
 
     def about_the_model() -> DataFrame:
-        metrics = materialize(training_metrics(read_source(spark, data_dir, HOLDOUT_SCORES)))
-        candidates = latest_run(metrics)
-        monitoring = monitoring_table(read_source(spark, data_dir, LOAN_SCORES))
-        archive = read_source(spark, data_dir, ARCHIVED_SCORES)
-        return stack(
-            [
-                _candidates(candidates, policy),
-                _months(monitoring, candidates, policy),
-                _rollback(metrics.join(candidates, RUN, "left_anti"), archive, policy),
-            ]
-        )
+        own = model_store(mart).versions()
+        candidates, monitoring, earlier = _own_evidence(mart) if own else _supplied_evidence(spark, data_dir)
+        parts = (_candidates(candidates, policy), _months(monitoring, candidates, policy), _rollback(earlier, policy))
+        return stack(parts)
 
     def about_the_data() -> DataFrame:
         silver = silver_training_table(spark, data_dir)
@@ -73,6 +69,27 @@ def model_approval_report(
     return report
 
 
+def _own_evidence(mart: Datamart) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The deployed version's ranked candidates, the stored monitoring, and the version before it."""
+    store = model_store(mart)
+    deployed = store.deployed_version()
+    names = {version: f"version {version}" for version in store.versions() if deployed - 1 <= version <= deployed}
+    holdouts = stack(store.holdout_scores(version).withColumn(RUN, F.lit(name)) for version, name in names.items())
+    metrics, is_deployed = materialize(training_metrics(holdouts)), F.col(RUN) == names[deployed]
+    monitoring = mart.read_or_empty(datamart.MONITORING, datamart.MONITORING_SCHEMA)
+    return metrics.where(is_deployed), monitoring, metrics.where(~is_deployed).withColumn("kept_as", F.col(RUN))
+
+
+def _supplied_evidence(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The latest run's ranked candidates, the deployed scores' monitoring, and earlier runs that are archived."""
+    metrics = materialize(training_metrics(read_source(spark, data_dir, HOLDOUT_SCORES)))
+    candidates = latest_run(metrics)
+    kept_as = F.format_string("run %s with %d archived predictions", RUN, F.count("*")).alias("kept_as")
+    archived = read_source(spark, data_dir, ARCHIVED_SCORES).groupBy(RUN).agg(kept_as)
+    monitoring = monitoring_table(read_source(spark, data_dir, LOAN_SCORES))
+    return candidates, monitoring, metrics.join(candidates, RUN, "left_anti").join(archived, RUN)
+
+
 def _findings(
     rows: DataFrame, section: str, item: ColumnOrName, value: ColumnOrName, attention: Column, detail: Column
 ) -> DataFrame:
@@ -150,17 +167,11 @@ def _features(silver: DataFrame, power: DataFrame) -> DataFrame:
     return _findings(features, "features", "feature", share, share > MAX_MISSING_SHARE, detail)
 
 
-def _rollback(earlier_metrics: DataFrame, archive: DataFrame, policy: Policy) -> DataFrame:
-    """The newest earlier champion whose predictions are archived; one row even if there is none."""
+def _rollback(earlier_metrics: DataFrame, policy: Policy) -> DataFrame:
+    """The newest earlier champion; one row even if there is none."""
     champions = earlier_metrics.where((F.col("model_rank") == 1) & F.isnotnull("roc_auc"))
-    newest = (
-        champions.join(archive.groupBy(RUN).count(), RUN)
-        .agg(F.max(F.struct(RUN, "model_name", "roc_auc", "count")).alias("newest"))
-        .select("newest.*")
-    )
-    found = F.format_string(
-        "%s of run %s, holdout ROC-AUC %s, %d archived predictions.", "model_name", RUN, _figure("roc_auc"), "count"
-    )
+    newest = champions.agg(F.max(F.struct(RUN, "model_name", "roc_auc", "kept_as")).alias("newest")).select("newest.*")
+    found = F.format_string("%s of %s, holdout ROC-AUC %s.", "model_name", "kept_as", _figure("roc_auc"))
     detail = F.when(F.isnull(RUN), "No earlier model is archived.").otherwise(found)
     unusable = F.isnull(RUN) | policy.auc_breach("roc_auc")
     return _findings(newest, "rollback", F.lit("previous champion"), "roc_auc", unusable, detail)

@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendwatch.columns import LABEL, MONTH, PSI
+from lendwatch.columns import LABEL, LOAN_KEY, MONTH, PSI, SCORE
 from lendwatch.models.candidates import BENCHMARK, CANDIDATES, Candidate, only
 from lendwatch.models.store import ModelStore
 from lendwatch.models.training import fit_candidates
@@ -16,12 +16,15 @@ from lendwatch.operators.monitoring import COHORT, in_cohorts, monitoring_table
 from lendwatch.operators.runs import RUN, run_id_of
 from lendwatch.plans.defaults import FIRST_MODEL_END, RUN_TIME
 from lendwatch.plans.governance import log_decisions, monitor_and_decide
+from lendwatch.plans.scoring import publish_predictions
 from lendwatch.plans.silver import silver_training_table
 from lendwatch.plans.training import describe_deployed_model, model_store, stocked_store, train_and_publish
 from lendwatch.policy import DEFAULT_POLICY, Policy
+from lendwatch.sources import datamart
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.scratch import local_table, materialize
 
+VERSION_SCORES = "gold/scores_by_version"
 REPLAY_RESULTS = "walk_forward/months"
 REPLAY_MODELS = "walk_forward/models"
 
@@ -47,7 +50,8 @@ def triggered_retraining(
     """Log the retraining decision and, only if it requires one, train and promote a new model.
 
     An empty store first gets the benchmark model of the loans started before ``first_model_end``.
-    A run promotes at most one version, however often it is repeated. Returns the store's versions.
+    A decision, that is a month and its metrics, promotes one version however often it is handled.
+    Returns the store's versions.
     """
     mart = Datamart.at(spark, root)
     silver = cache(lambda: silver_training_table(spark, data_dir, mart.root))
@@ -55,28 +59,70 @@ def triggered_retraining(
 
     run_id = run_id_of(run_time)
     record = log_decisions(mart, monitor_and_decide(mart, data_dir, policy).withColumn(RUN, F.lit(run_id))).first()
-    if record.decision == RETRAIN:
-        train_and_publish(mart, silver(), candidates, run_id=run_id, reason=record.reason)
+    metrics = (None if value is None else round(value, 9) for value in (record.latest_auc, record.latest_psi))
+    decision = [record.latest_month, *metrics]
+    if record.decision == RETRAIN and not model_store(mart).version_with(retrained_for=decision):
+        train_and_publish(mart, silver(), candidates, retrained_for=decision, reason=record.reason)
+    else:
+        describe_deployed_model(mart)
     return stored_versions(mart)
 
 
 def roll_back(spark: SparkSession, root: str, version: int) -> DataFrame:
-    """Deploy an earlier version again; returns the store's versions."""
+    """Deploy an earlier version again and score the stored training table with it; returns the store's versions."""
     mart = Datamart.at(spark, root)
-    model_store(mart).roll_back(version)
+    model_store(mart).deploy(version)
     describe_deployed_model(mart)
+    if mart.has(datamart.SILVER):
+        publish_predictions(mart, model_store(mart).load(), mart.read(datamart.SILVER))
     return stored_versions(mart)
 
 
+def model_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    version: int = 1,
+    candidates: Mapping[str, Candidate] = CANDIDATES,
+    first_model_end: date = FIRST_MODEL_END,
+) -> DataFrame:
+    """Roll back to a version and show, loan by loan, that it gives the scores that it gave before.
+
+    A store with nothing to roll back first gets the benchmark model of the loans started before
+    ``first_model_end``, and then the winner on all loans. Each version's scores are kept from the first time they
+    are needed; ``replaced_score`` is that of the newest version.
+    """
+    mart = Datamart.at(spark, root)
+    silver = silver_training_table(spark, data_dir, mart.root)
+    store = stocked_store(mart, lambda: silver.where(F.col("loan_start_date") < first_model_end), only(BENCHMARK))
+
+    def scores_of(number: int, name: str) -> DataFrame:
+        kept = mart.keyed_table(f"{VERSION_SCORES}/{number}", *LOAN_KEY)
+        if not kept.exists():
+            kept.overwrite(store.load(number).score(silver, LOAN_KEY))
+        return kept.read().withColumnRenamed(SCORE, name)
+
+    earlier = scores_of(version, "earlier_score")
+    if len(store.versions()) == 1:
+        train_and_publish(mart, silver, candidates)
+    replaced = scores_of(store.versions()[-1], "replaced_score")
+    roll_back(spark, mart.root, version)
+    scores = store.load().score(silver, [*LOAN_KEY, LABEL]).withColumn("model_version", F.lit(store.deployed_version()))
+    return (
+        scores.join(earlier, list(LOAN_KEY), "left")
+        .join(replaced, list(LOAN_KEY), "left")
+        .select(*LOAN_KEY, LABEL, "model_version", "earlier_score", "replaced_score", SCORE)
+    )
+
+
 def stored_versions(mart: Datamart) -> DataFrame:
     """Every version in the store, with the size of its data and its holdout result."""
     store = model_store(mart)
-    versions = store.versions()
     rows = []
-    for version in versions:
+    for version in store.versions():
         winner = store.metadata(version)["candidates"][0]
         loans = winner["train_rows"] + winner["holdout_rows"]
-        state = "current" if version == versions[-1] else "rollback"
+        state = "current" if version == store.deployed_version() else "rollback"
         rows.append((version, winner["model_name"], loans, winner["holdout_rows"], winner["roc_auc"], state))
     return local_table(mart.spark, rows, _VERSIONS_SCHEMA)
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,16 @@ from lendwatch.plans.validation import raw_source_validation
 from lendwatch.policy import DEFAULT_POLICY, Policy
 from lendwatch.sources import datamart, files
 from lendwatch.sources.archive import RunArchive
-from lendwatch.sources.datamart import Datamart
+from lendwatch.sources.datamart import Datamart, of_run
 
 log = logging.getLogger(__name__)
 
-_LAST_STARTED = "runs/last_started.txt"
+
+class _Stage(NamedTuple):
+    """A step of the scheduled run, and the outputs of it that other jobs may write too."""
+
+    work: Callable[[], object]
+    outputs: tuple[str, ...] = ()
 
 
 def raw_to_monitoring_run(
@@ -38,7 +44,7 @@ def raw_to_monitoring_run(
 ) -> DataFrame:
     """Build the training table, select a model, score every loan and return the monthly monitoring.
 
-    A rerun replaces every table and the deployed model; the model before it is kept for rollback.
+    A rerun replaces every table. It adds a model version only if the loans or the results have changed.
     """
     mart = Datamart.at(spark, root)
     silver = silver_training_table(spark, data_dir, mart.root)
@@ -60,7 +66,8 @@ def scheduled_monthly_run(
 ) -> DataFrame:
     """Validate, label, profile, train, score, monitor, decide and archive; returns one summary row.
 
-    Started again with the same ``root`` and ``run_time``, it goes on after the last finished stage.
+    Started again with the same ``root`` and ``run_time``, it goes on after the last finished stage whose outputs
+    no other job has replaced since, and always with the model that it trained itself.
     With ``allow_fallback`` a monitoring failure gives a marked stand-in record instead of ending the run.
     """
     # Raises for an absent source or column, before anything is written.
@@ -71,14 +78,24 @@ def scheduled_monthly_run(
         monitoring = monitor_stored_predictions(mart, run_time, policy, allow_fallback)
         log_decisions(mart, decide(monitoring, policy=policy).withColumn(RUN, F.lit(run_id)))
 
+    def score() -> None:
+        store = model_store(mart)
+        publish_predictions(mart, store.load(store.version_with(run_id=run_id)), mart.read(datamart.SILVER))
+
     stages = {
-        "silver": lambda: silver_training_table(spark, data_dir, mart.root),
-        "profile": lambda: profile_silver(mart),
-        "train": lambda: train_and_publish(mart, mart.read(datamart.SILVER), candidates, run_id=run_id),
-        "score": lambda: publish_predictions(mart, model_store(mart).load(), mart.read(datamart.SILVER)),
-        "monitor": monitor_and_decide,
-        "governance": lambda: mart.write_text(datamart.GOVERNANCE_NOTE, reports.governance_note(policy)),
-        "archive": lambda: RunArchive(mart).store_outputs(run_id),
+        "silver": _Stage(lambda: silver_training_table(spark, data_dir, mart.root), (datamart.SILVER,)),
+        "profile": _Stage(lambda: profile_silver(mart), (datamart.SILVER_PROFILE, datamart.FEATURE_REPORT)),
+        "train": _Stage(
+            lambda: train_and_publish(mart, mart.read(datamart.SILVER), candidates, run_id=run_id),
+            (datamart.TRAINING_METRICS, datamart.MODEL_METADATA),
+        ),
+        "score": _Stage(score, (datamart.PREDICTIONS,)),
+        "monitor": _Stage(monitor_and_decide, (datamart.MONITORING, of_run(datamart.DECISION_LOG, run_id))),
+        "governance": _Stage(
+            lambda: mart.write_text(datamart.GOVERNANCE_NOTE, reports.governance_note(policy)),
+            (datamart.GOVERNANCE_NOTE,),
+        ),
+        "archive": _Stage(lambda: RunArchive(mart).store_outputs(run_id)),
     }
     _finish(mart, run_id, stages)
     return run_summary(mart, run_id)
@@ -110,21 +127,18 @@ def run_summary(mart: Datamart, run_id: str) -> DataFrame:
     )
 
 
-def _finish(mart: Datamart, run_id: str, stages: Mapping[str, Callable[[], object]]) -> None:
-    """Do the stages that the run has not finished, marking each as it ends.
+def _finish(mart: Datamart, run_id: str, stages: Mapping[str, _Stage]) -> None:
+    """Do the stages that the run has not finished, marking each, as it ends, with a stamp of its outputs.
 
-    The marks of a half-finished run hold only while no other run has written to the datamart since.
+    The marks of a half-finished run hold only up to the first stage whose outputs have changed since.
     """
     progress = f"runs/{run_id}.txt"
-    done = files.read_text(mart.spark, mart.path(progress)).split() if mart.has(progress) else []
-    if done == list(stages):
+    marks = files.read_text(mart.spark, mart.path(progress)).splitlines() if mart.has(progress) else []
+    if len(marks) == len(stages):
         return
-    if not mart.has(_LAST_STARTED) or files.read_text(mart.spark, mart.path(_LAST_STARTED)) != run_id:
-        done = []
-        mart.write_text(progress, "")
-        mart.write_text(_LAST_STARTED, run_id)
-    for position, (name, stage) in enumerate(stages.items(), start=1):
-        if name not in done:
+    for position, (name, stage) in enumerate(stages.items()):
+        if marks[position : position + 1] != [f"{name} {mart.stamp(*stage.outputs)}"]:
             log.info("Run %s: %s", run_id, name)
-            stage()
-            mart.write_text(progress, "\n".join(list(stages)[:position]))
+            stage.work()
+            marks[position:] = [f"{name} {mart.stamp(*stage.outputs)}"]
+            mart.write_text(progress, "\n".join(marks))

@@ -52,17 +52,30 @@ def stocked_store(
 
 
 def train_and_publish(
-    mart: Datamart, silver: DataFrame, candidates: Mapping[str, Candidate] = CANDIDATES, **metadata: Any
+    mart: Datamart, silver: DataFrame, candidates: Mapping[str, Candidate] = CANDIDATES, **occasion: Any
 ) -> None:
-    """Make the best candidate the deployed model. A ``run_id`` in the metadata publishes at most once."""
+    """Make the best candidate the deployed model.
+
+    An ``occasion``, such as a run id, is kept in the metadata and gets one version, which is deployed again when
+    it recurs. Without one, no version is added if the deployed one had the same results on the same loans.
+    """
     store = model_store(mart)
-    if "run_id" not in metadata or store.version_of_run(metadata["run_id"]) is None:
-        store.publish_winner(select_model(silver, candidates), **metadata)
+    if occasion and (version := store.version_with(**occasion)):
+        store.deploy(version)
+    else:
+        selection = select_model(silver, candidates)
+        if occasion or not store.versions() or store.metadata().get("signature") != selection.signature:
+            store.publish_winner(selection, **occasion)
     describe_deployed_model(mart)
 
 
+def holdout_of(store: ModelStore, silver: DataFrame, version: int | None = None) -> DataFrame:
+    """The rows of the training table that a version, by default the deployed one, held out."""
+    return silver.join(store.holdout_scores(version), list(LOAN_KEY), "left_semi")
+
+
 def describe_deployed_model(mart: Datamart) -> None:
-    """Write the gold metrics table, best first, and the metadata of the store's current version."""
+    """Write the gold metrics table, best first, and the metadata of the deployed version."""
     metadata = model_store(mart).metadata()
     results = [astuple(CandidateResult(**fields)) for fields in metadata["candidates"]]
     metrics = local_table(mart.spark, results, _RESULTS_SCHEMA)
@@ -133,11 +146,13 @@ def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def permutation_feature_importance(
-    spark: SparkSession, data_dir: str, candidates: Mapping[str, Candidate] = CANDIDATES
+    spark: SparkSession, data_dir: str, root: str | None = None, candidates: Mapping[str, Candidate] = CANDIDATES
 ) -> DataFrame:
-    """The features ranked by how much holdout ROC-AUC the selected model loses without each."""
-    selection = select_model(silver_training_table(spark, data_dir), candidates)
-    return explain.permutation_importance(selection.model, selection.holdout)
+    """The features ranked by how much holdout ROC-AUC the deployed model, trained if need be, loses without each."""
+    mart = Datamart.at(spark, root)
+    silver = silver_training_table(spark, data_dir, mart.root)
+    store = stocked_store(mart, lambda: silver, candidates)
+    return explain.permutation_importance(store.load(), holdout_of(store, silver))
 
 
 def _train_one(spark: SparkSession, data_dir: str, root: str | None, name: str) -> DataFrame:

@@ -39,7 +39,7 @@ def policy_rules(policy: Policy) -> dict[str, str]:
             "Every monthly run trains afresh, and asks for retraining if its latest month breaches a limit. "
             "A model that breaches two calendar months in a row must be replaced."
         ),
-        "Deployment": "Applications are scored by the highest version in the model store, in batches or as a stream.",
+        "Deployment": "Applications are scored by the model store's deployed version, in batches or as a stream.",
         "Approval": (
             "Before a production refresh the model owner signs off the metrics, the leakage checks, "
             "the feature documentation and the version kept for rollback."
@@ -52,6 +52,29 @@ def governance_note(policy: Policy) -> str:
     return heading("Model governance") + "".join(rules)
 
 
+def run_approval(run_id: str, version: int, policy: Policy, evidence: Sequence[Row]) -> str:
+    """From the rows of a run's approval evidence, which has one per candidate, feed and feature."""
+
+    def line(row: Row) -> str:
+        match row.section:
+            case "metrics":
+                aucs = ("undefined" if auc is None else f"{auc:.6f}" for auc in (row.recorded_auc, row.measured_auc))
+                return "{}: ROC-AUC {} recorded, {} measured on {} loans.".format(row.subject, *aucs, row.item_count)
+            case "leakage":
+                return f"{row.subject}: {row.item_count:,} loans use a snapshot that was loaded after their start."
+            case "features":
+                return f"{row.subject}: missing for {row.item_count:,} loans."
+            case "rollback" if row.item_count:
+                return f"Earlier versions to roll back to: {row.item_count}."
+        return "There is no rollback model."
+
+    sections = (
+        heading(name.capitalize()) + "".join(sorted(f"{line(row)}\n" for row in evidence if row.section == name))
+        for name in ("metrics", "leakage", "features", "rollback")
+    )
+    return "\n".join([f"Approval of run {run_id}, model version {version}\n", governance_note(policy), *sections])
+
+
 def decision_notes() -> Column:
     """For a row of the decision log: an alert and a trigger note, or the note that the model stays."""
 

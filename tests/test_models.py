@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendwatch import cli
 from lendwatch.columns import LABEL, LOAN_KEY, MONTH, PSI, SCORE, SPLIT
-from lendwatch.models.candidates import BENCHMARK, only
+from lendwatch.models.candidates import BENCHMARK, CANDIDATES, only
 from lendwatch.models.explain import permutation_importance
 from lendwatch.models.odds import odds_ratios
 from lendwatch.models.risk_model import RiskModel, score_with_each
@@ -216,3 +216,16 @@ def test_the_backtest_learns_nothing_from_later_arrears(spark, odd_dir, tmp_path
     later = silver_training_table(spark, odd_dir).where(F.col("loan_start_date") >= training.TRAINING_END)
     assert_same_rows(original.select(*LOAN_KEY, LABEL).collect(), later.select(*LOAN_KEY, LABEL).collect() * 2)
     assert mart.read(training.BACKTEST_METRICS).count() == 2 * 3
+
+
+def test_every_candidate_still_separates_later_loans(spark, sample_dir):
+    scores = training.out_of_time_backtest(spark, sample_dir).collect()
+    for name in CANDIDATES:
+        assert 0.60 < auc_of([row for row in scores if row.model_name == name]) < 0.90
+
+
+def test_on_many_loans_the_deployed_model_relies_on_the_amount_and_not_on_noise(spark, sample_dir):
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    rows = {row.feature: row for row in training.permutation_feature_importance(spark, larger).collect()}
+    assert rows["loan_amt"].baseline_auc >= 0.70 and rows["loan_amt"].importance_rank <= 10
+    assert abs(rows["fe_5"].importance) < 0.005

@@ -40,7 +40,8 @@ def test_trees_find_the_signal_and_score_alike_when_reloaded(spark, data_dir, tm
 
 def test_the_amount_matters_most_and_unused_features_not_at_all(spark, data_dir, quick_candidates):
     stump = {"stump": lambda balance: quick_candidates["stump"](balance).setFeatureSubsetStrategy("all")}
-    first, *others = training.permutation_feature_importance(spark, data_dir, stump).sort("importance_rank").collect()
+    ranking = training.permutation_feature_importance(spark, data_dir, candidates=stump)
+    first, *others = ranking.sort("importance_rank").collect()
     assert first.feature == "loan_amt" and first.permuted_auc == pytest.approx(0.5, abs=0.1)
     assert len(others) == 43 and {row.importance for row in others} == {0}
 
