@@ -4,33 +4,42 @@ Every merge gives what a rebuild from all deliveries would give, in whatever ord
 often one is repeated. The first delivery starts the table.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from datetime import date
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.columns import LABEL, LOAN_KEY, MONTH, SCORE
-from lendwatch.functions.values import binary_label, finite, indicator, month_name
+from lendwatch.functions.values import binary_label, finite, indicator, month_name, month_start
 from lendwatch.operators.features import clean_feeds, clean_snapshots
 from lendwatch.operators.labels import combine_labels, is_overdue, label_loans
 from lendwatch.operators.lookup import Lookup
-from lendwatch.operators.monitoring import COHORT, MONITORED_COLUMNS, in_cohorts, monitoring_table
+from lendwatch.operators.monitoring import COHORT, in_cohorts, monitoring_table
 from lendwatch.operators.reshape import stack
 from lendwatch.operators.snapshots import (
     CUSTOMER,
-    RECENCY,
+    MAX_BROADCAST_CUSTOMERS,
     bulk_asof_join,
     keep_latest,
     latest_per_customer,
     narrowed_to,
+    packed,
     usable,
     validity_intervals,
-    with_outdated,
 )
 from lendwatch.policy import DEFAULT_POLICY, Policy
+from lendwatch.session import side_by_side
 from lendwatch.sources.keyed_table import KeyedTable
+from lendwatch.sources.schemas import SNAPSHOT_KEY
 from lendwatch.sources.scratch import materialize
 
+# Where a loan's outcome may come from, least trusted first.
+_OUTCOME_SOURCES = ["none", "reported", "ledger"]
+
 
 def merge_labels(labels: KeyedTable, ledger_delivery: DataFrame) -> None:
     """Merge ledger rows into a table of each loan's worst arrears and label."""
@@ -47,64 +56,88 @@ def merge_history(history: KeyedTable, delivery: DataFrame) -> None:
     history.merge(usable(clean_snapshots(delivery)), validity_intervals, scope=[CUSTOMER])
 
 
+def daily_snapshots(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per customer and day, with the cleaned snapshot that stands for it in each feed as a struct."""
+    cleaned = clean_feeds(feeds).items()
+    snapshots = stack(usable(feed).select(*SNAPSHOT_KEY, packed(feed).alias(name)) for name, feed in cleaned)
+    return keep_latest(snapshots, SNAPSHOT_KEY)
+
+
+def feeds_for(rows: DataFrame, snapshots: KeyedTable) -> dict[str, DataFrame]:
+    """The feeds in a table of ``daily_snapshots``, read only as far as the customers of ``rows`` need."""
+    (stored,) = narrowed_to(rows, {"stored": snapshots.read(near=rows)}).values()
+    names = stored.drop(*SNAPSHOT_KEY).columns
+    return {name: stored.where(F.isnotnull(name)).select(CUSTOMER, f"{name}.*") for name in names}
+
+
+def matched_state(feeds: Iterable[str]) -> Column:
+    """All that a delivery can change about a stored loan: its label and the ``row_seq`` matched in each feed."""
+    return F.struct(LABEL, *(F.col(f"{name}.row_seq").alias(f"{name}_seq") for name in feeds))
+
+
 def merge_silver(
-    silver: KeyedTable,
-    ledger_delivery: DataFrame,
-    feed_delivery: Mapping[str, DataFrame],
-    feeds: Mapping[str, DataFrame],
-) -> None:
+    silver: KeyedTable, snapshots: KeyedTable, ledger_delivery: DataFrame, feed_delivery: Mapping[str, DataFrame]
+) -> DataFrame:
     """Merge a delivery into a training table that keeps each feed's matched snapshot as a struct.
 
-    ``feeds`` are the whole customer feeds, delivery included, since a new loan may match an old snapshot.
-    Earlier ledger rows are not read. ``unpack_features`` turns the stored rows into model input.
+    Earlier deliveries are not read: since a new loan may match an old snapshot, ``snapshots`` keeps them by
+    customer. Of both tables only the delivered customers' buckets are read, and only their loans from the
+    earliest delivered day on are matched again. Returns those loans as they now stand, changed or not;
+    ``unpack_features`` turns them into model input.
     """
-    delivered = label_loans(ledger_delivery).select(*LOAN_KEY, LABEL)
+
+    def merge_snapshots() -> None:
+        snapshots.merge(daily_snapshots(feed_delivery), lambda rows: keep_latest(rows, SNAPSHOT_KEY))
+
+    labels = label_loans(ledger_delivery).select(*LOAN_KEY, LABEL)
+    delivered, _ = side_by_side(silver.spark, [lambda: materialize(labels), merge_snapshots])
     if not silver.exists():
-        silver.overwrite(bulk_asof_join(materialize(delivered), clean_feeds(feeds)))
-        return
-
-    matches = {name: F.struct(*(f"{name}.{field}" for field in RECENCY)) for name in feeds}
-    stored = with_outdated(silver.read(), feed_delivery, matches, keep=[*LOAN_KEY, LABEL])
-    loans = (
-        stack([stored.withColumn("_stored_label", F.col(LABEL)), delivered])
-        .groupBy(*LOAN_KEY)
-        .agg(*(F.max(name).alias(name) for name in (LABEL, "_stored_label", "outdated")))
+        silver.overwrite(bulk_asof_join(delivered, clean_feeds(feed_delivery)))
+        return silver.read()
+
+    days = [usable(feed).select(*SNAPSHOT_KEY) for feed in feed_delivery.values()]
+    days.append(delivered.select(CUSTOMER, F.col("loan_start_date").alias("snapshot_date")))
+    since = materialize(stack(days).groupBy(CUSTOMER).agg(F.min("snapshot_date").alias("_since")))
+    state = matched_state(feed_delivery)
+    stored = (
+        Lookup(since, [CUSTOMER], MAX_BROADCAST_CUSTOMERS)
+        .attach(silver.read(near=since))
+        .where(F.col("loan_start_date") >= F.col("_since"))
+        .select(*LOAN_KEY, LABEL, state.alias("_stored"))
     )
-    is_changed = F.col("outdated") | ~F.col(LABEL).eqNullSafe(F.col("_stored_label"))
-    changed = materialize(loans.where(is_changed).select(*LOAN_KEY, LABEL))
-    silver.upsert(bulk_asof_join(changed, clean_feeds(narrowed_to(changed, feeds))))
+    known = stack([stored, delivered]).groupBy(*LOAN_KEY)
+    loans = materialize(known.agg(F.max(LABEL).alias(LABEL), F.max("_stored").alias("_stored")))
+    matched = materialize(bulk_asof_join(loans, feeds_for(loans, snapshots)))
+    silver.upsert(matched.where(~state.eqNullSafe(F.col("_stored"))).drop("_stored"))
+    return matched.drop("_stored")
 
 
-def merge_predictions(predictions: KeyedTable, scores: DataFrame) -> None:
-    """Keep each loan's latest finite score and reported outcome, given all of its score rows.
+def merge_predictions(predictions: KeyedTable, score_delivery: DataFrame) -> None:
+    """Keep each loan's latest finite score, with its ``scored_at``, and its greatest reported outcome.
 
     An outcome that came from the ledger stays.
     """
-    dated_score = F.when(finite(SCORE).isNotNull(), F.struct("scored_at", SCORE))
-    current = (
-        scores.groupBy("loan_id")
-        .agg(F.max(dated_score)[SCORE].alias(SCORE), F.max(binary_label(LABEL)).alias(LABEL))
-        .withColumn("outcome_source", F.when(F.isnull(LABEL), "none").otherwise("reported"))
-    )
-    if predictions.exists():
-        content, stored = F.struct(SCORE, LABEL, "outcome_source"), F.col("_stored")
-        merged = F.when(stored.outcome_source == "ledger", stored.withField(SCORE, F.col(SCORE))).otherwise(content)
-        current = (
-            current.join(predictions.read().select("loan_id", content.alias("_stored")), "loan_id", "left")
-            .where(~merged.eqNullSafe(stored))
-            .select("loan_id", merged.alias("_merged"))
-            .select("loan_id", "_merged.*")
+
+    def current(rows: DataFrame) -> DataFrame:
+        trust = F.array_position(F.lit(_OUTCOME_SOURCES), F.col("outcome_source"))
+        loans = rows.groupBy("loan_id").agg(
+            F.max(F.when(finite(SCORE).isNotNull(), F.struct("scored_at", SCORE))).alias("score"),
+            F.max(F.struct(trust, LABEL, "outcome_source")).alias("outcome"),
         )
-    predictions.upsert(current)
+        return loans.select("loan_id", "score.*", f"outcome.{LABEL}", "outcome.outcome_source")
+
+    label = binary_label(LABEL)
+    source = F.when(label.isNull(), "none").otherwise("reported").alias("outcome_source")
+    predictions.merge(score_delivery.select("loan_id", SCORE, label.alias(LABEL), source, "scored_at"), current)
 
 
 def merge_outcomes(predictions: KeyedTable, ledger_delivery: DataFrame) -> None:
     """Set the outcome of stored predictions from the ledger, which outranks a reported one."""
-    outcomes = ledger_delivery.groupBy("loan_id").agg(F.max(indicator(is_overdue())).alias("_overdue"))
+    outcomes = materialize(ledger_delivery.groupBy("loan_id").agg(F.max(indicator(is_overdue())).alias("_overdue")))
     from_ledger = F.when(F.col("outcome_source") == "ledger", F.col(LABEL))
     outcome = F.greatest("_overdue", from_ledger)
     predictions.upsert(
-        predictions.read()
+        predictions.read(near=outcomes)
         .join(outcomes, "loan_id")
         .where(~outcome.eqNullSafe(from_ledger))
         .withColumns({LABEL: outcome, "outcome_source": F.lit("ledger")})
@@ -117,19 +150,23 @@ def merge_monitoring(
 ) -> DataFrame:
     """Recompute and upsert the months that delivered scores affect; returns those months' new rows.
 
-    ``scores`` are all scores, delivery included. New rows in the baseline month affect every month.
+    ``scores`` are all scores, delivery included. New rows in the baseline month affect every month. Otherwise
+    the affected months and the baseline reach the scan as date ranges.
     """
-    delivered = in_cohorts(delivery).select(COHORT).distinct().withColumn("_delivered", F.lit(True))
-    months = Lookup(delivered, [COHORT])
-    dated = in_cohorts(scores)
-    baseline = months.attach(dated.agg(F.min(COHORT).alias(COHORT))).first()
-    if baseline["_delivered"]:
+    months = {row[COHORT] for row in in_cohorts(delivery).select(COHORT).distinct().collect()}
+    (baseline,) = scores.agg(month_start(F.min("loan_start_date"))).first()
+    if baseline is None or baseline in months:
         refreshed = monitoring_table(scores, policy=policy)
     else:
-        baseline_month = F.lit(baseline[COHORT]).cast("date")
-        needed = months.attach(dated).where(F.col("_delivered") | (F.col(COHORT) == baseline_month))
-        refreshed = monitoring_table(materialize(needed.select(*MONITORED_COLUMNS)), policy=policy)
-        refreshed = refreshed.where(F.col(MONTH) != month_name(baseline_month))
+        refreshed = monitoring_table(scores.where(started_in({baseline, *months})), policy=policy)
+        refreshed = refreshed.where(F.col(MONTH) != month_name(F.lit(baseline)))
     refreshed = materialize(refreshed)
     monitoring.upsert(refreshed)
     return refreshed
+
+
+def started_in(months: set[date]) -> Column:
+    """Whether a loan started in one of the months, given by their first days, as one range per unbroken run."""
+    runs = groupby(enumerate(sorted(months)), key=lambda entry: entry[1].year * 12 + entry[1].month - entry[0])
+    spans = ([month for _, month in run] for _, run in runs)
+    return reduce(or_, (F.col("loan_start_date").between(span[0], F.last_day(F.lit(span[-1]))) for span in spans))

@@ -19,11 +19,12 @@ from lendwatch.plans.defaults import DELIVERY_START
 from lendwatch.plans.ingest import load_delivery
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.keyed_table import KeyedTable
-from lendwatch.sources.schemas import CSV_LINES, FINANCIALS, LEDGER, LOAN_SCORES
+from lendwatch.sources.schemas import CSV_LINES, CUSTOMER_FEEDS, FINANCIALS, LEDGER, LOAN_SCORES, SNAPSHOT_KEY
 from lendwatch.sources.tables import read_customer_feeds, read_source
 
 LABELS = "incremental/loan_labels"
 SILVER = "incremental/training_table"
+SNAPSHOTS = "incremental/customer_snapshots"
 CURRENT_FEATURES = "incremental/current_features"
 FINANCIAL_HISTORY = "incremental/financial_history"
 PREDICTION_OUTCOMES = "incremental/prediction_outcomes"
@@ -57,19 +58,29 @@ def silver_incremental_refresh(
     spark: SparkSession, data_dir: str, root: str | None = None, delivery_start: date = DELIVERY_START
 ) -> DataFrame:
     """Refresh the stored training table with new loans, new repayments and late snapshots."""
-    table = Datamart.at(spark, root).keyed_table(SILVER, *LOAN_KEY)
-    feeds = read_customer_feeds(spark, data_dir)
-    earlier_ledger, ledger_delivery = _by_arrival(read_source(spark, data_dir, LEDGER), delivery_start)
-    earlier_feeds, feed_delivery = _feeds_by_arrival(feeds, delivery_start)
-    if not table.exists():
-        refresh.merge_silver(table, earlier_ledger, earlier_feeds, earlier_feeds)
-    before = table.read()
-    refresh.merge_silver(table, ledger_delivery, feed_delivery, feeds)
-    state = F.struct(LABEL, *(F.col(f"{name}.row_seq").alias(f"{name}_seq") for name in feeds))
-    report = _with_change_type(table, before, state, changed="updated", same="unchanged")
+    mart, state = Datamart.at(spark, root), refresh.matched_state(CUSTOMER_FEEDS)
+    before, _ = refresh_silver(mart, data_dir, delivery_start)
+    report = _with_change_type(mart.keyed_table(SILVER, *LOAN_KEY), before, state, changed="updated", same="unchanged")
     return report.withColumn("state", state).select(*LOAN_KEY, "state.*", "change_type")
 
 
+def refresh_silver(
+    mart: Datamart, data_dir: str, delivery_start: date, beforehand: Callable[[DataFrame], None] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Merge the delivery; returns the table as it was, and the loans that the delivery may have changed.
+
+    ``beforehand`` is handed the table before the merge.
+    """
+    table, snapshots = mart.keyed_table(SILVER, *LOAN_KEY), mart.keyed_table(SNAPSHOTS, *SNAPSHOT_KEY)
+    inputs = mart.inputs(data_dir)
+    earlier_ledger, ledger_delivery = _by_arrival(read_source(mart.spark, inputs, LEDGER), delivery_start)
+    earlier_feeds, feed_delivery = _feeds_by_arrival(read_customer_feeds(mart.spark, inputs), delivery_start)
+    before = table.read() if table.exists() else refresh.merge_silver(table, snapshots, earlier_ledger, earlier_feeds)
+    if beforehand:
+        beforehand(before)
+    return before, refresh.merge_silver(table, snapshots, ledger_delivery, feed_delivery)
+
+
 def current_features_upsert(
     spark: SparkSession, data_dir: str, root: str | None = None, delivery_start: date = DELIVERY_START
 ) -> DataFrame:
@@ -112,7 +123,7 @@ def prediction_outcome_backfill(spark: SparkSession, data_dir: str, root: str |
     table = Datamart.at(spark, root).keyed_table(PREDICTION_OUTCOMES, "loan_id")
     refresh.merge_predictions(table, read_source(spark, data_dir, LOAN_SCORES))
     refresh.merge_outcomes(table, read_source(spark, data_dir, LEDGER))
-    return table.read()
+    return table.read().drop("scored_at")
 
 
 def monitoring_incremental_refresh(

@@ -1,66 +1,85 @@
-"""Upserts on plain Parquet."""
+"""Upserts on plain Parquet, at a cost that follows the change rather than the table."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendwatch.session import parallelism
 from lendwatch.sources import files
-from lendwatch.sources.scratch import local_table
+from lendwatch.sources.scratch import local_table, materialize_and_measure
 from lendwatch.sources.tables import MissingTableError
 
-_FULL, _CHANGES = "full", "changes"
-_VERSION = "_version"
+MIN_BUCKETS = 16
+# Changes of up to this stored size have their keys broadcast, which keeps the table out of the shuffle.
+MAX_BROADCAST_BYTES = 8 << 20
+
+_VERSION, _BUCKET = "_version", "bucket"
+# The first of these that a key has places its rows, so that a customer's rows lie together where they can.
+_PLACING_COLUMNS = ("customer_id", "loan_id", "row_seq")
+_ROWS_PER_SEQUENCE_BUCKET = 1 << 24
+
+# Per bucket, oldest first: the versions that hold its rows, each with its size in bytes.
+Layers = dict[str, list[tuple[int, int]]]
+
+
+@dataclass(frozen=True)
+class _Contents:
+    version: int
+    schema: dict
+    buckets: int
+    layers: Layers
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per non-null key, for one writer at a time.
 
+    Rows lie in buckets: by a hash of the customer or loan, one bucket for each task that the cluster ran when
+    the table was last overwritten, or by ranges of ``row_seq``. Other tables, such as one of months, are small
+    and have a single bucket. An upsert adds a layer of changed rows to the buckets that it touches; only a
+    bucket with more than ``compact_after`` layers is ever rewritten.
+
     Every write goes to a new numbered folder and counts only once it is committed, so a job that stops
-    half way leaves the earlier table readable, and a DataFrame read earlier keeps its content. An upsert
-    writes only the changed rows; after ``compact_after`` of them the whole table is written afresh.
-    Folders before the newest full one are no longer read and can be expired by a retention rule.
+    half way leaves the earlier table readable, and a DataFrame read earlier keeps its content.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
-    compact_after: int = 32
+    compact_after: int = 16
 
     def exists(self) -> bool:
-        return bool(self._live_folders())
+        return self._latest_version() > 0
 
-    def read(self) -> DataFrame:
-        folders = [f"{self.path}/{name}" for name in self._live_folders()]
-        if not folders:
-            raise MissingTableError(f"No table has been stored at {self.path}.")
-        full = self.spark.read.parquet(folders[0])
-        if len(folders) == 1:
-            return full.drop(_VERSION)
-        changes = self.spark.read.schema(full.schema).parquet(*folders[1:])
-        untouched = full.join(changes, list(self.key), "left_anti")
-        if len(folders) > 2:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return changes.drop("_age").unionByName(untouched).drop(_VERSION)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or only the buckets in which the rows of ``near`` belong."""
+        contents = self._contents()
+        layers = contents.layers
+        if near is not None and len(layers) > 1:
+            wanted = {str(row[0]) for row in near.select(self._bucket(contents)).distinct().collect()}
+            layers = {bucket: layers[bucket] for bucket in wanted & layers.keys()}
+        return self._newest_rows(replace(contents, layers=layers))
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         return self.read() if self.exists() else local_table(self.spark, [], schema)
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._write(rows, _FULL, self._live_folders())
+        buckets = max(parallelism(self.spark), MIN_BUCKETS)
+        self._write(rows, _Contents(self._latest_version(), rows.schema.toNullable().jsonValue(), buckets, {}))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows, at most one per key, replacing stored rows with the same key."""
-        live = self._live_folders()
-        if live and dict(rows.dtypes) != dict(self.spark.read.parquet(f"{self.path}/{live[0]}").drop(_VERSION).dtypes):
+        if not self.exists():
+            self.overwrite(rows)
+            return
+        contents = self._contents()
+        if dict(rows.dtypes) != {f.name: f.dataType.simpleString() for f in StructType.fromJson(contents.schema)}:
             raise ValueError(f"The rows' columns differ from those stored at {self.path}; overwrite the table.")
-        self._write(rows, _CHANGES if live else _FULL, live)
-        if len(live) >= self.compact_after:
-            self.overwrite(self.read())
+        self._compact(self._write(rows, contents))
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], scope: Sequence[str] = ()
@@ -70,19 +89,84 @@ class KeyedTable:
         If ``combine`` ignores repeats, as a maximum does, merging the same rows again changes nothing.
         """
         if self.exists():
-            scope = list(scope or self.key)
-            affected = self.read().join(rows.select(*scope).distinct(), scope, "left_semi")
+            (rows, size), scope = materialize_and_measure(rows), list(scope or self.key)
+            affected = self.read(near=rows).join(_sent(rows.select(*scope).distinct(), size), scope, "left_semi")
             rows = rows.unionByName(affected.select(*rows.columns))
         self.upsert(combine(rows))
 
-    def _live_folders(self) -> list[str]:
-        """The newest full folder and the changes after it."""
-        names = files.committed_folders(self.spark, self.path)
-        start = max((index for index, name in enumerate(names) if name.endswith(_FULL)), default=0)
-        return names[start:]
-
-    def _write(self, rows: DataFrame, kind: str, live: list[str]) -> None:
-        version = int(live[-1].partition("-")[0]) + 1 if live else 1
-        folder = f"{self.path}/{version:09d}-{kind}"
-        rows.withColumn(_VERSION, F.lit(version)).write.mode("overwrite").parquet(folder)
+    def live_folders(self) -> list[str]:
+        """The folders that the table still needs. A retention rule may expire all others."""
+        contents = self._contents()
+        versions = {contents.version, *(version for stack in contents.layers.values() for version, _ in stack)}
+        return [self._folder(version) for version in sorted(versions)]
+
+    def _compact(self, contents: _Contents) -> None:
+        """Fold the changes of crowded buckets into one layer; the bottom layer too once they are a quarter of it."""
+        crowded = {bucket: stack for bucket, stack in contents.layers.items() if len(stack) > self.compact_after}
+        if crowded:
+            spared = {b: s[:1] if 4 * sum(size for _, size in s[1:]) < s[0][1] else [] for b, s in crowded.items()}
+            folded = {bucket: stack[len(spared[bucket]) :] for bucket, stack in crowded.items()}
+            rows = self._newest_rows(replace(contents, layers=folded))
+            self._write(rows, replace(contents, layers=contents.layers | spared))
+
+    def _newest_rows(self, contents: _Contents) -> DataFrame:
+        schema = StructType.fromJson(contents.schema).add(_VERSION, "integer")
+
+        def scan(layers: Layers, part: slice) -> DataFrame:
+            paths = [f"{self._folder(v)}/{_BUCKET}={bucket}" for bucket, s in layers.items() for v, _ in s[part]]
+            return self.spark.read.schema(schema).parquet(*paths) if paths else local_table(self.spark, [], schema)
+
+        changed = {bucket: stack for bucket, stack in contents.layers.items() if len(stack) > 1}
+        rows = scan({bucket: stack for bucket, stack in contents.layers.items() if len(stack) == 1}, slice(None))
+        if changed:
+            changes = scan(changed, slice(1, None))
+            keys = _sent(changes.select(*self.key), sum(size for stack in changed.values() for _, size in stack[1:]))
+            rows = rows.unionByName(scan(changed, slice(1)).join(keys, list(self.key), "left_anti"))
+            if max(map(len, changed.values())) > 2:
+                newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
+                changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+            rows = rows.unionByName(changes)
+        return rows.drop(_VERSION)
+
+    def _write(self, rows: DataFrame, onto: _Contents) -> _Contents:
+        version = onto.version + 1
+        folder = self._folder(version)
+        placed = rows.withColumns({_VERSION: F.lit(version), _BUCKET: self._bucket(onto)})
+        placed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(folder, mode="overwrite")
+        sizes: Counter[str] = Counter()
+        for file in files.matching(self.spark, f"{files.escape_glob(folder)}/{_BUCKET}=*/*.parquet"):
+            sizes[file.folder.partition("=")[2]] += file.size
+        added = {bucket: [*onto.layers.get(bucket, []), (version, size)] for bucket, size in sizes.items()}
+        contents = replace(onto, version=version, layers=onto.layers | added)
+        files.write_json(self.spark, f"{folder}/_contents.json", asdict(contents))
         files.commit(self.spark, folder)
+        files.write_text(self.spark, f"{self.path}/_latest", str(version))
+        return contents
+
+    def _bucket(self, contents: _Contents) -> Column:
+        column = next((name for name in _PLACING_COLUMNS if name in self.key), None)
+        if column == "row_seq":
+            return F.call_function("div", F.col(column), F.lit(_ROWS_PER_SEQUENCE_BUCKET))
+        return F.pmod(F.xxhash64(column), F.lit(contents.buckets)) if column else F.lit(0)
+
+    def _contents(self) -> _Contents:
+        version = self._latest_version()
+        if not version:
+            raise MissingTableError(f"No table has been stored at {self.path}.")
+        return _Contents(**files.read_json(self.spark, f"{self._folder(version)}/_contents.json"))
+
+    def _latest_version(self) -> int:
+        """A note spares listing all folders. A stop may have left it blank or a little behind."""
+        note = f"{self.path}/_latest"
+        noted = files.read_text(self.spark, note) if files.exists(self.spark, note) else ""
+        version = int(noted or max(files.committed_folders(self.spark, self.path), default=0))
+        while files.is_committed(self.spark, self._folder(version + 1)):
+            version += 1
+        return version
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{version:09d}"
+
+
+def _sent(keys: DataFrame, stored_bytes: int) -> DataFrame:
+    return F.broadcast(keys) if stored_bytes <= MAX_BROADCAST_BYTES else keys

@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from lendwatch.columns import SCORE
 from lendwatch.functions.values import predicted_label
 from lendwatch.models.candidates import BENCHMARK, only
-from lendwatch.operators.features import clean_feeds, clean_snapshots, current_applications, unpack_features
+from lendwatch.operators.features import clean_snapshots, current_applications, unpack_features
+from lendwatch.operators.refresh import daily_snapshots, feeds_for
 from lendwatch.operators.reshape import stack
 from lendwatch.operators.snapshots import CUSTOMER, asof_join, narrowed_to, usable, with_outdated
 from lendwatch.plans.silver import silver_training_table
 from lendwatch.plans.training import stocked_store
 from lendwatch.sources.datamart import Datamart
-from lendwatch.sources.schemas import APPLICATIONS, FINANCIALS
+from lendwatch.sources.schemas import APPLICATIONS, FINANCIALS, SNAPSHOT_KEY
 from lendwatch.sources.tables import read_customer_feeds
 from lendwatch.streaming.runner import CATCH_UP, Pace, run_updates
 
 APPLICATION_FINANCIALS = "live/application_financials"
 FINANCIAL_SNAPSHOTS = "live/financial_snapshots"
+APPLICATIONS_BY_CUSTOMER = "live/applications_by_customer"
+CUSTOMER_SNAPSHOTS = "live/customer_snapshots"
 APPLICATION_SCORES = "live/application_scores"
 
 _APPLICATION = ("loan_id", CUSTOMER, "loan_start_date")
@@ -37,11 +40,13 @@ def stream_application_financials(
     """Attach point-in-time financials to applications, revising them on an amendment or a late snapshot.
 
     The stream's state holds the newest version of each application and of each customer's snapshot per day.
-    No state row belongs to a customer as a whole, so a pooled account spreads over all tasks.
+    No state row belongs to a customer as a whole, so a pooled account spreads over all tasks. A batch reads only
+    its own customers' buckets of snapshots, and finds their stored applications through an index by customer.
     """
     mart = Datamart.at(spark, root)
     matches = mart.keyed_table(APPLICATION_FINANCIALS, "loan_id")
     snapshots = mart.keyed_table(FINANCIAL_SNAPSHOTS, *FINANCIALS.key)
+    by_customer = mart.keyed_table(APPLICATIONS_BY_CUSTOMER, CUSTOMER, "loan_id")
     applications = pace.read(spark, data_dir, APPLICATIONS).where(F.isnotnull("loan_id"))
     financials = clean_snapshots(usable(pace.read(spark, data_dir, FINANCIALS)))
     events = stack(
@@ -59,10 +64,12 @@ def stream_application_financials(
         new_snapshots = batch.where(F.isnotnull("snapshot")).select(*FINANCIALS.key, "snapshot.*")
         snapshots.upsert(new_snapshots)
         due = batch.where(F.isnotnull("application")).select("application.*").select(*_APPLICATION)
+        by_customer.upsert(due.select(CUSTOMER, "loan_id").dropna())
         if matches.exists():
-            outdated = _outdated(matches.read(), new_snapshots).join(due, "loan_id", "left_anti")
+            concerned = _of_customers(by_customer.read(near=new_snapshots), new_snapshots)
+            outdated = _outdated(matches.read(near=concerned), new_snapshots).join(due, "loan_id", "left_anti")
             due = mart.write(f"batches/{APPLICATION_FINANCIALS}", due.unionByName(outdated))
-        matches.upsert(_matched(due, snapshots.read()))
+        matches.upsert(_matched(due, snapshots.read(near=due)))
 
     run_updates(mart, APPLICATION_FINANCIALS, newest, revise, pace)
     return matches.read_or_empty(_MATCHES_SCHEMA)
@@ -75,16 +82,23 @@ def stream_application_scoring(
 
     The stream's state holds each application's newest version, so an older one that comes late is ignored.
     An empty store first gets the benchmark model; a version published later takes over at the next batch.
+    The customer feeds are stored by customer, anew only when their files change, and a batch reads just the
+    buckets of its own applicants.
     """
     mart = Datamart.at(spark, root)
     table = mart.keyed_table(APPLICATION_SCORES, "loan_id")
     store = stocked_store(mart, lambda: silver_training_table(spark, data_dir, mart.root), only(BENCHMARK))
     load_model = lru_cache(maxsize=1)(store.load)
+    snapshots, stored_files = mart.keyed_table(CUSTOMER_SNAPSHOTS, *SNAPSHOT_KEY), None
 
     def score(changed: DataFrame) -> None:
+        nonlocal stored_files
+        sources = read_customer_feeds(spark, data_dir)
+        if (present_files := [sorted(feed.inputFiles()) for feed in sources.values()]) != stored_files:
+            snapshots.overwrite(daily_snapshots(sources))
+            stored_files = present_files
         batch = mart.write(f"batches/{APPLICATION_SCORES}", changed)
-        feeds = clean_feeds(narrowed_to(batch, read_customer_feeds(spark, data_dir)))
-        model = load_model(store.versions()[-1])
+        feeds, model = feeds_for(batch, snapshots), load_model(store.deployed_version())
         scores = model.score(unpack_features(asof_join(batch, feeds), feeds), ["loan_id", "row_seq"])
         table.upsert(scores.withColumn("prediction_label", predicted_label(SCORE)))
 
@@ -93,9 +107,13 @@ def stream_application_scoring(
     return table.read_or_empty(_SCORES_SCHEMA)
 
 
+def _of_customers(table: DataFrame, rows: DataFrame) -> DataFrame:
+    return narrowed_to(rows, {"table": table})["table"]
+
+
 def _outdated(matches: DataFrame, new_snapshots: DataFrame) -> DataFrame:
     """The stored applications whose match one of the new snapshots displaces."""
-    (affected,) = narrowed_to(new_snapshots, {"matches": matches}).values()
+    affected = _of_customers(matches, new_snapshots)
     recency = F.struct("snapshot_date", F.col("financials_seq").alias("row_seq"))
     flagged = with_outdated(affected, {"match": new_snapshots}, {"match": recency}, _APPLICATION)
     return flagged.where("outdated").drop("outdated")

@@ -8,7 +8,7 @@ from lendwatch.operators.labels import has_loan_key, label_loans
 from lendwatch.operators.reshape import without_nan
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.schemas import LEDGER
-from lendwatch.streaming.runner import CATCH_UP, Pace, run_stream, run_updates
+from lendwatch.streaming.runner import CATCH_UP, Pace, run_updates
 
 LANDING = "live/ledger"
 LABELS = "live/loan_labels"
@@ -21,16 +21,22 @@ def stream_ledger_landing(
 ) -> DataFrame:
     """Land each ledger row exactly once, however late its retried copy comes; returns the landed rows.
 
-    Rows that cannot be tied to a loan go to the partition ``status=quarantined`` of the same sink, so one
-    commit covers both and no row can end up in both or neither.
+    The stream has no state: each batch is compared with just those ranges of ``row_seq`` in the landed table
+    that it touches. Rows that cannot be tied to a loan get the ``status`` 'quarantined' in the same table, so
+    one commit covers both kinds and no row can end up as both or neither.
     """
     mart = Datamart.at(spark, root)
-    rows = without_nan(pace.read(spark, data_dir, LEDGER).dropDuplicates(["row_seq"]))
+    table = mart.keyed_table(LANDING, "row_seq")
+    rows = without_nan(pace.read(spark, data_dir, LEDGER))
     routed = rows.withColumn("status", F.when(has_loan_key(), LANDED).otherwise(QUARANTINED))
-    sink = routed.writeStream.format("parquet").partitionBy("status").option("path", mart.path(LANDING))
-    run_stream(mart, LANDING, sink, pace)
-    stored = spark.read.schema(routed.schema).parquet(mart.path(LANDING))
-    return stored.where(F.col("status") == LANDED).select("row_seq", *LEDGER.delivered_columns)
+
+    def land(batch: DataFrame) -> None:
+        new = batch.distinct()
+        table.upsert(new.join(table.read(near=batch), "row_seq", "left_anti") if table.exists() else new)
+
+    run_updates(mart, LANDING, routed, land, pace)
+    landed = table.read_or_empty(routed.schema).where(F.col("status") == LANDED)
+    return landed.select("row_seq", *LEDGER.delivered_columns)
 
 
 def stream_loan_labels(

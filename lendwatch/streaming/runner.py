@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.schemas import Source
@@ -43,7 +42,9 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_stream(mart: Datamart, name: str, writer: DataStreamWriter, pace: Pace) -> None:
+def run_updates(mart: Datamart, name: str, rows: DataFrame, apply: Callable[[DataFrame], None], pace: Pace) -> None:
+    """Hand a stream's new rows, or the changed rows of its aggregate, to ``apply``, batch by batch."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     with _STARTING, _state_on_disk(mart.spark):
         query = writer.option("checkpointLocation", mart.path(f"checkpoints/{name}")).trigger(**trigger).start()
@@ -53,11 +54,6 @@ def run_stream(mart: Datamart, name: str, writer: DataStreamWriter, pace: Pace)
         query.stop()
 
 
-def run_updates(mart: Datamart, name: str, rows: DataFrame, apply: Callable[[DataFrame], None], pace: Pace) -> None:
-    """Hand the changed rows of a streaming aggregate to ``apply``, batch by batch."""
-    run_stream(mart, name, rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)), pace)
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """State grows with the loans, so keep it in RocksDB unless the session names a store of its own."""

@@ -1,20 +1,27 @@
 """Plans read and shuffle no more than they must, and a hot key does not end up in one task."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from lendwatch.models import categorical
 from lendwatch.operators.drift import earliest_month
 from lendwatch.operators.features import training_table
 from lendwatch.operators.metrics import performance
+from lendwatch.operators.monitoring import monitoring_table
+from lendwatch.operators.refresh import started_in
 from lendwatch.operators.runs import latest_run
 from lendwatch.operators.snapshots import asof_join, bulk_asof_join, narrowed_to
 from lendwatch.plans.labels import loan_labels, stratified_split
-from lendwatch.plans.silver import loan_financials_asof
+from lendwatch.plans.silver import feature_coverage_by_month, loan_financials_asof, point_in_time_leakage_audit
 from lendwatch.sources.schemas import HOLDOUT_SCORES, LEDGER, LOAN_SCORES
+from lendwatch.sources.scratch import materialize
 from lendwatch.sources.tables import read_customer_feeds, read_source
-from tests.support import physical_plan
+from tests.support import measured_work, physical_plan
+
+UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def shuffles(rows) -> int:
@@ -29,6 +36,11 @@ def read_columns(rows) -> set[str]:
     return set(re.findall(r"[<,](\w+):", " ".join(re.findall("ReadSchema: .*", physical_plan(rows)))))
 
 
+def assert_spread(rows, count: int) -> None:
+    per_task = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == count and max(per_task) < count / 6
+
+
 def test_labels_take_one_shuffle_and_read_only_what_is_selected(spark, sample_dir):
     labels = loan_labels(spark, sample_dir).select("loan_id", "target_default")
     assert shuffles(labels) == 1
@@ -69,7 +81,7 @@ def test_feeds_are_narrowed_only_to_few_enough_customers(spark):
 @pytest.mark.parametrize("join", [asof_join, bulk_asof_join])
 @pytest.mark.parametrize("hot_customer, days", [("-1", 700), ("NULL", 700), ("-1", 1)])
 def test_a_customer_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, settings, join, hot_customer, days):
-    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings(UNAIDED)
     rows = 180_000
     loans = spark.range(rows).selectExpr(
         "id AS loan_id",
@@ -77,5 +89,55 @@ def test_a_customer_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, set
         f"date_add(DATE '2024-01-01', int(id % {days})) AS loan_start_date",
     )
     joined = join(loans, {"feed": loans.toDF("row_seq", "customer_id", "snapshot_date")})
-    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == rows and max(per_task) < rows / 6
+    assert_spread(joined, rows)
+
+
+def test_identical_rows_of_a_busy_customer_are_spread_too(spark, settings):
+    settings(UNAIDED)
+    loans = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS customer_id", "DATE '2024-01-01' AS day")
+    feed = loans.selectExpr("1 AS row_seq", "customer_id", "day AS snapshot_date")
+    assert_spread(bulk_asof_join(loans, {"feed": feed}, "day", busy_rows=5_000), 30_000)
+
+
+def test_any_number_of_busy_customers_take_the_salted_route(spark, monkeypatch):
+    loans = spark.range(9_000).selectExpr("id AS row_seq", "id % 3000 AS customer_id", "DATE '2024-01-01' AS day")
+    salted = []
+    monkeypatch.setattr(
+        "lendwatch.operators.snapshots.asof_join", lambda rows, *rest: salted.append(rows) or asof_join(rows, *rest)
+    )
+    bulk_asof_join(loans, {"feed": loans.withColumnRenamed("day", "snapshot_date")}, "day", busy_rows=5)
+    assert salted[0].count() == 9_000
+
+
+def test_the_common_levels_of_a_large_vocabulary_are_not_shuffled(spark, settings, monkeypatch):
+    settings(UNAIDED)
+    monkeypatch.setattr(categorical, "MAX_BROADCAST_BYTES", 0)
+    level = "CASE WHEN id % 10 < 3 THEN 'mode' WHEN id % 10 < 5 THEN 'second' WHEN id % 10 > 5 THEN string(id) END"
+    rows = spark.range(0, 30_000, 1, 8).selectExpr(f"{level} AS kind")
+    placed = categorical.with_positions(rows, *categorical.fit_categorical(rows, ["kind"]), max_broadcast_bytes=0)
+    assert_spread(placed, 30_000)
+    assert dict(placed.groupBy("_position_kind").count().collect()) == {0: 12_000, 1: 6_000, 2: 12_000}
+
+
+@pytest.mark.parametrize(
+    "job, expected", [(loan_financials_asof, 1), (point_in_time_leakage_audit, 1), (feature_coverage_by_month, 2)]
+)
+def test_ordinary_customers_meet_their_snapshots_in_one_shuffle(spark, sample_dir, settings, job, expected):
+    settings(UNAIDED)
+    result = job(spark, sample_dir)
+    assert shuffles(result) == expected and "Join" not in physical_plan(result)
+
+
+def test_monitoring_reads_the_predictions_once(spark):
+    columns = ("add_months('2024-01-01', int(id % 3))", "int(id % 2)", "id % 20 / 20")
+    rows = spark.range(50_000).selectExpr(*columns).toDF("loan_start_date", "target_default", "prediction_score")
+    predictions = materialize(rows)
+    with measured_work(spark) as work:
+        assert len(monitoring_table(predictions).collect()) == 3
+    assert 50_000 <= work["read"] < 51_000
+
+
+def test_refreshed_months_reach_the_scan_as_date_ranges(spark, sample_dir):
+    months = {date(2024, 1, 1), date(2024, 12, 1), date(2025, 1, 1)}
+    pushed = pushed_filters(read_source(spark, sample_dir, LOAN_SCORES).where(started_in(months)))
+    assert re.findall(r"\d{4}-\d\d-\d\d", pushed) == ["2024-01-01", "2024-01-31", "2024-12-01", "2025-01-31"]

@@ -1,5 +1,4 @@
 import csv
-from datetime import date
 from io import StringIO
 
 import pyarrow.parquet as pq
@@ -8,14 +7,13 @@ import pytest
 from lendwatch import cli
 from lendwatch.plans.export import gold_predictions_export
 from lendwatch.plans.ingest import ledger_csv_ingest
-from lendwatch.plans.silver import silver_training_table
 from lendwatch.plans.validation import prediction_validation, raw_source_validation
 from lendwatch.sources import datamart, files
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.keyed_table import KeyedTable
-from lendwatch.sources.schemas import ATTRIBUTES, CSV_LINES, LEDGER
+from lendwatch.sources.schemas import CSV_LINES, LEDGER
 from lendwatch.sources.scratch import local_table, materialize
-from lendwatch.sources.tables import MissingColumnError, MissingTableError, read_source
+from lendwatch.sources.tables import MissingColumnError, MissingTableError
 from tests.support import Stop, as_arrow, assert_same_rows, stop, write_source
 
 
@@ -33,47 +31,6 @@ def test_an_absent_column_is_named(spark, tmp_path):
         raw_source_validation(spark, str(tmp_path))
 
 
-def test_csv_sources_get_declared_types_and_inferred_ones_for_further_columns(spark, tmp_path):
-    # The rows, with their unreadable values, are made up for the test.
-    (tmp_path / "customer_attributes.csv").write_text(
-        "Customer_ID,snapshot_date,Age,Occupation,height.cm,pets\n"
-        '7,2025-01-31,41.0,"Cook, ""chef""",180,2\n'
-        "8,2025-02-30,old,N/A,NA,none\n"
-    )
-    rows = read_source(spark, str(tmp_path), ATTRIBUTES).orderBy("row_seq").drop("row_seq")
-    assert rows.columns == ["customer_id", "snapshot_date", "age", "occupation", "height_cm", "pets"]
-    assert rows.collect() == [(7, date(2025, 1, 31), 41, 'Cook, "chef"', 180.0, "2"), (8, *[None] * 4, "none")]
-
-
-def test_csv_rows_are_numbered_in_line_order_across_files_and_splits(spark, tmp_path, settings):
-    folder = tmp_path / "customer_attributes.csv"
-    folder.mkdir()
-    for name, ids in (("a 1.csv", range(500)), ("b.csv", range(500, 3000))):
-        (folder / name).write_text("customer_id,snapshot_date\n" + "".join(f"{i},2025-01-01\n" for i in ids))
-    settings({"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"})
-    rows = read_source(spark, str(tmp_path), ATTRIBUTES).select("row_seq", "customer_id").collect()
-    assert len({row.row_seq for row in rows}) == 3000
-    assert [row.customer_id for row in sorted(rows)] == list(range(3000))
-
-
-def test_ids_may_be_codes_instead_of_numbers(spark, tmp_path):
-    # The loans and customers are made up for the test.
-    tables = {
-        "loan_ledger": [
-            "loan_id,Customer_ID,loan_start_date,loan_amt,tenure,snapshot_date,overdue_amt,balance",
-            "L-1,C-a,2025-03-01,100,6,2025-04-01,5,90",
-            "L-2,C-b,2025-03-01,100,6,2025-04-01,0,80",
-        ],
-        "customer_financials": ["Customer_ID,snapshot_date,Annual_Income", "C-a,2025-01-01,1", "C-a,2025-01-01,2_"],
-        "customer_attributes": ["Customer_ID,snapshot_date,Name,Age", "C-b,2025-03-01,Nobody,30"],
-        "customer_clickstream": ["Customer_ID,snapshot_date,fe_1", "C-b,2025-03-02,9"],
-    }
-    for name, lines in tables.items():
-        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
-    silver = silver_training_table(spark, str(tmp_path)).drop("loan_start_date", "loan_amt", "tenure")
-    assert sorted(silver.collect()) == [("L-1", "C-a", 1, 2.0, None, None), ("L-2", "C-b", 0, None, 30, None)]
-
-
 def test_rejected_lines_are_quarantined_with_their_text(spark, tmp_path):
     # The broken lines are made up for the test.
     texts = ["loan_id,customer_id", "1,2", "", '3,4,"cut off', "5,6,,,,,,,"]
@@ -84,6 +41,11 @@ def test_rejected_lines_are_quarantined_with_their_text(spark, tmp_path):
     quarantine = mart.read("quarantine/loan_ledger").select("line_text", "rejection")
     assert_same_rows(quarantine.collect(), [(texts[3], "unclosed quote"), (texts[4], "surplus fields")])
 
+    write_source(tmp_path, CSV_LINES, [*lines[:2], {**lines[3], "line_text": '7,"also cut off'}])
+    for _ in range(2):
+        assert ledger_csv_ingest(spark, str(tmp_path), mart.root).count() == 1
+    assert (mart.read("bronze/loan_ledger").count(), mart.read("quarantine/loan_ledger").count()) == (2, 3)
+
 
 def test_exporting_twice_leaves_the_same_rows(spark, odd_dir, tmp_path):
     once = gold_predictions_export(spark, odd_dir, str(tmp_path)).collect()
@@ -91,13 +53,14 @@ def test_exporting_twice_leaves_the_same_rows(spark, odd_dir, tmp_path):
 
 
 def test_awkward_text_survives_the_csv_export(spark, tmp_path):
-    texts = [" padded ", 'a, "b"', "two\nlines", "back\\slash", "", None, "NA"]
+    texts = [" padded ", 'a, "b"', "two\nlines", "two\r\nlines", "two\rlines", "back\\slash", "", None, "NA"]
     mart = Datamart.at(spark, str(tmp_path))
     rows = mart.write(datamart.SILVER, local_table(spark, enumerate(texts), "loan_id int, occupation string"))
     assert_same_rows(mart.write_csv("copy", rows).collect(), enumerate(texts))
 
     cli.main(["export", "--root", mart.root])
-    exported = [row for path in tmp_path.glob("export/**/*.csv") for row in csv.DictReader(StringIO(path.read_text()))]
+    contents = (StringIO(path.read_bytes().decode(), newline="") for path in tmp_path.glob("export/**/*.csv"))
+    exported = [row for content in contents for row in csv.DictReader(content)]
     assert sorted(row["occupation"] for row in exported) == sorted(text or "" for text in texts)
 
 
@@ -116,19 +79,35 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path, settings):
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return KeyedTable(spark, str(tmp_path / "table"), ["key"], compact_after=3)
+        return KeyedTable(spark, str(tmp_path / "table"), ["loan_id"], compact_after=3)
 
     @pytest.fixture
     def rows(self, spark):
-        return lambda content: local_table(spark, content.items(), "key int, value string")
+        return lambda content: local_table(spark, content.items(), "loan_id int, value string")
 
     def test_the_newest_row_of_a_key_wins_before_and_after_compaction(self, table, rows, tmp_path):
         expected = {}
-        for change in ({1: "a", 2: "a"}, {2: "b", 3: "b"}, {2: None}, {}, {1: "c"}):
+        for change in ({1: "a", 2: "a"}, {2: "b", 3: "b"}, {2: "c"}, {2: None}, {}, {1: "c"}):
             table.upsert(rows(change))
             expected |= change
             assert sorted(table.read().collect()) == sorted(expected.items())
-        assert len(list((tmp_path / "table").glob("*-full"))) == 2
+        assert len(list((tmp_path / "table").glob("0*"))) == 6 + 1
+
+    def test_reading_and_compacting_touch_only_the_changed_bucket(self, table, rows):
+        table.upsert(rows({key: str(key * key) for key in range(100_000)}))
+        for value in "abc":
+            table.upsert(rows({7: value}))
+        near = table.read(near=rows({7: None}))
+        assert near.count() < 100_000 / 10 and near.where("loan_id = 7").collect() == [(7, "c")]
+        _, compacted = table.live_folders()
+        assert table.spark.read.parquet(compacted).count() == 1 and table.read().count() == 100_000
+
+    def test_a_blank_or_stale_note_of_the_latest_version_does_no_harm(self, table, rows):
+        for value in "ab":
+            table.upsert(rows({1: value}))
+        for note in ("", "1"):
+            files.write_text(table.spark, f"{table.path}/_latest", note)
+            assert table.read().collect() == [(1, "b")]
 
     def test_a_stop_during_a_write_leaves_the_earlier_table(self, table, rows, monkeypatch):
         table.upsert(rows({1: "a"}))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendwatch.sources import files
+from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.schemas import APPLICATIONS, FINANCIALS, LEDGER, LOAN_SCORES
 from lendwatch.streaming import applications, applications_sql, ledger, ledger_sql, scores, scores_sql
 from lendwatch.streaming.runner import Pace
@@ -84,7 +85,8 @@ def test_every_ledger_row_lands_or_is_quarantined_exactly_once(spark, odd_dir, i
         inbox.deliver(count)
         landed = ledger.stream_ledger_landing(spark, inbox.path, root, FILE_BY_FILE)
     assert_matches_sql(landed, ledger_sql.LANDED_LEDGER, odd_dir)
-    stored = [row.row_seq for row in spark.read.parquet(f"{root}/{ledger.LANDING}").collect()]
+    stored = [row.row_seq for row in Datamart.at(spark, root).keyed_table(ledger.LANDING, "row_seq").read().collect()]
+    assert not Path(root, "checkpoints", ledger.LANDING, "state").exists()
     assert sorted(stored) == sorted({row["row_seq"] for row in read_rows(odd_dir, LEDGER)})
 
 
