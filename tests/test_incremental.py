@@ -1,20 +1,35 @@
 """Merged tables equal a rebuild, however often a delivery comes and whatever interrupts it."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from lendwatch.columns import LOAN_KEY
+from lendwatch.columns import LABEL, LOAN_KEY, SCORE
 from lendwatch.operators.features import unpack_features
-from lendwatch.operators.refresh import merge_outcomes, merge_predictions
-from lendwatch.plans import incremental
-from lendwatch.plans.incremental_sql import MONITORING_INCREMENTAL_REFRESH
+from lendwatch.operators.monitoring import monitoring_table
+from lendwatch.operators.refresh import merge_outcomes, merge_predictions, merge_silver
+from lendwatch.plans import incremental, incremental_scoring
+from lendwatch.plans.incremental_sql import MONITORING_INCREMENTAL_REFRESH, SILVER_INCREMENTAL_REFRESH
 from lendwatch.plans.monitoring_sql import MONTHLY_MONITORING
+from lendwatch.plans.silver import silver_training_table
 from lendwatch.plans.silver_sql import SILVER_TRAINING_TABLE
-from lendwatch.sources import files
+from lendwatch.plans.training import model_store
+from lendwatch.sources import datamart, files
 from lendwatch.sources.datamart import Datamart
-from lendwatch.sources.schemas import CUSTOMER_FEEDS, LEDGER, LOAN_SCORES
-from tests.support import Stop, as_arrow, assert_matches_sql, assert_same_rows, read_rows, stop, write_source
+from lendwatch.sources.schemas import CUSTOMER_FEEDS, LEDGER, LOAN_SCORES, SNAPSHOT_KEY
+from lendwatch.sources.tables import read_customer_feeds, read_source
+from tests.odd_tables import POOLED_CUSTOMER
+from tests.support import (
+    Stop,
+    as_arrow,
+    assert_matches_sql,
+    assert_same_rows,
+    measured_work,
+    read_rows,
+    run_sql,
+    stop,
+    write_source,
+)
 
 JOBS = [
     incremental.loan_label_upsert,
@@ -51,11 +66,15 @@ def test_new_scores_and_later_ledger_rows_never_undo_an_observed_default(spark,
     def rows(source, **values):
         return spark.createDataFrame(as_arrow(source, [{"loan_id": 1, **values}]))
 
-    merge_predictions(table, rows(LOAN_SCORES, prediction_score=0.2, target_default=0))
+    def scores(score, day):
+        return rows(LOAN_SCORES, prediction_score=score, target_default=0, scored_at=datetime(2025, 1, day))
+
+    merge_predictions(table, scores(0.8, day=2))
     merge_outcomes(table, rows(LEDGER, overdue_amt=5.0))
-    merge_predictions(table, rows(LOAN_SCORES, prediction_score=0.9, target_default=0))
+    merge_predictions(table, scores(0.2, day=3))
+    merge_predictions(table, scores(0.9, day=1))
     merge_outcomes(table, rows(LEDGER, overdue_amt=0.0))
-    assert table.read().collect() == [(1, 0.9, 1, "ledger")]
+    assert table.read().collect() == [(1, datetime(2025, 1, 3), 0.2, 1, "ledger")]
 
 
 def test_months_without_new_scores_are_not_rewritten(spark, odd_dir, tmp_path):
@@ -70,4 +89,42 @@ def test_months_without_new_scores_are_not_rewritten(spark, odd_dir, tmp_path):
     assert_matches_sql(report, MONITORING_INCREMENTAL_REFRESH, str(tmp_path))
     stored = mart.keyed_table(incremental.MONITORING, "prediction_month")
     assert_matches_sql(stored.read(), MONTHLY_MONITORING, str(tmp_path))
-    assert spark.read.parquet(f"{stored.path}/*-changes").select("prediction_month").collect() == [("2025-08",)]
+    assert spark.read.parquet(stored.live_folders()[-1]).select("prediction_month").collect() == [("2025-08",)]
+
+
+def test_a_delivery_for_one_customer_reads_and_shuffles_a_small_share(spark, sample_dir, settings):
+    mart = Datamart.at(spark)
+    silver, snapshots = mart.keyed_table("silver", *LOAN_KEY), mart.keyed_table("snapshots", *SNAPSHOT_KEY)
+    with measured_work(spark) as build:
+        merge_silver(silver, snapshots, read_source(spark, sample_dir, LEDGER), read_customer_feeds(spark, sample_dir))
+    loan = silver.read().where(f"customer_id <> {POOLED_CUSTOMER}").orderBy("loan_id").first()
+    row = {**loan.asDict(), "row_seq": 2**60, "snapshot_date": loan.loan_start_date, "overdue_amt": 1.0, "age": 99}
+    feeds = {name: spark.createDataFrame(as_arrow(source, [row])) for name, source in CUSTOMER_FEEDS.items()}
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with measured_work(spark) as merge:
+        merge_silver(silver, snapshots, spark.createDataFrame(as_arrow(LEDGER, [row])), feeds)
+    assert merge["read"] < build["read"] / 8 and merge["shuffled"] < build["shuffled"] / 30
+    assert (loan.loan_id, 1) in silver.read().where("attributes.age = 99").select("loan_id", LABEL).collect()
+
+
+def test_incremental_scoring_equals_scoring_a_rebuild_even_after_a_stop(
+    spark, odd_dir, tmp_path, monkeypatch, quick_candidates
+):
+    mart = Datamart.at(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(incremental_scoring, "merge_monitoring", stop)
+        incremental_scoring.incremental_scoring_run(spark, odd_dir, mart.root, candidates=quick_candidates)
+    rows = incremental_scoring.incremental_scoring_run(spark, odd_dir, mart.root).collect()
+
+    rebuilt = model_store(mart).load().score(silver_training_table(spark, odd_dir), [*LOAN_KEY, LABEL])
+    assert_same_rows([(*row[:6], row[SCORE]) for row in rows], rebuilt.collect())
+    assert_same_rows(mart.read(datamart.MONITORING).collect(), monitoring_table(rebuilt).collect())
+    assert mart.read(datamart.DECISION_LOG).count() == 1 and model_store(mart).versions() == [1]
+
+    merged = {"rescored": "updated", "relabelled": "updated"}
+    changes = [(*row[:5], row[-1]) for row in run_sql(SILVER_INCREMENTAL_REFRESH, odd_dir)[1]]
+    assert_same_rows([(*row[:5], merged.get(row.change_type, row.change_type)) for row in rows], changes)
+    first_scores = mart.read(datamart.PREDICTIONS).select("loan_id", SCORE).collect()
+    assert_same_rows([(row.loan_id, row.previous_score) for row in rows if row.change_type != "inserted"], first_scores)
+    assert all(row.previous_score == row[SCORE] for row in rows if row.change_type in ("relabelled", "unchanged"))
