@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch.columns import LABEL, MONTH, NO_MODEL, PSI, SCORE
-from lendwatch.functions.values import display_name, nan_to_null
+from lendwatch.functions.values import ColumnOrName, as_column, display_name, nan_to_null
 from lendwatch.operators.governance import metric_column, month_column
 from lendwatch.operators.monitoring import as_predictions
-from lendwatch.operators.reshape import in_one_row
+from lendwatch.operators.reshape import in_one_row, stack
 from lendwatch.policy import DEFAULT_POLICY, Policy
 
 COMPARED_METRICS = ("roc_auc", "average_precision", "accuracy")
@@ -63,6 +63,32 @@ def first_predictions(scores: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("sample_rank"), "*")
 
 
+def in_one_table(figures: DataFrame, sample: DataFrame, comparison: DataFrame, trends: DataFrame) -> DataFrame:
+    """The four views with a ``number_value`` and a ``text_value`` per ``view_name``, ``item`` and ``metric``."""
+    columns = {"item": "string", "metric": "string", "number_value": "double", "text_value": "string"}
+
+    def view(name: str, rows: DataFrame, *cells: Sequence[ColumnOrName]) -> DataFrame:
+        typed = (
+            F.struct(*(as_column(value).cast(kind).alias(field) for value, (field, kind) in zip(cell, columns.items())))
+            for cell in cells
+        )
+        return rows.select(F.lit(name).alias("view_name"), F.inline(F.array(*typed)))
+
+    nothing = F.lit(None)
+    kpis = (
+        (F.lit("all"), F.lit(name), *((nothing, name) if kind == "string" else (name, nothing)))
+        for name, kind in figures.dtypes
+    )
+    return stack(
+        [
+            view("kpis", figures, *kpis),
+            view("sample", sample, ("sample_rank", F.lit(SCORE), SCORE, "loan_id")),
+            view("comparison", comparison, ("model_name", "metric", "metric_value", "display_name")),
+            view("trends", trends, (MONTH, "metric", "metric_value", nothing)),
+        ]
+    )
+
+
 def _metric_rows(table: DataFrame, key: str, metrics: Sequence[str]) -> DataFrame:
     """Long form of those of the metrics that the table has."""
     cells = [

@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwatch import reports
-from lendwatch.operators.dashboard import first_predictions, headline_figures, model_comparison, monitoring_trends
+from lendwatch.operators.dashboard import (
+    first_predictions,
+    headline_figures,
+    in_one_table,
+    model_comparison,
+    monitoring_trends,
+)
 from lendwatch.operators.metrics import holdout_metrics
 from lendwatch.operators.monitoring import monitoring_table
 from lendwatch.operators.runs import latest_run
 from lendwatch.operators.selection import champions
+from lendwatch.plans.outputs import RUN_OUTPUTS, publish_supplied_scores
 from lendwatch.policy import DEFAULT_POLICY, Policy
 from lendwatch.session import side_by_side
 from lendwatch.sources import datamart
@@ -41,6 +48,20 @@ def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_predictions(read_source_or_empty(spark, data_dir, LOAN_SCORES))
 
 
+def stored_dashboard(
+    spark: SparkSession, data_dir: str, root: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The figures, sample and both charts as one long table, from a run's stored outputs and nothing else.
+
+    Only a datamart that has none of those outputs is first filled from the score tables.
+    """
+    mart = Datamart.at(spark, root)
+    if not any(map(mart.has, RUN_OUTPUTS)):
+        publish_supplied_scores(mart, data_dir, policy)
+    figures, sample, comparison, trends, *_ = stored_views(spark, mart.root, policy).values()
+    return in_one_table(figures, sample, comparison, trends)
+
+
 def stored_views(spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
     """All of the dashboard's views, by title, over whatever outputs a datamart holds."""
     mart = Datamart.at(spark, root)

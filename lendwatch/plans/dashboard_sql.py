@@ -32,3 +32,17 @@ PREDICTION_SAMPLE = f"""
         ORDER BY loan_start_date NULLS LAST, loan_id, prediction_score NULLS LAST, customer_id NULLS LAST,
             target_default NULLS LAST))::INTEGER AS sample_rank, *
     FROM ({GOLD_PREDICTIONS_EXPORT}) QUALIFY sample_rank <= 20"""
+
+STORED_DASHBOARD = f"""
+    SELECT 'kpis' AS view_name, 'all' AS item,
+        unnest(['best_model', 'best_auc', 'prediction_rows', 'latest_auc', 'latest_psi', 'model_status']) AS metric,
+        unnest([NULL, best_auc, prediction_rows, latest_auc, latest_psi, NULL]) AS number_value,
+        unnest([best_model, NULL, NULL, NULL, NULL, model_status]) AS text_value
+    FROM ({DASHBOARD_KPIS})
+    UNION ALL
+    SELECT 'sample', sample_rank::VARCHAR, 'prediction_score', prediction_score, loan_id::VARCHAR
+    FROM ({PREDICTION_SAMPLE})
+    UNION ALL
+    SELECT 'comparison', model_name, metric, metric_value, display_name FROM ({DASHBOARD_MODEL_COMPARISON})
+    UNION ALL
+    SELECT 'trends', prediction_month, metric, metric_value, NULL FROM ({DASHBOARD_MONITORING_TRENDS})"""

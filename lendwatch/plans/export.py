@@ -1,8 +1,16 @@
 """Tables as CSV files, for consumers that do not read Parquet."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lendwatch.columns import MONTH
 from lendwatch.operators.monitoring import as_predictions
+from lendwatch.operators.reshape import stack
+from lendwatch.plans.outputs import RUN_OUTPUTS, publish_supplied_scores
+from lendwatch.plans.silver import silver_training_table
+from lendwatch.session import side_by_side
 from lendwatch.sources import datamart
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.schemas import LOAN_SCORES
@@ -11,6 +19,11 @@ from lendwatch.sources.tables import read_source
 
 EXPORT = "export"
 EXPORTED_TABLES = (datamart.SILVER, datamart.TRAINING_METRICS, datamart.PREDICTIONS, datamart.MONITORING)
+PUBLISHED_NAMES = {
+    datamart.SILVER: "silver_training_table",
+    datamart.TRAINING_METRICS: "gold_model_training_metrics",
+    datamart.MONITORING: "gold_model_monitoring",
+}
 
 
 def gold_predictions_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -19,10 +32,33 @@ def gold_predictions_export(spark: SparkSession, data_dir: str, root: str | None
     return Datamart.at(spark, root).write_csv(f"{EXPORT}/{datamart.PREDICTIONS}", predictions)
 
 
+def datamart_csv_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Export the training table, training metrics and monitoring; returns their records as read back.
+
+    A datamart without any of a run's outputs is first filled from the raw and score tables.
+    """
+    mart = Datamart.at(spark, root)
+    if not any(map(mart.has, RUN_OUTPUTS)):
+        build = partial(silver_training_table, spark, data_dir, mart.root)
+        side_by_side(spark, [build, partial(publish_supplied_scores, mart, data_dir)])
+    names = [name for name in PUBLISHED_NAMES if mart.has(name)]
+    exported = zip(names, side_by_side(spark, [partial(_export, mart, name) for name in names]), strict=True)
+    records = stack(rows.select(F.lit(PUBLISHED_NAMES[name]).alias("table_name"), "*") for name, rows in exported)
+    # A run's own metrics table has a few more columns, which only the files carry.
+    return records.drop("train_rows", "holdout_rows", "selected")
+
+
 def export_stored_tables(spark: SparkSession, root: str) -> DataFrame:
     """Write the datamart's training table, metrics, predictions and monitoring as CSV, where it has them."""
     mart = Datamart.at(spark, root)
-    exports = {name: f"{EXPORT}/{name}" for name in EXPORTED_TABLES if mart.has(name)}
-    for name, export in exports.items():
-        mart.write_csv(export, mart.read(name))
-    return local_table(spark, zip(exports, map(mart.path, exports.values())), "table_name string, folder string")
+    names = [name for name in EXPORTED_TABLES if mart.has(name)]
+    side_by_side(spark, [partial(_export, mart, name) for name in names])
+    folders = [(name, mart.path(f"{EXPORT}/{name}")) for name in names]
+    return local_table(spark, folders, "table_name string, folder string")
+
+
+def _export(mart: Datamart, name: str) -> DataFrame:
+    """The tables with a row per candidate or month become one ordered file; the others are written as they lie."""
+    order = {datamart.TRAINING_METRICS: [F.desc("roc_auc"), "model_name"], datamart.MONITORING: [MONTH]}
+    rows = mart.read(name).coalesce(1).sortWithinPartitions(order[name]) if name in order else mart.read(name)
+    return mart.write_csv(f"{EXPORT}/{name}", rows)

@@ -2,7 +2,8 @@
 
 import csv
 import math
-from datetime import datetime
+from collections import Counter
+from datetime import date, datetime
 from pathlib import Path
 from statistics import fmean
 
@@ -11,17 +12,21 @@ import pytest
 from lendwatch import cli
 from lendwatch.columns import LABEL, MONTH, SCORE
 from lendwatch.models.risk_model import RiskModel
-from lendwatch.models.store import ModelStore
+from lendwatch.models.store import EmptyStoreError, ModelStore
 from lendwatch.plans import approval, retraining, runs
-from lendwatch.plans.silver import profile_silver
-from lendwatch.plans.training import model_store
+from lendwatch.plans.dashboard import stored_dashboard
+from lendwatch.plans.export import datamart_csv_export
+from lendwatch.plans.run_approval import stored_run_approval
+from lendwatch.plans.silver import profile_silver, silver_training_table
+from lendwatch.plans.silver_sql import POINT_IN_TIME_LEAKAGE_AUDIT, SILVER_FEATURE_SUMMARY
+from lendwatch.plans.training import model_store, train_and_publish
 from lendwatch.policy import Policy
 from lendwatch.sources import datamart
 from lendwatch.sources.archive import RunArchive
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.schemas import LEDGER, RAW_FEEDS
 from lendwatch.sources.tables import MissingTableError
-from tests.support import Stop, assert_same_rows, pairwise_auc, plain_psi, read_rows, stop, write_source
+from tests.support import Stop, assert_same_rows, pairwise_auc, plain_psi, read_rows, run_sql, stop, write_source
 
 RUN_ID = "20260401_030000"
 NEXT_MONTH = datetime(2026, 5, 1, 3, 0)
@@ -32,6 +37,14 @@ def mart(spark, tmp_path):
     return Datamart.at(spark, str(tmp_path / "mart"))
 
 
+@pytest.fixture(scope="module")
+def undisturbed(spark, odd_dir, quick_candidates):
+    """A datamart after one scheduled run."""
+    mart = Datamart.at(spark)
+    runs.scheduled_monthly_run(spark, odd_dir, mart.root, candidates=quick_candidates)
+    return mart
+
+
 def test_nothing_is_written_if_a_source_is_absent(spark, mart, tmp_path):
     write_source(tmp_path, LEDGER, [])
     with pytest.raises(MissingTableError):
@@ -41,14 +54,14 @@ def test_nothing_is_written_if_a_source_is_absent(spark, mart, tmp_path):
 
 
 def test_a_run_stopped_at_the_end_of_every_stage_ends_like_an_undisturbed_one(
-    spark, odd_dir, mart, monkeypatch, quick_candidates
+    spark, odd_dir, mart, monkeypatch, quick_candidates, undisturbed
 ):
-    expected = runs.scheduled_monthly_run(spark, odd_dir, candidates=quick_candidates).collect()
+    expected = runs.run_summary(undisturbed, RUN_ID).collect()
     stopped_at = []
 
     def stop_before_each_new_mark(self, name, text, write_text=Datamart.write_text):
-        if name == f"runs/{RUN_ID}.txt" and text and text not in stopped_at:
-            stopped_at.append(text)
+        if name == f"runs/{RUN_ID}.txt" and text.count("\n") not in stopped_at:
+            stopped_at.append(text.count("\n"))
             raise Stop
         write_text(self, name, text)
 
@@ -84,11 +97,67 @@ def test_the_direct_run_reads_csv_files_and_a_rerun_replaces_its_outputs(
         with open(tmp_path / f"{source.name}.csv", "w", newline="") as file:
             writer = csv.DictWriter(file, source.delivered_columns, extrasaction="ignore")
             writer.writeheader()
-            writer.writerows(row for row in read_rows(odd_dir, source) if "\n" not in str(row.get("annual_income")))
+            writer.writerows(read_rows(odd_dir, source))
     first = runs.raw_to_monitoring_run(spark, str(tmp_path), mart.root, candidates=quick_candidates).collect()
     second = runs.raw_to_monitoring_run(spark, str(tmp_path), mart.root, candidates=quick_candidates).collect()
     assert_same_rows(second, first)
     assert sum(month.records for month in first) == mart.read(datamart.PREDICTIONS).count() > 50
+    assert model_store(mart).versions() == [1] and not mart.has(datamart.FILE_QUARANTINE)
+
+
+def test_a_resumed_run_archives_its_own_model_although_another_job_has_published_since(
+    spark, odd_dir, mart, monkeypatch, quick_candidates, undisturbed
+):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(runs, "publish_predictions", stop)
+        runs.scheduled_monthly_run(spark, odd_dir, mart.root, candidates=quick_candidates)
+    train_and_publish(mart, mart.read(datamart.SILVER).where("tenure > 3"), {"other": quick_candidates["stump"]})
+    summary = runs.scheduled_monthly_run(spark, odd_dir, mart.root, candidates=quick_candidates)
+    assert_same_rows(summary.collect(), runs.run_summary(undisturbed, RUN_ID).collect())
+    assert_same_rows(*(RunArchive(each).read(RUN_ID, "predictions").collect() for each in (mart, undisturbed)))
+    assert (model_store(mart).versions(), model_store(mart).deployed_version()) == ([1, 2], 1)
+
+
+def test_a_finished_run_is_approved_from_the_raw_tables_and_its_own_outputs(spark, odd_dir, tmp_path, undisturbed):
+    for source in RAW_FEEDS.values():
+        write_source(tmp_path, source, read_rows(odd_dir, source))
+    outputs = undisturbed.stamp(datamart.SILVER, datamart.MODEL_METADATA, datamart.PREDICTIONS)
+    evidence = stored_run_approval(spark, str(tmp_path), undisturbed.root).collect()
+    section = {name: {r.subject: r for r in evidence if r.section == name} for name, *_ in evidence}
+    holdout_rows = math.ceil(undisturbed.read(datamart.SILVER).count() / 4)
+    assert section["metrics"].keys() == {"stump", "boosted", "deployed"} and len(evidence) == 3 + 3 + 44 + 1
+    assert all(r[2:4] == (holdout_rows, pytest.approx(r.measured_auc)) for r in section["metrics"].values())
+    assert section["metrics"]["deployed"].recorded_auc == max(r.recorded_auc for r in section["metrics"].values())
+    late = Counter(row[5] for row in run_sql(POINT_IN_TIME_LEAKAGE_AUDIT, odd_dir)[1])
+    assert {name: row.item_count for name, row in section["leakage"].items()} == late
+    missing = {name: cells for name, _, cells, *_ in run_sql(SILVER_FEATURE_SUMMARY, odd_dir)[1]}
+    assert all(row[2:] == (missing[name], None, None) for name, row in section["features"].items())
+    assert ("rollback", "earlier_versions", 0, None, None) in evidence
+    assert "There is no rollback model." in Path(undisturbed.path(f"reports/run_approval/{RUN_ID}.txt")).read_text()
+
+    report = approval.model_approval_report(spark, str(tmp_path), undisturbed.root).collect()
+    assert {row.item for row in report if row.section == "candidates"} == {"stump", "boosted"}
+    assert {row.section for row in report} == set(approval.SECTIONS)
+    views = stored_dashboard(spark, str(tmp_path), undisturbed.root).groupBy("view_name").count()
+    assert dict(views.collect()) == {"kpis": 6, "sample": 20, "comparison": 2 * 3, "trends": 7 * 4}
+    assert len(datamart_csv_export(spark, str(tmp_path), undisturbed.root).first()) == 60
+    assert undisturbed.stamp(datamart.SILVER, datamart.MODEL_METADATA, datamart.PREDICTIONS) == outputs
+
+
+def test_a_rollback_reproduces_the_earlier_scores_and_keeps_the_replaced_model(spark, odd_dir, mart, quick_candidates):
+    options = {"candidates": quick_candidates, "first_model_end": date(2025, 7, 1)}
+    rows = retraining.model_rollback(spark, odd_dir, mart.root, **options).collect()
+    assert len(rows) == mart.read(datamart.SILVER).count() and {row.model_version for row in rows} == {1}
+    assert all(row.earlier_score == row[SCORE] != row.replaced_score for row in rows)
+    assert sorted(row[SCORE] for row in mart.read(datamart.PREDICTIONS).collect()) == sorted(row[SCORE] for row in rows)
+
+    store = model_store(mart)
+    stored_files = sorted(Path(store.path).rglob("*"))
+    store.deploy(1)
+    with pytest.raises(EmptyStoreError):
+        retraining.roll_back(spark, mart.root, 3)
+    assert sorted(Path(store.path).rglob("*")) == stored_files and store.load(2).name in quick_candidates
+    assert store.publish(store.load(2), {}) == store.deployed_version() == 3
 
 
 def test_retraining_promotes_once_and_only_when_required(spark, sample_dir, mart, monkeypatch, quick_candidates):
@@ -112,13 +181,20 @@ def test_retraining_promotes_once_and_only_when_required(spark, sample_dir, mart
     promoted = versions(policy=always).collect()
     assert [(row.model_version, row.store_state) for row in promoted] == [(1, "rollback"), (2, "current")]
     assert promoted[1].silver_rows == mart.read(datamart.SILVER).count() > first.silver_rows
-    assert versions(policy=always).collect() == promoted
     assert [row.decision for row in mart.read(datamart.DECISION_LOG).collect()] == ["retraining_required"]
+    assert versions(policy=always, run_time=NEXT_MONTH).collect() == promoted
 
     cli.main(["rollback", "--root", mart.root, "--version", "1"])
     assert model_store(mart).load().name == mart.read_metadata().first().best_model == "logistic_regression"
 
 
+def test_a_scheduled_run_of_the_same_time_does_not_suppress_a_retraining(spark, odd_dir, mart, quick_candidates):
+    stump = {"stump": quick_candidates["stump"]}
+    train_and_publish(mart, silver_training_table(spark, odd_dir), stump, run_id=RUN_ID)
+    versions = retraining.triggered_retraining(spark, odd_dir, mart.root, policy=Policy(max_psi=-1), candidates=stump)
+    assert [row.model_version for row in versions.collect()] == [1, 2]
+
+
 def test_the_replay_follows_the_policy_and_resumes_after_a_stop(spark, sample_dir, mart, monkeypatch):
     publications = iter([ModelStore.publish, stop])
     with monkeypatch.context() as patch, pytest.raises(Stop):
