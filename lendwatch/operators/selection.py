@@ -41,29 +41,45 @@ def champions(holdout: DataFrame) -> DataFrame:
     )
 
 
-def decision_swaps(holdout: DataFrame, cut_off: float = DEFAULT_CUT_OFF) -> DataFrame:
-    """Per run and challenger: the loans that only it or only the champion flags, and their defaults."""
+def beside_the_champion(holdout: DataFrame) -> DataFrame:
+    """One row per run, ``challenger`` and loan that it scored, with the loan's label and both models' scores.
+
+    A loan counts with each model's highest score and the greatest label of either; ``champion_score`` is null
+    if the champion did not score it. Runs without a champion are left out.
+    """
     rated = holdout.where(is_rated())
     winners = champions(rated).where(F.col(SELECTION_METRIC).isNotNull())
     champion = Lookup(winners.select("run_id", F.col("best_model").alias("champion")), ["run_id"])
-    verdicts = champion.attach(
-        rated.groupBy("run_id", "model_name", "loan_id").agg(
-            (F.max(SCORE) >= cut_off).alias("flagged"), (F.max(LABEL) == 1).alias("defaulted")
-        )
-    )
+    loans = rated.groupBy("run_id", "model_name", "loan_id").agg(F.max(SCORE).alias(SCORE), F.max(LABEL).alias(LABEL))
     # After the aggregate a loan has one row per candidate, so this window stays tiny.
     is_champion = F.col("model_name") == F.col("champion")
-    champion_verdict = F.max(F.when(is_champion, F.struct("flagged", "defaulted")))
-    paired = verdicts.withColumn("rival", champion_verdict.over(Window.partitionBy("run_id", "loan_id")))
+    rival = F.max(F.when(is_champion, F.struct(SCORE, LABEL))).over(Window.partitionBy("run_id", "loan_id"))
+    return (
+        champion.attach(loans)
+        .withColumn("rival", rival)
+        .where(~is_champion)
+        .select(
+            "run_id",
+            F.col("model_name").alias("challenger"),
+            "champion",
+            "loan_id",
+            F.greatest(LABEL, f"rival.{LABEL}").alias(LABEL),
+            F.col(f"rival.{SCORE}").alias("champion_score"),
+            F.col(SCORE).alias("challenger_score"),
+        )
+    )
+
 
-    champion_only = F.col("rival.flagged") & ~F.col("flagged")
-    challenger_only = F.col("flagged") & ~F.col("rival.flagged")
-    defaulted = F.col("defaulted") | F.col("rival.defaulted")
+def decision_swaps(holdout: DataFrame, cut_off: float = DEFAULT_CUT_OFF) -> DataFrame:
+    """Per run and challenger: the loans that only it or only the champion flags, and their defaults."""
+    by_champion, by_challenger = F.col("champion_score") >= cut_off, F.col("challenger_score") >= cut_off
+    champion_only, challenger_only = by_champion & ~by_challenger, by_challenger & ~by_champion
+    defaulted = F.col(LABEL) == 1
     return (
-        paired.where(~is_champion)
-        .groupBy("run_id", F.col("model_name").alias("challenger"), "champion")
+        beside_the_champion(holdout)
+        .groupBy("run_id", "challenger", "champion")
         .agg(
-            F.count("rival").alias("shared_loans"),
+            F.count("champion_score").alias("shared_loans"),
             F.count_if(champion_only).alias("champion_only"),
             F.count_if(challenger_only).alias("challenger_only"),
             F.count_if(champion_only & defaulted).alias("champion_only_defaults"),

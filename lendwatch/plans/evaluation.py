@@ -1,12 +1,18 @@
 """How well the deployed model and the candidates of each run separate defaults."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendwatch.columns import MONTH
+from lendwatch.columns import LABEL, MONTH, SCORE
 from lendwatch.functions.values import month_name
+from lendwatch.models.calibration import calibrated, fit_calibration, probability_or_null
 from lendwatch.operators import metrics, selection
 from lendwatch.operators.monitoring import COHORT, in_cohorts
 from lendwatch.operators.runs import changes_between_runs
+from lendwatch.operators.significance import lead_significance
+from lendwatch.plans.defaults import TRAINING_END
 from lendwatch.sources import datamart
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.schemas import ARCHIVED_SCORES, HOLDOUT_SCORES, LOAN_SCORES
@@ -14,6 +20,7 @@ from lendwatch.sources.tables import read_source
 
 METRICS_BY_RUN = "gold/training_metrics_by_run"
 METADATA_BY_RUN = "gold/model_metadata_by_run"
+CALIBRATION = "calibration"
 
 
 def candidate_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -35,6 +42,23 @@ def champion_challenger_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.decision_swaps(read_source(spark, data_dir, HOLDOUT_SCORES))
 
 
+def champion_lead_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's champion really beats the other candidates, or leads only within sampling error."""
+    return lead_significance(read_source(spark, data_dir, HOLDOUT_SCORES))
+
+
+def score_recalibration(
+    spark: SparkSession, data_dir: str, root: str | None = None, training_end: date = TRAINING_END
+) -> DataFrame:
+    """Every score as a default probability, by a mapping learned from earlier loans and kept for other tables."""
+    scores = read_source(spark, data_dir, LOAN_SCORES)
+    calibration = fit_calibration(scores.where(F.col("loan_start_date") < training_end))
+    if calibration:
+        calibration.write().overwrite().save(Datamart.at(spark, root).path(CALIBRATION))
+    loans = scores.select("loan_id", "loan_start_date", LABEL, probability_or_null().alias(SCORE))
+    return calibrated(loans, calibration)
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's confusion matrix at every whole-percent cut-off, to choose an operating point."""
     return metrics.confusion_by_cut_off(read_source(spark, data_dir, HOLDOUT_SCORES), ["run_id", "model_name"])

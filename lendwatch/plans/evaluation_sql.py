@@ -33,6 +33,33 @@ CHAMPION_CHALLENGER_SWAPS = f"""
     LEFT JOIN verdicts b ON b.run_id = a.run_id AND b.model_name = w.model_name AND b.loan_id = a.loan_id
     GROUP BY 1, 2, 3"""
 
+
+def _wins(score: str) -> str:
+    """How many loans of the other class score lower: a loan's mid-rank among all less that within its class."""
+    overall, own = (f"(PARTITION BY run_id, challenger{within} ORDER BY {score})" for within in ("", ", y"))
+    return f"(rank() OVER {overall} + count(*) OVER {overall} - rank() OVER {own} - count(*) OVER {own}) / 2"
+
+
+CHAMPION_LEAD_SIGNIFICANCE = f"""
+    WITH best AS (SELECT run_id, model_name, loan_id, max(x) AS x, max(y) AS y FROM {_RATED_HOLDOUT} GROUP BY ALL),
+    contests AS (
+        SELECT DISTINCT b.run_id, b.model_name AS challenger, w.model_name AS champion
+        FROM best b JOIN {RANKED_CANDIDATES} w
+            ON w.run_id = b.run_id AND w.model_rank = 1 AND w.roc_auc IS NOT NULL AND w.model_name <> b.model_name),
+    shared AS (
+        SELECT c.run_id, challenger, greatest(a.y, b.y) AS y, a.x AS ours, b.x AS theirs
+        FROM contests c JOIN best a ON a.run_id = c.run_id AND a.model_name = champion
+        JOIN best b ON b.run_id = c.run_id AND b.model_name = challenger AND b.loan_id = a.loan_id),
+    placed AS (SELECT run_id, challenger, y, {_wins("ours")} AS a, {_wins("theirs")} AS b FROM shared)
+    SELECT *, coalesce(champion_auc - challenger_auc > 1.96 * std_error, false) AS significant
+    FROM (
+        SELECT run_id, challenger, champion, count(*) FILTER (y = 1) AS positives, count(*) FILTER (y = 0) AS negatives,
+            avg(a) FILTER (y = 1) / nullif(negatives, 0) AS champion_auc,
+            avg(b) FILTER (y = 1) / nullif(negatives, 0) AS challenger_auc,
+            sqrt(var_samp(a - b) FILTER (y = 1) / nullif(negatives * negatives * positives, 0)
+                + var_samp(a - b) FILTER (y = 0) / nullif(positives * positives * negatives, 0)) AS std_error
+        FROM contests LEFT JOIN placed USING (run_id, challenger) GROUP BY 1, 2, 3)"""
+
 THRESHOLD_SWEEP = f"""
     SELECT run_id, model_name, pct::INTEGER AS threshold_pct,
         count(*) FILTER (x >= pct / 100 AND y = 1) AS true_positives,

@@ -42,6 +42,7 @@ STATEMENTS = {
     dashboard.dashboard_model_comparison: dashboard_sql.DASHBOARD_MODEL_COMPARISON,
     dashboard.dashboard_monitoring_trends: dashboard_sql.DASHBOARD_MONITORING_TRENDS,
     dashboard.prediction_sample: dashboard_sql.PREDICTION_SAMPLE,
+    dashboard.stored_dashboard: dashboard_sql.STORED_DASHBOARD,
     drift.application_feature_drift: drift_sql.APPLICATION_FEATURE_DRIFT,
     drift.baseline_score_breaks: drift_sql.BASELINE_SCORE_BREAKS,
     drift.categorical_feature_drift: drift_sql.CATEGORICAL_FEATURE_DRIFT,
@@ -51,12 +52,14 @@ STATEMENTS = {
     drift.score_bin_shares: drift_sql.SCORE_BIN_SHARES,
     evaluation.candidate_metrics: evaluation_sql.CANDIDATE_METRICS,
     evaluation.champion_challenger_swaps: evaluation_sql.CHAMPION_CHALLENGER_SWAPS,
+    evaluation.champion_lead_significance: evaluation_sql.CHAMPION_LEAD_SIGNIFICANCE,
     evaluation.champion_metadata: evaluation_sql.CHAMPION_METADATA,
     evaluation.overall_score_metrics: evaluation_sql.OVERALL_SCORE_METRICS,
     evaluation.roc_pr_curve: evaluation_sql.ROC_PR_CURVE,
     evaluation.run_prediction_changes: evaluation_sql.RUN_PREDICTION_CHANGES,
     evaluation.score_decile_calibration: evaluation_sql.SCORE_DECILE_CALIBRATION,
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
+    export.datamart_csv_export: export_sql.DATAMART_CSV_EXPORT,
     export.gold_predictions_export: export_sql.GOLD_PREDICTIONS_EXPORT,
     governance.auc_degradation: governance_sql.AUC_DEGRADATION,
     governance.consecutive_breach: governance_sql.CONSECUTIVE_BREACH,
