@@ -3,12 +3,15 @@
 import argparse
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from lendwatch.plans import approval, dashboard, export, retraining, runs, scoring
+from lendwatch.plans import approval, dashboard, export, incremental_scoring, retraining, run_approval, runs, scoring
+from lendwatch.plans.silver import silver_training_table
 from lendwatch.session import build_session
+from lendwatch.sources.datamart import SCRATCH
+from lendwatch.sources.tables import Inputs
 from lendwatch.streaming import applications, ledger, scores
 from lendwatch.streaming.runner import CATCH_UP, Pace
 
@@ -35,21 +38,35 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(job=job)
         if reads_data:
             options.add_argument("--data", dest="data_dir", required=True, help="folder of the input tables")
+            options.add_argument(
+                "--source",
+                nargs=2,
+                action="append",
+                default=[],
+                metavar=("NAME", "PATH"),
+                help="a source that lies elsewhere or under another name; may be repeated",
+            )
+            options.add_argument("--id-type", choices=("string", "bigint"), help="the type of loan and customer ids")
         options.add_argument("--root", required=True, help="folder of the tables, models and reports")
         return options
 
     command("run", runs.raw_to_monitoring_run)
     monthly = command("monthly", runs.scheduled_monthly_run)
     monthly.add_argument("--allow-fallback", action="store_true", help="go on if monitoring fails")
-    for timed in (monthly, command("retrain", retraining.triggered_retraining)):
+    update = command("update", incremental_scoring.incremental_scoring_run)
+    update.add_argument("--since", dest="delivery_start", type=date.fromisoformat, required=True, help="arrival day")
+    for timed in (monthly, update, command("retrain", retraining.triggered_retraining)):
         timed.add_argument(
             "--run-time",
             type=datetime.fromisoformat,
             default=datetime.now(UTC),
             help="ISO time that names the run, by default now; give the same one again to resume",
         )
+    command("silver", silver_training_table)
     command("score", scoring.application_scoring)
     command("approval", approval.model_approval_report)
+    verify = command("verify", run_approval.approval_evidence)
+    verify.add_argument("--run-time", type=datetime.fromisoformat, required=True, help="ISO time that names the run")
     command("dashboard", dashboard.stored_views, reads_data=False)
     command("export", export.export_stored_tables, reads_data=False)
     command("rollback", retraining.roll_back, reads_data=False).add_argument("--version", type=int, required=True)
@@ -70,6 +87,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lendwatch").setLevel(logging.INFO)
     job, spark = options.pop("job"), build_session(options.pop("master"))
+    if "data_dir" in options:
+        options["data_dir"] = Inputs(options["data_dir"], dict(options.pop("source")), options.pop("id_type"))
+    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{options['root']}/{SCRATCH}")
     _show(job(spark, **options))
 
 
