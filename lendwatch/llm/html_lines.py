@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # Element names of the HTML standard, by how they affect text.
@@ -48,10 +49,13 @@ class Page(NamedTuple):
 
 
 class _Context(NamedTuple):
+    """What is open around some text. ``furniture`` numbers the innermost such element, and is zero outside all."""
+
     tag: str = ""
     block: str = ""
     unseen: bool = False
-    furniture: bool = False
+    furniture: int = 0
+    furniture_around_article: int = 0
     link: bool = False
     in_main: bool = False
     in_article: bool = False
@@ -73,7 +77,7 @@ def read_page(html: str) -> Page:
     parser = _BlockParser()
     parser.feed(html)
     parser.close()
-    blocks = parser.blocks
+    blocks = _unwrapped(parser.blocks)
     content = [block for block in blocks if not block.context.furniture]
     scope = next((scope for scope in ("in_article", "in_main") if _holds_the_article(content, scope)), None)
     headings = [block.text for block in blocks if block.context.block == "h1"]
@@ -81,6 +85,21 @@ def read_page(html: str) -> Page:
     return Page(" ".join([*parser.title, *headings]), [block.text for block in blocks], roles)
 
 
+def _unwrapped(blocks: list[_Block]) -> list[_Block]:
+    """A form or a "sidebar-left" that itself holds the heading and most of the text wraps the page instead."""
+    sizes: Counter[int] = Counter()
+    for block in blocks:
+        sizes[block.context.furniture] += len(block.text)
+    headed = (block.context.furniture for block in blocks if block.context.block == "h1")
+    wrapper = next((element for element in headed if 2 * sizes[element] > sizes.total()), 0)
+    if not wrapper:
+        return blocks
+    return [
+        block._replace(context=block.context._replace(furniture=0)) if block.context.furniture == wrapper else block
+        for block in blocks
+    ]
+
+
 def _holds_the_article(content: list[_Block], scope: str) -> bool:
     inside = [block for block in content if getattr(block.context, scope)]
     has_heading = any(block.context.block == "h1" for block in inside)
@@ -114,6 +133,7 @@ class _BlockParser(HTMLParser):
         self._open: Counter[str] = Counter()
         self._runs: list[tuple[str, _Context]] = []
         self._after_break = False
+        self._furniture_numbers = count(1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or (tag == "br" and self._after_break):
@@ -156,14 +176,22 @@ class _BlockParser(HTMLParser):
         outer = self._stack[-1]
         is_main = tag == "main" or attributes.get("role") == "main"
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        # An article's own header holds its heading, and the names of the outermost elements describe the page.
-        exempt = tag in ("html", "body") or (tag == "header" and outer.in_article)
-        furniture = not exempt and (tag in _FURNITURE or (bool(attributes) and _is_named_furniture(attributes)))
+        # The attributes of the outermost elements describe the page as a whole.
+        outermost = tag in ("html", "body")
+        if is_main or outermost:
+            furniture = 0
+        elif tag == "h1" and outer.in_article:
+            furniture = outer.furniture_around_article
+        elif tag in _FURNITURE or (attributes and _is_named_furniture(attributes)):
+            furniture = next(self._furniture_numbers)
+        else:
+            furniture = outer.furniture
         return _Context(
             tag=tag,
             block=tag if tag in _BLOCKS else outer.block,
-            unseen=outer.unseen or tag in _UNSEEN or (hidden and not exempt),
-            furniture=(outer.furniture or furniture) and not is_main,
+            unseen=outer.unseen or tag in _UNSEEN or (hidden and not outermost),
+            furniture=furniture,
+            furniture_around_article=furniture if tag == "article" else outer.furniture_around_article,
             link=outer.link or (tag == "a" and "href" in attributes),
             in_main=outer.in_main or is_main,
             in_article=outer.in_article or tag == "article",

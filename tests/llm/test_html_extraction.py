@@ -55,8 +55,10 @@ def test_any_markup_can_be_read(pieces):
         ('<script>var t="</p>";</script><style>p{}</style><!-- x --><p hidden>y<p>z', ["z"]),
         ('<p class="ad">buy<p>kept<form><label>name</label></form><ul><li><a href="/">home</a></ul>', ["kept"]),
         ('<div id="cookieNotice">ok?</div><div class="has-sidebar"><aside>s</aside><p>kept</p></div>', ["kept"]),
-        ('<p>teaser<article><header><h1>T</h1></header><p>x<div class="comments"><p>hi</div></article>', ["T", "x"]),
+        ('<p>teaser<article><header><h1>T</h1>by</header><p>x<div id="comments"><p>hi</div></article>', ["T", "x"]),
         ("<form><nav>menu</nav><main><p>kept <button>share</button></p></main></form>", ["kept"]),
+        ('<div class="sidebar-left"><nav>menu</nav><h1>T</h1><p>the story</div>', ["T", "the story"]),
+        ('<div class="header"><h1>Site</h1></div><p>the story', ["the story"]),
     ],
 )
 def test_markup_alone_removes_what_it_names(markup, lines):
