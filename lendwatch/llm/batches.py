@@ -20,8 +20,8 @@ from lendwatch.sources import files
 from lendwatch.sources.scratch import scratch_folder
 
 SLICE_BYTES = 2 << 20
-SLICE_ROWS = 4096
 
+_LEAST_BYTES_PER_ROW = 512
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -30,33 +30,41 @@ def valid_text(column: str) -> Column:
     return F.make_valid_utf8(text_of(column))
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
+def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of rows that keep a task's working memory small. A longer value gets a slice to itself, whole."""
     ends = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(ends):
-        fitting = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + SLICE_BYTES, side="right"))
-        stop = min(max(fitting, start + 1), start + SLICE_ROWS)
+        fitting = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + max_bytes, side="right"))
+        stop = min(max(fitting, start + 1), start + max(max_bytes // _LEAST_BYTES_PER_ROW, 1))
         yield slice(start, stop)
         start = stop
 
 
 def map_slices(
-    rows: DataFrame, column: str, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
+    rows: DataFrame,
+    column: str,
+    convert: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType | str,
+    max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Convert the rows slice by slice; ``column`` is the one that makes them large and has no nulls."""
     supply_package(rows.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch[column]):
+            for part in slices(batch[column], max_bytes):
                 yield convert(batch[part])
 
     return rows.mapInArrow(run, schema)
 
 
 def replace_column(
-    rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence[pa.Array]], results: str
+    rows: DataFrame,
+    column: str,
+    compute: Callable[[pa.Array], Sequence[pa.Array]],
+    results: str,
+    max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Swap a text or binary column for the columns computed from it, which ``results`` declares."""
     schema = StructType([*rows.drop(column).schema, *StructType.fromDDL(results)])
@@ -65,7 +73,7 @@ def replace_column(
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch([*batch.drop_columns(column).columns, *compute(batch[column])], names)
 
-    return map_slices(rows, column, convert, schema)
+    return map_slices(rows, column, convert, schema, max_bytes)
 
 
 def supply_package(spark: SparkSession) -> None:

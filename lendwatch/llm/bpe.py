@@ -5,32 +5,35 @@ integers. ``id_array`` shows them as an ordinary array.
 """
 
 import base64
-import struct
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.llm.batches import replace_column, valid_text
-from lendwatch.llm.rank_queue import RankQueue, merge_bytes
+from lendwatch.llm.rank_queue import Merges, merge_pieces
 
 # The customary pre-tokeniser of byte-level vocabularies: contractions, letters, numbers, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_BYTES = 4
 MAX_VOCABULARY_BYTES = 64 << 20
 
-_REMEMBERED_PIECES = 400_000
-_LONGEST_REMEMBERED_PIECE = 40
+# The queue's cost per rank is paid once per slice, so slices are larger than elsewhere.
+_SLICE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A vocabulary, in which a token's merge rank is also its id, and the pattern that cuts text into pieces."""
+    """A vocabulary, in which a token's merge rank is also its id, and the pattern that cuts text into pieces.
+
+    Like the published patterns, it must match every character and never add a blank to a visible one before it.
+    """
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN
@@ -47,47 +50,59 @@ class Tokenizer:
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text. Strings that look like special tokens are ordinary text."""
-        return b"".join(map(self._pieces.__getitem__, regex.findall(self.pattern, text)))
-
-    def decode(self, packed: bytes) -> bytes | None:
-        """The bytes that packed ids stand for; None if they are cut short or one is not in the vocabulary."""
-        try:
-            return b"".join(map(self._tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
-        except (KeyError, ValueError):
-            return None
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text. Strings that look like special tokens are ordinary text.
+
+        Each distinct stretch between blanks is cut into pieces once, and each distinct piece is merged once.
+        """
+        data, offsets = _bytes_of(texts)
+        is_cut = _before_blanks(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        stretches = _binaries(data, cuts).dictionary_encode()
+        pieces, first_of_stretch = self._cut_into_pieces(stretches.dictionary)
+        by_stretch = _joined(self._encode_pieces(pieces.dictionary).take(pieces.indices), first_of_stretch)
+        return _joined(by_stretch.take(stretches.indices), cuts.searchsorted(offsets))
+
+    def decode(self, packed: pa.Array) -> pa.Array:
+        """The bytes that each row of packed ids stands for; null if it is cut short or has an unknown id."""
+        whole = pc.binary_length(packed).to_numpy() % ID_BYTES == 0
+        data, offsets = _bytes_of(packed if whole.all() else pc.if_else(whole, packed, b""))
+        tokens, firsts = self._tokens.take(np.minimum(data.view("<u4"), len(self._tokens) - 1)), offsets // ID_BYTES
+        unknown = pc.indices_nonzero(tokens.is_null()).to_numpy()
+        return pc.if_else(whole & (np.diff(unknown.searchsorted(firsts)) == 0), _joined(tokens, firsts), None)
 
     def __reduce__(self) -> tuple:
-        """Travel without the caches."""
+        """Travel without the derived tables."""
         return Tokenizer, (self.ranks, self.pattern)
 
-    @cached_property
-    def _pieces(self) -> "_EncodedPieces":
-        return _EncodedPieces(self.ranks)
+    def _cut_into_pieces(self, stretches: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All pieces, and each stretch's first. Stretches that cannot run into each other are matched in one go."""
+        data, offsets = _bytes_of(stretches)
+        runs = _binaries(data, offsets[~_before_blanks(data)[offsets]]).view(pa.string()).to_pylist()
+        find = regex.compile(self.pattern).findall
+        pieces = pa.array([piece for run in runs for piece in find(run, concurrent=False)], pa.binary())
+        matched, piece_offsets = _bytes_of(pieces)
+        if len(matched) != len(data):
+            raise ValueError("The split pattern must match every character.")
+        return pieces.dictionary_encode(), piece_offsets.searchsorted(offsets)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """A piece that is a token as a whole is that token, whatever merging would make of it."""
+        ranks = pc.index_in(pieces, self._tokens)
+        as_tokens = _packed(ranks.fill_null(0).to_numpy(), np.arange(len(pieces) + 1))
+        merged = _packed(*merge_pieces(*_bytes_of(pieces.filter(ranks.is_null())), self._merges))
+        return pc.replace_with_mask(as_tokens, ranks.is_null(), merged)
 
     @cached_property
-    def _tokens(self) -> dict[int, bytes]:
-        return {rank: token for token, rank in self.ranks.items()}
+    def _merges(self) -> Merges:
+        return Merges(self.ranks)
 
-
-class _EncodedPieces(dict[str, bytes]):
-    """Packed ids by piece, merged on first sight. It starts afresh when full, which bounds its memory."""
-
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
-        self._ranks = ranks
-        self._queue = RankQueue(max(ranks.values()) + 1)
-
-    def __missing__(self, piece: str) -> bytes:
-        raw = piece.encode()
-        ids = [self._ranks[raw]] if raw in self._ranks else merge_bytes(raw, self._ranks, self._queue)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(raw) <= _LONGEST_REMEMBERED_PIECE:
-            if len(self) >= _REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        """The tokens by id, with null for unused ids and at the end."""
+        by_id = {rank: token for token, rank in self.ranks.items()}
+        return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
 
 
 def encode_documents(
@@ -102,11 +117,12 @@ def encode_documents(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        ids = pa.array(map(shared.value.encode, texts.to_pylist()), pa.binary())
-        return [ids, _decoded(ids, shared.value)] if round_trip else [ids]
+        ids = shared.value.encode(texts)
+        return [ids, shared.value.decode(ids)] if round_trip else [ids]
 
     texts = docs.select(F.col(id_col).alias("id"), valid_text(text_col).alias("text"))
-    encoded = replace_column(texts, "text", encode, "token_ids binary" + (", decoded binary" if round_trip else ""))
+    results = "token_ids binary, decoded binary" if round_trip else "token_ids binary"
+    encoded = replace_column(texts, "text", encode, results, _SLICE_BYTES)
     n_tokens = (F.length("token_ids") / ID_BYTES).cast("bigint")
     return encoded.withColumn("n_tokens", n_tokens).withColumnRenamed("id", id_col)
 
@@ -120,7 +136,7 @@ def decode_documents(
     """
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
     ids = encoded.select(F.col(id_col).alias("id"), F.coalesce(ids_col, F.lit(b"")).alias("ids"))
-    decoded = replace_column(ids, "ids", lambda packed: [_decoded(packed, shared.value)], "decoded binary")
+    decoded = replace_column(ids, "ids", lambda packed: [shared.value.decode(packed)], "decoded binary")
     return decoded.withColumnRenamed("id", id_col)
 
 
@@ -130,5 +146,31 @@ def id_array(packed: Column) -> Column:
     return F.transform(F.regexp_extract_all(big_endian, F.lit(".{8}"), 0), lambda one: F.conv(one, 16, 10).cast("int"))
 
 
-def _decoded(ids: pa.Array, tokenizer: Tokenizer) -> pa.Array:
-    return pa.array(map(tokenizer.decode, ids.to_pylist()), pa.binary())
+def _before_blanks(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether a blank follows a visible ASCII character there. No piece reaches across those."""
+    found = np.zeros(len(data) + 1, bool)
+    found[1:-1] = (data[1:] == ord(" ")) & (data[:-1].view(np.int8) > ord(" "))
+    return found
+
+
+def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts or binaries end to end, and the offsets at which they begin and end."""
+    values = values.cast(pa.binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return _binaries(ids.astype("<u4").view(np.uint8), offsets * ID_BYTES)
+
+
+def _joined(values: pa.Array, firsts: np.ndarray | pa.Array) -> pa.Array:
+    """Concatenate the runs of values that begin at ``firsts``, without copying them."""
+    data, offsets = _bytes_of(values)
+    return _binaries(data, offsets[np.asarray(firsts)])

@@ -1,11 +1,15 @@
 """Byte-pair merging driven by a bucket queue with a hierarchical bitmap.
 
-Finding the next merge takes a few word operations however long the piece is, so a pre-token of a million
-bytes costs about as much per byte as an ordinary word.
+All pieces of a batch lie in one linked list and share one queue. Finding the next rank takes a few word
+operations, and its whole bucket is merged in one vectorised step, so a pre-token of a million bytes costs no
+more per byte than an ordinary word.
 """
 
 from collections.abc import Iterator, Mapping
-from heapq import heappop, heappush
+
+import numpy as np
+
+_NO_RANK = np.iinfo(np.int32).max
 
 
 class RankQueue:
@@ -16,74 +20,138 @@ class RankQueue:
     """
 
     def __init__(self, ranks: int) -> None:
-        self._buckets: dict[int, list[int]] = {}
+        self._buckets: dict[int, list[np.ndarray]] = {}
         self._leaves = [0] * ((ranks >> 6) + 1)
         self._branches = [0] * ((ranks >> 12) + 1)
         self._root = 0
 
-    def push(self, rank: int, position: int) -> None:
+    def push(self, rank: int, positions: np.ndarray) -> None:
         if rank in self._buckets:
-            heappush(self._buckets[rank], position)
+            self._buckets[rank].append(positions)
             return
-        self._buckets[rank] = [position]
+        self._buckets[rank] = [positions]
         self._leaves[rank >> 6] |= 1 << (rank & 63)
         self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
         self._root |= 1 << (rank >> 12)
 
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out (rank, position), lowest rank and then leftmost first. Entries may be pushed meanwhile."""
-        buckets, leaves, branches = self._buckets, self._leaves, self._branches
-        while root := self._root:
-            # ``word & -word`` isolates the first set bit.
-            root_bit = root & -root
-            branch = root_bit.bit_length() - 1
-            branch_bit = branches[branch] & -branches[branch]
-            leaf = branch << 6 | branch_bit.bit_length() - 1
-            leaf_bit = leaves[leaf] & -leaves[leaf]
-            rank = leaf << 6 | leaf_bit.bit_length() - 1
-            position = heappop(buckets[rank])
-            if not buckets[rank]:
-                del buckets[rank]
-                leaves[leaf] ^= leaf_bit
-                if not leaves[leaf]:
-                    branches[branch] ^= branch_bit
-                    if not branches[branch]:
-                        self._root ^= root_bit
-            yield rank, position
-
-
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
-    """The ranks of the parts left after always merging the adjacent pair of lowest rank, leftmost first.
-
-    Parts form a linked list, each known by its first byte's position. ``offered`` holds the rank of merging
-    a part with its successor; a queue entry that no longer agrees with it is stale and is skipped.
-    The queue must be empty, and is empty again afterwards.
+    def drain(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Take out the buckets, lowest rank first and each in order. More may be pushed meanwhile."""
+        while self._root:
+            branch = _first_set(self._root)
+            leaf = branch << 6 | _first_set(self._branches[branch])
+            rank = leaf << 6 | _first_set(self._leaves[leaf])
+            self._leaves[leaf] ^= 1 << (rank & 63)
+            if not self._leaves[leaf]:
+                self._branches[branch] ^= 1 << (leaf & 63)
+                if not self._branches[branch]:
+                    self._root ^= 1 << branch
+            positions = np.concatenate(self._buckets.pop(rank))
+            positions.sort()
+            yield rank, positions
+
+
+class Merges:
+    """A vocabulary as the rank of each single byte, and of each pair of tokens that makes another."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        self.ranks = max(ranks.values()) + 1
+        self.of_byte = np.array([ranks[bytes([byte])] for byte in range(256)])
+        pairs = sorted(
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        )
+        self._pairs, self._merged = np.array([*pairs, (np.iinfo(np.int64).max, _NO_RANK)]).T.copy()
+
+    def of_pairs(self, left: np.ndarray | int, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        found = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[found] == pairs, self._merged[found], _NO_RANK)
+
+
+def merge_pieces(data: np.ndarray, offsets: np.ndarray, merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """The ids, and their offsets, of non-empty pieces of bytes.
+
+    In each piece the adjacent pair of lowest rank is merged, leftmost first, until none is left.
     """
-    size, rank_of, push = len(piece), ranks.get, queue.push
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    offered = [*(rank_of(piece[start : start + 2]) for start in range(size - 1)), None]
-    for start, rank in enumerate(offered):
-        if rank is not None:
-            push(rank, start)
-
-    for rank, start in queue.drain():
-        if offered[start] != rank:
-            continue
-        absorbed = following[start]
-        end = following[start] = following[absorbed]
-        preceding[end] = start
-        offered[absorbed] = None
-        offered[start] = onward = rank_of(piece[start : following[end]]) if end < size else None
-        if onward is not None:
-            push(onward, start)
-        if start:
-            before = preceding[start]
-            offered[before] = backward = rank_of(piece[before:end])
-            if backward is not None:
-                push(backward, before)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
+    parts = _Parts(data, offsets, merges)
+    if not parts.merge_all(whole_buckets=True):
+        parts = _Parts(data, offsets, merges)
+        parts.merge_all(whole_buckets=False)
+    left = np.flatnonzero(parts.ids >= 0)
+    return parts.ids[left], left.searchsorted(offsets)
+
+
+class _Parts:
+    """A linked list of parts, each known by its first byte's position. One extra position ends every piece.
+
+    ``_offered`` holds the rank of merging a part with its successor; a queue entry that no longer agrees with
+    it is stale and is skipped.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, merges: Merges) -> None:
+        end = len(data)
+        self.ids = np.append(merges.of_byte[data], -1)
+        self._offsets, self._merges, self._queue = offsets, merges, RankQueue(merges.ranks)
+        self._following, self._preceding = np.arange(1, end + 2), np.arange(-1, end)
+        self._following[offsets - 1] = self._preceding[offsets] = end
+        self._offered = np.full(end + 1, _NO_RANK, np.int32)
+        for positions in np.array_split(np.arange(end), end // 500_000 + 1):
+            self._offer(positions)
+
+    def merge_all(self, whole_buckets: bool) -> bool:
+        """Drain the queue, by whole buckets or by one position per piece at a time.
+
+        Whole buckets are right as long as no merge offers a lower rank than its own, which holds for trained
+        vocabularies. If one does, the work is abandoned and the result is False.
+        """
+        ids, following, preceding, offered = self.ids, self._following, self._preceding, self._offered
+        for rank, entries in self._queue.drain():
+            starts = entries[offered[entries] == rank]
+            if not len(starts):
+                continue
+            starts = self._without_overlaps(starts) if whole_buckets else self._first_of_each_piece(rank, starts)
+            absorbed = following[starts]
+            ends = following[absorbed]
+            adjacent = ends[:-1] == starts[1:]
+            in_passing = self._merges.of_pairs(rank, ids[starts[1:][adjacent]]).min() if adjacent.any() else rank
+            ids[starts], ids[absorbed], offered[absorbed] = rank, -1, _NO_RANK
+            following[starts], preceding[ends] = ends, starts
+            lowest = self._offer(np.concatenate([starts, preceding[starts[:1]], preceding[starts[1:][~adjacent]]]))
+            if whole_buckets and min(lowest, in_passing) < rank:
+                return False
+        return True
+
+    def _offer(self, positions: np.ndarray) -> int:
+        """Queue the merge of each of these parts with its successor; returns the lowest rank among them."""
+        ranks = self._merges.of_pairs(self.ids[positions], self.ids[self._following[positions]])
+        self._offered[positions] = ranks
+        entries = (ranks << 32 | positions)[ranks != _NO_RANK]
+        if not len(entries):
+            return _NO_RANK
+        entries.sort()
+        ranks, positions = entries >> 32, entries & 0xFFFFFFFF
+        firsts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
+        for rank, first, stop in zip(ranks[firsts].tolist(), firsts, [*firsts[1:], None], strict=True):
+            self._queue.push(rank, positions[first:stop])
+        return ranks[0]
+
+    def _without_overlaps(self, starts: np.ndarray) -> np.ndarray:
+        """Of a run of overlapping pairs, as in "aaaa", every other one from the left."""
+        overlapping = self._following[starts[:-1]] == starts[1:]
+        if not overlapping.any():
+            return starts
+        places = np.arange(len(starts))
+        run_starts = np.maximum.accumulate(np.where(np.append(False, overlapping), 0, places))
+        return starts[(places - run_starts) % 2 == 0]
+
+    def _first_of_each_piece(self, rank: int, starts: np.ndarray) -> np.ndarray:
+        is_first = np.diff(self._offsets.searchsorted(starts, side="right"), prepend=0) > 0
+        if not is_first.all():
+            self._queue.push(rank, starts[~is_first])
+        return starts[is_first]
+
+
+def _first_set(word: int) -> int:
+    return (word & -word).bit_length() - 1
