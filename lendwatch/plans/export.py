@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendwatch.columns import MONTH
 from lendwatch.operators.monitoring import as_predictions
 from lendwatch.operators.reshape import stack
-from lendwatch.plans.outputs import RUN_OUTPUTS, publish_supplied_scores
+from lendwatch.plans.outputs import publish_supplied_scores
 from lendwatch.plans.silver import silver_training_table
 from lendwatch.session import side_by_side
 from lendwatch.sources import datamart
@@ -35,10 +35,10 @@ def gold_predictions_export(spark: SparkSession, data_dir: str, root: str | None
 def datamart_csv_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the training table, training metrics and monitoring; returns their records as read back.
 
-    A datamart without any of a run's outputs is first filled from the raw and score tables.
+    A datamart without any table to export is first filled from the raw and score tables.
     """
     mart = Datamart.at(spark, root)
-    if not any(map(mart.has, RUN_OUTPUTS)):
+    if not any(map(mart.has, PUBLISHED_NAMES)):
         build = partial(silver_training_table, spark, data_dir, mart.root)
         side_by_side(spark, [build, partial(publish_supplied_scores, mart, data_dir)])
     names = [name for name in PUBLISHED_NAMES if mart.has(name)]

@@ -24,6 +24,7 @@ from lendwatch.policy import DEFAULT_POLICY, Policy
 from lendwatch.sources import datamart, files
 from lendwatch.sources.archive import RunArchive
 from lendwatch.sources.datamart import Datamart, of_run
+from lendwatch.sources.scratch import TableScope
 
 log = logging.getLogger(__name__)
 
@@ -139,6 +140,8 @@ def _finish(mart: Datamart, run_id: str, stages: Mapping[str, _Stage]) -> None:
     for position, (name, stage) in enumerate(stages.items()):
         if marks[position : position + 1] != [f"{name} {mart.stamp(*stage.outputs)}"]:
             log.info("Run %s: %s", run_id, name)
-            stage.work()
+            with TableScope() as intermediates:
+                stage.work()
+            intermediates.discard()
             marks[position:] = [f"{name} {mart.stamp(*stage.outputs)}"]
             mart.write_text(progress, "\n".join(marks))

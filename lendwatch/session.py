@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,5 +45,5 @@ def broadcast_limit(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs at once, so that one fills the cores while another waits for a stage."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

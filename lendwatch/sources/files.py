@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Callable
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -46,13 +47,17 @@ def matching(spark: SparkSession, pattern: str) -> list[Entry]:
     )
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away with the application. An existing path is never adopted."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a new folder that goes away with the application, or when the returned function is called.
+
+    An existing path is never adopted.
+    """
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return lambda: file_system.delete(location, True)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

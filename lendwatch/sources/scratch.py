@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextvars import ContextVar
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,27 @@ from lendwatch.sources import files
 
 _ROOT_SCRATCH = "spark.lendwatch.rootScratch"
 
+_scope: ContextVar["TableScope | None"] = ContextVar("scope", default=None)
+
+
+class TableScope:
+    """Gathers the tables materialized inside its ``with`` block, so that a long job can free them early."""
+
+    def __init__(self) -> None:
+        self.removals: list[Callable[[], object]] = []
+
+    def __enter__(self) -> Self:
+        self._token = _scope.set(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _scope.reset(self._token)
+
+    def discard(self) -> None:
+        """Remove those tables. DataFrames built on them can no longer be computed."""
+        while self.removals:
+            self.removals.pop()()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -38,7 +61,7 @@ def offer_scratch(spark: SparkSession, folder: str) -> None:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under the shared one; it lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/lendwatch-{uuid.uuid4().hex}"
+    folder = _unused_path(spark)
     files.make_temporary_folder(spark, folder)
     return folder
 
@@ -60,11 +83,19 @@ def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def _stored(rows: DataFrame, compression: str) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    folder = _unused_path(spark)
+    removal = files.make_temporary_folder(spark, folder)
+    if scope := _scope.get():
+        scope.removals.append(removal)
+    path = f"{folder}/rows"
     rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path), path
 
 
+def _unused_path(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/lendwatch-{uuid.uuid4().hex}"
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Cut the rows' lineage while keeping their partitions and order, in the shared folder."""
     context = rows.sparkSession.sparkContext

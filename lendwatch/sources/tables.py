@@ -5,6 +5,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lendwatch.functions.parsing import parse_as, present_text
 from lendwatch.operators.reshape import content_digest
+from lendwatch.session import side_by_side
 from lendwatch.sources import csv_files, files
 from lendwatch.sources.schemas import CUSTOMER_FEEDS, SOURCES, Source
 from lendwatch.sources.scratch import local_table, materialize
@@ -84,7 +86,8 @@ def read_source_or_empty(spark: SparkSession, data_dir: str | Inputs, source: So
 
 def read_customer_feeds(spark: SparkSession, data_dir: str | Inputs) -> dict[str, DataFrame]:
     """The financials, attributes and clickstream feeds, in the order that their features take."""
-    return {feed: read_source(spark, data_dir, source) for feed, source in CUSTOMER_FEEDS.items()}
+    reads = [partial(read_source, spark, data_dir, source) for source in CUSTOMER_FEEDS.values()]
+    return dict(zip(CUSTOMER_FEEDS, side_by_side(spark, reads), strict=True))
 
 
 def stream_source(

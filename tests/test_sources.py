@@ -8,11 +8,12 @@ from lendwatch import cli
 from lendwatch.plans.export import gold_predictions_export
 from lendwatch.plans.ingest import ledger_csv_ingest
 from lendwatch.plans.validation import prediction_validation, raw_source_validation
+from lendwatch.session import side_by_side
 from lendwatch.sources import datamart, files
 from lendwatch.sources.datamart import Datamart
 from lendwatch.sources.keyed_table import KeyedTable
 from lendwatch.sources.schemas import CSV_LINES, LEDGER
-from lendwatch.sources.scratch import local_table, materialize
+from lendwatch.sources.scratch import TableScope, local_table, materialize
 from lendwatch.sources.tables import MissingColumnError, MissingTableError
 from tests.support import Stop, as_arrow, assert_same_rows, stop, write_source
 
@@ -76,6 +77,22 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path, settings):
     assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_only_the_tables_made_inside_it(spark):
+    with TableScope() as scope:
+        (inside,) = side_by_side(spark, [lambda: materialize(spark.range(3))])
+    outside = materialize(inside)
+    scope.discard()
+    assert not any(files.exists(spark, path) for path in inside.inputFiles()) and outside.count() == 3
+
+
+def test_a_cluster_without_a_checkpoint_folder_uses_the_root(spark, tmp_path, monkeypatch, settings):
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": ""})
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    Datamart.at(spark, str(tmp_path))
+    assert all(f"{tmp_path}/scratch/" in path for path in materialize(spark.range(3)).inputFiles())
+
+
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
