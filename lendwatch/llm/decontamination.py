@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendwatch.llm.bloom import BloomFilter
 from lendwatch.llm.documents import identity, same_document, text_of, without
-from lendwatch.llm.templates import NAME, UNIT, with_template
+from lendwatch.llm.templates import NAME, UNIT, singular, with_template
 from lendwatch.operators.lookup import spread_join
 from lendwatch.sources.scratch import materialize
 
@@ -136,18 +136,21 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
         arrays = (F.slice(name, start + 1, length).alias(name) for name in ("words", "template"))
         return F.struct(start.alias("segment"), *arrays)
 
-    def window(width: int) -> Column:
+    def hashed(width: int) -> Column:
         words, template = ([F.get(name, F.col("at") + n) for n in range(width)] for name in ("words", "template"))
-        fixed = sum((word == token).cast("int") for word, token in zip(words, template, strict=True))
-        hashed = F.when(3 * fixed >= width, F.xxhash64(*template)).otherwise(F.xxhash64(*words))
-        return F.struct(F.lit(width).alias("width"), hashed.alias("hash"))
+        fixed = sum(word.eqNullSafe(token).cast("int") for word, token in zip(words, template, strict=True))
+        return F.when(3 * fixed >= width, F.xxhash64(*template)).otherwise(F.xxhash64(*words))
 
+    window_hash = hashed(widths[-1])
+    for width in widths[:-1]:
+        window_hash = F.when(F.col("width") == width, hashed(width)).otherwise(window_hash)
     starts = F.sequence(F.lit(0), F.size("words"), F.lit(_SEGMENT_TOKENS))
+    last = F.least(F.size("words") - F.col("width"), F.lit(_SEGMENT_TOKENS - 1))
     return (
         templates.select(*carried, F.inline(F.transform(starts, segment)))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.least(F.size("words"), F.lit(_SEGMENT_TOKENS - 1)))))
-        .select("*", F.inline(F.array(*map(window, widths))))
-        .where(F.col("at") + F.col("width") <= F.size("words"))
+        .withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .withColumn("hash", window_hash)
     )
 
 
@@ -160,7 +163,7 @@ def _cut_out(windows: DataFrame) -> DataFrame:
 def _is_consistent(slots: Column) -> Column:
     def distinct(kind: str, *sides: str) -> Column:
         def values(slot: Column) -> Column:
-            return F.array(*(F.regexp_replace(slot[side], "s$", "") if kind == UNIT else slot[side] for side in sides))
+            return F.array(*(singular(slot[side]) if kind == UNIT else slot[side] for side in sides))
 
         return F.size(F.array_distinct(F.transform(F.filter(slots, lambda slot: slot["template"] == kind), values)))
 

@@ -1,14 +1,24 @@
 """Texts as templates: their tokens, with numbers, names and units replaced by typed placeholders.
 
 A token's type depends on nothing but the token, so a passage has the same template wherever it is quoted.
+Tokens are only ever compared, so each is represented by its 64-bit hash and each placeholder by a small number.
 """
 
+from collections.abc import Iterable
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
-NUMBER, NAME, UNIT, PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
+NUMBER, NAME, UNIT, PRONOUN = range(4)
 
 # English words that fill a slot. Pronouns change along with the names that they stand for.
+_COUNTED_UNITS = """
+    cent dollar euro pound millimeter centimeter meter metre kilometer kilometre yard mile gram kilogram
+    ounce ton liter litre cup pint gallon second minute hour day week month year degree
+    """.split()
+_SINGULAR = {"feet": "foot", "inches": "inch", "lbs": "lb", **{f"{unit}s": unit for unit in _COUNTED_UNITS}}
 _SLOT_WORDS = {
     NUMBER: """
         zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -16,17 +26,7 @@ _SLOT_WORDS = {
         billion dozen
         """.split(),
     PRONOUN: "he she him her his hers himself herself".split(),
-    UNIT: [
-        *"$ € £ ¥ % ° mm cm km mg kg lb lbs oz ml mph kph percent foot feet inch inches".split(),
-        *(
-            unit + plural
-            for unit in """
-                cent dollar euro pound millimeter centimeter meter metre kilometer kilometre yard mile gram kilogram
-                ounce ton liter litre cup pint gallon second minute hour day week month year degree
-                """.split()
-            for plural in ("", "s")
-        ),
-    ],
+    UNIT: [*"$ € £ ¥ % ° mm cm km mg kg oz ml mph kph percent".split(), *_SINGULAR, *_SINGULAR.values()],
 }
 # Kana and Chinese characters, which are written without blanks and count one by one.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
@@ -40,17 +40,28 @@ def with_template(texts: DataFrame) -> DataFrame:
     """
     return (
         texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
+        .withColumn("words", F.transform("tokens", lambda token: F.xxhash64(F.lower(token))))
         .withColumn("template", F.zip_with("tokens", "words", _placeholder))
         .drop("text", "tokens")
     )
 
 
+def singular(unit: Column) -> Column:
+    """The same value for a unit's singular and its plural."""
+    plurals, singulars = (F.lit(_hashes(words)) for words in (_SINGULAR, _SINGULAR.values()))
+    return F.coalesce(F.try_element_at(F.map_from_arrays(plurals, singulars), unit), unit)
+
+
 def _placeholder(token: Column, word: Column) -> Column:
-    listed = F.coalesce(*(F.when(word.isin(words), slot) for slot, words in _SLOT_WORDS.items()))
+    listed = F.coalesce(*(F.when(word.isin(_hashes(words)), slot) for slot, words in _SLOT_WORDS.items()))
     return (
-        F.when(word.isin([word for words in _SLOT_WORDS.values() for word in words]), listed)
-        .when((word < ":") & (word >= "0"), NUMBER)
-        .when((token != word) & (token != F.upper(token)), NAME)
+        F.when(word.isin(_hashes(chain(*_SLOT_WORDS.values()))), listed)
+        .when((token < ":") & (token >= "0"), NUMBER)
+        .when((F.xxhash64(token) != word) & (token != F.upper(token)), NAME)
         .otherwise(word)
     )
+
+
+def _hashes(words: Iterable[str]) -> list[int]:
+    """What Spark's ``xxhash64`` gives for each word."""
+    return [int.from_bytes(xxh64_digest(word.encode(), seed=42), signed=True) for word in words]
