@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.llm.bloom import BloomFilter
-from lendwatch.llm.documents import identity, same_document, text_of, without
+from lendwatch.llm.documents import identity, text_of, without
 from lendwatch.llm.templates import NAME, UNIT, singular, with_template
 from lendwatch.operators.lookup import spread_join
 from lendwatch.sources.scratch import materialize
@@ -49,14 +49,16 @@ def contamination(
     the same text count once. Whole texts are searched, whatever their punctuation and spacing, and also if put
     in lower or upper case. Null and empty texts are clean, and so is everything under an empty benchmark.
     Repeated rows get the same answer, null ids are judged by their text, and no documents give an empty report.
+    Other columns are ignored, whatever their names.
     """
     leaks = _leaks(docs, benchmark, overlap, id_col, text_col)
     figures = F.struct("item_id", "matched_tokens", "coverage", "changed_slots")
-    worst = leaks.groupBy("id", "key").agg(
+    rows = docs.select(*identity(id_col, text_col))
+    worst = leaks.groupBy("key").agg(
         F.count("*").alias("n_items"),
         F.min_by(figures, F.struct(-F.col("matched_tokens"), "changed_slots", "item_id")).alias("worst"),
     )
-    return same_document(docs.select(*identity(id_col, text_col)), worst, "left").select(
+    return rows.join(worst, "key", "left").select(
         F.col("id").alias(id_col),
         F.col("n_items").isNotNull().alias("contaminated"),
         F.zeroifnull("n_items").alias("n_items"),
@@ -84,12 +86,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_col: str,
     benchmark need not fit in a broadcast for the corpus to stay out of the shuffle.
     """
     index, widths = _item_windows(benchmark, overlap)
-    texts = docs.select(*identity(id_col, text_col), text_of(text_col).alias("text"))
+    texts = docs.select(*identity(id_col, text_col), text_of(text_col).alias("text")).drop("id")
     likely, _ = BloomFilter.of(index, F.col("hash")).split(_windows(with_template(texts), widths), F.col("hash"))
     found = materialize(_cut_out(likely))
     hits = spread_join(found, index, ["hash", "template"], spread_by=["key"], how="inner")
     aligned = hits.select(
-        "id",
         "key",
         "item",
         (F.col("start") - F.col("item_start")).alias("offset"),
@@ -99,10 +100,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_col: str,
     changed = F.filter("slots", lambda slot: slot["item_words"] != slot["words"])
     return (
         aligned.repartition("key")
-        .groupBy("id", "key", "item", "offset")
+        .groupBy("key", "item", "offset")
         .agg(_union("places").alias("places"), _union("slots").alias("slots"))
         .where(_is_consistent(F.col("slots")))
-        .groupBy("id", "key", "item")
+        .groupBy("key", "item")
         .agg(F.size(_union("places")).alias("matched_tokens"), F.size(_union(changed)).alias("changed_slots"))
         .withColumns({"item_id": F.col("item.id"), "coverage": F.col("matched_tokens") / F.col("item.tokens")})
         .where((F.col("matched_tokens") >= overlap.tokens) | (F.col("coverage") >= overlap.share))

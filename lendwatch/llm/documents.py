@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwatch.llm.bloom import BloomFilter
+from lendwatch.llm.bloom import MAX_WORDS, BloomFilter
 from lendwatch.sources.scratch import materialize
 
 
@@ -13,41 +13,38 @@ def text_of(column: str) -> Column:
 
 
 def identity(id_col: str, text_col: str) -> list[Column]:
-    """``id`` and ``key``, a hash of id and text that tells rows apart where ids are null or reused."""
-    return [F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text_of(text_col)).alias("key")]
-
-
-def same_document(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Join two tables on their ``identity``."""
-    other = right.withColumnsRenamed({"id": "other_id", "key": "other_key"})
-    same = (F.col("key") == F.col("other_key")) & F.col("id").eqNullSafe(F.col("other_id"))
-    return left.join(other, same, how).drop("other_id", "other_key")
+    """``id``, and a ``key`` of id and text hash that tells rows apart, in joins too, where ids are null or reused."""
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("text"))
+    return [F.col(id_col).alias("id"), key.alias("key")]
 
 
 def without(docs: DataFrame, dropped: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The documents whose ``identity`` is not in ``dropped``."""
-    dropped = materialize(dropped.select("id", "key"))
-    suspects, clear = _split(docs, dropped, id_col, text_col)
-    return clear.unionByName(same_document(suspects, dropped, "left_anti")).select("row.*")
+    """The documents whose ``key`` is not in ``dropped``."""
+    dropped = materialize(dropped.select("key"))
+    suspects, clear = _split(docs, dropped, id_col, text_col, MAX_WORDS)
+    return clear.unionByName(suspects.join(dropped, "key", "left_anti")).select("row.*")
 
 
-def one_per_group(docs: DataFrame, members: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def one_per_group(
+    docs: DataFrame, members: DataFrame, id_col: str, text_col: str, max_filter_words: int = MAX_WORDS
+) -> DataFrame:
     """The documents outside all groups, and one row of each group.
 
-    ``members`` has the ``identity`` of every document in a group, a 64-bit ``group`` and its ``keep_id``.
+    ``members`` has the ``key`` of every row in a group, a 64-bit ``group`` and its ``keep_id``. The winners are
+    settled there, so only losers and repeated rows are shuffled with their texts, and only once.
     """
-    members = materialize(members.select("id", "key", "group", "keep_id").distinct())
-    suspects, clear = _split(docs, members, id_col, text_col)
-    survivors = (
-        same_document(suspects, members, "left")
-        .where(F.col("group").isNull() | F.col("id").eqNullSafe(F.col("keep_id")))
-        .groupBy("id", F.coalesce("group", "key"))
-        .agg(F.min_by("row", "key").alias("row"))
-    )
-    return clear.select("row").union(survivors.select("row")).select("row.*")
-
-
-def _split(docs: DataFrame, listed: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    members = materialize(members.groupBy("key", "group", "keep_id").count())
+    candidates = members.where(F.col("key.id").eqNullSafe(F.col("keep_id")))
+    winners = candidates.groupBy("group", "keep_id").agg(F.min("key").alias("key"))
+    losers = materialize(members.join(winners, "key", "left_anti").select("key"))
+    repeated = members.where(F.col("count") > 1).select("key")
+    suspects, clear = _split(docs, losers.union(repeated), id_col, text_col, max_filter_words)
+    return clear.unionByName(suspects.dropDuplicates(["key"]).join(losers, "key", "left_anti")).select("row.*")
+
+
+def _split(
+    docs: DataFrame, listed: DataFrame, id_col: str, text_col: str, max_filter_words: int
+) -> tuple[DataFrame, DataFrame]:
     """Documents that may be listed, and the rest, whose texts thus never enter a shuffle."""
     packed = docs.select(F.struct("*").alias("row"), *identity(id_col, text_col))
-    return BloomFilter.of(listed, F.col("key")).split(packed, F.col("key"))
+    return BloomFilter.of(listed, F.xxhash64("key"), max_filter_words).split(packed, F.xxhash64("key"))

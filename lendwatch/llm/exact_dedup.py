@@ -25,6 +25,7 @@ def exact_duplicates(
     trimmed, and whole texts of any length are compared. Null and empty texts form one group. The smallest
     id of a group is kept; a null id only if the group has no other. Repeated rows each count towards
     ``group_size`` and get the same answer. An empty table gives an empty report.
+    Other columns are ignored, whatever their names.
     """
     grouped, single = _two_passes(docs, id_col, text_col, max_filter_words)
     alone = single.withColumns({"keep_id": F.col("id"), "group_size": F.lit(1).cast("bigint")})
@@ -40,7 +41,7 @@ def drop_exact_duplicates(
     """The rows that ``exact_duplicates`` keeps. Where several share the smallest id, one of them stays."""
     grouped, _ = _two_passes(docs, id_col, text_col, max_filter_words)
     members = grouped.where(F.col("group_size") > 1).withColumn("group", F.xxhash64("digest"))
-    return one_per_group(docs, members, id_col, text_col)
+    return one_per_group(docs, members, id_col, text_col, max_filter_words)
 
 
 def _two_passes(docs: DataFrame, id_col: str, text_col: str, max_filter_words: int) -> tuple[DataFrame, DataFrame]:

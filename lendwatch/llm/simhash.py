@@ -40,6 +40,7 @@ def near_duplicates(
     component is named by its smallest id; that is null only if all its ids are. Whole texts are read.
     Texts without words, null ones included, have fingerprint zero and link like any other. Repeated rows
     each count towards the size and get the same answer. An empty table gives an empty report.
+    Other columns are ignored, whatever their names.
     """
     return _grouped(docs, shingle_words, max_distance, id_col, text_col).select(
         F.col("id").alias(id_col),
