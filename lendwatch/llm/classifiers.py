@@ -21,11 +21,15 @@ def labelled_sample(
     with several texts the first in sort order.
     """
     label = F.col(label_col).try_cast("double")
+    usable = labels.select(F.col(id_col).alias("id"), label.alias("label")).where("id IS NOT NULL AND label IN (0, 1)")
+    (available,) = usable.agg(F.approx_count_distinct("id")).first()
+    # Only draws low enough to stand a chance are shuffled and ranked, however many labels there are.
+    share = (2 * max_rows + 100) / max(available, 1)
     drawn = (
-        labels.where(label.isin(0, 1) & F.col(id_col).isNotNull())
-        .groupBy(F.col(id_col).alias("id"))
-        .agg(F.max(label).cast("int").alias("label"))
-        .withColumn("draw", F.xxhash64("id"))
+        usable.withColumn("draw", F.xxhash64("id"))
+        .where(F.col("draw") / 2.0**64 + 0.5 <= share)
+        .groupBy("id", "draw")
+        .agg(F.max("label").cast("int").alias("label"))
         .orderBy("draw")
         .limit(max_rows)
     )
