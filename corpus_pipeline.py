@@ -12,7 +12,7 @@ from lendwatch.llm.decontamination import drop_contaminated
 from lendwatch.llm.exact_dedup import drop_exact_duplicates
 from lendwatch.llm.simhash import drop_near_duplicates
 from lendwatch.llm.toxicity import drop_toxic
-from lendwatch.sources.scratch import materialize
+from lendwatch.sources.scratch import TableScope, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +50,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, passing each one's result on as Parquet in the shared folder."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents, passing each one's result on as Parquet in the shared folder.
+
+    A stage's tables are freed once the next stage's result is written, so at most two copies of the corpus exist.
+    """
+    docs, earlier = queries.read_table(spark, sf_dir, "documents"), TableScope()
     *filters, (_, last) = STAGES
     for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir), compression="zstd")
+        with TableScope() as current:
+            docs = materialize(stage(spark, docs, sf_dir), compression="zstd")
+        earlier.discard()
+        earlier = current
     return last(spark, docs, sf_dir)
