@@ -19,6 +19,7 @@ from lendwatch.llm.batches import replace_column, valid_text
 from lendwatch.llm.html_lines import Role, read_page
 from lendwatch.llm.urls import host_of, path_of, query_of
 from lendwatch.operators.lookup import spread_join
+from lendwatch.operators.ordering import SLICE, in_range_slices
 from lendwatch.sources.scratch import materialize
 
 _PAIRS_AT_ONCE = 256
@@ -34,6 +35,7 @@ def extract_main_text(
     not a witness of the template, and deletes nothing. A page without a readable URL, or alone on its host,
     is judged by its markup only. Null and empty pages give the empty text. Repeated rows and identical pages
     get the same text, and equal URLs are ordered by content. An empty table gives an empty result.
+    Other columns are ignored, whatever their names.
     """
     parsed = materialize(_parsed(pages, id_col, url_col, html_col), compression="zstd")
     pairs = _neighbours(parsed.where(F.col("host").isNotNull()))
@@ -92,19 +94,18 @@ def _neighbours(parsed: DataFrame) -> DataFrame:
     The pages are cut into evenly filled ranges, so a large host is ordered by many tasks. The last page of a
     range is followed by the first page of the host's next range.
     """
-    outline = F.struct("version", "headline", "hashes", "sizes", "roles")
-    distinct = parsed.groupBy("host", "version").agg(F.min("path").alias("path"), F.first(outline).alias("page"))
-    ranged = materialize(
-        distinct.repartitionByRange("host", "path", "version").withColumn("range", F.spark_partition_id())
-    )
+    places = parsed.groupBy("host", "version").agg(F.min("path").alias("path"))
+    ranged = in_range_slices(places, ["host", "path", "version"])
     borders = (
-        ranged.groupBy("host", "range")
+        ranged.groupBy("host", SLICE)
         .agg(F.min(F.struct("path", "version"))["version"].alias("first"))
-        .withColumn("beyond", F.lead("first").over(Window.partitionBy("host").orderBy("range")))
+        .withColumn("beyond", F.lead("first").over(Window.partitionBy("host").orderBy(SLICE)))
     )
-    within = F.lead("version").over(Window.partitionBy("host", "range").orderBy("path", "version"))
-    followed = ranged.join(borders, ["host", "range"]).select("page", F.coalesce(within, "beyond").alias("version"))
-    return followed.join(ranged.select("version", F.col("page").alias("next")), "version").select("page", "next")
+    within = F.lead("version").over(Window.partitionBy("host", SLICE).orderBy("path", "version"))
+    pairs = ranged.join(borders, ["host", SLICE]).select("version", F.coalesce(within, "beyond").alias("following"))
+    outline = F.struct("version", "headline", "hashes", "sizes", "roles")
+    outlines = parsed.groupBy("version").agg(F.first(outline).alias("page"))
+    return pairs.join(outlines, "version").join(outlines.toDF("following", "next"), "following").select("page", "next")
 
 
 def _shared_lines(left: dict[str, Any], right: dict[str, Any], copy_share: float) -> Iterator[dict[str, Any]]:
