@@ -25,7 +25,7 @@ ID_BYTES = 4
 MAX_VOCABULARY_BYTES = 64 << 20
 
 # The queue's cost per rank is paid once per slice, so slices are larger than elsewhere.
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -113,6 +113,7 @@ def encode_documents(
     With ``round_trip`` the ids are decoded again in the same pass, into the binary column ``decoded``.
     Null and empty texts have no tokens. Rows are encoded one by one, so repeated rows and null ids pass
     through as they are. An empty table gives an empty result.
+    Other columns are ignored, whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
