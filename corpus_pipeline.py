@@ -5,6 +5,8 @@ the last return the surviving rows unchanged, with whatever columns they have. E
 read, a null text counts as empty, nulls in other columns pass through and no documents give no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwatch.llm import queries
@@ -12,6 +14,7 @@ from lendwatch.llm.decontamination import drop_contaminated
 from lendwatch.llm.exact_dedup import drop_exact_duplicates
 from lendwatch.llm.simhash import drop_near_duplicates
 from lendwatch.llm.toxicity import drop_toxic
+from lendwatch.session import build_session
 from lendwatch.sources.scratch import TableScope, materialize
 
 
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier.discard()
         earlier = current
     return last(spark, docs, sf_dir)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the token table")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

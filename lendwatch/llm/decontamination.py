@@ -46,8 +46,8 @@ def contamination(
 
     Those are ``item_id`` (the smallest on a tie), ``matched_tokens``, their ``coverage`` of the item, and
     ``changed_slots``, which is zero for a plain copy. ``benchmark`` has ``item_id`` and ``text``; items with
-    the same text count once. Whole texts are searched, whatever their punctuation and spacing, and also if put
-    in lower or upper case. Null and empty texts are clean, and so is everything under an empty benchmark.
+    the same text count once. Whole texts are searched, whatever their punctuation and spacing, and in lower,
+    upper or title case too. Null and empty texts are clean, and so is everything under an empty benchmark.
     Repeated rows get the same answer, null ids are judged by their text, and no documents give an empty report.
     Other columns are ignored, whatever their names.
     """
@@ -88,7 +88,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_col: str,
     index, widths = _item_windows(benchmark, overlap)
     texts = docs.select(*identity(id_col, text_col), text_of(text_col).alias("text")).drop("id")
     likely, _ = BloomFilter.of(index, F.col("hash")).split(_windows(with_template(texts), widths), F.col("hash"))
-    found = materialize(_cut_out(likely))
+    found = materialize(_cut_out(likely).distinct())
     hits = spread_join(found, index, ["hash", "template"], spread_by=["key"], how="inner")
     aligned = hits.select(
         "key",
@@ -111,10 +111,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_col: str,
 
 
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, list[int]]:
-    """The windows of all items, as written and without names for copies in one case, and the widths in use."""
+    """The windows of all items, as written, in lower case and in title case, and the widths in use."""
     items = benchmark.groupBy(text_of("text").alias("text")).agg(F.min("item_id").alias("id"))
-    both_cases = F.explode(F.array("text", F.lower("text")))
-    spellings = items.withColumn("key", F.xxhash64("text")).withColumn("text", both_cases)
+    each_case = F.explode(F.array("text", F.lower("text"), F.initcap("text")))
+    spellings = items.withColumn("key", F.xxhash64("text")).withColumn("text", each_case)
     item = F.struct("id", "key", F.size("words").alias("tokens"))
     templates = materialize(with_template(spellings).select(item.alias("item"), "words", "template"))
     usable = templates.where(F.col("item.tokens") >= overlap.shortest_item)
@@ -162,7 +162,7 @@ def _cut_out(windows: DataFrame) -> DataFrame:
 
 
 def _is_consistent(slots: Column) -> Column:
-    def distinct(kind: str, *sides: str) -> Column:
+    def distinct(kind: int, *sides: str) -> Column:
         def values(slot: Column) -> Column:
             return F.array(*(singular(slot[side]) if kind == UNIT else slot[side] for side in sides))
 

@@ -18,6 +18,11 @@ def identity(id_col: str, text_col: str) -> list[Column]:
     return [F.col(id_col).alias("id"), key.alias("key")]
 
 
+def row_number() -> Column:
+    """``row``: a number that even repeated rows do not share. It is stable only once it is stored."""
+    return F.monotonically_increasing_id().alias("row")
+
+
 def without(docs: DataFrame, dropped: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The documents whose ``key`` is not in ``dropped``."""
     dropped = materialize(dropped.select("key"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.llm.bloom import MAX_WORDS, BloomFilter
-from lendwatch.llm.documents import identity, one_per_group, text_of
+from lendwatch.llm.documents import identity, one_per_group, row_number, text_of
 from lendwatch.operators.lookup import spread_join
 from lendwatch.sources.scratch import materialize
 
@@ -46,11 +46,12 @@ def drop_exact_duplicates(
 
 def _two_passes(docs: DataFrame, id_col: str, text_col: str, max_filter_words: int) -> tuple[DataFrame, DataFrame]:
     """Possibly repeated rows with their group's ``keep_id`` and ``group_size``, and certainly single rows."""
-    digests = materialize(docs.select(*identity(id_col, text_col), _digest(text_of(text_col)).alias("digest")))
+    digest = _digest(text_of(text_col)).alias("digest")
+    digests = materialize(docs.select(row_number(), *identity(id_col, text_col), digest))
     short = F.xxhash64("digest")
     suspects, single = BloomFilter.of_repeats(digests, short, max_filter_words).split(digests, short)
     groups = suspects.groupBy("digest").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-    return spread_join(suspects, groups, ["digest"], spread_by=["key"]), single
+    return spread_join(suspects, groups, ["digest"], spread_by=["row"]), single
 
 
 def _digest(text: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lendwatch.llm.alignment import longest_common_subsequence
 from lendwatch.llm.batches import replace_column, valid_text
+from lendwatch.llm.documents import row_number
 from lendwatch.llm.html_lines import Role, read_page
 from lendwatch.llm.urls import host_of, path_of, query_of
 from lendwatch.operators.lookup import spread_join
@@ -57,7 +58,7 @@ def extract_main_text(
     remaining = F.filter(
         "lines", lambda _, n: (F.get("roles", n) != Role.FURNITURE.value) & ~F.get("shared", n).eqNullSafe(True)
     )
-    return spread_join(parsed, template, ["version"], spread_by=["id", "url"]).select(
+    return spread_join(parsed, template, ["version"], spread_by=["row"]).select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), F.array_join(remaining, "\n\n").alias("text")
     )
 
@@ -77,6 +78,7 @@ def _parsed(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataF
         replace_column(raw, "html", parse, "headline string, lines array<string>, roles array<tinyint>")
         .withColumns(
             {
+                "row": row_number(),
                 "host": host_of(url),
                 "path": F.concat(path_of(url), query_of(url)),
                 "headline": F.xxhash64("headline"),

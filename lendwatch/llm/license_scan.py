@@ -7,7 +7,7 @@ phrases that all notices share weigh little, and a file's match does not depend
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwatch.llm.documents import text_of
+from lendwatch.llm.documents import row_number, text_of
 from lendwatch.llm.license_templates import RESERVED, standard_templates
 from lendwatch.operators.lookup import spread_join
 from lendwatch.sources.scratch import materialize
@@ -89,7 +89,7 @@ def _with_passages(files: DataFrame, id_col: str, text_col: str, repository_col:
     passages = F.array_distinct(F.array_compact(F.concat("sentences", legal(_PARAGRAPH_END), together)))
     return (
         files.select(
-            F.monotonically_increasing_id().alias("row"),
+            row_number(),
             F.col(id_col).alias("id"),
             F.col(repository_col).alias("repository"),
             F.col(path_col).cast("string").alias("path"),

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwatch.llm.documents import text_of
+from lendwatch.llm.documents import row_number, text_of
 from lendwatch.operators.lookup import spread_join
 from lendwatch.sources.scratch import materialize
 
@@ -93,7 +93,7 @@ def _matches(
 ) -> DataFrame:
     """One row per match, in text order within a rule, or one row of nulls for a document without any."""
     texts = docs.select(
-        F.monotonically_increasing_id().alias("row"),
+        row_number(),
         F.col(id_col).alias("id"),
         F.col(repository_col).alias("repository"),
         F.col(owner_col).alias("owner"),

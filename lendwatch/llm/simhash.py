@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from lendwatch.llm.batches import replace_column
 from lendwatch.llm.components import connected_components
-from lendwatch.llm.documents import identity, one_per_group, text_of
+from lendwatch.llm.documents import identity, one_per_group, row_number, text_of
 from lendwatch.operators.lookup import spread_join
 from lendwatch.sources.scratch import materialize
 
@@ -148,7 +148,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str
     def fingerprints(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([fingerprint(text, shingle_words) for text in texts.to_pylist()], pa.int64())]
 
-    texts = docs.select(*identity(id_col, text_col), text_of(text_col).cast("binary").alias("text"))
+    texts = docs.select(row_number(), *identity(id_col, text_col), text_of(text_col).cast("binary").alias("text"))
     rows = materialize(replace_column(texts, "text", fingerprints, "fingerprint bigint"))
     prints = materialize(rows.groupBy("fingerprint").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")))
     components = connected_components(close_fingerprints(prints, max_distance)).toDF("fingerprint", "component")
@@ -159,7 +159,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str
     )
     totals = shared.groupBy("group").agg(F.min("first_id").alias("keep_id"), F.sum("copies").alias("size"))
     groups = spread_join(shared.select("fingerprint", "group"), totals, ["group"], spread_by=["fingerprint"])
-    return spread_join(rows, groups, ["fingerprint"], spread_by=["key"])
+    return spread_join(rows, groups, ["fingerprint"], spread_by=["row"])
 
 
 def _signed(bits: int) -> int:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch.llm.bloom import BloomFilter
+from lendwatch.llm.documents import row_number
 from lendwatch.llm.urls import host_of, path_of
 from lendwatch.operators.lookup import spread_join
 from lendwatch.sources.scratch import materialize
@@ -85,7 +86,7 @@ def judge_captures(
     intervals = materialize(validity_intervals(entries))
     rows = materialize(
         captures.select(
-            F.monotonically_increasing_id().alias("row"),
+            row_number(),
             F.col(id_col).alias("id"),
             F.col(url_col).cast("string").alias("url"),
             _moment(time_col).alias("time"),

@@ -19,6 +19,7 @@ def test_copies_and_consistent_rewrites_leak_but_look_alikes_do_not(spark, no_br
     cases = {
         ORIGINAL: (1, 0),
         ORIGINAL.upper(): (1, 0),
+        ORIGINAL.title(): (1, 0),
         ORIGINAL.lower().replace(" ", " |\n").replace(".", ""): (1, 0),
         QUESTION.format("Tom", "1,200.5", "km", "Ann", "Tom", "nine", "km", "he"): (1, 6),
         QUESTION.format("Tom", 1, "yard", "Ann", "Tom", 2, "yards", "he"): (1, 7),

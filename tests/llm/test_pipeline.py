@@ -6,11 +6,12 @@ from lendwatch.sources.scratch import materialize
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, ordered, prose, stored_rows
 
 
-def test_the_survivors_are_free_of_toxic_texts_copies_and_leaks(spark, sample_dir):
+def test_the_survivors_are_free_of_toxic_texts_copies_and_leaks(spark, sample_dir, tmp_path):
     def ids(job, condition):
         return {row.doc_id for row in job(spark, sample_dir).where(condition).collect()}
 
-    tokens = corpus_pipeline.run(spark, sample_dir).collect()
+    corpus_pipeline.main([sample_dir, f"{tmp_path}/tokens"])
+    tokens = spark.read.parquet(f"{tmp_path}/tokens").collect()
     survivors = {row.doc_id for row in tokens}
     unwanted = ids(queries.document_toxicity, "predicted = 1") | ids(queries.benchmark_contamination, "contaminated")
     groups = queries.near_duplicate_groups(spark, sample_dir).collect()
