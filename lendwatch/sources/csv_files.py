@@ -52,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, max_record_lines: int = MAX_RECORD_
     )
 
     def under(header: str) -> DataFrame:
-        names = [name.strip() or f"column_{place + 1}" for place, name in enumerate(next(csv.reader([header]), []))]
+        names = _column_names(header)
         rejection = csv_rejection("text", "fields", F.lit(len(names))).alias("rejection")
         return records.where(F.col("header.text") == header).select(
             *(F.get("fields", place).alias(name) for place, name in enumerate(names)),
@@ -75,6 +75,14 @@ def infer_types(text: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return dict(zip(columns, text.agg(*map(kind, columns)).first(), strict=True))
 
 
+def _column_names(header: str) -> list[str]:
+    """A name that is blank or already taken gets its column's number."""
+    names: list[str] = []
+    for number, name in enumerate(map(str.strip, next(csv.reader([header]), [])), start=1):
+        names.append(name if name and name.lower() not in map(str.lower, names) else f"{name or 'column'}_{number}")
+    return names
+
+
 def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """Each line with its ``position``, its ``line`` in its file and that file's ``header``; and all headers.
 

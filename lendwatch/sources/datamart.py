@@ -1,6 +1,5 @@
 """The folder in which jobs keep their tables, models and reports."""
 
-import hashlib
 from dataclasses import dataclass
 from typing import Self
 
@@ -63,10 +62,8 @@ class Datamart:
         return files.exists(self.spark, self.path(name))
 
     def stamp(self, *names: str) -> str:
-        """A digest of the outputs' file listings, which changes whenever any job writes one of them."""
-        patterns = (files.escape_glob(self.path(name)) + inside for name in names for inside in ("", "/*"))
-        listing = [entry for pattern in patterns for entry in files.matching(self.spark, pattern) if "." in entry.name]
-        return hashlib.sha256(repr(listing).encode()).hexdigest()[:16]
+        """A digest that changes whenever any job writes one of these outputs."""
+        return files.stamp(self.spark, *map(self.path, names))
 
     def inputs(self, data_dir: str | Inputs) -> Inputs:
         """A job's inputs, with malformed records of CSV files going to this datamart's quarantine."""

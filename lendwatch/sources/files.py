@@ -1,5 +1,6 @@
 """Small files, such as reports and metadata, on whichever file system Spark can reach."""
 
+import hashlib
 import json
 import re
 from collections.abc import Callable
@@ -47,6 +48,12 @@ def matching(spark: SparkSession, pattern: str) -> list[Entry]:
     )
 
 
+def stamp(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and times of these files, or of the files in these folders."""
+    patterns = (escape_glob(path) + ("/*" if exists(spark, path) and is_folder(spark, path) else "") for path in paths)
+    return hashlib.sha256(repr([matching(spark, pattern) for pattern in patterns]).encode()).hexdigest()[:16]
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
     """Create a new folder that goes away with the application, or when the returned function is called.
 

@@ -145,9 +145,12 @@ class KeyedTable:
 
     def _bucket(self, contents: _Contents) -> Column:
         column = next((name for name in _PLACING_COLUMNS if name in self.key), None)
+        if column is None:
+            return F.lit(0)
+        value = F.col(column).try_cast(StructType.fromJson(contents.schema)[column].dataType)
         if column == "row_seq":
-            return F.call_function("div", F.col(column), F.lit(_ROWS_PER_SEQUENCE_BUCKET))
-        return F.pmod(F.xxhash64(column), F.lit(contents.buckets)) if column else F.lit(0)
+            return F.call_function("div", value, F.lit(_ROWS_PER_SEQUENCE_BUCKET))
+        return F.pmod(F.xxhash64(value), F.lit(contents.buckets))
 
     def _contents(self) -> _Contents:
         version = self._latest_version()

@@ -35,7 +35,7 @@ class MissingColumnError(ValueError):
 class Inputs:
     """Where a job's sources lie and how they are read. Every job takes one in place of a plain folder.
 
-    ``paths`` gives sources, by name, a place outside the ``folder``; a path that ends in ``.csv`` is CSV.
+    ``paths`` gives sources, by name, a place outside the ``folder``; a CSV file may be compressed.
     ``id_type`` is the one type of all loan and customer ids. By default they are text as soon as any source is
     CSV, which loses nothing; no value ever decides it. ``loaded_before`` shows the feeds as they stood on a day.
     Malformed CSV records are left out, counted in the log and, given a ``quarantine`` folder, kept there.
@@ -56,7 +56,7 @@ class Inputs:
 
 
 def find_source(spark: SparkSession, data_dir: str | Inputs, source: Source) -> str | None:
-    """The source's own path, or else ``name.parquet``, ``name.csv`` or Parquet in ``name``; None if absent."""
+    """The source's own path, or else ``name.parquet``, ``name.csv`` or the folder ``name``; None if absent."""
     inputs = Inputs.of(data_dir)
     usual = [f"{inputs.folder}/{source.name}{suffix}" for suffix in (".parquet", ".csv", "")]
     paths = [inputs.paths[source.name]] if source.name in inputs.paths else usual
@@ -66,9 +66,9 @@ def find_source(spark: SparkSession, data_dir: str | Inputs, source: Source) ->
 def read_source(spark: SparkSession, data_dir: str | Inputs, source: Source) -> DataFrame:
     """The source with its declared names and types; undeclared columns pass through."""
     inputs = Inputs.of(data_dir)
-    path = _require_source(spark, inputs, source)
+    path = require_source(spark, inputs, source)
     id_type = inputs.id_type or ("string" if _any_csv(spark, inputs) else None)
-    if _is_csv(path):
+    if _is_csv(spark, path):
         rows = _from_csv(spark, path, source, id_type, inputs)
     else:
         rows = _from_parquet(spark, path, source, id_type)
@@ -94,7 +94,7 @@ def stream_source(
     spark: SparkSession, data_dir: str | Inputs, source: Source, files_per_batch: int | None = None
 ) -> DataFrame:
     """The source's Parquet files, present and future, as a stream with the declared schema."""
-    path = _require_source(spark, Inputs.of(data_dir), source)
+    path = require_source(spark, data_dir, source)
     if not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern of one choice.
         folder, _, name = path.rpartition("/")
@@ -103,21 +103,27 @@ def stream_source(
     return spark.readStream.schema(source.schema).options(**options).parquet(path)
 
 
-def _require_source(spark: SparkSession, inputs: Inputs, source: Source) -> str:
+def require_source(spark: SparkSession, data_dir: str | Inputs, source: Source) -> str:
+    """``find_source``, raising if it is absent."""
+    inputs = Inputs.of(data_dir)
     path = find_source(spark, inputs, source)
     if path is None:
         raise MissingTableError(f"Source {source.name} is absent from {inputs.paths.get(source.name, inputs.folder)}.")
     return path
 
 
-def _is_csv(path: str) -> bool:
-    return path.rstrip("/").endswith(".csv")
+def _is_csv(spark: SparkSession, path: str) -> bool:
+    """By its name or, for a folder whose name says nothing, by the files in it."""
+    if named := re.search(r"\.(csv|parquet)(\.\w+)?/?$", path):
+        return named[1] == "csv"
+    return bool(files.matching(spark, f"{files.escape_glob(path)}/*.{{csv,csv.gz}}"))
 
 
 def _any_csv(spark: SparkSession, inputs: Inputs) -> bool:
-    in_folder = files.matching(spark, f"{files.escape_glob(inputs.folder)}/*.csv")
-    names = {f"{source.name}.csv" for source in SOURCES if source.name not in inputs.paths}
-    return any(map(_is_csv, inputs.paths.values())) or any(entry.name in names for entry in in_folder)
+    usual = ",".join(source.name for source in SOURCES)
+    in_folder = files.matching(spark, f"{files.escape_glob(inputs.folder)}/{{{usual}}}{{,.csv}}")
+    paths = [*inputs.paths.values(), *(f"{inputs.folder}/{entry.name}" for entry in in_folder)]
+    return any(_is_csv(spark, path) for path in paths)
 
 
 def _from_parquet(spark: SparkSession, path: str, source: Source, id_type: str | None) -> DataFrame:

@@ -14,9 +14,11 @@ from lendwatch.operators.reshape import stack
 from lendwatch.operators.snapshots import CUSTOMER, asof_join, narrowed_to, usable, with_outdated
 from lendwatch.plans.silver import silver_training_table
 from lendwatch.plans.training import stocked_store
+from lendwatch.sources import files
 from lendwatch.sources.datamart import Datamart
-from lendwatch.sources.schemas import APPLICATIONS, FINANCIALS, SNAPSHOT_KEY
-from lendwatch.sources.tables import read_customer_feeds
+from lendwatch.sources.keyed_table import KeyedTable
+from lendwatch.sources.schemas import APPLICATIONS, CUSTOMER_FEEDS, FINANCIALS, SNAPSHOT_KEY
+from lendwatch.sources.tables import read_customer_feeds, require_source
 from lendwatch.streaming.runner import CATCH_UP, Pace, run_updates
 
 APPLICATION_FINANCIALS = "live/application_financials"
@@ -89,16 +91,10 @@ def stream_application_scoring(
     table = mart.keyed_table(APPLICATION_SCORES, "loan_id")
     store = stocked_store(mart, lambda: silver_training_table(spark, data_dir, mart.root), only(BENCHMARK))
     load_model = lru_cache(maxsize=1)(store.load)
-    snapshots, stored_files = mart.keyed_table(CUSTOMER_SNAPSHOTS, *SNAPSHOT_KEY), None
 
     def score(changed: DataFrame) -> None:
-        nonlocal stored_files
-        sources = read_customer_feeds(spark, data_dir)
-        if (present_files := [sorted(feed.inputFiles()) for feed in sources.values()]) != stored_files:
-            snapshots.overwrite(daily_snapshots(sources))
-            stored_files = present_files
         batch = mart.write(f"batches/{APPLICATION_SCORES}", changed)
-        feeds, model = feeds_for(batch, snapshots), load_model(store.deployed_version())
+        feeds, model = feeds_for(batch, _stored_feeds(mart, data_dir)), load_model(store.deployed_version())
         scores = model.score(unpack_features(asof_join(batch, feeds), feeds), ["loan_id", "row_seq"])
         table.upsert(scores.withColumn("prediction_label", predicted_label(SCORE)))
 
@@ -107,6 +103,16 @@ def stream_application_scoring(
     return table.read_or_empty(_SCORES_SCHEMA)
 
 
+def _stored_feeds(mart: Datamart, data_dir: str) -> KeyedTable:
+    """The customer feeds laid out by customer, with a note of the files that they were stored from."""
+    spark, table, note = mart.spark, mart.keyed_table(CUSTOMER_SNAPSHOTS, *SNAPSHOT_KEY), f"{CUSTOMER_SNAPSHOTS}.txt"
+    sources = files.stamp(spark, *(require_source(spark, data_dir, source) for source in CUSTOMER_FEEDS.values()))
+    if not mart.has(note) or files.read_text(spark, mart.path(note)) != sources:
+        table.overwrite(daily_snapshots(read_customer_feeds(spark, data_dir)))
+        mart.write_text(note, sources)
+    return table
+
+
 def _of_customers(table: DataFrame, rows: DataFrame) -> DataFrame:
     return narrowed_to(rows, {"table": table})["table"]
 

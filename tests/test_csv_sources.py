@@ -1,6 +1,7 @@
 """Raw CSV files load without loss. All rows, names and numbers here, broken ones too, are made up for the tests."""
 
 import csv
+import gzip
 import random
 from datetime import date
 
@@ -112,10 +113,10 @@ def test_quoted_text_survives_file_splits_and_unclosed_quotes_between_the_record
 
 
 def test_files_are_matched_by_their_own_headers_and_a_declared_id_type_quarantines_misfits(spark, tmp_path):
-    folder = tmp_path / "customer_attributes.csv"
+    folder = tmp_path / "customer_attributes"
     folder.mkdir()
     (folder / "a.csv").write_text("\ncustomer_id,snapshot_date,age\n1,2025-01-01,30\n\nC-2,2025-01-01,31\n")
-    (folder / "b.csv").write_text("Age,customer_id,snapshot_date\n32,3\n")
+    (folder / "b.csv.gz").write_bytes(gzip.compress(b"Age,customer_id,age,,snapshot_date\n32,3,99\n"))
     inputs = Inputs(str(tmp_path), id_type="bigint", quarantine=str(tmp_path / "rejected"))
     assert sorted(read_source(spark, inputs, ATTRIBUTES).select("customer_id", "age").collect()) == [(1, 30), (3, 32)]
     rejected = spark.read.parquet(inputs.quarantine).select("line", "text", "rejection")
