@@ -72,7 +72,9 @@ def scheduled_monthly_run(
     With ``allow_fallback`` a monitoring failure gives a marked stand-in record instead of ending the run.
     """
     # Raises for an absent source or column, before anything is written.
-    raw_source_validation(spark, data_dir)
+    with TableScope() as checked:
+        raw_source_validation(spark, data_dir)
+    checked.discard()
     mart, run_id = Datamart.at(spark, root), run_id_of(run_time)
 
     def monitor_and_decide() -> None:

@@ -16,7 +16,7 @@ from lendwatch.operators.reshape import content_digest
 from lendwatch.session import side_by_side
 from lendwatch.sources import csv_files, files
 from lendwatch.sources.schemas import CUSTOMER_FEEDS, SOURCES, Source
-from lendwatch.sources.scratch import local_table, materialize
+from lendwatch.sources.scratch import TableScope, local_table, materialize
 
 log = logging.getLogger(__name__)
 
@@ -133,9 +133,9 @@ def _from_parquet(spark: SparkSession, path: str, source: Source, id_type: str |
     ids = {name: id_type or (found[name] if found[name] == "string" else "bigint") for name in _IDS if name in found}
 
     def converted(name: str, wanted: str) -> Column:
-        if name in ids:
-            return F.col(name).cast(wanted)
-        return parse_as(name, wanted) if found[name] == "string" else F.col(name).try_cast(wanted)
+        if found[name] != "string":
+            return F.col(name).try_cast(wanted)
+        return F.col(name).cast(wanted) if name in ids else parse_as(name, wanted)
 
     types = source.columns | ids
     casts = {name: converted(name, wanted) for name, wanted in types.items() if found.get(name, wanted) != wanted}
@@ -144,7 +144,8 @@ def _from_parquet(spark: SparkSession, path: str, source: Source, id_type: str |
 
 def _from_csv(spark: SparkSession, path: str, source: Source, id_type: str, inputs: Inputs) -> DataFrame:
     """Files without a ``row_seq`` get one from their line order. Customers' counts keep their fractions."""
-    text = csv_files.read_csv(spark, path, inputs.max_record_lines)
+    with TableScope() as lines:
+        text = csv_files.read_csv(spark, path, inputs.max_record_lines)
     if "row_seq" not in map(str.lower, text.columns):
         text = text.withColumn("row_seq", F.col("_record.position").cast("string"))
     text = _with_declared_names(text, source)
@@ -153,6 +154,7 @@ def _from_csv(spark: SparkSession, path: str, source: Source, id_type: str, inpu
     rejection = F.coalesce("_record.rejection", *misfits)
     if_rejected = F.when(rejection.isNotNull(), F.col("_record").withField("rejection", rejection))
     text = materialize(text.withColumn("_record", if_rejected))
+    lines.discard()
     _set_aside(text.where(F.isnotnull("_record")).select("_record.*").drop("position"), source, inputs.quarantine)
 
     accepted = text.where(F.isnull("_record")).drop("_record")

@@ -2,6 +2,7 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from statistics import fmean
 
@@ -39,6 +40,29 @@ from tests.support import (
 )
 
 
+@pytest.fixture(scope="module", autouse=True)
+def long_fits(spark, sample_dir, request):
+    """Starts the jobs of the selected long tests, which then run beside the other tests."""
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    jobs = {
+        "backtest": lambda: training.out_of_time_backtest(spark, sample_dir).collect(),
+        "importance": lambda: training.permutation_feature_importance(spark, larger).collect(),
+    }
+    wanted = {name for item in request.session.items for name in item.fixturenames}
+    with ThreadPoolExecutor() as pool:
+        yield {name: pool.submit(job) for name, job in jobs.items() if name in wanted}
+
+
+@pytest.fixture
+def backtest(long_fits):
+    return long_fits["backtest"].result()
+
+
+@pytest.fixture
+def importance(long_fits):
+    return long_fits["importance"].result()
+
+
 @pytest.fixture(scope="module")
 def mart(spark, sample_dir, tmp_path_factory):
     """A datamart after one direct run from the command line."""
@@ -218,14 +242,12 @@ def test_the_backtest_learns_nothing_from_later_arrears(spark, odd_dir, tmp_path
     assert mart.read(training.BACKTEST_METRICS).count() == 2 * 3
 
 
-def test_every_candidate_still_separates_later_loans(spark, sample_dir):
-    scores = training.out_of_time_backtest(spark, sample_dir).collect()
+def test_every_candidate_still_separates_later_loans(backtest):
     for name in CANDIDATES:
-        assert 0.60 < auc_of([row for row in scores if row.model_name == name]) < 0.90
+        assert 0.60 < auc_of([row for row in backtest if row.model_name == name]) < 0.90
 
 
-def test_on_many_loans_the_deployed_model_relies_on_the_amount_and_not_on_noise(spark, sample_dir):
-    larger = str(Path(sample_dir).with_name("sf0.1"))
-    rows = {row.feature: row for row in training.permutation_feature_importance(spark, larger).collect()}
+def test_on_many_loans_the_deployed_model_relies_on_the_amount_and_not_on_noise(importance):
+    rows = {row.feature: row for row in importance}
     assert rows["loan_amt"].baseline_auc >= 0.70 and rows["loan_amt"].importance_rank <= 10
     assert abs(rows["fe_5"].importance) < 0.005
