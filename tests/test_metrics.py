@@ -43,7 +43,7 @@ def test_pair_counts_beyond_64_bits(spark):
         [(0.2, 0, 4 * many, many, 3 * many), (0.8, 1, 4 * many, 3 * many, many)],
         f"score double, {SLICE} int, records bigint, positives bigint, negatives bigint",
     )
-    assert metrics._performance(counts, []).first().roc_auc == pytest.approx(0.75)
+    assert metrics.performance_of_counts(counts, []).first().roc_auc == pytest.approx(0.75)
 
 
 def test_equal_candidates_go_to_the_simpler_model(spark):
