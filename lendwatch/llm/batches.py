@@ -22,6 +22,7 @@ from lendwatch.sources.scratch import scratch_folder
 SLICE_BYTES = 2 << 20
 
 _LEAST_BYTES_PER_ROW = 512
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -49,7 +50,7 @@ def map_slices(
     max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Convert the rows slice by slice; ``column`` is the one that makes them large and has no nulls."""
-    supply_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,7 +77,17 @@ def replace_column(
     return map_slices(rows, column, convert, schema, max_bytes)
 
 
-def supply_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the executors this package and, unless the session names a size of its own, small Arrow batches.
+
+    Spark's default of 10,000 rows suits narrow tables; of whole texts it buffers hundreds of megabytes a task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+    _supply_package(spark)
+
+
+def _supply_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that they need no installed copy."""
     if spark.sparkContext in _supplied:
         return

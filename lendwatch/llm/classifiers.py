@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwatch.llm.batches import slices, supply_package, valid_text
+from lendwatch.llm.batches import prepare_workers, slices, valid_text
 
 Scorer = Callable[[pa.Array], np.ndarray]
 
@@ -48,7 +48,7 @@ def as_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
 
 def score_column(docs: DataFrame, scorer: Scorer, text_col: str) -> Column:
     """The score of each row's whole text, computed where the row is read."""
-    supply_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
