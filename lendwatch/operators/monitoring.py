@@ -11,6 +11,7 @@ from lendwatch.operators.drift import Baseline, earliest_month
 from lendwatch.operators.lookup import Lookup
 from lendwatch.operators.metrics import performance, performance_of_counts, stored_counts
 from lendwatch.policy import DEFAULT_POLICY, Policy
+from lendwatch.session import side_by_side
 
 COHORT = "_cohort"
 MONITORED_COLUMNS = ("loan_start_date", LABEL, SCORE)
@@ -61,9 +62,15 @@ def monitoring_table(
     cohort = [*keys, COHORT]
     counts = stored_counts(in_cohorts(predictions), cohort)
     sample = counts.withColumnsRenamed({"score": "value", "records": "count"})
-    drift = Baseline.of_counts(earliest_month(sample, keys, COHORT), keys).compare(sample, [COHORT], weight="count")
-    months = performance_of_counts(counts, cohort).join(drift.select(*cohort, F.col("psi").alias(PSI)), cohort)
-    return months.select(
+
+    def drift() -> DataFrame:
+        baseline = Baseline.of_counts(earliest_month(sample, keys, COHORT), keys)
+        return baseline.compare(sample, [COHORT], weight="count").select(*cohort, F.col("psi").alias(PSI))
+
+    quality, stability = side_by_side(
+        predictions.sparkSession, [lambda: Lookup(performance_of_counts(counts, cohort), cohort), drift]
+    )
+    return quality.attach(stability).select(
         *keys,
         month_name(COHORT).alias(MONTH),
         *("records", "default_rate", "avg_score", "roc_auc", PSI),
