@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lendwatch.llm.batches import replace_column, valid_text
 from lendwatch.llm.rank_queue import Merges, merge_pieces
+from lendwatch.llm.unicode_version import as_of_unicode_16
 
 # The customary pre-tokeniser of byte-level vocabularies: contractions, letters, numbers, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -79,13 +80,13 @@ class Tokenizer:
     def _cut_into_pieces(self, stretches: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """All pieces, and each stretch's first. Stretches that cannot run into each other are matched in one go."""
         data, offsets = _bytes_of(stretches)
-        runs = _binaries(data, offsets[~_before_blanks(data)[offsets]]).view(pa.string()).to_pylist()
+        runs = as_of_unicode_16(_binaries(data, offsets[~_before_blanks(data)[offsets]]).view(pa.string())).to_pylist()
         find = regex.compile(self.pattern).findall
         pieces = pa.array([piece for run in runs for piece in find(run, concurrent=False)], pa.binary())
         matched, piece_offsets = _bytes_of(pieces)
         if len(matched) != len(data):
             raise ValueError("The split pattern must match every character.")
-        return pieces.dictionary_encode(), piece_offsets.searchsorted(offsets)
+        return _binaries(data, piece_offsets).dictionary_encode(), piece_offsets.searchsorted(offsets)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """A piece that is a token as a whole is that token, whatever merging would make of it."""

@@ -44,6 +44,14 @@ def test_short_texts_encode_as_the_library_does_and_decode_again(tokenizer, expe
     assert tokenizer.decode(ids).to_pylist() == list(map(str.encode, texts))
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_is_a_letter_number_or_symbol_as_in_the_library(tokenizer, expected, plane):
+    characters = [chr(point) for point in range(plane << 16, plane + 1 << 16) if not 0xD800 <= point < 0xE000]
+    texts = [f"a{character}'s 1{character}'t {character}." for character in characters]
+    encoded = tokenizer.encode(pa.array(texts)).to_pylist()
+    assert not [text for text, ids in zip(texts, encoded, strict=True) if ids != expected(text)]
+
+
 @pytest.mark.parametrize("alphabet", ["a", "ab", "thein", "=-", "0123456789", " ", "é字"])
 def test_very_long_pieces_encode_as_the_library_does(tokenizer, expected, alphabet):
     piece = "".join(random.Random(1).choices(alphabet, k=20_001))
