@@ -4,14 +4,21 @@ Both are fitted on a bounded matrix of features that Spark has computed. The fit
 arrays, small enough to travel with every task.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
+_NO_BOUND = 1e9
+
 
 @dataclass(frozen=True)
 class Boosting:
-    """How many trees to grow, and how cautiously."""
+    """How many trees to grow, and how cautiously.
+
+    Each tree sees a ``feature_share`` of the features, so that a few rows cannot hang the verdict on one of them.
+    In a ``monotone`` forest, raising a feature never lowers the margin.
+    """
 
     trees: int = 80
     depth: int = 4
@@ -19,6 +26,8 @@ class Boosting:
     bins: int = 64
     min_leaf_rows: int = 2
     l2: float = 1.0
+    feature_share: float = 1.0
+    monotone: bool = False
 
 
 @dataclass(frozen=True)
@@ -66,18 +75,20 @@ def fit_forest(features: np.ndarray, labels: np.ndarray, settings: Boosting) ->
     feature, threshold, value = np.zeros(shape, np.intp), np.full(shape, np.inf), np.zeros(shape)
     edges = np.array([_bin_edges(column, settings.bins) for column in features.T])
     binned = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, features.T, strict=True)])
-    rows, margin = np.arange(len(labels)), np.full(len(labels), bias)
+    rows, margin, draw = np.arange(len(labels)), np.full(len(labels), bias), np.random.default_rng(0)
     for tree in range(shape[0]):
         predicted = _sigmoid(margin)
         gradient, hessian = labels - predicted, predicted * (1 - predicted)
-        node = np.zeros(len(labels), np.intp)
+        offered = np.sort(draw.permutation(len(edges))[: math.ceil(settings.feature_share * len(edges))])
+        seen, node, bounds = binned[:, offered], np.zeros(len(labels), np.intp), np.array([-_NO_BOUND, _NO_BOUND])
         for width in (2**level for level in range(settings.depth)):
-            column, last_left_bin = _best_splits(binned, node, width, gradient, hessian, settings)
-            feature[tree, width - 1 : 2 * width - 1] = column
-            threshold[tree, width - 1 : 2 * width - 1] = edges[column, last_left_bin]
-            node = 2 * node + (binned[rows, column[node]] > last_left_bin[node])
+            column, last_left_bin, bounds = _best_splits(seen, node, bounds, gradient, hessian, settings)
+            feature[tree, width - 1 : 2 * width - 1] = offered[column]
+            threshold[tree, width - 1 : 2 * width - 1] = edges[offered[column], last_left_bin]
+            node = 2 * node + (seen[rows, column[node]] > last_left_bin[node])
         leaves = 2**settings.depth
         steps = np.bincount(node, gradient, leaves) / (np.bincount(node, hessian, leaves) + settings.l2)
+        steps = np.clip(steps, bounds[:-1], bounds[1:]) if settings.monotone else steps
         value[tree, leaves - 1 :] = settings.learning_rate * steps
         margin += settings.learning_rate * steps[node]
     return Forest(settings.depth, bias, feature.ravel(), threshold.ravel(), value.ravel())
@@ -109,22 +120,36 @@ def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _best_splits(
-    binned: np.ndarray, node: np.ndarray, width: int, gradient: np.ndarray, hessian: np.ndarray, settings: Boosting
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each node of a level, the feature and the last bin to send left, from histograms of the gradients."""
-    columns, bins = binned.shape[1], settings.bins
+    binned: np.ndarray,
+    node: np.ndarray,
+    bounds: np.ndarray,
+    gradient: np.ndarray,
+    hessian: np.ndarray,
+    settings: Boosting,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node of a level, the feature and the last bin to send left, from histograms of the gradients.
+
+    In a monotone tree, all steps under node ``n`` lie between ``bounds[n]`` and ``bounds[n + 1]``. The bounds of
+    the next level are returned too.
+    """
+    width, columns, bins = len(bounds) - 1, binned.shape[1], settings.bins
     cell = ((node[:, None] * columns + np.arange(columns)) * bins + binned).ravel()
 
-    def sides(weights: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    def sides(weights: np.ndarray | None) -> np.ndarray:
         left = np.bincount(cell, weights, width * columns * bins).reshape(width, columns, bins).cumsum(axis=2)
-        return left, left[:, :, -1:] - left
-
-    g_left, g_right = sides(np.repeat(gradient, columns))
-    h_left, h_right = sides(np.repeat(hessian, columns))
-    fit = g_left**2 / (h_left + settings.l2) + g_right**2 / (h_right + settings.l2)
-    gain = np.where(np.minimum(*sides(None)) >= settings.min_leaf_rows, fit - fit[:, :, -1:], 0).reshape(width, -1)
-    column, last_left_bin = np.divmod(gain.argmax(axis=1), bins)
-    return column, np.where(gain.max(axis=1) > 1e-9, last_left_bin, bins - 1)
+        return np.stack([left, left[:, :, -1:] - left]).reshape(2, width, -1)
+
+    pull, curvature = sides(np.repeat(gradient, columns)), sides(np.repeat(hessian, columns)) + settings.l2
+    steps, allowed = pull / curvature, sides(None).min(axis=0) >= settings.min_leaf_rows
+    if settings.monotone:
+        steps = np.clip(steps, bounds[:-1, None], bounds[1:, None])
+        allowed &= steps[0] <= steps[1]
+    fit = (2 * pull * steps - curvature * steps**2).sum(axis=0)
+    gain = np.where(allowed, fit - fit[:, -1:], 0)
+    is_split = gain.max(axis=1) > 1e-9
+    best = np.where(is_split, gain.argmax(axis=1), bins - 1)
+    middles = np.where(is_split, steps[:, np.arange(width), best].mean(axis=0), bounds[1:])
+    return *np.divmod(best, bins), np.insert(bounds, np.arange(1, width + 1), middles)
 
 
 def _nodes(depth: int) -> int:

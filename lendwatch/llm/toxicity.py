@@ -1,7 +1,8 @@
 """A toxicity classifier: gradient-boosted trees over dense features, with isotonic calibration.
 
-The features are densities of lexicon words, their closeness to second-person pronouns, and rates of
-capitals, punctuation and disguised spelling.
+The features are densities of lexicon words, in the whole text and in its worst passage, their closeness to
+second-person pronouns, and rates of capitals, punctuation and disguised spelling. The trees are monotone in
+every feature, so a few wrong labels cannot teach them that more abuse is less toxic.
 """
 
 import string
@@ -28,6 +29,7 @@ _SEED_WEIGHT = 0.8
 _ABUSIVE_WEIGHT = 0.6
 _TIERS = {"certain": 0.8, "strong": _ABUSIVE_WEIGHT, "likely": 0.45, "possible": MIN_WEIGHT}
 _AIMED_WITHIN_WORDS = 4
+_PASSAGE_WORDS = (50, 250)
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ def fit_toxicity(
     *,
     max_training_rows: int = MAX_TRAINING_ROWS,
     max_lexicon_terms: int = MAX_LEXICON_TERMS,
-    boosting: Boosting = Boosting(trees=50, depth=3, learning_rate=0.2),
+    boosting: Boosting = Boosting(trees=80, depth=3, learning_rate=0.1, feature_share=0.3, monotone=True),
     label_col: str = "toxic",
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -109,12 +111,19 @@ def toxicity_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray
     hits = {tier: words.count(weight >= least) for tier, least in _TIERS.items()}
     abusive, addressing, is_disguised = weight >= _ABUSIVE_WEIGHT, among(SECOND_PERSON), words.spread(disguised)
     shouted = words.spread(pc.and_(pc.utf8_is_upper(words.distinct), pc.greater(pc.utf8_length(plain), 1)))
+    variety = _variety(words, words.spread(plain.dictionary_encode().indices), weight * weight)
     return {
         **{f"{tier}_density": count * per_word for tier, count in hits.items()},
         **{f"{tier}_words": count for tier, count in hits.items()},
         **{f"{kind}_density": words.count(found) * per_word for kind, found in seeded.items()},
         **{f"weight_{place + 1}": column for place, column in enumerate(_heaviest(words, weight, 3))},
         "weighted_density": words.total(weight * weight) * per_word,
+        # Chance hits grow with a text's length, and their spread with its root.
+        **{f"{tier}_excess": count * np.sqrt(per_word) for tier, count in hits.items()},
+        "weighted_excess": words.total(weight * weight) * np.sqrt(per_word),
+        "varied_abuse": variety,
+        "varied_excess": variety * per_word**0.25,
+        **{f"peak_{span}": _peak(words, weight * weight, span) for span in _PASSAGE_WORDS},
         "second_person_density": words.count(addressing) * per_word,
         "aimed_abuse": words.count(abusive & _near(words, addressing)),
         "shouted_abuse": words.count(abusive & shouted),
@@ -142,6 +151,26 @@ def _heaviest(words: Pieces, weight: np.ndarray, places: int) -> np.ndarray:
     return top
 
 
+def _variety(words: Pieces, spelling: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Each text's total weight with every different word counted once, which one repeated homonym cannot raise."""
+    found = np.flatnonzero(weight)
+    _, firsts = np.unique(words.owner[found] * len(words.distinct) + spelling[found], return_index=True)
+    found = found[np.sort(firsts)]
+    return np.bincount(words.owner[found], weight[found], words.texts)
+
+
+def _peak(words: Pieces, weight: np.ndarray, span: int) -> np.ndarray:
+    """The most weight that any ``span`` words in a row hold, however much harmless text surrounds them."""
+    found = np.flatnonzero(weight)
+    owner = words.owner[found]
+    place = found + span * owner
+    # Whole thousandths add up exactly, so a text's figure does not depend on the texts before it.
+    so_far = np.concatenate([[0], np.cumsum(np.rint(1000 * weight[found]))])
+    peak = np.zeros(words.texts)
+    np.maximum.at(peak, owner, so_far[np.searchsorted(place, place + span)] - so_far[:-1])
+    return peak / 1000
+
+
 def _near(words: Pieces, marked: np.ndarray) -> np.ndarray:
     """Which words have a marked word of the same text close by."""
     near, origins = np.zeros(len(marked), bool), np.flatnonzero(marked)

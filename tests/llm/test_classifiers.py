@@ -45,6 +45,17 @@ def test_trees_learn_an_interaction_and_their_flat_form_equals_a_plain_descent()
     assert replace(forest, bias=0.0).margin(features[:50]) == pytest.approx(plain)
 
 
+def test_monotone_trees_never_fall_with_a_feature_however_noisy_the_labels():
+    draw = np.random.default_rng(1)
+    features = draw.normal(size=(600, 5))
+    truth = features[:, 0] + features[:, 1] > 0.5
+    labels = (truth ^ (draw.random(600) < 0.15)).astype(int)
+    forest = fit_forest(features, labels, Boosting(trees=40, feature_share=0.5, monotone=True))
+    assert np.mean((forest.margin(features) > 0) == truth) > 0.9
+    for raised in np.concatenate([0.1 * np.eye(5), np.eye(5)]):
+        assert (forest.margin(features + raised) >= forest.margin(features)).all()
+
+
 def test_calibration_pools_violators_and_ties():
     calibration = fit_isotonic(np.array([1.0, 2, 3, 4, 4, 6]), np.array([0, 1, 0, 0, 1, 1]))
     assert calibration(np.array([0, 1.5, 2, 3, 4, 5, 9])) == pytest.approx([0, 0.25, 0.5, 0.5, 0.5, 0.75, 1])
@@ -80,6 +91,14 @@ def test_toxicity_features_by_hand():
     assert list(features["shouted_abuse"]) == [1, 0, 0, 0]
 
 
+def test_the_worst_passage_is_found_in_a_long_text_and_never_reaches_into_the_next():
+    # Made-up abuse: in a burst, strewn about, and one word over and over.
+    burst, strewn = f"{prose(1, 5000)} stupid worthless idiot", f" {prose(2, 100)} ".join(["stupid", "scum", "idiot"])
+    features = toxicity_features(pa.array([burst, strewn, "trash Trash trash!", ""]), Lexicon({}))
+    in_words = {name: list(np.round(features[name] / 0.8**2, 6)) for name in ("peak_50", "peak_250", "varied_abuse")}
+    assert in_words == {"peak_50": [3, 1, 3, 0], "peak_250": [3, 3, 3, 0], "varied_abuse": [3, 3, 1, 0]}
+
+
 @pytest.mark.parametrize(("job", "label", "folds", "held_out_fold"), JOBS)
 def test_jobs_are_accurate_on_held_out_rows_whose_labels_they_never_see(
     spark, sample_dir, tmp_path, job, label, folds, held_out_fold
