@@ -4,15 +4,18 @@ Documents and benchmark items become templates (see ``templates``), and their wi
 joined by hash. Windows at the same offset between a document and an item form an alignment. It counts only
 if its slots are consistent: wherever the item repeats a name or a unit the document repeats its own, and
 different names stay different. Numbers may change freely.
+
+Documents that quote the same windows at the same distances are aligned as one *passage*. An instruction that
+opens thousands of items and recurs in millions of documents thus meets those items once, not once per document.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch.llm.bloom import BloomFilter
-from lendwatch.llm.documents import identity, text_of, without
+from lendwatch.llm.documents import identity, row_number, text_of, without
 from lendwatch.llm.templates import NAME, UNIT, singular, with_template
 from lendwatch.operators.lookup import spread_join
 from lendwatch.sources.scratch import materialize
@@ -51,14 +54,15 @@ def contamination(
     Repeated rows get the same answer, null ids are judged by their text, and no documents give an empty report.
     Other columns are ignored, whatever their names.
     """
-    leaks = _leaks(docs, benchmark, overlap, id_col, text_col)
+    quoting, leaks = _leaks(docs, benchmark, overlap, id_col, text_col)
     figures = F.struct("item_id", "matched_tokens", "coverage", "changed_slots")
-    rows = docs.select(*identity(id_col, text_col))
-    worst = leaks.groupBy("key").agg(
+    rows = materialize(docs.select(row_number(), *identity(id_col, text_col)))
+    worst = leaks.groupBy("passage").agg(
         F.count("*").alias("n_items"),
         F.min_by(figures, F.struct(-F.col("matched_tokens"), "changed_slots", "item_id")).alias("worst"),
     )
-    return rows.join(worst, "key", "left").select(
+    verdicts = spread_join(quoting, worst, ["passage"], spread_by=["key"], how="inner").drop("passage")
+    return spread_join(rows, verdicts, ["key"], spread_by=["row"]).select(
         F.col("id").alias(id_col),
         F.col("n_items").isNotNull().alias("contaminated"),
         F.zeroifnull("n_items").alias("n_items"),
@@ -76,11 +80,15 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows that ``contamination`` finds clean, repeated ones included."""
-    return without(docs, _leaks(docs, benchmark, overlap, id_col, text_col), id_col, text_col)
+    quoting, leaks = _leaks(docs, benchmark, overlap, id_col, text_col)
+    leaking = spread_join(quoting, leaks.select("passage").distinct(), ["passage"], spread_by=["key"], how="inner")
+    return without(docs, leaking, id_col, text_col)
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_col: str, text_col: str) -> DataFrame:
-    """One row per document and item that it leaks.
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """The ``key`` and ``passage`` of each document that quotes a window, and a row per passage and item it leaks.
 
     A Bloom filter of the items' windows discards nearly all of the corpus's where they are made, so the
     benchmark need not fit in a broadcast for the corpus to stay out of the shuffle.
@@ -88,10 +96,26 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_col: str,
     index, widths = _item_windows(benchmark, overlap)
     texts = docs.select(*identity(id_col, text_col), text_of(text_col).alias("text")).drop("id")
     likely, _ = BloomFilter.of(index, F.col("hash")).split(_windows(with_template(texts), widths), F.col("hash"))
-    found = materialize(_cut_out(likely).distinct())
-    hits = spread_join(found, index, ["hash", "template"], spread_by=["key"], how="inner")
+    candidates = materialize(_cut_out(likely).distinct())
+    found = spread_join(candidates, index.select("hash").distinct(), ["hash"], spread_by=["key"], how="inner")
+    quoted = materialize(_with_passage(found))
+    quoting = quoted.where(F.col("start") == 0).select("key", "passage").distinct()
+    return quoting, _leaked_items(quoted.drop("key").distinct(), index, overlap)
+
+
+def _with_passage(found: DataFrame) -> DataFrame:
+    """Count each document's ``start`` from its first window, and name all its windows by a 128-bit hash."""
+    document = Window.partitionBy("key")
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "start", "words", "template")).over(document) for half in range(2))
+    moved = found.withColumn("start", F.col("start") - F.min("start").over(document))
+    return moved.withColumn("passage", F.array(*halves))
+
+
+def _leaked_items(passages: DataFrame, index: DataFrame, overlap: Overlap) -> DataFrame:
+    """Align the passages' windows with the items', and keep the items that consistent alignments cover enough of."""
+    hits = spread_join(passages, index, ["hash", "template"], spread_by=["passage"], how="inner")
     aligned = hits.select(
-        "key",
+        "passage",
         "item",
         (F.col("start") - F.col("item_start")).alias("offset"),
         F.sequence("item_start", F.col("item_start") + F.size("template") - 1).alias("places"),
@@ -99,11 +123,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_col: str,
     )
     changed = F.filter("slots", lambda slot: slot["item_words"] != slot["words"])
     return (
-        aligned.repartition("key")
-        .groupBy("key", "item", "offset")
+        aligned.repartition("passage", "item")
+        .groupBy("passage", "item", "offset")
         .agg(_union("places").alias("places"), _union("slots").alias("slots"))
         .where(_is_consistent(F.col("slots")))
-        .groupBy("key", "item")
+        .groupBy("passage", "item")
         .agg(F.size(_union("places")).alias("matched_tokens"), F.size(_union(changed)).alias("changed_slots"))
         .withColumns({"item_id": F.col("item.id"), "coverage": F.col("matched_tokens") / F.col("item.tokens")})
         .where((F.col("matched_tokens") >= overlap.tokens) | (F.col("coverage") >= overlap.share))

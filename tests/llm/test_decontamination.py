@@ -2,6 +2,7 @@ from lendwatch.llm.decontamination import contamination, drop_contaminated
 from lendwatch.llm.queries import benchmark_contamination
 from lendwatch.sources.scratch import local_table
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, ordered, prose, stored_rows
+from tests.support import measured_work
 
 # Made-up benchmark questions.
 QUESTION = "{} walks {} {} to the market and meets {}. Then {} walks {} {} home. How far did {} walk in all?"
@@ -44,6 +45,17 @@ def test_a_leak_is_found_wherever_it_lies_among_the_segments(spark):
     assert {row.coverage for row in contamination(docs, benchmark(spark, ITEMS[:1])).collect()} == {1.0}
 
 
+def test_a_preamble_of_many_items_and_many_documents_is_aligned_once(spark, no_broadcasts):
+    preamble = prose(1000, 20)
+    items = [(n, f"{preamble} question {prose(2000 + n, 6)}") for n in range(200)]
+    texts = [f"{prose(n, n % 40)} {preamble} aside {prose(3000 + n, 5)}" for n in range(400)] + [items[7][1]]
+    with measured_work(spark) as work:
+        report = contamination(documents(spark, enumerate(texts)), benchmark(spark, items)).collect()
+    found = [(row.n_items, row.item_id, row.matched_tokens) for row in sorted(report)]
+    assert found == [(200, 0, 20)] * 400 + [(200, 7, 27)]
+    assert 0 < work["shuffled"] < len(items) * len(texts)
+
+
 def test_the_job_flags_the_documents_that_share_thirteen_words_with_an_item(spark, sample_dir):
     def runs(text, length):
         words = "".join(letter if letter.isalnum() else " " for letter in text.lower()).split()
