@@ -135,7 +135,8 @@ def _probes(rows: DataFrame, intervals: DataFrame) -> DataFrame:
 def _in_force(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """The as-of join. A probe meets only its rule's intervals of its own period, and hot rules are salted."""
     first, last = _period(F.col("valid_from")), _period(F.coalesce("valid_to", _end_of_time()))
-    by_period = intervals.join(probes.select("rule", "period").distinct(), "rule").where(
+    asked = probes.select("rule", "period").distinct()
+    by_period = spread_join(intervals, asked, ["rule"], spread_by=["list_name", "valid_from"], how="inner").where(
         F.col("period").between(first, last)
     )
     time, valid_to = F.col("time"), F.col("valid_to")
