@@ -18,7 +18,7 @@ FRAGMENTS += ["AKIAQQ7Q2QQQ", "7Q2Q", "0a1b2c3d4e5f", "token=", "token = "]
 
 def base_spans(text: str) -> list[str]:
     spans = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -45,6 +45,15 @@ def test_base_spans_equal_plain_regular_expressions(spark, sample_dir, tmp_path)
         assert [span for span in row.spans.split(",") if span.startswith(("assign", "access", "hex"))] == spans
 
 
+def test_an_assignment_is_reported_from_its_key_but_judged_by_its_value(spark, tmp_path):
+    texts = [f'😀 token = "{"0a" * 12}"', "password=short", "token=Zk81qP0v", "SECRET: Zk81qP0v", "apikey=Zk81qP0v"]
+    rows = [(number, text, f"site {number}") for number, text in enumerate(texts)]
+    local_table(spark, rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    report = document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.spans for row in report] == ["assign:2:35,hex:11:35", "", "assign:0:14", "assign:0:16", "assign:0:15"]
+    assert [row.n_example for row in report] == [0, 0, 1, 1, 1]
+
+
 def test_ownership_tells_copied_examples_from_live_credentials(spark, no_broadcasts):
     copied, private = "ghp_" + "q7Zt" * 9, "ghp_" + "m2Xw" * 9
     rows = [(n, f"owner {n % 30}", f"repo {n % 60}", f"{copied} password=hunter22") for n in range(300)]
