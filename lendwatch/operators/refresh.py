@@ -58,14 +58,21 @@ def merge_history(history: KeyedTable, delivery: DataFrame) -> None:
 
 def daily_snapshots(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """One row per customer and day, with the cleaned snapshot that stands for it in each feed as a struct."""
+    return keep_latest(_packed_snapshots(feeds), SNAPSHOT_KEY)
+
+
+def _packed_snapshots(feeds: Mapping[str, DataFrame]) -> DataFrame:
     cleaned = clean_feeds(feeds).items()
-    snapshots = stack(usable(feed).select(*SNAPSHOT_KEY, packed(feed).alias(name)) for name, feed in cleaned)
-    return keep_latest(snapshots, SNAPSHOT_KEY)
+    return stack(usable(feed).select(*SNAPSHOT_KEY, packed(feed).alias(name)) for name, feed in cleaned)
 
 
 def feeds_for(rows: DataFrame, snapshots: KeyedTable) -> dict[str, DataFrame]:
-    """The feeds in a table of ``daily_snapshots``, read only as far as the customers of ``rows`` need."""
-    (stored,) = narrowed_to(rows, {"stored": snapshots.read(near=rows)}).values()
+    """The feeds in a table of ``daily_snapshots``, read only as far as the customers of ``rows`` need.
+
+    Like the raw feeds, they may hold several snapshots of a day, of which an as-of join takes the latest.
+    Weeding out the replaced ones beforehand would shuffle the whole table again for every feed.
+    """
+    (stored,) = narrowed_to(rows, {"stored": snapshots.read_with_replaced(near=rows)}).values()
     names = stored.drop(*SNAPSHOT_KEY).columns
     return {name: stored.where(F.isnotnull(name)).select(CUSTOMER, f"{name}.*") for name in names}
 
@@ -87,7 +94,7 @@ def merge_silver(
     """
 
     def merge_snapshots() -> None:
-        snapshots.merge(daily_snapshots(feed_delivery), lambda rows: keep_latest(rows, SNAPSHOT_KEY))
+        snapshots.merge(_packed_snapshots(feed_delivery), lambda rows: keep_latest(rows, SNAPSHOT_KEY))
 
     labels = label_loans(ledger_delivery).select(*LOAN_KEY, LABEL)
     delivered, _ = side_by_side(silver.spark, [lambda: materialize(labels), merge_snapshots])

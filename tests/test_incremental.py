@@ -7,7 +7,8 @@ import pytest
 from lendwatch.columns import LABEL, LOAN_KEY, SCORE
 from lendwatch.operators.features import unpack_features
 from lendwatch.operators.monitoring import monitoring_table
-from lendwatch.operators.refresh import merge_outcomes, merge_predictions, merge_silver
+from lendwatch.operators.refresh import daily_snapshots, feeds_for, merge_outcomes, merge_predictions, merge_silver
+from lendwatch.operators.snapshots import asof_join, bulk_asof_join
 from lendwatch.plans import incremental, incremental_scoring
 from lendwatch.plans.incremental_sql import MONITORING_INCREMENTAL_REFRESH, SILVER_INCREMENTAL_REFRESH
 from lendwatch.plans.monitoring_sql import MONTHLY_MONITORING
@@ -16,7 +17,8 @@ from lendwatch.plans.silver_sql import SILVER_TRAINING_TABLE
 from lendwatch.plans.training import model_store
 from lendwatch.sources import datamart, files
 from lendwatch.sources.datamart import Datamart
-from lendwatch.sources.schemas import CUSTOMER_FEEDS, LEDGER, LOAN_SCORES, SNAPSHOT_KEY
+from lendwatch.sources.schemas import ATTRIBUTES, CUSTOMER_FEEDS, LEDGER, LOAN_SCORES, SNAPSHOT_KEY
+from lendwatch.sources.scratch import local_table
 from lendwatch.sources.tables import read_customer_feeds, read_source
 from tests.odd_tables import POOLED_CUSTOMER
 from tests.support import (
@@ -25,6 +27,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     measured_work,
+    physical_plan,
     read_rows,
     run_sql,
     stop,
@@ -108,6 +111,18 @@ def test_a_delivery_for_one_customer_reads_and_shuffles_a_small_share(spark, sam
     assert (loan.loan_id, 1) in silver.read().where("attributes.age = 99").select("loan_id", LABEL).collect()
 
 
+@pytest.mark.parametrize("join", [asof_join, bulk_asof_join])
+def test_stored_feeds_are_read_without_a_join_of_their_layers_and_the_correction_wins(spark, tmp_path, join):
+    snapshots, day = Datamart.at(spark, str(tmp_path)).keyed_table("snapshots", *SNAPSHOT_KEY), date(2025, 1, 1)
+    for row_seq, age in [(1, 30), (2, None), (3, 32)]:
+        row = {"customer_id": 7, "snapshot_date": day, "row_seq": row_seq, "age": age}
+        snapshots.upsert(daily_snapshots({"attributes": spark.createDataFrame(as_arrow(ATTRIBUTES, [row]))}))
+    loans = local_table(spark, [(7, day)], "customer_id bigint, loan_start_date date")
+    feeds = feeds_for(loans, snapshots)
+    assert "LeftAnti" not in physical_plan(feeds["attributes"])
+    assert join(loans, feeds).select("attributes.row_seq", "attributes.age").collect() == [(3, 32)]
+
+
 def test_incremental_scoring_equals_scoring_a_rebuild_even_after_a_stop(
     spark, odd_dir, tmp_path, monkeypatch, quick_candidates
 ):
