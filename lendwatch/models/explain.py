@@ -52,7 +52,7 @@ def permutation_importance(model: RiskModel, holdout: DataFrame, seed: int = SEE
         .select("*", F.posexplode(variant_names).alias("_variant", "feature"))
         .select("feature", LABEL, permuted.alias(ENCODED))
     )
-    scores = materialize(model.score_vectors(model.preprocessor.assemble(variants)).drop(FEATURES))
+    scores = materialize(model.score_vectors(model.preprocessor.assemble(variants)).drop(ENCODED, FEATURES))
     results = materialize(performance(scores, ["feature"]))
 
     # From here on there is one row per feature.
