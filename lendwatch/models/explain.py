@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwatch.columns import LABEL, LOAN_KEY
+from lendwatch.columns import LABEL, LOAN_KEY, SCORE
 from lendwatch.functions.values import or_zero
+from lendwatch.models.boosting import BoostedTrees
 from lendwatch.models.preprocessing import ENCODED, FEATURES
 from lendwatch.models.risk_model import RiskModel
 from lendwatch.models.split import SEED
@@ -42,17 +43,9 @@ def permutation_importance(model: RiskModel, holdout: DataFrame, seed: int = SEE
 
     # Variant i borrows encoded value i. Features that the model dropped come after those, and borrow nothing.
     features = [*model.preprocessor.feature_names, *numeric_features(holdout), *categorical_features(holdout)]
-    variant_names = F.lit([*dict.fromkeys(features), _UNPERMUTED])
-    permuted = F.transform(
-        ENCODED, lambda value, index: F.when(index == F.col("_variant"), F.get("_donor", index)).otherwise(value)
-    )
     # Scoring every variant costs far more than the pairs' size suggests, so spread them over all cores.
-    variants = (
-        pairs.repartition(parallelism(holdout.sparkSession), *LOAN_KEY)
-        .select("*", F.posexplode(variant_names).alias("_variant", "feature"))
-        .select("feature", LABEL, permuted.alias(ENCODED))
-    )
-    scores = materialize(model.score_vectors(model.preprocessor.assemble(variants)).drop(ENCODED, FEATURES))
+    spread = pairs.repartition(parallelism(holdout.sparkSession), *LOAN_KEY)
+    scores = materialize(_variant_scores(model, spread, [*dict.fromkeys(features), _UNPERMUTED]))
     results = materialize(performance(scores, ["feature"]))
 
     # From here on there is one row per feature.
@@ -69,3 +62,18 @@ def permutation_importance(model: RiskModel, holdout: DataFrame, seed: int = SEE
         )
         .withColumn("importance_rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
     )
+
+
+def _variant_scores(model: RiskModel, pairs: DataFrame, names: list[str]) -> DataFrame:
+    """The label and score of each pair in each variant, which is named in ``feature``."""
+    if isinstance(model.classifier, BoostedTrees):
+        scores = model.classifier.probabilities_borrowing(ENCODED, "_donor", len(names))
+        scored = pairs.select(LABEL, scores.alias("_scores"))
+        variants = scored.select(LABEL, F.posexplode_outer("_scores").alias("_variant", SCORE))
+        return variants.select(F.get(F.lit(names), "_variant").alias("feature"), LABEL, SCORE)
+    permuted = F.transform(
+        ENCODED, lambda value, index: F.when(index == F.col("_variant"), F.get("_donor", index)).otherwise(value)
+    )
+    variants = pairs.select("*", F.posexplode(F.lit(names)).alias("_variant", "feature"))
+    vectors = model.preprocessor.assemble(variants.select("feature", LABEL, permuted.alias(ENCODED)))
+    return model.score_vectors(vectors).drop(ENCODED, FEATURES)

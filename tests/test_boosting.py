@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lendwatch.columns import LABEL, LOAN_KEY, SCORE
 from lendwatch.models.boosting import BoostedTrees, is_supported
 from lendwatch.models.candidates import ClassBalance, gradient_boosted_trees, random_forest
+from lendwatch.models.explain import permutation_importance
 from lendwatch.models.risk_model import RiskModel
 from lendwatch.models.training import BLOCK_BOOSTING_CELLS, fit_candidates
 from lendwatch.sources.scratch import materialize
@@ -91,3 +92,12 @@ def test_other_settings_and_other_models_are_left_to_mllib(spark):
     assert not is_supported(gradient_boosted_trees(balance).setMaxDepth(8))
     assert not is_supported(gradient_boosted_trees(balance).setFeatureSubsetStrategy("sqrt"))
     assert not is_supported(random_forest(balance))
+
+
+def test_importance_equals_mllibs_without_scoring_a_copy_of_each_loan_per_feature(
+    model, mllib_model, unseen, monkeypatch
+):
+    holdout = unseen.withColumn("never_trained_on", F.lit(1.0))
+    expected = permutation_importance(mllib_model, holdout).collect()
+    monkeypatch.delattr(RiskModel, "score_vectors")
+    assert_same_rows(permutation_importance(model, holdout).collect(), expected, tolerance=1e-12)
