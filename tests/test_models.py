@@ -251,3 +251,13 @@ def test_on_many_loans_the_deployed_model_relies_on_the_amount_and_not_on_noise(
     rows = {row.feature: row for row in importance}
     assert rows["loan_amt"].baseline_auc >= 0.70 and rows["loan_amt"].importance_rank <= 10
     assert abs(rows["fe_5"].importance) < 0.005
+
+
+def test_the_forest_remembers_each_loans_nodes_and_grows_the_same_trees(silver):
+    def small_forest(balance):
+        return CANDIDATES["random_forest"](balance).setNumTrees(4)
+
+    candidates = {"remembering": small_forest, "plain": lambda balance: small_forest(balance).setCacheNodeIds(False)}
+    remembering, plain = (model.classifier for model in fit_candidates(silver, candidates).values())
+    assert remembering.getCacheNodeIds()
+    assert remembering.toDebugString.splitlines()[1:] == plain.toDebugString.splitlines()[1:]
