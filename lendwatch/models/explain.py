@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendwatch.columns import LABEL, LOAN_KEY, SCORE
 from lendwatch.functions.values import or_zero
-from lendwatch.models.boosting import BoostedTrees
+from lendwatch.models.binned_trees import TreeEnsemble
 from lendwatch.models.preprocessing import ENCODED, FEATURES
 from lendwatch.models.risk_model import RiskModel
 from lendwatch.models.split import SEED
@@ -66,7 +66,7 @@ def permutation_importance(model: RiskModel, holdout: DataFrame, seed: int = SEE
 
 def _variant_scores(model: RiskModel, pairs: DataFrame, names: list[str]) -> DataFrame:
     """The label and score of each pair in each variant, which is named in ``feature``."""
-    if isinstance(model.classifier, BoostedTrees):
+    if isinstance(model.classifier, TreeEnsemble):
         scores = model.classifier.probabilities_borrowing(ENCODED, "_donor", len(names))
         scored = pairs.select(LABEL, scores.alias("_scores"))
         variants = scored.select(LABEL, F.posexplode_outer("_scores").alias("_variant", SCORE))
