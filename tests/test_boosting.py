@@ -1,10 +1,12 @@
 """Boosted trees on training sets that are too large or too wide for MLlib to fit quickly."""
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from lendwatch.columns import LABEL, LOAN_KEY, SCORE
+from lendwatch.models import tree_blocks
 from lendwatch.models.boosting import BoostedTrees, is_supported
 from lendwatch.models.candidates import ClassBalance, gradient_boosted_trees, random_forest
 from lendwatch.models.explain import permutation_importance
@@ -101,3 +103,20 @@ def test_importance_equals_mllibs_without_scoring_a_copy_of_each_loan_per_featur
     expected = permutation_importance(mllib_model, holdout).collect()
     monkeypatch.delattr(RiskModel, "score_vectors")
     assert_same_rows(permutation_importance(model, holdout).collect(), expected, tolerance=1e-12)
+
+
+def test_narrow_columns_share_a_sweep_and_keep_their_own_sums():
+    sizes, nodes, random = [32, 32, 1, 32, 32, 3, 256, 9_000], [5, 6], np.random.default_rng(0)
+    bins = [random.integers(size, size=5_000).astype(np.min_scalar_type(size - 1)) for size in sizes]
+    (kinds, flags), weights = random.integers(2, size=(2, 5_000), dtype=np.uint8), np.array([1.0, 2.5])
+    sign, splits = 2 * kinds.astype(np.int8) - 1, {1: (0, 15, False), 2: (5, 1, True), 3: (1, 7, False)}
+    block = bins, sign, weights, kinds, flags, np.zeros(5_000)
+
+    ((by_bin, _),) = tree_blocks.level_sums([block], [], True, splits, nodes, np.cumsum([0, *sizes]))
+
+    assert len(list(tree_blocks._groups(sizes))) == 4
+    for sums, node in zip(by_bin, nodes, strict=True):
+        weight = weights[kinds] * flags * (tree_blocks.nodes_reached(splits, bins) == node)
+        for found, amounts in zip(sums, (weight, weight * sign), strict=True):
+            expected = [np.bincount(column, amounts, size) for column, size in zip(bins, sizes)]
+            assert np.array_equal(found, np.concatenate(expected))
