@@ -6,7 +6,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from lendwatch.columns import LABEL, LOAN_KEY, SCORE
-from lendwatch.models import tree_blocks
+from lendwatch.models import boosting, tree_blocks
 from lendwatch.models.boosting import BoostedTrees, is_supported
 from lendwatch.models.candidates import ClassBalance, gradient_boosted_trees, random_forest
 from lendwatch.models.explain import permutation_importance
@@ -74,6 +74,17 @@ def test_a_wide_training_set_is_boosted_on_its_features_and_scores_as_in_mllib(m
     assert_same_rows(model.score(unseen, LOAN_KEY).collect(), expected, tolerance=1e-12)
 
 
+def test_a_foreseen_root_saves_a_pass_and_a_wrong_guess_changes_no_split(train, monkeypatch):
+    passes, level_sums = [], boosting._level_sums
+    monkeypatch.setattr(boosting, "_level_sums", lambda *given, **more: passes.append(1) or level_sums(*given, **more))
+    foreseen = boosted(train).classifier.trees
+    assert len(passes) <= 25
+
+    monkeypatch.setattr(boosting._RootForecast, "likely", lambda *_: [(4, 7, True)])
+    for (splits, values), expected in zip(boosted(train).classifier.trees, foreseen, strict=True):
+        assert splits == expected[0] and values == pytest.approx(expected[1], abs=1e-12)
+
+
 def test_reloaded_trees_give_the_same_scores(spark, model, unseen, tmp_path):
     model.save(str(tmp_path))
     reloaded = RiskModel.load(spark, str(tmp_path)).score(unseen.repartition(3), LOAN_KEY)
